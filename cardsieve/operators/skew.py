@@ -1,0 +1,111 @@
+"""Keeping tasks evenly loaded: finding hot keys, joining around them, and spreading small inputs."""
+
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardsieve import settings
+from cardsieve.defaults import SEED
+from cardsieve.functions.sql_text import literal, quoted, quoted_list
+from cardsieve.sources import files
+
+# A sample never holds more than about SAMPLES_PER_BLOCK * MAX_BLOCKS short rows of numbers.
+SAMPLES_PER_BLOCK = 32
+MAX_BLOCKS = 16_384
+BLOCKS_PER_TASK = 4
+
+_SPLIT_BYTES = 128 << 20
+_SPREAD_BYTES_PER_TASK = 128 << 10
+
+
+class HotGroups(NamedTuple):
+    """Sampled rows of the groups that exceed one block, by the hash of their key."""
+
+    samples: dict[int, list[tuple]]
+    samples_per_block: int
+
+
+def group_hash_sql(by: Sequence[str]) -> str:
+    """SQL for a fixed-size stand-in of a group's key. A collision only splits a group needlessly."""
+    return f"xxhash64({quoted_list(by)})"
+
+
+def in_groups_sql(by: Sequence[str], hashes: Iterable[int]) -> str:
+    """SQL that is true for the rows of the groups with these hashes."""
+    return f"{group_hash_sql(by)} IN ({', '.join(map(literal, hashes))})"
+
+
+def find_hot_groups(df: DataFrame, by: Sequence[str], numbers: Sequence[str] = ()) -> HotGroups:
+    """Find the groups too large for one task, with a sample of the SQL expressions ``numbers``.
+
+    The sample only steers how work is divided; no result depends on what it happens to hold.
+    """
+    spark, n_rows = df.sparkSession, df.count()
+    most_blocks = min(BLOCKS_PER_TASK * settings.shuffle_width(spark), MAX_BLOCKS)
+    n_blocks = min(n_rows // settings.min_block_rows(spark), most_blocks)
+    if n_blocks < 2:
+        return HotGroups({}, SAMPLES_PER_BLOCK)
+
+    per_block = min(SAMPLES_PER_BLOCK, n_rows // n_blocks)
+    sample = df.selectExpr(group_hash_sql(by), *numbers).sample(per_block * n_blocks / n_rows, SEED)
+    samples = defaultdict(list)
+    for group, *values in sample.collect():
+        samples[group].append(tuple(values))
+    return HotGroups({group: rows for group, rows in samples.items() if len(rows) > per_block}, per_block)
+
+
+def table_bytes(df: DataFrame) -> Column:
+    """An aggregate that bounds the size of a flat table in memory."""
+    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
+    sizes = [str(16 * (len(df.columns) + 1)), *(f"nvl(octet_length({quoted(name)}), 0L)" for name in texts)]
+    return F.expr(f"nvl(sum({' + '.join(sizes)}), 0)")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Join ``rows`` to a flat table with few rows per key; null keys match each other.
+
+    The table is broadcast only if its measured ``size`` allows it; otherwise both sides are shuffled.
+    """
+    if size is None:
+        size = table.agg(table_bytes(table)).first()[0]
+    if size <= settings.max_broadcast_bytes(rows.sparkSession):
+        return join_null_safe(rows, F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A shuffle join in which the ``rows`` of a hot key are dealt out, and their partners copied to match."""
+    hot = find_hot_groups(rows, on).samples
+    if not hot:
+        return join_null_safe(rows, table, on, how)
+    salts = f"if({in_groups_sql(on, hot)}, {settings.shuffle_width(rows.sparkSession)}, 1)"
+    salted_rows = rows.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {salts})) AS _salt")
+    salted_table = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+    return join_null_safe(salted_rows, salted_table, [*on, "_salt"], how).drop("_salt")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join that treats null as a key like any other and keeps the left key columns."""
+    aliases = {name: f"_right_{number}" for number, name in enumerate(on)}
+    condition = F.expr(" AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of an input that has too few splits, ahead of costly work per row.
+
+    An input that is large enough to occupy the cluster by itself is left where it is.
+    """
+    spark = df.sparkSession
+    cores, inputs = spark.sparkContext.defaultParallelism, df.inputFiles()
+    if len(inputs) >= cores:
+        return df
+    size = sum(files.size_of(spark, uri) for uri in inputs)
+    tasks = min(cores, math.ceil(size / _SPREAD_BYTES_PER_TASK))
+    return df.repartition(tasks) if tasks > max(len(inputs), size // _SPLIT_BYTES) else df

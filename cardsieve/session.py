@@ -1,0 +1,38 @@
+"""Starting a Spark session, and sharing it between independent actions."""
+
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
+
+
+def get_session(app_name: str = "cardsieve") -> SparkSession:
+    """The session for command-line runs; master and sizing come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    return builder.getOrCreate()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    The tail of one job leaves most of a cluster idle, and the next job can use those slots.
+    Job groups and tags of the calling thread carry over, so cancelling still works.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
+@contextmanager
+def reused(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a table while several actions read it. Its lineage stays, so lost parts are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

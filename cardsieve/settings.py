@@ -1,0 +1,28 @@
+"""Tuning knobs, read from the Spark session so that a cluster sets them with ``--conf``."""
+
+from pyspark.sql import SparkSession
+
+MIN_BLOCK_ROWS = "spark.cardsieve.minBlockRows"
+MAX_BROADCAST_BYTES = "spark.cardsieve.maxBroadcastBytes"
+MAX_BYTES_PER_TRIGGER = "spark.cardsieve.maxBytesPerTrigger"
+
+
+def min_block_rows(spark: SparkSession) -> int:
+    """The fewest rows worth a task of their own; smaller groups are never cut."""
+    return int(spark.conf.get(MIN_BLOCK_ROWS, "65536"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The largest lookup table that is broadcast rather than shuffled."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
+
+
+def max_bytes_per_trigger(spark: SparkSession) -> int:
+    """How much input one micro-batch takes: by default a full split for every task slot."""
+    return int(spark.conf.get(MAX_BYTES_PER_TRIGGER, str(shuffle_width(spark) * (128 << 20))))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a wide stage should have."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

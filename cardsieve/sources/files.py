@@ -1,0 +1,79 @@
+"""Small files and folder listings on any file system that Spark can reach."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of a file named by ``DataFrame.inputFiles``."""
+    system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    return system.getFileStatus(location).getLen()
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one data file at or below ``path``, skipping markers and hidden files."""
+    system, location = _resolve(spark, path)
+    listing = system.listFiles(location, True)
+    while listing.hasNext():
+        name = listing.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name
+    return None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file, replacing its earlier content."""
+    system, location = _resolve(spark, path)
+    stream = system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Write one JSON document."""
+    write_text(spark, path, json.dumps(document, indent=2) + "\n")
+
+
+def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """One JSON document, or None if it is absent or was cut off by a stop.
+
+    Only a document that was written to its end parses, so one can mark a step as finished.
+    """
+    if not exists(spark, path):
+        return None
+    try:
+        return json.loads(read_text(spark, path))
+    except json.JSONDecodeError:
+        return None
+
+
+def _resolve(spark: SparkSession, path: Any) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects; PySpark has no wrapper for them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

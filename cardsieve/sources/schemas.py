@@ -1,0 +1,53 @@
+"""Declared schemas of the input tables and of the JSON documents inside them."""
+
+from cardsieve.defaults import FEATURES
+
+# The hyper-parameters of a search trial, with their types.
+TRIAL_PARAM_TYPES = {
+    "hidden_size": "int",
+    "num_layers": "int",
+    "dropout": "double",
+    "learning_rate": "double",
+    "batch_size": "int",
+    "num_epochs": "int",
+    "optimizer": "string",
+}
+TRIAL_PARAMS = f"struct<{', '.join(f'{name}: {kind}' for name, kind in TRIAL_PARAM_TYPES.items())}>"
+
+CARD_TXNS = f"""
+    txn_id bigint, account_id bigint, txn_time timestamp, received_at timestamp,
+    channel string, merchant string, memo string,
+    {", ".join(f"{name} double" for name in FEATURES)}, label int
+"""
+RUN_SCORES = "run_id bigint, txn_id bigint, scored_at timestamp, y_true int, logits array<float>"
+CSV_UPLOADS = "upload_id bigint, file_name string, uploaded_at timestamp, sample_percent int, body string"
+SEARCH_TRIALS = f"""
+    study_id bigint, trial_number bigint, trial_state string, objective double,
+    params {TRIAL_PARAMS}, finished_at timestamp
+"""
+RUN_LOG = """
+    entry_id bigint, run_id bigint, experiment string, kind string, entry_key string,
+    text_value string, num_value double, step bigint, logged_at timestamp
+"""
+MODEL_WEIGHTS = "checkpoint_name string, tensor string, shape array<int>, weights array<float>"
+SAVED_SCALERS = "checkpoint_name string, feature_no int, feature string, data_min double, data_max double"
+
+TRIAL_DOCUMENT = f"""
+    trial_number bigint, tracking_run_id string, params {TRIAL_PARAMS},
+    metrics struct<val_accuracy: double, val_precision: double, val_recall: double,
+                   val_f1: double, val_loss: double>
+"""
+TRIAL_LOSSES_DOCUMENT = "trial_number bigint, metrics struct<train_losses: array<double>>"
+
+# Variants stand where layouts differ: a feature list may be an array or a word, a metric anything.
+BUNDLE_DOCUMENT = """
+    dataset string, model_checkpoint string, device string, input_size int, norm_type string,
+    hparams struct<hidden_size: int, num_layers: int, dropout: double, num_classes: int,
+                   feature_names_used: variant>,
+    diagnostics struct<feature_mismatch: struct<extra: array<string>>, chosen_pos_index: int>,
+    metrics_argmax map<string, variant>, metrics_threshold_sweep map<string, variant>
+"""
+STUDY_DOCUMENT = f"""
+    study_name string, best_params map<string, string>,
+    trials array<struct<number: bigint, value: double, params: {TRIAL_PARAMS}, state: string>>
+"""

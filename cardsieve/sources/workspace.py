@@ -1,0 +1,42 @@
+"""Intermediate results in the shared folder named by ``spark.checkpoint.dir``.
+
+Whatever is read more than once goes there, so that it outlives the executors that computed it.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardsieve.errors import ConfigurationError
+from cardsieve.sources.tables import write_table
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every machine sees. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsieve-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, name: str, chosen: str | None = None) -> str:
+    """The folder a job writes to: ``chosen``, or else a new one in the shared folder."""
+    return chosen or f"{shared_folder(spark)}/cardsieve/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a summary table once and cut its lineage."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Compute a large table once, as Parquet: later passes read only the columns they use."""
+    return write_table(df, output_folder(df.sparkSession, "staged"))
