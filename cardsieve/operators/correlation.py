@@ -9,7 +9,8 @@ from cardsieve.functions.numeric import finite, vector
 from cardsieve.functions.significance import correlation_p_value
 from cardsieve.functions.sql_text import text_at
 from cardsieve.operators.pair_moments import partition_moments
-from cardsieve.operators.reshape import stack_columns, with_every_column
+from cardsieve.operators.profiling import feature_moments
+from cardsieve.operators.reshape import with_every_column
 
 # The smallest |r| that earns each grade; anything lower is weak.
 STRENGTHS = {"Very Strong": 0.9, "Strong": 0.7, "Moderate": 0.5}
@@ -83,13 +84,19 @@ def high_correlations(pairs: DataFrame, threshold: float = HIGH_CORRELATION) ->
 
 
 def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Each column's correlation with the label, placed by descending ``|r|``."""
-    cells = stack_columns(df.withColumn("y", finite(label)), columns, ["y"])
-    cells = with_every_column(cells.where("value IS NOT NULL AND y IS NOT NULL"), len(columns))
-    ratio = _bounded_ratio_sql("covar_pop(value, y)", "stddev_pop(value) * stddev_pop(y)")
-    r = F.expr(f"CASE WHEN min(value) < max(value) AND min(y) < max(y) THEN {ratio} END AS r")
+    """Each column's correlation with a numeric class label, placed by descending ``|r|``.
+
+    The label does not vary within a class, so each class's count, mean and variance are all it takes.
+    """
+    labelled = df.withColumn("y", finite(label)).where("y IS NOT NULL")
+    classes = with_every_column(feature_moments(labelled, columns, ["y"]).where("n_values > 0"), len(columns))
+    centre = "try_divide(sum(n_values * {}) OVER (PARTITION BY column_no), sum(n_values) OVER (PARTITION BY column_no))"
+    classes = classes.selectExpr("*", f"mean - {centre.format('mean')} AS gap_x", f"y - {centre.format('y')} AS gap_y")
+    spread_x = "sqrt(sum((n_values - 1) * nvl(variance, 0) + n_values * gap_x * gap_x))"
+    ratio = _bounded_ratio_sql("sum(n_values * gap_x * gap_y)", f"{spread_x} * sqrt(sum(n_values * gap_y * gap_y))")
+    r = F.expr(f"CASE WHEN min(data_min) < max(data_max) AND min(y) < max(y) THEN {ratio} END AS r")
+    features = classes.groupBy("column_no").agg(F.expr("nvl(sum(n_values), 0) AS n_pairs"), r)
     place = F.row_number().over(Window.orderBy(F.abs("r").desc_nulls_last(), "column_no"))
-    features = cells.groupBy("column_no").agg(F.expr("count(value) AS n_pairs"), r)
     return features.select(text_at(columns, "column_no").alias("feature"), "n_pairs", "r", place.alias("place"))
 
 

@@ -1,7 +1,7 @@
 """The data behind histograms, pair plots and density curves. Its size never depends on the row count."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -47,19 +47,20 @@ def plotted_columns(df: DataFrame, columns: Sequence[str], count: int = PLOTTED_
 
 def histograms(df: DataFrame, ranges: Sequence[Row], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width histograms, empty bins included. ``ranges`` gives each column's finite extremes."""
-    by_name = {column.feature: column for column in ranges if column.n_values}
-    if not by_name:
+    columns = [column for column in ranges if column.n_values]
+    if not columns:
         return small_table(df.sparkSession, [], _HISTOGRAMS)
-    cells = stack_columns(df, list(by_name), cell_sql=lambda name: _bin_sql(by_name[name], bins))
-    counts = cells.groupBy("column_no", F.expr("value AS bin")).count()
-    edges = []
-    for column_no, (name, column) in enumerate(by_name.items()):
-        low, span = column.data_min, column.data_max - column.data_min
-        for index in range(bins if span else 1):
-            edges.append((column_no, name, index, low + index * span / bins, low + (index + 1) * span / bins))
-    layout = "column_no int, feature string, bin int, lower_edge double, upper_edge double"
-    filled = small_table(df.sparkSession, edges, layout).join(counts, ["column_no", "bin"], "left")
-    return filled.selectExpr("feature", "bin", "lower_edge", "upper_edge", "nvl(count, 0) AS n_rows")
+    names, low, span = _per_column(columns)
+    cells = stack_columns(df, names).where("value IS NOT NULL")
+    counts = cells.groupBy("column_no", F.expr(f"{_bin_sql('value', low, span, bins)} AS bin")).count()
+    filled = counts.groupBy("column_no").agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS filled"))
+    return filled.withColumn("bin", F.expr(f"explode(sequence(0, if({span} = 0, 0, {bins - 1})))")).select(
+        text_at(names, "column_no").alias("feature"),
+        "bin",
+        F.expr(f"{low} + bin * {span} / {bins} AS lower_edge"),
+        F.expr(f"{low} + (bin + 1) * {span} / {bins} AS upper_edge"),
+        F.expr("nvl(filled[bin], 0) AS n_rows"),
+    )
 
 
 def pair_counts(df: DataFrame, ranges: Sequence[Row], bins: int = PAIR_BINS) -> DataFrame:
@@ -67,7 +68,12 @@ def pair_counts(df: DataFrame, ranges: Sequence[Row], bins: int = PAIR_BINS) ->
     if len(ranges) < 2:
         return small_table(df.sparkSession, [], _PAIR_COUNTS)
     pairs = list(combinations(range(len(ranges)), 2))
-    binned = df.selectExpr(*(f"{_bin_sql(column, bins)} AS b{number}" for number, column in enumerate(ranges)))
+
+    def column_bin(column: Row) -> str:
+        bounds = literal(column.data_min), literal(column.data_max - column.data_min)
+        return f"if({is_finite_sql(column.feature)}, {_bin_sql(quoted(column.feature), *bounds, bins)}, NULL)"
+
+    binned = df.selectExpr(*(f"{column_bin(column)} AS b{number}" for number, column in enumerate(ranges)))
     # A single integer per pair and cell makes the cheapest possible grouping key.
     codes = ", ".join(f"({number * bins} + b{i}) * {bins} + b{j}" for number, (i, j) in enumerate(pairs))
     counts = binned.selectExpr(f"explode(array({codes})) AS code").where("code IS NOT NULL").groupBy("code").count()
@@ -89,11 +95,9 @@ def density_curves(df: DataFrame, moments: Sequence[Row], points: int = CURVE_PO
     columns = [column for column in moments if column.variance]
     if not columns:
         return small_table(df.sparkSession, [], _CURVES)
-    names = [column.feature for column in columns]
-    lows = [column.data_min for column in columns]
-    spans = [column.data_max - column.data_min for column in columns]
+    names, low, span = _per_column(columns)
     widths = [math.sqrt(column.variance) * column.n_values**-0.2 for column in columns]
-    grids = [low + np.arange(points) * span / (points - 1) for low, span in zip(lows, spans, strict=True)]
+    grids = [one.data_min + np.arange(points) * (one.data_max - one.data_min) / (points - 1) for one in columns]
     reaches = [width * math.sqrt(max(2 * math.log(1e16 / SMALLEST_DENSITY / width), 1)) for width in widths]
 
     def kernel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +113,9 @@ def density_curves(df: DataFrame, moments: Sequence[Row], points: int = CURVE_PO
         column_no, point_no = np.indices(sums.shape, dtype=np.int32).reshape(2, -1)
         yield pa.record_batch({"column_no": column_no, "point_no": point_no, "total": sums.ravel()})
 
-    partials = spread(df.select(vector(names))).mapInArrow(kernel_sums, "column_no int, point_no int, total double")
-    counts = [float(column.n_values) for column in columns]
-    low, span, width, count = (f"{array_literal(values)}[column_no]" for values in (lows, spans, widths, counts))
+    rows = spread(df.select(vector(names).alias("values")))
+    partials = rows.mapInArrow(kernel_sums, "column_no int, point_no int, total double")
+    width, count = _by_column_sql(widths), _by_column_sql(column.n_values for column in columns)
     density = F.expr(f"sum(total) / ({count} * {width} * sqrt(2 * pi())) AS density")
     return partials.groupBy("column_no", "point_no").agg(density).select(
         text_at(names, "column_no").alias("feature"),
@@ -167,7 +171,16 @@ def binned_density_curves(
     )
 
 
-def _bin_sql(column: Row, bins: int) -> str:
-    span = column.data_max - column.data_min
-    share = f"({quoted(column.feature)} - {literal(column.data_min)}) / {literal(span or 1.0)}"
-    return f"CASE WHEN {is_finite_sql(column.feature)} THEN int(least(floor({share} * {bins}), {bins - 1})) END"
+def _per_column(columns: Sequence[Row]) -> tuple[list[str], str, str]:
+    """The columns' names, and SQL for the minimum and for the span of the one that ``column_no`` picks."""
+    low = _by_column_sql(column.data_min for column in columns)
+    span = _by_column_sql(column.data_max - column.data_min for column in columns)
+    return [column.feature for column in columns], low, span
+
+
+def _by_column_sql(values: Iterable[float]) -> str:
+    return f"get({array_literal(values)}, column_no)"
+
+
+def _bin_sql(value: str, low: str, span: str, bins: int) -> str:
+    return f"if({span} = 0, 0, least(int(({value} - {low}) / {span} * {bins}), {bins - 1}))"

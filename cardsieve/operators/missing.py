@@ -1,6 +1,7 @@
 """Where a table has gaps. A cell is missing if it is null or NaN; empty text and infinity are values."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from cardsieve.functions.sql_text import literal, quoted, text_at
 from cardsieve.operators.reshape import aggregate_columns
 from cardsieve.operators.schema import columns_of_kind, kind_of
 
+_BITS_PER_MASK = 31
+
 
 def missing_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: 0-based ``column_no``, ``column_name``, ``kind``, ``n_rows``, ``n_missing``."""
@@ -36,12 +39,18 @@ def missing_map(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
 
 
 def missing_patterns(df: DataFrame, kind: str | None = None) -> DataFrame:
-    """Each set of columns that are missing together, and in how many rows."""
-    tests = {name: _is_missing_sql(df, name) for name in columns_of_kind(df, kind)}
-    names = "".join(f", CASE WHEN {test} THEN {literal(name)} END" for name, test in tests.items())
-    size = " + ".join(["0", *(f"int({test})" for test in tests.values())])
-    patterns = df.selectExpr(f"concat_ws(','{names}) AS pattern", f"{size} AS n_missing_columns")
-    counts = patterns.groupBy("pattern", "n_missing_columns").agg(F.expr("count(*) AS n_rows"))
+    """Each set of columns that are missing together, and in how many rows.
+
+    Rows are counted by a bit mask; only the masks that occur are spelt out as names.
+    """
+    words = list(batched(columns_of_kind(df, kind), _BITS_PER_MASK)) or [()]
+    masks, names = [], []
+    for number, word in enumerate(words):
+        bits = [f"if({_is_missing_sql(df, name)}, {1 << bit}, 0)" for bit, name in enumerate(word)]
+        masks.append(F.expr(f"{' | '.join(bits) or 'int(0)'} AS mask_{number}"))
+        names += [f"if(getbit(mask_{number}, {bit}) = 1, {literal(name)}, NULL)" for bit, name in enumerate(word)]
+    listed = df.groupBy(*masks).count().withColumn("names", F.expr(f"array_compact(array({', '.join(names)}))"))
+    counts = listed.selectExpr("array_join(names, ',') AS pattern", "size(names) AS n_missing_columns", "count AS n_rows")
     return counts.withColumn("percent", 100 * F.col("n_rows") / df.groupBy().count().scalar())
 
 

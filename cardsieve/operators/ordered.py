@@ -8,15 +8,17 @@ edge rows) reaches it through a table with one row per block. The results are ex
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cardsieve import settings
-from cardsieve.functions.sql_text import literal
 from cardsieve.operators.skew import find_hot_groups, group_hash_sql, in_groups_sql, join_null_safe
+from cardsieve.sources.workspace import staged
 
 _BLOCK = "_block"
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -113,6 +115,10 @@ class OrderedGroups:
         """Keep some rows; later measures see only those."""
         return replace(self, blocked=self.blocked.where(condition))
 
+    def stored(self) -> OrderedGroups:
+        """Compute the table once, for several readers."""
+        return replace(self, blocked=staged(self.blocked))
+
     def with_measures(self, **measures: Measure) -> OrderedGroups:
         """Add a column for each measure."""
         window = self._window()
@@ -184,18 +190,18 @@ def ordered_groups(
     hot = find_hot_groups(df if sample_from is None else sample_from, by, order)
     step = hot.samples_per_block
     cuts = sorted((group, *key) for group, keys in hot.samples.items() for key in sorted(set(keys))[step::step])
-    cut_groups = tuple(sorted({cut[0] for cut in cuts}))
-    block = f"if({in_groups_sql(by, cut_groups)}, {_cuts_passed_sql(by, order, cuts)}, 0)" if cuts else "0"
-    return OrderedGroups(df.withColumn(_BLOCK, F.expr(block)), tuple(by), tuple(order), cut_groups)
-
-
-def _cuts_passed_sql(by: Sequence[str], order: Sequence[str], cuts: list[tuple]) -> str:
-    """SQL for the number of cuts at or before a row, by binary search."""
-
-    def key(parts: Sequence[str]) -> str:
-        return f"struct({', '.join(f'{part} AS k{number}' for number, part in enumerate(parts))})"
-
-    table = f"array({', '.join(key([literal(value) for value in cut]) for cut in cuts)})"
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    reached = f"get({table}, _passed + _stride - 1) <= {key([group_hash_sql(by), *order])}"
-    return f"aggregate(array({strides}), 0, (_passed, _stride) -> if({reached}, _passed + _stride, _passed))"
+    blocked = _with_block(df, [group_hash_sql(by), *order], cuts) if cuts else df.withColumn(_BLOCK, F.lit(0))
+    return OrderedGroups(blocked, tuple(by), tuple(order), tuple(sorted({cut[0] for cut in cuts})))
+
+
+def _with_block(df: DataFrame, key: Sequence[str], cuts: list[tuple]) -> DataFrame:
+    """Number each row's block by the cuts at or before it: a binary search, one projection per step."""
+    fields = [f"k{number}" for number in range(len(key))]
+    named = ", ".join(f"{sql} AS {field}" for sql, field in zip(key, fields, strict=True))
+    rows = df.selectExpr("*", f"struct({named}) AS _key", f"0 AS {_BLOCK}")
+    listing = json.dumps([dict(zip(fields, cut, strict=True)) for cut in cuts])
+    table = F.from_json(F.lit(listing), ArrayType(rows.schema["_key"].dataType))
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        reached = F.get(table, F.expr(f"{_BLOCK} + {stride - 1}")) <= F.col("_key")
+        rows = rows.withColumn(_BLOCK, F.when(reached, F.expr(f"{_BLOCK} + {stride}")).otherwise(F.col(_BLOCK)))
+    return rows.drop("_key")

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numeric import finite, finite_sql
-from cardsieve.functions.sql_text import literal, quoted, text_at
+from cardsieve.functions.sql_text import array_literal, literal, quoted, text_at
 from cardsieve.operators import quantiles
 from cardsieve.operators.missing import missing_counts
 from cardsieve.operators.reshape import aggregate_columns, stack_columns, with_every_column
 from cardsieve.operators.schema import CATEGORICAL, DATETIME, NUMERIC, columns_of_kind
 
 # A relative standard error of 0.4%, for 32 KB per column.
-_SKETCH_LOG_SIZE = 16
+_DISTINCT_SKETCH_BITS = 16
+# The rank error's standard deviation is then below a ten-thousandth, for about 400 KB per column.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def column_types(df: DataFrame) -> DataFrame:
@@ -77,14 +79,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], by: Sequence[str] =
     return summary.select(*by, text_at(columns, "column_no").alias("column_name"), *quantiles.STATISTICS)
 
 
-def approx_quartiles(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
-    """Quartiles from a single pass, off by at most ``rank_error`` of the values; the rest is exact."""
-    shares = ", ".join(f"{share}D" for share in quantiles.QUARTILES.values())
+def approx_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Quartiles from one pass through a KLL sketch, within a thousandth in rank; the rest is exact."""
+    shares = array_literal(quantiles.QUARTILES.values())
+    sketch = f"kll_sketch_agg_double(value, {_QUANTILE_SKETCH_SIZE})"
     aggregates = (
         "count(value) AS n_values",
         "min(value) AS min_value",
-        # Half the error is left for merging the sketches of many tasks.
-        f"percentile_approx(value, array({shares}), {round(2 / rank_error)}) AS quartiles",
+        f"if(count(value) > 0, kll_sketch_get_quantile_double({sketch}, {shares}), NULL) AS quartiles",
         "max(value) AS max_value",
     )
     cells = with_every_column(stack_columns(df, columns), len(columns))
@@ -121,7 +123,7 @@ def approx_unique_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def counts(name: str) -> str:
         # Hashing first admits every type, and the empty text that the sketch would pass over.
         hashed = f"CASE WHEN {quoted(name)} IS NOT NULL THEN xxhash64({quoted(name)}) END"
-        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_LOG_SIZE}))"
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}))"
         return f"count({quoted(name)}) AS n_values, {estimate} AS approx_unique"
 
     name = text_at(columns, "column_no").alias("column_name")

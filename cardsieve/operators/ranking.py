@@ -47,11 +47,11 @@ def class_counts() -> list[Column]:
     return [F.expr("count_if(y_true = 1) AS pos"), F.expr("count_if(y_true = 0) AS neg")]
 
 
-def ranked_points(rows: DataFrame, by: Sequence[str], **more: ordered.Measure) -> ordered.OrderedGroups:
+def ranked_points(rows: DataFrame, by: Sequence[str] = RUN) -> ordered.OrderedGroups:
     """One point per distinct margin, from the highest down, so that tied rows enter together.
 
-    A point has its own ``pos`` and ``neg`` rows, the running ``tp`` and ``fp``, and the run's
-    ``n_pos`` and ``n_neg``. Columns that a caller does not use are never computed.
+    A point has its own ``pos`` and ``neg`` rows, those of the next point, its number, the running
+    ``tp`` and ``fp``, and the run's ``n_pos`` and ``n_neg``. What a caller does not use is never computed.
     """
     points = rows.groupBy(*by, "margin").agg(*class_counts())
     return ordered.ordered_groups(points, by, ["-margin"], sample_from=rows).with_measures(
@@ -59,7 +59,8 @@ def ranked_points(rows: DataFrame, by: Sequence[str], **more: ordered.Measure) -
         fp=ordered.running_sum("neg"),
         n_pos=ordered.group_sum("pos"),
         n_neg=ordered.group_sum("neg"),
-        **more,
+        point_no=ordered.row_number(),
+        next_point=ordered.following(F.struct("pos", "neg")),
     )
 
 
@@ -85,20 +86,19 @@ def argmax_outcomes() -> list[Column]:
     return [F.expr(f"sum(if(margin {side} 0, {rows}, 0)) AS {name}") for name, (side, rows) in cells.items()]
 
 
-def roc_curve(rows: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
-    """The ROC curve from its origin, without inner points that merely continue an even stride."""
-    stride = F.struct("pos", "neg")
-    points = ranked_points(rows, by, next_stride=ordered.following(stride)).where(BOTH_CLASSES)
-    corners = points.where(F.expr("tp + fp = pos + neg") | ~stride.eqNullSafe(F.col("next_stride")))
-    curve = _from_origin(corners.with_measures(point_no=ordered.row_number()).rows, by)
-    return curve.selectExpr("*", "fp / n_neg AS fpr", "tp / n_pos AS tpr").drop("n_pos", "n_neg")
+def roc_curve(points: ordered.OrderedGroups) -> DataFrame:
+    """The ROC curve of ``ranked_points``, without inner points that merely continue an even stride."""
+    is_corner = "tp + fp = pos + neg OR NOT next_point <=> struct(pos, neg)"
+    corners = points.where(f"{BOTH_CLASSES} AND ({is_corner})").with_measures(point_no=ordered.row_number())
+    curve = _from_origin(corners.rows, points.by)
+    return curve.selectExpr("* EXCEPT (n_pos, n_neg)", "fp / n_neg AS fpr", "tp / n_pos AS tpr")
 
 
-def precision_recall_curve(rows: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
-    """Precision and recall at every distinct margin, after the end point of precision 1 and recall 0."""
-    curve = _from_origin(ranked_points(rows, by, point_no=ordered.row_number()).rows.where(BOTH_CLASSES), by)
-    measures = ("nvl(try_divide(tp, tp + fp), 1D) AS precision", "tp / n_pos AS recall")
-    return curve.selectExpr("*", *measures).drop("n_pos", "n_neg")
+def precision_recall_curve(points: ordered.OrderedGroups) -> DataFrame:
+    """Precision and recall at all ``ranked_points``, after the end point of precision 1 and recall 0."""
+    curve = _from_origin(points.rows.where(BOTH_CLASSES), points.by)
+    precision = "nvl(try_divide(tp, tp + fp), 1D) AS precision"
+    return curve.selectExpr("* EXCEPT (n_pos, n_neg)", precision, "tp / n_pos AS recall")
 
 
 def _from_origin(points: DataFrame, by: Sequence[str]) -> DataFrame:

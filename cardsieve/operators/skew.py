@@ -5,12 +5,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve import settings
 from cardsieve.defaults import SEED
 from cardsieve.functions.sql_text import literal, quoted, quoted_list
+from cardsieve.session import reused
 from cardsieve.sources import files
 
 # A sample never holds more than about SAMPLES_PER_BLOCK * MAX_BLOCKS short rows of numbers.
@@ -18,7 +19,7 @@ SAMPLES_PER_BLOCK = 32
 MAX_BLOCKS = 16_384
 BLOCKS_PER_TASK = 4
 
-_SPLIT_BYTES = 128 << 20
+_SMALLEST_SPLIT = 4 << 20
 _SPREAD_BYTES_PER_TASK = 128 << 10
 
 
@@ -44,17 +45,16 @@ def find_hot_groups(df: DataFrame, by: Sequence[str], numbers: Sequence[str] = (
 
     The sample only steers how work is divided; no result depends on what it happens to hold.
     """
-    spark, n_rows = df.sparkSession, df.count()
-    most_blocks = min(BLOCKS_PER_TASK * settings.shuffle_width(spark), MAX_BLOCKS)
-    n_blocks = min(n_rows // settings.min_block_rows(spark), most_blocks)
-    if n_blocks < 2:
-        return HotGroups({}, SAMPLES_PER_BLOCK)
-
-    per_block = min(SAMPLES_PER_BLOCK, n_rows // n_blocks)
-    sample = df.selectExpr(group_hash_sql(by), *numbers).sample(per_block * n_blocks / n_rows, SEED)
+    spark = df.sparkSession
+    block_rows = settings.min_block_rows(spark)
+    per_block = min(SAMPLES_PER_BLOCK, block_rows)
+    most = per_block * min(BLOCKS_PER_TASK * settings.shuffle_width(spark), MAX_BLOCKS)
     samples = defaultdict(list)
-    for group, *values in sample.collect():
-        samples[group].append(tuple(values))
+    # The table is read once, at a fixed rate; that sample is then thinned to a bounded size.
+    with reused(df.selectExpr(group_hash_sql(by), *numbers).sample(per_block / block_rows, SEED)) as sample:
+        size = sample.count()
+        for group, *values in sample.sample(min(most / size, 1.0), SEED + 1).collect() if size > per_block else []:
+            samples[group].append(tuple(values))
     return HotGroups({group: rows for group, rows in samples.items() if len(rows) > per_block}, per_block)
 
 
@@ -91,9 +91,14 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An equi-join that treats null as a key like any other and keeps the left key columns."""
+    """An equi-join on columns of the same types that treats null as a key like any other.
+
+    Spark matches a single 64-bit key several times faster than a composite one, so the join key is
+    a hash. The columns themselves are then compared as well, inside ``least`` to keep them out of it.
+    """
     aliases = {name: f"_right_{number}" for number, name in enumerate(on)}
-    condition = F.expr(" AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()))
+    equal = ", ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
+    condition = F.expr(f"{group_hash_sql(on)} = {group_hash_sql(list(aliases.values()))} AND least(true, {equal})")
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
@@ -104,8 +109,15 @@ def spread(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     cores, inputs = spark.sparkContext.defaultParallelism, df.inputFiles()
-    if len(inputs) >= cores:
+    if not 0 < 2 * len(inputs) <= cores:
         return df
-    size = sum(files.size_of(spark, uri) for uri in inputs)
-    tasks = min(cores, math.ceil(size / _SPREAD_BYTES_PER_TASK))
-    return df.repartition(tasks) if tasks > max(len(inputs), size // _SPLIT_BYTES) else df
+    sizes = {uri: files.size_of(spark, uri) for uri in inputs}
+    tasks = min(cores, math.ceil(sum(sizes.values()) / _SPREAD_BYTES_PER_TASK))
+    readers = sum(1 if size <= _SMALLEST_SPLIT else _readers_of(spark, uri, size) for uri, size in sizes.items())
+    return df.repartition(tasks) if tasks >= 2 * readers else df
+
+
+def _readers_of(spark: SparkSession, uri: str, size: int) -> int:
+    """How many tasks can share one file. A Parquet file divides only between its row groups."""
+    splits = math.ceil(size / _SMALLEST_SPLIT)
+    return min(splits, files.row_group_count(spark, uri)) if uri.endswith(".parquet") else splits

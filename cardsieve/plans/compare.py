@@ -53,7 +53,7 @@ def compare_checkpoints(rows: DataFrame, store: ModelStore, label: str = LABEL)
 
 def evaluate_runs(scores: DataFrame, output_dir: str, log: RunLog) -> DataFrame:
     """Evaluate every two-class run, write a JSON bundle for each, log its metrics, and return the verdicts."""
-    verdicts = checkpointed(evaluation.evaluate(ranking.two_class_rows(scores)))
+    verdicts = checkpointed(evaluation.evaluate(ranking.ranked_points(ranking.two_class_rows(scores))))
     bundles = verdicts.select("run_id", *evaluation.bundle_sections())
     entries = evaluation.logged_metrics(verdicts)
     entries = entries.selectExpr("*", "'metric' AS kind", "string(NULL) AS text_value", "0L AS step")

@@ -16,6 +16,7 @@ from cardsieve.functions.sql_text import quoted
 from cardsieve.models.base import Checkpoint
 from cardsieve.models.network import N_CLASSES
 from cardsieve.operators import classification, evaluation, ranking, scoring, thresholds
+from cardsieve.operators.ordered import OrderedGroups
 from cardsieve.operators.scaling import Scaler
 from cardsieve.operators.schema import TrainingSchema
 from cardsieve.operators.skew import spread
@@ -103,7 +104,8 @@ def evaluate_table(
     identity = (F.expr(f"{run_id}L AS run_id"), F.expr(f"int({quoted(schema.label)}) AS y_true"))
     scores = staged(labelled.select(*ids, *identity, scoring.margin(checkpoint).alias("margin")))
     scores = scores.where("margin IS NOT NULL")
-    verdicts = evaluation.evaluate(scores)
+    points = ranking.ranked_points(scores).stored()
+    verdicts = evaluation.evaluate(points)
     found, n_rows = run_together(spark, [verdicts.collect, rows.count])
     verdict = found[0].asDict() if found else _verdict_without_rows(run_id, verdicts.columns)
     summary = small_table(spark, [tuple(verdict.values())], verdicts.schema.toNullable())
@@ -114,7 +116,7 @@ def evaluate_table(
     experiment = provenance.sidecar.get("experiment_name", EVALUATION_EXPERIMENT)
     steps = [
         lambda: write_table(predicted, f"{folder}/predictions", "csv"),
-        lambda: _write_curves(scores, verdict["chosen_pos_index"], folder),
+        lambda: _write_curves(scores, points, verdict["chosen_pos_index"], folder),
         lambda: _write_class_report(summary, folder),
     ]
     run_together(spark, steps)
@@ -133,13 +135,15 @@ def _verdict_without_rows(run_id: int, columns: list[str]) -> dict[str, Any]:
     return dict.fromkeys(columns) | dict.fromkeys(zeros, 0) | {"run_id": run_id, "chosen_pos_index": 1}
 
 
-def _write_curves(scores: DataFrame, chosen_pos_index: int, folder: str) -> None:
-    oriented = scores if chosen_pos_index == 1 else scores.withColumn("margin", -F.col("margin"))
-    sweep = thresholds.sweep(thresholds.exit_counts(oriented))
+def _write_curves(scores: DataFrame, points: OrderedGroups, chosen_pos_index: int, folder: str) -> None:
+    if chosen_pos_index == 0:
+        scores = scores.withColumn("margin", -F.col("margin"))
+        points = ranking.ranked_points(scores).stored()
+    sweep = thresholds.sweep(thresholds.exit_counts(scores))
     steps = [
         lambda: write_table(sweep.drop("run_id"), f"{folder}/threshold_sweep", "csv"),
-        lambda: write_table(ranking.roc_curve(oriented).drop("run_id"), f"{folder}/roc_curve"),
-        lambda: write_table(ranking.precision_recall_curve(oriented).drop("run_id"), f"{folder}/pr_curve"),
+        lambda: write_table(ranking.roc_curve(points).drop("run_id"), f"{folder}/roc_curve"),
+        lambda: write_table(ranking.precision_recall_curve(points).drop("run_id"), f"{folder}/pr_curve"),
     ]
     run_together(scores.sparkSession, steps)
 

@@ -72,7 +72,7 @@ def positive_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact ROC curve, without the points that add nothing."""
-    return ranking.roc_curve(_two_class_rows(spark, data_dir))
+    return ranking.roc_curve(ranking.ranked_points(_two_class_rows(spark, data_dir)))
 
 
 def thinned_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def thinned_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact precision-recall curve."""
-    return ranking.precision_recall_curve(_two_class_rows(spark, data_dir))
+    return ranking.precision_recall_curve(ranking.ranked_points(_two_class_rows(spark, data_dir)))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +108,8 @@ def evaluate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def predictions_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each score's oriented probability and its class at the run's best threshold; also writes them as CSV."""
     rows = _two_class_rows(spark, data_dir)
-    verdicts = checkpointed(evaluation.evaluate(rows).select("run_id", "chosen_pos_index", "best_threshold"))
-    predicted = evaluation.predictions(rows, verdicts)
+    verdicts = evaluation.evaluate(ranking.ranked_points(rows)).select("run_id", "chosen_pos_index", "best_threshold")
+    predicted = evaluation.predictions(rows, checkpointed(verdicts))
     predicted = predicted.select(*_SCORE, "y_pred", "prob_pos", "best_threshold", "y_pred_at_best_t")
     write_table(predicted, f"{output_folder(spark, 'predictions', output_dir)}/predictions", "csv")
     return predicted

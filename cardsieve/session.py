@@ -13,8 +13,7 @@ T = TypeVar("T")
 
 def get_session(app_name: str = "cardsieve") -> SparkSession:
     """The session for command-line runs; master and sizing come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.getOrCreate()
+    return SparkSession.builder.appName(app_name).getOrCreate()
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,14 @@ def size_of(spark: SparkSession, uri: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def row_group_count(spark: SparkSession, uri: str) -> int:
+    """The number of row groups of a Parquet file named by ``DataFrame.inputFiles``, from its footer."""
+    system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, system.getConf()))) as file:
+        return file.getRowGroups().size()
+
+
 def first_data_file(spark: SparkSession, path: str) -> str | None:
     """The name of one data file at or below ``path``, skipping markers and hidden files."""
     system, location = _resolve(spark, path)
@@ -38,21 +47,15 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing its earlier content."""
     system, location = _resolve(spark, path)
-    stream = system.create(location, True)
-    try:
+    with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:

@@ -18,13 +18,13 @@ from cardsieve.models.base import Checkpoint
 from cardsieve.models.network import Architecture, Network, norm_type_of
 from cardsieve.operators.scaling import Scaler
 from cardsieve.session import run_together
-from cardsieve.sources import schemas
-from cardsieve.sources.tables import small_table
+from cardsieve.sources.schemas import FIXED_LAYOUTS
+from cardsieve.sources.tables import read_table, small_table
 
 MAX_CATALOG_ROWS = 100_000
 MAX_PARAMETERS = 16_000_000
 
-_WEIGHTS, _SCALERS = "model_weights.parquet", "saved_scalers.parquet"
+_WEIGHTS, _SCALERS = "model_weights", "saved_scalers"
 
 
 @dataclass(frozen=True)
@@ -87,8 +87,8 @@ class ModelStore:
 
     def catalog(self, name: str | None = None) -> list[CatalogEntry]:
         """Describe every checkpoint, or only the named one."""
-        tensors = self._read(_WEIGHTS, schemas.MODEL_WEIGHTS).withColumn("weights", F.array_size("weights"))
-        scalers = self._read(_SCALERS, schemas.SAVED_SCALERS)
+        tensors = self._read(_WEIGHTS).withColumn("weights", F.array_size("weights"))
+        scalers = self._read(_SCALERS)
         listed, ranges = run_together(self.spark, [lambda: _by_name(tensors, name), lambda: _by_name(scalers, name)])
         return [
             CatalogEntry(
@@ -105,7 +105,7 @@ class ModelStore:
         if sum(entry.n_parameters for entry in entries) > MAX_PARAMETERS:
             raise LimitError(f"More than {MAX_PARAMETERS} parameters cannot be sent to every task")
         wanted = F.col("checkpoint_name").isin([entry.name for entry in entries])
-        stored = self._read(_WEIGHTS, schemas.MODEL_WEIGHTS).where(wanted).toArrow().to_pandas()
+        stored = self._read(_WEIGHTS).where(wanted).toArrow().to_pandas()
         values = {(row.checkpoint_name, row.tensor): row.weights for row in stored.itertuples()}
         checkpoints = []
         for entry in entries:
@@ -130,7 +130,7 @@ class ModelStore:
             for name, tensor in checkpoint.model.tensors.items()
         ]
         writes = [
-            lambda: self._write(_WEIGHTS, tensors, schemas.MODEL_WEIGHTS),
+            lambda: self._write(_WEIGHTS, tensors),
             lambda: self.save_scaler(checkpoint.scaler, checkpoint.name),
         ]
         run_together(self.spark, writes)
@@ -138,20 +138,21 @@ class ModelStore:
     def save_scaler(self, scaler: Scaler, name: str = CHECKPOINT_IN_USE) -> None:
         """Store a scaler, replacing the earlier one."""
         ranges = [(name, number, *one) for number, one in enumerate(scaler.ranges)]
-        self._write(_SCALERS, ranges, schemas.SAVED_SCALERS)
+        self._write(_SCALERS, ranges)
 
     def load_scaler(self, name: str = CHECKPOINT_IN_USE) -> Scaler:
         """Load a scaler without its model."""
-        rows = _by_name(self._read(_SCALERS, schemas.SAVED_SCALERS), name)[name]
+        rows = _by_name(self._read(_SCALERS), name)[name]
         if not rows:
             raise CheckpointError(f"There is no scaler '{name}' in {self.folder}")
         return Scaler.from_rows(rows)
 
-    def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
+    def _read(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.folder, table)
 
-    def _write(self, table: str, rows: list[tuple], schema: str) -> None:
-        small_table(self.spark, rows, schema).coalesce(1).write.parquet(f"{self.folder}/{table}", mode="overwrite")
+    def _write(self, table: str, rows: list[tuple]) -> None:
+        content = small_table(self.spark, rows, FIXED_LAYOUTS[table])
+        content.coalesce(1).write.parquet(f"{self.folder}/{table}.parquet", mode="overwrite")
 
 
 def _by_name(table: DataFrame, name: str | None) -> dict[str, list[Row]]:

@@ -31,6 +31,22 @@ RUN_LOG = """
 """
 MODEL_WEIGHTS = "checkpoint_name string, tensor string, shape array<int>, weights array<float>"
 SAVED_SCALERS = "checkpoint_name string, feature_no int, feature string, data_min double, data_max double"
+TRIAL_DOCS = "doc_id bigint, study_id bigint, written_at timestamp, body string"
+EVAL_BUNDLES = "bundle_id bigint, model_id bigint, created_at timestamp, body string"
+MODEL_FILES = "file_id bigint, model_id bigint, file_path string, modified_at timestamp, body string"
+
+# The tables whose layout never varies. Transactions are not among them: a delivery may lack features.
+FIXED_LAYOUTS = {
+    "run_scores": RUN_SCORES,
+    "csv_uploads": CSV_UPLOADS,
+    "search_trials": SEARCH_TRIALS,
+    "run_log": RUN_LOG,
+    "model_weights": MODEL_WEIGHTS,
+    "saved_scalers": SAVED_SCALERS,
+    "trial_docs": TRIAL_DOCS,
+    "eval_bundles": EVAL_BUNDLES,
+    "model_files": MODEL_FILES,
+}
 
 TRIAL_DOCUMENT = f"""
     trial_number bigint, tracking_run_id string, params {TRIAL_PARAMS},

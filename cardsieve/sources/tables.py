@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cardsieve import settings
 from cardsieve.errors import MissingInputError
 from cardsieve.sources import files
+from cardsieve.sources.schemas import FIXED_LAYOUTS
 
 # RFC 4180 quoting, text kept verbatim, and infinities spelt as most other tools spell them.
 CSV_OPTIONS = {
@@ -25,7 +26,7 @@ CSV_OPTIONS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder; it may be one Parquet file or a folder of them."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", FIXED_LAYOUTS.get(name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -39,7 +40,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> D
 
 
 def read_csv(spark: SparkSession, path: str, types: str | None = None, multi_line: bool = False) -> DataFrame:
-    """A headered CSV table.
+    """A headered CSV table. An empty cell is a missing one, also in a text column.
 
     ``types`` declares column types by name. The header decides which columns exist and in what
     order, so an absent column is really absent and an undeclared one is text. Without ``types``

@@ -24,12 +24,9 @@ def write_all(folder, sample_dir):
         "csv_uploads": (schemas.CSV_UPLOADS, csv_uploads(rng)),
         "search_trials": (schemas.SEARCH_TRIALS, search_trials(rng)),
         "run_log": (schemas.RUN_LOG, run_log(rng)),
-        "trial_docs": ("doc_id bigint, study_id bigint, written_at timestamp, body string", trial_docs(rng)),
-        "eval_bundles": ("bundle_id bigint, model_id bigint, created_at timestamp, body string", eval_bundles(rng)),
-        "model_files": (
-            "file_id bigint, model_id bigint, file_path string, modified_at timestamp, body string",
-            model_files(rng),
-        ),
+        "trial_docs": (schemas.TRIAL_DOCS, trial_docs(rng)),
+        "eval_bundles": (schemas.EVAL_BUNDLES, eval_bundles(rng)),
+        "model_files": (schemas.MODEL_FILES, model_files(rng)),
         "embeddings": ("vec_id bigint, embedding array<float>", embeddings(rng)),
         "orders": ("o_orderkey bigint, o_orderstatus string", orders(rng)),
         "model_weights": (schemas.MODEL_WEIGHTS, stored(sample_dir, "model_weights")),
