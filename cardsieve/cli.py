@@ -14,7 +14,7 @@ from cardsieve.errors import CardsieveError, ConfigurationError
 from cardsieve.models.families import FAMILIES
 from cardsieve.operators import correlation, distributions, schema
 from cardsieve.operators.sampling import DEFAULT_RATIOS, SplitRatios
-from cardsieve.plans import compare, evaluate, explore, prepare, register, reproduce, search
+from cardsieve.plans import evaluate, explore, prepare, register, reproduce, search, uploads
 from cardsieve.queries.catalog import named_queries
 from cardsieve.session import get_session
 from cardsieve.sources.model_store import ModelStore
@@ -80,7 +80,7 @@ def run_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate a published model on a stratified share of each CSV file in a folder."""
     found = read_whole_files(spark, first_existing(spark, [args.input]))
     files = found.select(F.expr("file_path AS upload_id"), F.lit(args.percent).alias("sample_percent"), "body")
-    return compare.evaluate_uploads(files, ModelStore(spark, args.model).load().model, args.output)
+    return uploads.evaluate(files, ModelStore(spark, args.model).load_model(), args.output)
 
 
 def run_reproduce(spark: SparkSession, args: Arguments) -> DataFrame:

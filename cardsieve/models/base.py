@@ -58,12 +58,13 @@ class TrainingData:
     schema: TrainingSchema
     class_sizes: dict[int, int]
 
-    def class_weights(self) -> tuple[float, float]:
-        """The weights that give classes 0 and 1 equal influence."""
+    def class_weights(self) -> tuple[float, ...]:
+        """The weights of classes 0 and 1 that give the classes present equal influence."""
         sizes = [self.class_sizes.get(label, 0) for label in (0, 1)]
-        if not all(sizes):
-            raise TrainingError("The training rows must hold both classes")
-        return sum(sizes) / (2 * sizes[0]), sum(sizes) / (2 * sizes[1])
+        n_present = sum(size > 0 for size in sizes)
+        if n_present == 0:
+            raise TrainingError("There are no rows to train on")
+        return tuple(sum(sizes) / (n_present * size) if size else 1.0 for size in sizes)
 
     def weight(self) -> Column:
         """Each row's class weight."""

@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsieve.errors import TrainingError
 from cardsieve.functions.numeric import vector
 from cardsieve.functions.sql_text import literal
 from cardsieve.models.base import Epoch, Fit, TrainingData
@@ -49,12 +50,14 @@ class Logistic:
 
 
 def fit_logistic(
-    data: TrainingData, penalty: float = 1e-5, l1_share: float = 0.0, max_iterations: int = 200, tolerance: float = 1e-6
+    data: TrainingData, penalty: float = 1e-5, l1_share: float = 0.0, max_iterations: int = 200, tolerance: float = 1e-4
 ) -> Fit:
     """Minimise the class-weighted mean log loss plus a penalty on the coefficients as they are.
 
     Each epoch of the result holds that objective after one iteration.
     """
+    if not all(data.class_sizes.get(label) for label in (0, 1)):
+        raise TrainingError("A logistic model needs rows of both classes")
     rows = data.train.select(
         array_to_vector(vector(data.schema.features)).alias("features"),
         F.col(data.schema.label).alias("label"),

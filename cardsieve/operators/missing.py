@@ -50,7 +50,9 @@ def missing_patterns(df: DataFrame, kind: str | None = None) -> DataFrame:
         masks.append(F.expr(f"{' | '.join(bits) or 'int(0)'} AS mask_{number}"))
         names += [f"if(getbit(mask_{number}, {bit}) = 1, {literal(name)}, NULL)" for bit, name in enumerate(word)]
     listed = df.groupBy(*masks).count().withColumn("names", F.expr(f"array_compact(array({', '.join(names)}))"))
-    counts = listed.selectExpr("array_join(names, ',') AS pattern", "size(names) AS n_missing_columns", "count AS n_rows")
+    counts = listed.selectExpr(
+        "array_join(names, ',') AS pattern", "size(names) AS n_missing_columns", "count AS n_rows"
+    )
     return counts.withColumn("percent", 100 * F.col("n_rows") / df.groupBy().count().scalar())
 
 

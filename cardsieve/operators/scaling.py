@@ -38,7 +38,7 @@ class FeatureRange(NamedTuple):
 class Scaler:
     """A fitted scaler. Its ranges become constants in the plan, so applying it needs no join."""
 
-    ranges: tuple[FeatureRange, ...]
+    ranges: tuple[FeatureRange, ...] = ()
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> Scaler:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardsieve import settings
 from cardsieve.defaults import SEED
@@ -19,6 +20,7 @@ SAMPLES_PER_BLOCK = 32
 MAX_BLOCKS = 16_384
 BLOCKS_PER_TASK = 4
 
+_SLOT_BYTES = 16
 _SMALLEST_SPLIT = 4 << 20
 _SPREAD_BYTES_PER_TASK = 128 << 10
 
@@ -59,16 +61,25 @@ def find_hot_groups(df: DataFrame, by: Sequence[str], numbers: Sequence[str] = (
 
 
 def table_bytes(df: DataFrame) -> Column:
-    """An aggregate that bounds the size of a flat table in memory."""
-    texts = [name for name, kind in df.dtypes if kind in ("string", "binary")]
-    sizes = [str(16 * (len(df.columns) + 1)), *(f"nvl(octet_length({quoted(name)}), 0L)" for name in texts)]
-    return F.expr(f"nvl(sum({' + '.join(sizes)}), 0)")
+    """An aggregate that bounds the size of a table in memory."""
+    sizes = [_bytes_sql(quoted(field.name), field.dataType) for field in df.schema]
+    return F.expr(f"nvl(sum({' + '.join([f'{_SLOT_BYTES}L', *sizes])}), 0)")
+
+
+def _bytes_sql(value: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return f"{_SLOT_BYTES} + nvl(octet_length({value}), 0)"
+    if isinstance(data_type, T.StructType):
+        return " + ".join(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.VariantType)):
+        raise TypeError(f"Cannot bound the size of {value}, which is of type {data_type.simpleString()}")
+    return str(_SLOT_BYTES)
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", size: int | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a flat table with few rows per key; null keys match each other.
+    """Join ``rows`` to a table with few rows per key; null keys match each other.
 
     The table is broadcast only if its measured ``size`` allows it; otherwise both sides are shuffled.
     """
@@ -80,12 +91,16 @@ def lookup(
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join in which the ``rows`` of a hot key are dealt out, and their partners copied to match."""
+    """A shuffle join in which the ``rows`` of a hot key are dealt out, and their partners copied to match.
+
+    The salt is the number of a row's input partition. A retried task finds the same one again, and
+    even exact copies stay as widely spread as they were read.
+    """
     hot = find_hot_groups(rows, on).samples
     if not hot:
         return join_null_safe(rows, table, on, how)
-    salts = f"if({in_groups_sql(on, hot)}, {settings.shuffle_width(rows.sparkSession)}, 1)"
-    salted_rows = rows.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {salts})) AS _salt")
+    salts = f"if({in_groups_sql(on, hot)}, {BLOCKS_PER_TASK * settings.shuffle_width(rows.sparkSession)}, 1)"
+    salted_rows = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     salted_table = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return join_null_safe(salted_rows, salted_table, [*on, "_salt"], how).drop("_salt")
 
@@ -105,10 +120,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a share of an input that has too few splits, ahead of costly work per row.
 
-    An input that is large enough to occupy the cluster by itself is left where it is.
+    An input that is large enough to occupy the cluster by itself is left where it is. A stream is always
+    spread, as any of its batches may be a single file.
     """
     spark = df.sparkSession
-    cores, inputs = spark.sparkContext.defaultParallelism, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(cores)
+    inputs = df.inputFiles()
     if not 0 < 2 * len(inputs) <= cores:
         return df
     sizes = {uri: files.size_of(spark, uri) for uri in inputs}

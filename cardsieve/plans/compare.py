@@ -1,43 +1,50 @@
-"""Evaluating many things at once: stored checkpoints, runs whose scores were kept, and uploaded files."""
+"""Setting models side by side: stored checkpoints on the same rows, and runs whose scores were kept."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.defaults import EVALUATION_EXPERIMENT, LABEL, SAMPLE_PERCENT
-from cardsieve.errors import CheckpointError
+from cardsieve.defaults import EVALUATION_EXPERIMENT, LABEL
 from cardsieve.functions import outcomes
 from cardsieve.functions.sql_text import quoted
-from cardsieve.models.base import Checkpoint, Model
-from cardsieve.operators import classification, evaluation, ranking, sampling, scoring, uploads
-from cardsieve.operators.schema import NUMERIC, TrainingSchema, columns_of_kind
+from cardsieve.models.base import Checkpoint
+from cardsieve.operators import evaluation, ranking, scoring
+from cardsieve.operators.scaling import Scaler
+from cardsieve.operators.schema import NUMERIC, columns_of_kind
 from cardsieve.operators.skew import spread
-from cardsieve.plans.findings import set_aside
 from cardsieve.session import run_together
-from cardsieve.sources.model_store import MAX_PARAMETERS, CatalogEntry, ModelStore
+from cardsieve.sources.model_store import MAX_PARAMETERS, ModelStore, TensorListing
 from cardsieve.sources.run_log import RunLog
-from cardsieve.sources.tables import small_table, write_json_records, write_table
+from cardsieve.sources.tables import small_table, write_json_records
 from cardsieve.sources.workspace import checkpointed, staged
 
 logger = logging.getLogger(__name__)
 
-_CHECKPOINTS_PER_PASS = 16
+_MOST_CHECKPOINTS_PER_PASS = 16
 
 
 def compare_checkpoints(rows: DataFrame, store: ModelStore, label: str = LABEL) -> DataFrame:
-    """Give every stored checkpoint a status, and measure the sound ones on the same labelled rows."""
+    """Give every stored checkpoint a status, and measure the sound ones on the same labelled rows.
+
+    One pass over the rows serves as many checkpoints as fit in memory together.
+    """
     spark, numeric = rows.sparkSession, columns_of_kind(rows, NUMERIC)
-    statuses = {entry.name: (entry, _status(entry, numeric)) for entry in store.catalog()}
-    sound = [entry for entry, status in statuses.values() if status == "ok"]
+    listings, scalers = run_together(spark, [store.listings, store.scalers])
+    statuses = {one.name: _status(one, scalers.get(one.name, Scaler()), numeric) for one in listings}
+    sound = [one for one in listings if statuses[one.name] == "ok"]
+
     labelled = spread(rows.where(f"{quoted(label)} IN (0, 1)")).withColumn("y_true", F.col(label).cast("int"))
-    passes = [staged(_margins(labelled, store.fetch(entries))) for entries in _in_passes(sound)]
-    no_scores = small_table(spark, [], "y_true int, checkpoint_name string, margin double")
-    measured = ranking.areas(reduce(DataFrame.union, passes, no_scores), ["checkpoint_name"])
+    passes = [small_table(spark, [], "y_true int, checkpoint_name string, margin double")]
+    for group in batched(sound, _checkpoints_per_pass(sound)):
+        checkpoints = [Checkpoint(name, model, scalers[name]) for name, model in store.fetch(group).items()]
+        passes.append(staged(_margins(labelled, checkpoints)))
+    measured = ranking.areas(reduce(DataFrame.union, passes), ["checkpoint_name"])
 
-    listed = [(name, entry.norm_type, status) for name, (entry, status) in statuses.items()]
+    listed = [(one.name, one.norm_type, statuses[one.name]) for one in listings]
     catalog = small_table(spark, listed, "checkpoint_name string, norm_type string, status string")
     results = {
         "n_rows": F.expr("tn + fp + fn + tp"),
@@ -55,76 +62,30 @@ def evaluate_runs(scores: DataFrame, output_dir: str, log: RunLog) -> DataFrame:
     """Evaluate every two-class run, write a JSON bundle for each, log its metrics, and return the verdicts."""
     verdicts = checkpointed(evaluation.evaluate(ranking.ranked_points(ranking.two_class_rows(scores))))
     bundles = verdicts.select("run_id", *evaluation.bundle_sections())
-    entries = evaluation.logged_metrics(verdicts)
-    entries = entries.selectExpr("*", "'metric' AS kind", "string(NULL) AS text_value", "0L AS step")
     steps = [
         lambda: write_json_records(bundles, f"{output_dir}/bundles"),
-        lambda: log.append(entries, EVALUATION_EXPERIMENT),
+        lambda: log.append(evaluation.log_entries(verdicts), EVALUATION_EXPERIMENT),
     ]
     run_together(scores.sparkSession, steps)
     return verdicts
 
 
-def evaluate_uploads(
-    files: DataFrame, model: Model, output_dir: str, schema: TrainingSchema = uploads.UPLOAD_SCHEMA
-) -> DataFrame:
-    """Measure a model on a stratified share of each uploaded file, whose features are scaled already.
-
-    Writes the refused files, and each other file's confusion matrix and classification report.
-    """
-    width = model.describe()["input_size"]
-    if width != len(schema.features):
-        raise CheckpointError(f"The model takes {width} features, but uploads bring {len(schema.features)}")
-    percent = F.expr(f"if(sample_percent BETWEEN 1 AND 100, sample_percent, {SAMPLE_PERCENT})")
-    checked = uploads.check_headers(files, schema).withColumn("percent_used", percent)
-    parsed = uploads.parse_lines(checked.where("status = 'ok'"), schema, ["percent_used"])
-    rows = uploads.accepted_rows(parsed, ["percent_used"])
-    rows = rows.withColumn("drawn", sampling.is_drawn(["upload_id", "label"], "row_no", "percent_used"))
-    margin = model.margin([f"if(drawn, features[{index}], NULL)" for index in range(width)])
-    counted = scoring.with_prediction(rows, margin).groupBy("upload_id")
-    counted = counted.agg(F.expr("count(*) AS rows_available"), *outcomes.outcome_counts("label"))
-
-    results = {
-        "percent_used": F.col("percent_used"),
-        "rows_available": F.col("rows_available"),
-        "rows_used": F.expr("tn + fp + fn + tp"),
-        "positives_used": F.expr("fn + tp"),
-        **{name: F.col(name) for name in outcomes.OUTCOMES},
-        **{name: outcomes.measure(name) for name in outcomes.FRAUD_MEASURES},
-    }
-    joined = checked.join(counted, "upload_id", "left").fillna(0, ["rows_available", *outcomes.OUTCOMES])
-    usable = F.expr("status = 'ok'")
-    measured = [F.when(usable, value).alias(name) for name, value in results.items()]
-    report = checkpointed(joined.select("upload_id", "status", "missing", *measured))
-
-    counts = classification.counts_from_outcomes(report, ["upload_id"])
-    texts = classification.titled_reports(classification.class_summary(counts, ["upload_id"]), "upload_id")
-    refused = report.where(~usable).select("upload_id", "status", "missing")
-    steps = [
-        lambda: set_aside(refused, f"{output_dir}/refused", "uploads were refused"),
-        lambda: write_table(classification.confusion_matrix(counts, ["upload_id"]), f"{output_dir}/confusion_matrices"),
-        lambda: write_table(texts, f"{output_dir}/classification_reports", "text"),
-    ]
-    run_together(files.sparkSession, steps)
-    return report.drop("missing")
-
-
-def _status(entry: CatalogEntry, columns: Sequence[str]) -> str:
-    if problem := entry.tensor_problem():
+def _status(listing: TensorListing, scaler: Scaler, columns: Sequence[str]) -> str:
+    if problem := listing.tensor_problem():
         status = "bad_tensors"
-    elif problem := entry.feature_problem(columns):
+    elif problem := listing.width_problem(scaler):
         status = "bad_features"
+    elif absent := [name for name in scaler.features if name not in columns]:
+        status, problem = "bad_features", f"the table lacks features: {', '.join(absent)}"
     else:
         return "ok"
-    logger.warning("Checkpoint '%s' is left out: %s", entry.name, problem)
+    logger.warning("Checkpoint '%s' is left out: %s", listing.name, problem)
     return status
 
 
-def _in_passes(entries: Sequence[CatalogEntry]) -> Iterator[Sequence[CatalogEntry]]:
-    """As many checkpoints at a time as fit in memory together."""
-    largest = max((entry.n_parameters for entry in entries), default=1)
-    count = min(max(MAX_PARAMETERS // largest, 1), _CHECKPOINTS_PER_PASS)
-    return (entries[start : start + count] for start in range(0, len(entries), count))
+def _checkpoints_per_pass(listings: Sequence[TensorListing]) -> int:
+    largest = max((listing.n_parameters for listing in listings), default=1)
+    return min(max(MAX_PARAMETERS // largest, 1), _MOST_CHECKPOINTS_PER_PASS)
 
 
 def _margins(rows: DataFrame, checkpoints: Sequence[Checkpoint]) -> DataFrame:

@@ -105,7 +105,7 @@ def evaluate_table(
     scores = staged(labelled.select(*ids, *identity, scoring.margin(checkpoint).alias("margin")))
     scores = scores.where("margin IS NOT NULL")
     points = ranking.ranked_points(scores).stored()
-    verdicts = evaluation.evaluate(points)
+    verdicts = evaluation.evaluate(points, provenance.sidecar.get("positive_column"))
     found, n_rows = run_together(spark, [verdicts.collect, rows.count])
     verdict = found[0].asDict() if found else _verdict_without_rows(run_id, verdicts.columns)
     summary = small_table(spark, [tuple(verdict.values())], verdicts.schema.toNullable())

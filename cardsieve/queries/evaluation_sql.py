@@ -33,7 +33,8 @@ def _areas(rows: str, by: str = "run_id") -> str:
 def _sweep(rows: str) -> str:
     return f"""
     SELECT run_id, step_no, threshold, tp, fp, fn, tn, {_WEIGHTED_F1} AS f1_weighted,
-           {ratio("tp", "tp + fp")} AS "precision", tp / (tp + fn) AS recall, (tp + tn) / (tp + fp + fn + tn) AS accuracy
+           {ratio("tp", "tp + fp")} AS "precision", tp / (tp + fn) AS recall,
+           (tp + tn) / (tp + fp + fn + tn) AS accuracy
     FROM (SELECT run_id, step_no, threshold, {outcomes("1 / (1 + exp(-margin)) >= threshold")}
           FROM (SELECT *, 0.01::DOUBLE + step_no * (0.98::DOUBLE / 98) AS threshold
                 FROM (SELECT *, unnest(range(99))::INTEGER AS step_no FROM ({rows})))
@@ -55,7 +56,8 @@ _PROBABILITY = "if(1 / (1 + exp(-margin)) < 1e-300, 0, 1 / (1 + exp(-margin)))"
 _WEIGHTED_F1 = f"""
     ((tp + fn) * {ratio("2 * tp", "2 * tp + fp + fn")} + (tn + fp) * {ratio("2 * tn", "2 * tn + fp + fn")})
     / (tp + fp + fn + tn)"""
-_MARGINS = f"SELECT *, logits[2]::DOUBLE - logits[1]::DOUBLE AS margin FROM run_scores WHERE len(logits) = 2 AND {_USABLE}"
+_MARGINS = f"""
+    SELECT *, logits[2]::DOUBLE - logits[1]::DOUBLE AS margin FROM run_scores WHERE len(logits) = 2 AND {_USABLE}"""
 
 TWO_CLASS_ROWS = f"SELECT * FROM ({_MARGINS}) WHERE y_true IN (0, 1)"
 FRAUD_MEASURES = f"""

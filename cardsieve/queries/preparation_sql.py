@@ -47,7 +47,8 @@ FROM {cells(FEATURES)} GROUP BY 1, 2
 """
 
 APPLY_SAVED_SCALER_SQL = f"""
-SELECT txn_id, [list((CASE WHEN isfinite(x) THEN (x - data_min) / {_SPAN} END)::FLOAT ORDER BY feature_no)] AS model_input,
+SELECT txn_id,
+       [list((CASE WHEN isfinite(x) THEN (x - data_min) / {_SPAN} END)::FLOAT ORDER BY feature_no)] AS model_input,
        label
 FROM (SELECT row_no, txn_id, label, unnest({list(FEATURES)}) AS feature, unnest([{", ".join(FEATURES)}]) AS x
       FROM (SELECT *, row_number() OVER () AS row_no FROM card_txns))

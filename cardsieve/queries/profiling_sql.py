@@ -20,7 +20,9 @@ def cells(columns: Sequence[str], keep: str = "") -> str:
 
 
 def _text_summary(columns: Sequence[str]) -> str:
-    values = " UNION ALL ".join(f"SELECT '{name}' AS column_name, {name}::VARCHAR AS x FROM card_txns" for name in columns)
+    values = " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, {name}::VARCHAR AS x FROM card_txns" for name in columns
+    )
     return f"""
     SELECT column_name, sum(n)::BIGINT AS n_values, count(x) AS n_unique,
            first(x ORDER BY n DESC, x) AS top_value, nullif(max(n), 0) AS top_count
@@ -36,7 +38,10 @@ _GAPS = " UNION ALL ".join(
                count(*) AS n_rows, count(*) FILTER ({_is_missing(name)}) AS n_missing FROM card_txns"""
     for number, name in enumerate(_COLUMNS, start=1)
 )
-_KIND = "CASE WHEN stored_type = 'varchar' THEN 'categorical' WHEN stored_type LIKE 'time%' THEN 'datetime' ELSE 'numeric' END"
+_KIND = """
+    CASE WHEN stored_type = 'varchar' THEN 'categorical' WHEN stored_type LIKE 'time%' THEN 'datetime'
+         ELSE 'numeric' END
+"""
 _STATISTICS = """
     count(x) AS n_values, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value, quantile_cont(x, 0.25) AS p25,
     quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max_value

@@ -86,7 +86,8 @@ FEATURE_HISTOGRAMS_SQL = f"""
 WITH filled AS (SELECT column_name AS feature, x FROM {cells(FEATURES)} WHERE x IS NOT NULL),
 ranges AS (SELECT feature, min(x) AS low, max(x) AS high FROM filled GROUP BY ALL),
 counts AS (
-    SELECT feature, CASE WHEN low = high THEN 0 ELSE least(floor((x - low) / (high - low) * 50), 49) END::INTEGER AS bin,
+    SELECT feature,
+           CASE WHEN low = high THEN 0 ELSE least(floor((x - low) / (high - low) * 50), 49) END::INTEGER AS bin,
            count(*) AS n
     FROM filled JOIN ranges USING (feature) GROUP BY ALL)
 SELECT feature, bin, low + bin * (high - low) / 50 AS lower_edge, low + (bin + 1) * (high - low) / 50 AS upper_edge,

@@ -26,7 +26,8 @@ _VALUES = " UNION ALL BY NAME ".join(
 )
 
 READ_TRIAL_DOCS_SQL = f"""
-SELECT doc_id, study_id, doc IS NOT NULL AS readable, trial_number, {field("tracking_run_id", "VARCHAR")} AS tracking_run_id,
+SELECT doc_id, study_id, doc IS NOT NULL AS readable, trial_number,
+       {field("tracking_run_id", "VARCHAR")} AS tracking_run_id,
        {", ".join(f"{field(f'params.{name}', kind)} AS {name}" for name, kind in TRIAL_PARAM_TYPES.items())},
        {", ".join(f"{field(f'metrics.{name}', 'DOUBLE')} AS {name}" for name in _METRICS)}
 FROM ({_RECORDS})

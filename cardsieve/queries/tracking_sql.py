@@ -141,7 +141,8 @@ saved AS (
     FROM files WHERE starts_with(file_path, 'models/') AND ends_with(file_path, '.pth') GROUP BY ALL),
 fallbacks AS (
     SELECT model_id, file_path
-    FROM (SELECT model_id, 'trials/' || first(trial_number ORDER BY objective DESC, entry_no) || '/state.pth' AS file_path
+    FROM (SELECT model_id,
+                 'trials/' || first(trial_number ORDER BY objective DESC, entry_no) || '/state.pth' AS file_path
           FROM ({READ_STUDY_DOCS_SQL}) WHERE objective IS NOT NULL GROUP BY model_id)
     JOIN files USING (model_id, file_path))
 SELECT model_id, label_col, [name FOR name IN header IF name != label_col] AS feature_names, 2 AS num_classes,

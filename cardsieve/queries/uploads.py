@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators import uploads
-from cardsieve.plans import compare
+from cardsieve.plans import uploads as upload_plans
 from cardsieve.plans.findings import set_aside
-from cardsieve.session import reused, run_together
 from cardsieve.sources.model_store import ModelStore
-from cardsieve.sources.tables import read_table, write_table
+from cardsieve.sources.tables import read_table
 from cardsieve.sources.workspace import output_folder
 
 
@@ -23,13 +22,7 @@ def infer_upload_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The usable lines of all files as one typed table; writes it, and the rest with reasons beside it."""
-    folder = output_folder(spark, "uploads", output_dir)
-    with reused(uploads.parse_lines(_checked(spark, data_dir))) as parsed:
-        steps = [
-            lambda: write_table(uploads.accepted_rows(parsed), f"{folder}/rows"),
-            lambda: set_aside(uploads.rejections(parsed), f"{folder}/quarantine", "files or lines were set aside"),
-        ]
-        return run_together(spark, steps)[0]
+    return upload_plans.load(read_table(spark, data_dir, "csv_uploads"), output_folder(spark, "uploads", output_dir))
 
 
 def scale_known_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,8 +34,8 @@ def scale_known_columns(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def evaluate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quality of the model in use on a stratified share of each file; also writes a report for each."""
-    files, model = read_table(spark, data_dir, "csv_uploads"), ModelStore(spark, data_dir).load().model
-    return compare.evaluate_uploads(files, model, output_folder(spark, "upload-reports", output_dir))
+    files, model = read_table(spark, data_dir, "csv_uploads"), ModelStore(spark, data_dir).load_model()
+    return upload_plans.evaluate(files, model, output_folder(spark, "upload-reports", output_dir))
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:

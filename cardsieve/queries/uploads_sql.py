@@ -41,7 +41,8 @@ LOAD_UPLOADS_SQL = f"WITH {FILES} SELECT * FROM accepted"
 
 INFER_UPLOAD_TYPES_SQL = f"""
 WITH {FILES},
-names AS (SELECT upload_id, generate_subscripts(header, 1)::INTEGER AS column_no, unnest(header) AS column_name FROM files)
+names AS (
+    SELECT upload_id, generate_subscripts(header, 1)::INTEGER AS column_no, unnest(header) AS column_name FROM files)
 SELECT upload_id, column_no, column_name,
        CASE WHEN count(row_no) = 0 THEN 'string'
             WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?[0-9]+')) = count(row_no) THEN 'integer'
@@ -57,7 +58,8 @@ WITH {FILES},
 wanted AS (SELECT *, unnest({[*_FEATURES, "Class"]}) AS column_name FROM data_lines WHERE len(cells) = len(header)),
 numbers AS (
     SELECT upload_id, row_no, column_name, cells[list_position(header, column_name)] AS cell,
-           CASE WHEN regexp_full_match(cell, {_DECIMAL}) AND isfinite(try_cast(cell AS DOUBLE)) THEN cell::DOUBLE END AS x
+           CASE WHEN regexp_full_match(cell, {_DECIMAL}) AND isfinite(try_cast(cell AS DOUBLE))
+                THEN cell::DOUBLE END AS x
     FROM wanted WHERE list_contains(header, column_name))
 SELECT upload_id, row_no, column_name,
        CASE WHEN column_name = 'Class' THEN x WHEN min(x) OVER own = max(x) OVER own THEN x - x

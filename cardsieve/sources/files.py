@@ -29,7 +29,8 @@ def row_group_count(spark: SparkSession, uri: str) -> int:
     """The number of row groups of a Parquet file named by ``DataFrame.inputFiles``, from its footer."""
     system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
     parquet = spark._jvm.org.apache.parquet.hadoop
-    with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(location, system.getConf()))) as file:
+    source = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    with closing(parquet.ParquetFileReader.open(source)) as file:
         return file.getRowGroups().size()
 
 

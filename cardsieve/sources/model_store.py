@@ -8,13 +8,14 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.defaults import CHECKPOINT_IN_USE
 from cardsieve.errors import CheckpointError, LimitError
 from cardsieve.models import logistic
-from cardsieve.models.base import Checkpoint
+from cardsieve.models.base import Checkpoint, Model
 from cardsieve.models.network import Architecture, Network, norm_type_of
 from cardsieve.operators.scaling import Scaler
 from cardsieve.session import run_together
@@ -26,15 +27,16 @@ MAX_PARAMETERS = 16_000_000
 
 _WEIGHTS, _SCALERS = "model_weights", "saved_scalers"
 
+Shapes = dict[str, tuple[int, ...]]
+
 
 @dataclass(frozen=True)
-class CatalogEntry:
-    """What is stored under one checkpoint name, without the tensors' values."""
+class TensorListing:
+    """The tensors stored under one checkpoint name: their declared shapes and their numbers of values."""
 
     name: str
-    shapes: dict[str, tuple[int, ...]]
+    shapes: Shapes
     sizes: dict[str, int]
-    scaler: Scaler
 
     @property
     def norm_type(self) -> str:
@@ -49,7 +51,7 @@ class CatalogEntry:
     def tensor_problem(self) -> str | None:
         """Why the tensors do not make up a model, if they do not."""
         expected = self._expected_shapes()
-        if expected is None:
+        if not expected:
             return "there is no usable input layer"
         findings = {
             "missing": [name for name in expected if name not in self.shapes],
@@ -57,25 +59,30 @@ class CatalogEntry:
             "misshapen": [
                 name
                 for name, shape in expected.items()
-                if name in self.shapes and (self.shapes[name], self.sizes[name]) != (shape, math.prod(shape))
+                if name in self.shapes and (self.shapes[name] != shape or self.sizes[name] != math.prod(shape))
             ],
         }
         return "; ".join(f"{kind} tensors: {', '.join(names)}" for kind, names in findings.items() if names) or None
 
-    def feature_problem(self, columns: Sequence[str] | None = None) -> str | None:
-        """Why the scaler's features do not suit sound tensors, or a table of ``columns``, if they do not."""
-        width = next(iter(self._expected_shapes().values()))[1]
-        if width != len(self.scaler.features):
-            return f"it was trained on {width} features but its scaler lists {len(self.scaler.features)}"
-        absent = [name for name in self.scaler.features if columns is not None and name not in columns]
-        return f"the table lacks features: {', '.join(absent)}" if absent else None
+    def width_problem(self, scaler: Scaler) -> str | None:
+        """Why a scaler does not suit these tensors, which must be sound, if it does not."""
+        _, width = next(iter(self._expected_shapes().values()))
+        if width != len(scaler.features):
+            return f"it was trained on {width} features but its scaler lists {len(scaler.features)}"
+        return None
+
+    def assemble(self, values: dict[str, np.ndarray]) -> Model:
+        """The model that these tensors, which must be sound, make with their flat ``values``."""
+        tensors = {name: values[name].reshape(shape) for name, shape in self.shapes.items()}
+        architecture = Architecture.infer(self.shapes)
+        return Network(architecture, tensors) if architecture else logistic.Logistic(tensors)
 
-    def _expected_shapes(self) -> dict[str, tuple[int, ...]] | None:
+    def _expected_shapes(self) -> Shapes:
         """The shapes of the model that the tensors are meant for, its input matrix first."""
         if len(linear := self.shapes.get(logistic.WEIGHT, ())) == 2:
-            return logistic.Logistic.shapes(linear[1])
+            return logistic.Logistic.shapes(n_inputs=linear[1])
         architecture = Architecture.infer(self.shapes)
-        return architecture and architecture.shapes()
+        return architecture.shapes() if architecture else {}
 
 
 @dataclass(frozen=True)
@@ -85,77 +92,79 @@ class ModelStore:
     spark: SparkSession
     folder: str
 
-    def catalog(self, name: str | None = None) -> list[CatalogEntry]:
-        """Describe every checkpoint, or only the named one."""
-        tensors = self._read(_WEIGHTS).withColumn("weights", F.array_size("weights"))
-        scalers = self._read(_SCALERS)
-        listed, ranges = run_together(self.spark, [lambda: _by_name(tensors, name), lambda: _by_name(scalers, name)])
-        return [
-            CatalogEntry(
-                checkpoint,
-                {row.tensor: tuple(row.shape) for row in rows},
-                {row.tensor: row.weights for row in rows},
-                Scaler.from_rows(ranges[checkpoint]),
-            )
-            for checkpoint, rows in sorted(listed.items())
-        ]
+    def load(self, name: str = CHECKPOINT_IN_USE) -> Checkpoint:
+        """Load a model with its scaler, or say exactly what is wrong with them."""
+        listing, scalers = run_together(self.spark, [lambda: self._sound_listing(name), lambda: self.scalers(name)])
+        scaler = scalers.get(name, Scaler())
+        if problem := listing.width_problem(scaler):
+            raise self._refusal(name, problem)
+        return Checkpoint(name, self.fetch([listing])[name], scaler)
 
-    def fetch(self, entries: Sequence[CatalogEntry]) -> list[Checkpoint]:
-        """Load sound catalog entries."""
-        if sum(entry.n_parameters for entry in entries) > MAX_PARAMETERS:
-            raise LimitError(f"More than {MAX_PARAMETERS} parameters cannot be sent to every task")
-        wanted = F.col("checkpoint_name").isin([entry.name for entry in entries])
-        stored = self._read(_WEIGHTS).where(wanted).toArrow().to_pandas()
-        values = {(row.checkpoint_name, row.tensor): row.weights for row in stored.itertuples()}
-        checkpoints = []
-        for entry in entries:
-            tensors = {name: values[entry.name, name].reshape(shape) for name, shape in entry.shapes.items()}
-            architecture = Architecture.infer(entry.shapes)
-            model = Network(architecture, tensors) if architecture else logistic.Logistic(tensors)
-            checkpoints.append(Checkpoint(entry.name, model, entry.scaler))
-        return checkpoints
+    def load_model(self, name: str = CHECKPOINT_IN_USE) -> Model:
+        """Load a model without its scaler."""
+        return self.fetch([self._sound_listing(name)])[name]
 
-    def load(self, name: str = CHECKPOINT_IN_USE) -> Checkpoint:
-        """Load one checkpoint, or say exactly what is wrong with it."""
-        entries = self.catalog(name)
-        problem = (entries[0].tensor_problem() or entries[0].feature_problem()) if entries else "it does not exist"
-        if problem:
-            raise CheckpointError(f"Cannot load checkpoint '{name}' from {self.folder}: {problem}")
-        return self.fetch(entries)[0]
+    def load_scaler(self, name: str = CHECKPOINT_IN_USE) -> Scaler:
+        """Load a scaler without its model."""
+        scalers = self.scalers(name)
+        if name not in scalers:
+            raise self._refusal(name, "it has no scaler")
+        return scalers[name]
 
     def save(self, checkpoint: Checkpoint) -> None:
         """Make the checkpoint the content of the folder."""
         tensors = [
-            (checkpoint.name, name, tensor.shape, tensor.astype("float32").ravel())
+            (checkpoint.name, name, tensor.shape, tensor.astype(np.float32).ravel())
             for name, tensor in checkpoint.model.tensors.items()
         ]
-        writes = [
-            lambda: self._write(_WEIGHTS, tensors),
-            lambda: self.save_scaler(checkpoint.scaler, checkpoint.name),
-        ]
+        writes = [lambda: self._write(_WEIGHTS, tensors), lambda: self.save_scaler(checkpoint.scaler, checkpoint.name)]
         run_together(self.spark, writes)
 
     def save_scaler(self, scaler: Scaler, name: str = CHECKPOINT_IN_USE) -> None:
         """Store a scaler, replacing the earlier one."""
-        ranges = [(name, number, *one) for number, one in enumerate(scaler.ranges)]
-        self._write(_SCALERS, ranges)
-
-    def load_scaler(self, name: str = CHECKPOINT_IN_USE) -> Scaler:
-        """Load a scaler without its model."""
-        rows = _by_name(self._read(_SCALERS), name)[name]
-        if not rows:
-            raise CheckpointError(f"There is no scaler '{name}' in {self.folder}")
-        return Scaler.from_rows(rows)
-
-    def _read(self, table: str) -> DataFrame:
-        return read_table(self.spark, self.folder, table)
+        self._write(_SCALERS, [(name, number, *one) for number, one in enumerate(scaler.ranges)])
+
+    def listings(self, name: str | None = None) -> list[TensorListing]:
+        """List the tensors of every checkpoint, or of the named one, without fetching their values."""
+        measured = read_table(self.spark, self.folder, _WEIGHTS).withColumn("weights", F.array_size("weights"))
+        listings = []
+        for checkpoint, rows in sorted(_by_checkpoint(measured, name).items()):
+            shapes = {row.tensor: tuple(row.shape) for row in rows}
+            listings.append(TensorListing(checkpoint, shapes, sizes={row.tensor: row.weights for row in rows}))
+        return listings
+
+    def scalers(self, name: str | None = None) -> dict[str, Scaler]:
+        """The scaler of every checkpoint, or of the named one."""
+        stored = _by_checkpoint(read_table(self.spark, self.folder, _SCALERS), name)
+        return {checkpoint: Scaler.from_rows(rows) for checkpoint, rows in stored.items()}
+
+    def fetch(self, listings: Sequence[TensorListing]) -> dict[str, Model]:
+        """The models of sound listings, by name."""
+        if sum(listing.n_parameters for listing in listings) > MAX_PARAMETERS:
+            raise LimitError(f"More than {MAX_PARAMETERS} parameters cannot be sent to every task")
+        wanted = F.col("checkpoint_name").isin([listing.name for listing in listings])
+        values = defaultdict(dict)
+        for row in read_table(self.spark, self.folder, _WEIGHTS).where(wanted).toArrow().to_pandas().itertuples():
+            values[row.checkpoint_name][row.tensor] = row.weights
+        return {listing.name: listing.assemble(values[listing.name]) for listing in listings}
+
+    def _sound_listing(self, name: str) -> TensorListing:
+        listings = self.listings(name)
+        if not listings:
+            raise self._refusal(name, "it does not exist")
+        if problem := listings[0].tensor_problem():
+            raise self._refusal(name, problem)
+        return listings[0]
+
+    def _refusal(self, name: str, problem: str) -> CheckpointError:
+        return CheckpointError(f"Cannot load checkpoint '{name}' from {self.folder}: {problem}")
 
     def _write(self, table: str, rows: list[tuple]) -> None:
         content = small_table(self.spark, rows, FIXED_LAYOUTS[table])
         content.coalesce(1).write.parquet(f"{self.folder}/{table}.parquet", mode="overwrite")
 
 
-def _by_name(table: DataFrame, name: str | None) -> dict[str, list[Row]]:
+def _by_checkpoint(table: DataFrame, name: str | None) -> dict[str, list[Row]]:
     chosen = table if name is None else table.where(F.col("checkpoint_name") == name)
     rows = chosen.head(MAX_CATALOG_ROWS + 1)
     if len(rows) > MAX_CATALOG_ROWS:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from cardsieve import settings
 from cardsieve.operators import uploads
 from cardsieve.operators.schema import TrainingSchema
 from cardsieve.session import reused, run_together
@@ -22,9 +21,7 @@ def ingest(files: DataFrame, output_dir: str, schema: TrainingSchema = uploads.U
     ledger = AppendTable(spark, f"{output_dir}/ledger", _LEDGER)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # A micro-batch often holds a single delivery, whose parsing should not fall to one task.
-        checked = uploads.check_headers(batch.repartition(settings.shuffle_width(spark), "upload_id"), schema)
-        with reused(uploads.parse_lines(checked, schema)) as parsed:
+        with reused(batch) as parsed:
             appends = [
                 lambda: rows.append(uploads.accepted_rows(parsed), batch_id),
                 lambda: quarantine.append(uploads.rejections(parsed), batch_id),
@@ -32,4 +29,5 @@ def ingest(files: DataFrame, output_dir: str, schema: TrainingSchema = uploads.U
             run_together(spark, appends)
             ledger.append(uploads.ledger(parsed), batch_id)
 
-    return StreamJob(files.select("upload_id", "body"), on_batch, ledger.read, output_dir)
+    lines = uploads.parse_lines(uploads.check_headers(files, schema), schema)
+    return StreamJob(lines, on_batch, ledger.read, output_dir)

@@ -12,6 +12,13 @@ from tests.support import INF, NAN, at, stored, write_rows
 
 HEADER = ",".join([*UPLOAD_FEATURES, "Class"])
 BROKEN_DOCUMENTS = [None, "", " ", "[]", '[{"trial_number": 1}]', "null", "7", '{"trial_number": 1', "{} x", "{}{}"]
+LOOK_ALIKE_KEYS = [
+    "val_acc_epoch_",
+    "val_acc_epoch_1234567890",
+    "Val_acc_epoch_1",
+    "val_acc_epoch_1\n",
+    "xval_acc_epoch_1",
+]
 
 
 def write_all(folder, sample_dir):
@@ -138,7 +145,11 @@ def trial_params(rng):
 
 
 def search_trials(rng):
-    objectives = {1: lambda: rng.choice([round(rng.random(), 1)] * 6 + [None, NAN, INF]), 2: lambda: None, 3: lambda: -1.0}
+    objectives = {
+        1: lambda: rng.choice([round(rng.random(), 1)] * 6 + [None, NAN, INF]),
+        2: lambda: None,
+        3: lambda: -1.0,
+    }
     rows = [
         {
             "study_id": study,
@@ -176,11 +187,12 @@ def run_log(rng):
             entries.append((run, "metric", f"val_acc_epoch_{epoch}", None, accuracy))
             entries += [(run, "metric", f"train_loss_epoch_{epoch + 1}", None, rng.random())] * (epoch % 2)
             entries += [(run, "metric", f"val_acc_epoch_0{epoch}", None, rng.choice([None, 0.1]))] * (epoch == 4 < run)
-    for key in ["val_acc_epoch_", "val_acc_epoch_1234567890", "Val_acc_epoch_1", "val_acc_epoch_1\n", "xval_acc_epoch_1"]:
+    for key in LOOK_ALIKE_KEYS:
         entries.append((0, "metric", key, None, 9.0))
     for run in [*range(60), *range(20)]:
         entries.append((run, "metric", "val_f1", None, rng.choice([0.5, 0.5, 0.5, 0.75, rng.random(), NAN, None])))
-        entries.append((run, rng.choice(["tag", "param"]), rng.choice(["phase", "optimizer"]), rng.choice(["a", None]), None))
+        kind, key = rng.choice(["tag", "param"]), rng.choice(["phase", "optimizer"])
+        entries.append((run, kind, key, rng.choice(["a", None]), None))
     names = ("run_id", "kind", "entry_key", "text_value", "num_value")
     rows = [
         dict(zip(names, entry, strict=True))
@@ -198,7 +210,11 @@ def eval_bundles(rng):
             "dataset": rng.choice(["a/b/test.csv", "test.csv", "a/", None]),
             "model_checkpoint": "models/x.pth",
             "input_size": 12,
-            "hparams": {"hidden_size": 64, "dropout": 0, "feature_names_used": rng.choice([["V3"], [], "[V3]", 3, None])},
+            "hparams": {
+                "hidden_size": 64,
+                "dropout": 0,
+                "feature_names_used": rng.choice([["V3"], [], "[V3]", 3, None]),
+            },
             "diagnostics": rng.choice([None, {"chosen_pos_index": 0, "feature_mismatch": {"extra": []}}]),
             "metrics_argmax": metrics,
             "metrics_threshold_sweep": rng.choice([{}, None, {"best_threshold": 0.08}]),

@@ -71,7 +71,8 @@ def scored_transactions(data_dir, name="best"):
 
 def labels_and_margins(data_dir, name="best"):
     scored = scored_transactions(data_dir, name)
-    return np.array([(txn["label"], margin) for txn, margin in scored if margin is not None and txn["label"] in (0, 1)]).T
+    usable = [(txn["label"], margin) for txn, margin in scored if margin is not None and txn["label"] in (0, 1)]
+    return np.array(usable).T
 
 
 def runs_with_both_classes(data_dir):

@@ -24,7 +24,7 @@ def run_with(spark, counts):
         ((4 * 10**12, 10**12, 10**12, 4 * 10**12), 0.8, 0.8, 0.8),
     ],
 )
-def test_two_class_formulas_and_general_ones_give_the_known_values(spark, counts, accuracy, f1_weighted, precision_macro):
+def test_two_class_and_general_formulas_give_the_known_values(spark, counts, accuracy, f1_weighted, precision_macro):
     run, names = run_with(spark, counts), ("accuracy", *classification.AVERAGES)
     general = classification.class_summary(classification.counts_from_outcomes(run)).select(*names).first()
     assert run.select(*outcomes.measures(*names)).first() == pytest.approx(general, abs=1e-15)

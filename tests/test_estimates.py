@@ -31,7 +31,8 @@ def test_quartiles_of_awkward_columns(spark, awkward_dir):
     assert set(found) == set(FEATURES)
     for name, row in found.items():
         values, size = finite_values(txns, name), row["n_values"]
-        assert (size, row["min_value"], row["max_value"]) == (len(values), min(values, default=None), max(values, default=None))
+        assert size == len(values)
+        assert (row["min_value"], row["max_value"]) == (min(values, default=None), max(values, default=None))
         for share, x in ((0.25, row["p25"]), (0.5, row["p50"]), (0.75, row["p75"])):
             assert x is None if size == 0 else np.sum(values < x) <= share * size <= np.sum(values <= x)
 

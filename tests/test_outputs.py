@@ -44,7 +44,8 @@ def test_metrics_are_also_written_side_by_side(spark, awkward_dir, tmp_path):
     compared = records(tracking.compare_runs(spark, awkward_dir, str(tmp_path)))
     wide = keyed(spark.read.parquet(f"{tmp_path}/side_by_side"), "bundle_id")
     columns = {"accuracy": "accuracy_", "model_id": "model_id_"}
-    assert all(wide[row["bundle_id"]][columns.get(row["metric"], row["metric"])] == row["metric_value"] for row in compared)
+    for row in compared:
+        assert wide[row["bundle_id"]][columns.get(row["metric"], row["metric"])] == row["metric_value"]
 
 
 def test_registering_again_changes_nothing_and_new_files_move_only_their_alias(spark, awkward_dir, tmp_path, caplog):
@@ -93,7 +94,8 @@ def test_every_evaluated_run_gets_a_bundle_and_log_entries(spark, awkward_dir, t
     logged = keyed(read_table(spark, str(tmp_path), "run_log"), "run_id", "entry_key")
     for run_id, verdict in verdicts.items():
         assert bundles[run_id]["diagnostics"]["chosen_pos_index"] == verdict["chosen_pos_index"]
-        assert bundles[run_id]["metrics_argmax"]["accuracy"] == logged[run_id, "accuracy"]["num_value"] == verdict["accuracy"]
+        assert bundles[run_id]["metrics_argmax"]["accuracy"] == verdict["accuracy"]
+        assert logged[run_id, "accuracy"]["num_value"] == verdict["accuracy"]
         assert bundles[run_id]["metrics_threshold_sweep"]["best_threshold"] == verdict["best_threshold"]
         assert logged.get((run_id, "thresh_best_threshold"), {}).get("num_value") == verdict["best_threshold"]
 

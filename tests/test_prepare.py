@@ -18,6 +18,8 @@ from cardsieve.sources.tables import read_csv, read_table, write_table
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql, stored
 
+SPLITS = ("train", "val", "test")
+
 
 def test_a_csv_delivery_becomes_scaled_splits_and_a_rerun_replaces_them(spark, awkward_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "cardsieve")
@@ -31,7 +33,7 @@ def test_a_csv_delivery_becomes_scaled_splits_and_a_rerun_replaces_them(spark, a
     assert_same_rows(records(prepared.counts.drop("percent")), expected)
     scaled = run_sql(PREPROCESS_FEATURES_SQL, awkward_dir)
     assert_same_rows(records(read_csv(spark, f"{out}/processed")), scaled)
-    in_splits = [row for name in sampling.SPLITS for row in records(read_csv(spark, f"{out}/splits/split={name}"))]
+    in_splits = [row for name in SPLITS for row in records(read_csv(spark, f"{out}/splits/split={name}"))]
     assert_same_rows(in_splits, [row for row in scaled if row["label"] is not None])
     assert ModelStore(spark, out).load_scaler() == Scaler.fit(raw, MODEL_FEATURES)
     assert earlier.dataset != PreparedDataset.open(spark, out) == prepared.dataset
@@ -74,7 +76,8 @@ def test_scaling_on_train_alone_uses_only_the_ranges_of_train(spark, awkward_dir
 def test_a_stored_fit_replaces_the_earlier_one(spark, tiny_data_dir, awkward_dir, tmp_path):
     for source in (tiny_data_dir, awkward_dir):
         preparation.fit_minmax_scaler(spark, source, str(tmp_path))
-    assert ModelStore(spark, str(tmp_path)).load_scaler() == Scaler.fit(read_table(spark, awkward_dir, "card_txns"), FEATURES)
+    expected = Scaler.fit(read_table(spark, awkward_dir, "card_txns"), FEATURES)
+    assert ModelStore(spark, str(tmp_path)).load_scaler() == expected
 
 
 def test_weighted_rows_give_every_class_the_same_total(spark, awkward_dir, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from cardsieve.errors import CheckpointError, LimitError, SchemaError
 from cardsieve.operators import documents
 from cardsieve.operators.scoring import score
-from cardsieve.plans import compare
+from cardsieve.plans import uploads as upload_plans
 from cardsieve.queries import scoring, uploads
 from cardsieve.sources import model_store, schemas
 from cardsieve.sources.model_store import ModelStore
@@ -42,7 +42,8 @@ def test_every_transaction_gets_the_networks_score(spark, awkward_dir, tmp_path)
     scored = brute_force.scored_transactions(awkward_dir)
     expected = [{"txn_id": txn["txn_id"], **prediction(margin)} for txn, margin in scored]
     assert any(margin is None for _, margin in scored)
-    assert_same_rows(records(scoring.score_transactions(spark, awkward_dir, str(tmp_path))), expected, **SINGLE_PRECISION)
+    found = records(scoring.score_transactions(spark, awkward_dir, str(tmp_path)))
+    assert_same_rows(found, expected, **SINGLE_PRECISION)
     assert spark.read.parquet(f"{tmp_path}/scores").count() == len(expected)
 
 
@@ -82,7 +83,8 @@ def test_checkpoints_are_validated_and_the_sound_ones_compared(spark, awkward_di
             assert measured == [None] * 5
             continue
         y, margins = brute_force.labels_and_margins(awkward_dir, name)
-        fraud, area = brute_force.class_measures(**brute_force.outcomes(y, margins > 0))[1], brute_force.roc_auc(y, margins)
+        _, fraud = brute_force.class_measures(**brute_force.outcomes(y, margins > 0))
+        area = brute_force.roc_auc(y, margins)
         assert measured == pytest.approx([len(y), np.mean((margins > 0) == y), fraud["f1"], area, int(area >= 0.5)])
 
 
@@ -205,6 +207,6 @@ def test_uploads_are_sampled_per_class_and_scored_as_they_are(spark, awkward_dir
 
 
 def test_uploads_are_not_scored_by_a_model_of_another_width(spark, data_dir, tmp_path):
-    model = ModelStore(spark, data_dir).load("plain").model
+    model = ModelStore(spark, data_dir).load_model("plain")
     with pytest.raises(CheckpointError, match="takes 10 features"):
-        compare.evaluate_uploads(read_table(spark, data_dir, "csv_uploads"), model, str(tmp_path))
+        upload_plans.evaluate(read_table(spark, data_dir, "csv_uploads"), model, str(tmp_path))

@@ -21,7 +21,9 @@ from cardsieve.sources.tables import read_table, read_whole_files
 from tests import brute_force
 from tests.support import keyed, records, stored, write_rows
 
-QUICK = search.SearchSettings(n_trials=2, space={"penalty": space.Interval(1e-4, 1e-2), "max_iterations": space.Choice((4,))})
+QUICK = search.SearchSettings(
+    n_trials=2, space={"penalty": space.Interval(1e-4, 1e-2), "max_iterations": space.Choice((4,))}
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,11 +60,13 @@ def test_a_search_records_its_trials_and_publishes_the_best(spark, data_dir, tmp
     assert len({trial["params"] for trial in trials}) == 5
     assert best["fp"] + best["fn"] <= 2 / 3 * (best["tp"] + best["fn"])
 
-    splits, model = spark.read.parquet(f"{tmp_path}/dataset/splits").toPandas(), ModelStore(spark, f"{tmp_path}/model").load().model
+    splits = spark.read.parquet(f"{tmp_path}/dataset/splits").toPandas()
+    model = ModelStore(spark, f"{tmp_path}/model").load_model()
     val, sizes = splits[splits.split == "val"], np.bincount(splits[splits.split == "train"].label)
     margins = val[list(MODEL_FEATURES)].to_numpy() @ model.coefficients + model.intercept
     counts = brute_force.outcomes(val.label, margins > 0)
-    assert {name: best[name] for name in counts} == counts and (best["n_train"], best["n_val"]) == (sizes.sum(), len(val))
+    assert {name: best[name] for name in counts} == counts
+    assert (best["n_train"], best["n_val"]) == (sizes.sum(), len(val))
     for name in ("precision", "recall", "f1"):
         assert best[f"val_{name}"] == pytest.approx(brute_force.weighted(name, counts))
     losses = np.logaddexp(0, (1 - 2 * val.label) * margins)
@@ -131,18 +135,34 @@ def test_all_stages_end_in_predictions_for_the_test_split(spark, data_dir, tmp_p
     assert brute_force.roc_auc(y, probabilities) > max(max(singles), 1 - min(singles))
     threshold, _ = brute_force.best_threshold(y, probabilities)
     assert set(found.best_threshold) == {threshold}
-    assert list(found.y_pred) == list(probabilities > 0.5) and list(found.y_pred_at_best_t) == list(probabilities >= threshold)
+    assert list(found.y_pred) == list(probabilities > 0.5)
+    assert list(found.y_pred_at_best_t) == list(probabilities >= threshold)
 
     log = read_table(spark, str(tmp_path), "run_log")
     source = int(log.where("entry_key = 'source_run_id'").first().text_value)
     assert log.where(f"run_id = {source} AND entry_key = 'phase'").first().text_value == "training"
 
 
+def test_a_published_model_is_never_read_the_other_way_round(spark, tiny_data_dir, dataset_dir, tmp_path):
+    search.search_and_publish(spark, dataset_dir, str(tmp_path), replace(QUICK, n_trials=1))
+    txns, swapped = read_table(spark, tiny_data_dir, "card_txns"), f"{tmp_path}/swapped"
+    txns.withColumn("label", 1 - txns.label).write.parquet(swapped)
+    log = RunLog(spark, f"{tmp_path}/log")
+    result = evaluate.evaluate_published(spark, f"{tmp_path}/model", str(tmp_path), log, input_path=swapped)
+    assert result.summary.selectExpr("chosen_pos_index", "roc_auc < 0.2").first() == (1, True)
+
+
 def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_out_of_date(spark, tiny_data_dir, tmp_path, fits):
     raw, parameters = tmp_path / "raw.parquet", tmp_path / "parameters.toml"
     write_rows(raw, schemas.CARD_TXNS, stored(tiny_data_dir, "card_txns"))
     parameters.write_text(
-        f'input_path = "{raw}"\noutput_dir = "{tmp_path}/out"\n[search]\nn_trials = 1\nspace = {{max_iterations = [3]}}\n'
+        f"""
+        input_path = "{raw}"
+        output_dir = "{tmp_path}/out"
+        [search]
+        n_trials = 1
+        space.max_iterations = [3]
+        """
     )
 
     def split_files():
@@ -153,7 +173,8 @@ def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_out_of_date(spa
         with pytest.raises(ZeroDivisionError):
             reproduce.reproduce(spark, str(parameters))
     prepared = split_files()
-    assert reproduce.reproduce(spark, str(parameters)).count() == reproduce.reproduce(spark, str(parameters)).count() > 0
+    for _ in range(2):
+        assert reproduce.reproduce(spark, str(parameters)).count() > 60
     assert (len(fits), split_files(), len(list(tmp_path.glob("out/evaluations/*")))) == (1, prepared, 1)
 
     write_rows(raw, schemas.CARD_TXNS, stored(tiny_data_dir, "card_txns")[:400])

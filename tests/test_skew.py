@@ -10,12 +10,13 @@ from cardsieve.operators import ordered, skew
 from tests.support import assert_same_rows, configured, records
 
 IN_ORDER = "PARTITION BY key ORDER BY tie, id"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @pytest.fixture(scope="module")
 def table(spark):
     """Half of the rows have a null key, and half of those share one value of ``tie``."""
-    return spark.range(3000).selectExpr(
+    return spark.range(0, 3000, numPartitions=24).selectExpr(
         "id",
         "CASE WHEN id % 2 = 0 THEN NULL WHEN id % 3 = 0 THEN 'busy' ELSE string(id % 101) END AS key",
         "CASE WHEN id % 4 = 0 THEN 0D WHEN id % 7 = 0 THEN double('inf') ELSE double(hash(id) % 50) END AS tie",
@@ -35,7 +36,7 @@ def test_measures_equal_plain_window_functions(table, as_if_large):
         "total": (ordered.running_sum("id"), f"sum(id) OVER ({IN_ORDER})"),
         "number": (ordered.row_number(), f"count(*) OVER ({IN_ORDER})"),
         "best": (ordered.running_max("x"), f"max(x) OVER ({IN_ORDER})"),
-        "record": (ordered.max_before("x"), f"max(x) OVER ({IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"),
+        "record": (ordered.max_before("x"), f"max(x) OVER ({IN_ORDER} {EARLIER_ROWS})"),
         "whole": (ordered.group_sum("id"), "sum(id) OVER (PARTITION BY key)"),
         "top": (ordered.group_max("x"), "max(x) OVER (PARTITION BY key)"),
         "earlier": (ordered.previous("id"), f"lag(id) OVER ({IN_ORDER})"),
@@ -72,7 +73,7 @@ def test_small_tables_are_not_cut(table):
 
 @pytest.mark.parametrize("limit", ["0", "1000000"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_lookup_is_broadcast_only_within_its_limit_and_gives_the_same_either_way(spark, table, as_if_large, how, limit):
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, table, as_if_large, how, limit):
     partners = spark.createDataFrame([(None, 1), (None, 2), ("busy", 3), ("5", 4), ("absent", 5)], "key string, y int")
     with configured(spark, {settings.MAX_BROADCAST_BYTES: limit}):
         joined = skew.lookup(table, partners, ["key"], how)

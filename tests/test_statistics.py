@@ -72,7 +72,8 @@ def test_p_values_at_the_limits():
 
 def test_significance_of_every_pair(spark, awkward_dir):
     found = records(relations.correlation_significance(spark, awkward_dir))
-    matrix = {(row["feature_1"], row["feature_2"]): row for row in run_sql(sql_of(relations.correlation_matrix), awkward_dir)}
+    stated = run_sql(sql_of(relations.correlation_matrix), awkward_dir)
+    matrix = {(row["feature_1"], row["feature_2"]): row for row in stated}
     assert len(found) == 435
     for row in found:
         pair = matrix[row["feature_1"], row["feature_2"]]
