@@ -19,7 +19,7 @@ from cardsieve.queries.catalog import named_queries
 from cardsieve.session import get_session
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.run_log import RunLog
-from cardsieve.sources.tables import first_existing, read_any, read_whole_files, write_table
+from cardsieve.sources.tables import first_existing, read_any, read_whole_files
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -72,7 +72,7 @@ def run_register(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate a published model and write its report into a new folder."""
-    log = RunLog(spark, f"{args.output}/run_log.parquet")
+    log = RunLog.within(spark, args.output)
     return evaluate.evaluate_published(spark, args.input, args.output, log, args.dataset, args.table).summary
 
 
@@ -110,7 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
         if csv:
             own.add_argument("--multi-line", action="store_true", help="quoted CSV cells may hold line breaks")
         own.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows of the result to print")
-        own.add_argument("--save", metavar="PATH", help="also write the whole result there as Parquet")
+        own.add_argument("--save", metavar="PATH", help="new folder for the whole result, as Parquet")
         return own
 
     table = "CSV or Parquet file or folder"
@@ -171,5 +171,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except CardsieveError as error:
         print(f"cardsieve: {error}", file=sys.stderr)
         return 1
-    (write_table(result, args.save) if args.save else result).show(args.show, truncate=60)
+    if args.save:
+        result.write.parquet(args.save)
+        result = result.sparkSession.read.parquet(args.save)
+    result.show(args.show, truncate=60)
     return 0

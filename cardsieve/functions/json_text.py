@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsieve.functions.barrier import evaluated_once
+
 # Strict JSON, except for the bare NaN that Python writes for a diverged loss.
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
@@ -19,12 +21,8 @@ def is_json_object(text: Column | str) -> Column:
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
-    """The document as a struct, null unless readable. A field of the wrong type is null by itself.
-
-    The result is a one-row generator, so that the optimizer cannot copy the parsing into every
-    filter and projection that uses one of its fields.
-    """
-    return F.explode(F.array(F.when(is_json_object(text), F.from_json(text, schema, _OPTIONS))))
+    """The document as a struct, null unless readable. A field of the wrong type is null by itself."""
+    return evaluated_once(F.when(is_json_object(text), F.from_json(text, schema, _OPTIONS)))
 
 
 def json_number(value: Column) -> Column:

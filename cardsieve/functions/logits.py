@@ -9,16 +9,6 @@ from cardsieve.functions.sql_text import quoted
 SMALLEST_PROBABILITY = 1e-300
 
 
-def usable(logits: str) -> Column:
-    """True for a non-empty list of finite logits; false or null otherwise.
-
-    ``array_contains`` yields null when the list has a null element. Unlike ``forall``, these
-    functions keep the filter inside generated code.
-    """
-    name = quoted(logits)
-    return F.expr(f"array_max({name}) < float('inf') AND NOT array_contains({name}, float('-inf'))")
-
-
 def argmax(logits: str) -> Column:
     """The 0-based index of the largest logit, the first on ties."""
     name = quoted(logits)

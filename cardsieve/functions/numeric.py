@@ -30,6 +30,15 @@ def all_finite(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(map(is_finite_sql, names)) or "true")
 
 
+def finite_list(path: str) -> Column:
+    """True for a non-empty list of floats that are all finite, else false.
+
+    ``array_contains`` yields null when the list has a null element. Unlike ``forall``, these
+    functions keep the test inside generated code.
+    """
+    return F.expr(f"nvl(array_max({path}) < float('inf') AND NOT array_contains({path}, float('-inf')), false)")
+
+
 def nan_to_null(value: Column | str) -> Column:
     """The value, with NaN turned into null."""
     return F.nanvl(value, F.expr("double(NULL)"))

@@ -25,7 +25,7 @@ N_CLASSES = 2
 # The name prefix of each kind of normalisation and its tensors, in order of precedence.
 _NORMS = {"batch": ("bn", ("weight", "bias", "running_mean", "running_var")), "layer": ("ln", ("weight", "bias"))}
 # Few enough rows for their activations to stay in the processor's cache.
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 512
 # Larger inputs saturate every gate anyway, and could overflow single precision.
 _LARGEST_INPUT = 1e15
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions import logits
-from cardsieve.functions.numeric import ratio_sql
+from cardsieve.functions.numeric import finite_list, ratio_sql
 
 RUN = ("run_id",)
 CLASS_MEASURES = ("precision", "recall", "f1")
@@ -19,7 +19,7 @@ AVERAGES = tuple(f"{name}_{average}" for average in ("weighted", "macro") for na
 
 def with_probabilities(scores: DataFrame) -> DataFrame:
     """Add ``probabilities`` and ``y_pred`` from ``logits``; both are null unless all logits are finite."""
-    usable = logits.usable("logits")
+    usable = finite_list("logits")
     return scores.withColumns(
         {"probabilities": F.when(usable, logits.softmax("logits")), "y_pred": F.when(usable, logits.argmax("logits"))}
     )
@@ -27,7 +27,7 @@ def with_probabilities(scores: DataFrame) -> DataFrame:
 
 def labelled_predictions(scores: DataFrame) -> DataFrame:
     """The rows that have a true class and usable logits, with ``y_pred``."""
-    usable = scores.where(F.col("y_true").isNotNull() & logits.usable("logits"))
+    usable = scores.where(F.col("y_true").isNotNull() & finite_list("logits"))
     return usable.withColumn("y_pred", logits.argmax("logits"))
 
 
@@ -65,16 +65,6 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
 
 def class_summary(counts: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """Per run: rows, supports, accuracy, the weighted and macro ``AVERAGES``, and the ``report`` lines."""
-    sides = """inline(array(
-        struct(actual AS class, n_rows AS support, 0L AS called, if(actual = predicted, n_rows, 0L) AS correct),
-        struct(predicted AS class, 0L AS support, n_rows AS called, 0L AS correct)))"""
-    classes = counts.select(*by, F.expr(sides)).groupBy(*by, "class").agg(
-        F.expr("sum(support) AS support"),
-        F.expr("sum(correct) AS correct"),
-        F.expr(f"{ratio_sql('sum(correct)', 'sum(called)')} AS precision"),
-        F.expr(f"{ratio_sql('sum(correct)', 'sum(support)')} AS recall"),
-        F.expr(f"{ratio_sql('2 * sum(correct)', 'sum(called) + sum(support)')} AS f1"),
-    )
     totals = [
         "sum(support) AS n_rows",
         "sum(if(class = 1, support, 0)) AS support_pos",
@@ -84,14 +74,16 @@ def class_summary(counts: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
         *(f"avg({name}) AS {name}_macro" for name in CLASS_MEASURES),
         "sort_array(collect_list(struct(class, precision, recall, f1, support))) AS classes",
     ]
-    line = "struct({} AS line, {} AS precision, {} AS recall, {} AS f1, {} AS support)".format
-    class_line = line("string(one.class)", "one.precision", "one.recall", "one.f1", "one.support")
-    closing = [line("'accuracy'", "double(NULL)", "double(NULL)", "accuracy", "n_rows")] + [
-        line(f"'{average} avg'", *(f"{name}_{average}" for name in CLASS_MEASURES), "n_rows")
-        for average in ("macro", "weighted")
+    runs = _class_measures(counts, by).groupBy(*by).agg(*map(F.expr, totals))
+
+    class_line = _report_line_sql("string(one.class)", "one.precision", "one.recall", "one.f1", "one.support")
+    closing_lines = [
+        _report_line_sql("'accuracy'", "double(NULL)", "double(NULL)", "accuracy", "n_rows"),
+        _report_line_sql("'macro avg'", "precision_macro", "recall_macro", "f1_macro", "n_rows"),
+        _report_line_sql("'weighted avg'", "precision_weighted", "recall_weighted", "f1_weighted", "n_rows"),
     ]
-    report = F.expr(f"concat(transform(classes, one -> {class_line}), array({', '.join(closing)}))")
-    return classes.groupBy(*by).agg(*map(F.expr, totals)).withColumn("report", report).drop("classes")
+    report = f"concat(transform(classes, one -> {class_line}), array({', '.join(closing_lines)}))"
+    return runs.withColumn("report", F.expr(report)).drop("classes")
 
 
 def report_text(report: str = "report") -> Column:
@@ -117,7 +109,7 @@ def log_loss(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
 
     Balanced weights give every class the same total, so the weighted loss is the mean of the class means.
     """
-    usable = scores.where(logits.usable("logits") & F.expr("y_true BETWEEN 0 AND size(logits) - 1"))
+    usable = scores.where(finite_list("logits") & F.expr("y_true BETWEEN 0 AND size(logits) - 1"))
     classes = usable.groupBy(*by, "y_true").agg(
         F.expr("count(*) AS n"), F.sum(logits.cross_entropy("logits", "y_true")).alias("loss")
     )
@@ -128,3 +120,25 @@ def log_loss(scores: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
         "avg(loss / n) AS weighted_log_loss",
     )
     return classes.groupBy(*by).agg(*map(F.expr, totals))
+
+
+def _class_measures(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each class's ``support``, ``correct`` rows and measures. A cell counts for two classes: true and predicted."""
+    sides = """inline(array(
+        struct(actual AS class, n_rows AS support, 0L AS called, if(actual = predicted, n_rows, 0L) AS correct),
+        struct(predicted AS class, 0L AS support, n_rows AS called, 0L AS correct)))"""
+    return (
+        counts.select(*by, F.expr(sides))
+        .groupBy(*by, "class")
+        .agg(
+            F.expr("sum(support) AS support"),
+            F.expr("sum(correct) AS correct"),
+            F.expr(ratio_sql("sum(correct)", "sum(called)")).alias("precision"),
+            F.expr(ratio_sql("sum(correct)", "sum(support)")).alias("recall"),
+            F.expr(ratio_sql("2 * sum(correct)", "sum(called) + sum(support)")).alias("f1"),
+        )
+    )
+
+
+def _report_line_sql(line: str, precision: str, recall: str, f1: str, support: str) -> str:
+    return f"struct({line} AS line, {precision} AS precision, {recall} AS recall, {f1} AS f1, {support} AS support)"

@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.numeric import finite, vector
+from cardsieve.functions.numeric import vector
 from cardsieve.functions.significance import correlation_p_value
 from cardsieve.functions.sql_text import text_at
-from cardsieve.operators.pair_moments import partition_moments
-from cardsieve.operators.profiling import feature_moments
-from cardsieve.operators.reshape import with_every_column
+from cardsieve.operators import pair_moments
 
 # The smallest |r| that earns each grade; anything lower is weak.
 STRENGTHS = {"Very Strong": 0.9, "Strong": 0.7, "Moderate": 0.5}
@@ -24,25 +22,32 @@ def vector_correlations(df: DataFrame, values: str, by: str | None = None) -> Da
     Each task reduces its rows to one record per pair, so the shuffle is independent of the row
     count. ``r`` is null below two rows and where either side is constant.
     """
-    rows = df.withColumns({"group": F.col(by) if by else F.lit(0), "values": F.col(values)})
-    rows = rows.selectExpr("`group`", "cast(`values` AS array<double>)")
-    sums = ", ".join(f"{name} double" for name in ("mean_i", "mean_j", "squares_i", "squares_j", "products"))
-    partials = rows.mapInArrow(partition_moments, f"`group` {rows.dtypes[0][1]}, i int, j int, n bigint, {sums}")
-
-    pair = "OVER (PARTITION BY `group`, i, j)"
-    gaps = [f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair}) AS gap_{side}" for side in "ij"]
-    # A side varies if it does so within a partition or between two. Neither test suffers from rounding.
-    varies = " AND ".join(
-        f"(max(squares_{side}) > 0 OR min(if(n > 0, mean_{side}, NULL)) < max(if(n > 0, mean_{side}, NULL)))"
-        for side in "ij"
+    group = F.col(by) if by else F.lit(0)
+    rows = df.select(group.alias("group"), F.col(values).cast("array<double>").alias("values"))
+    group_type = rows.schema["group"].dataType.simpleString()
+    partials = rows.mapInArrow(pair_moments.partition_moments, f"`group` {group_type}, {pair_moments.SCHEMA}")
+    pairs = partials.selectExpr("*", _gap_sql("i"), _gap_sql("j")).groupBy("group", "i", "j").agg(
+        F.expr("sum(n) AS n_pairs"),
+        F.expr(f"try_divide(sum(products + n * gap_i * gap_j), {_spread_sql('i')} * {_spread_sql('j')}) AS r"),
     )
-    spreads = " * ".join(f"sqrt(sum(squares_{side} + n * gap_{side} * gap_{side}))" for side in "ij")
-    r = f"if(i = j, 1D, {_bounded_ratio_sql('sum(products + n * gap_i * gap_j)', spreads)})"
-    pairs = partials.selectExpr("*", *gaps).groupBy("group", "i", "j")
-    pairs = pairs.agg(F.expr("sum(n) AS n_pairs"), F.expr(f"CASE WHEN {varies} THEN {r} END AS r"))
+    tidy = "CASE WHEN r IS NULL THEN NULL WHEN i = j THEN 1D ELSE greatest(-1D, least(1D, r)) END"
+    pairs = pairs.withColumn("r", F.expr(tidy))
     return pairs.withColumnRenamed("group", by) if by else pairs.drop("group")
 
 
+def _gap_sql(side: str) -> str:
+    """How far a partition's mean of one side of a pair lies from the mean over all partitions."""
+    pair = "OVER (PARTITION BY `group`, i, j)"
+    return f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair}) AS gap_{side}"
+
+
+def _spread_sql(side: str) -> str:
+    """The root of one side's sum of squares; null if it varies neither within a partition nor between two."""
+    mean = f"if(n > 0, mean_{side}, NULL)"
+    varies = f"max(squares_{side}) > 0 OR min({mean}) < max({mean})"
+    return f"CASE WHEN {varies} THEN sqrt(sum(squares_{side} + n * gap_{side} * gap_{side})) END"
+
+
 def column_correlations(df: DataFrame, columns: Sequence[str], by: str | None = None) -> DataFrame:
     """``vector_correlations`` of the named columns, with their names as ``feature_1`` and ``feature_2``."""
     rows = df.select(*([by] if by else []), vector(columns).alias("_values"))
@@ -84,21 +89,7 @@ def high_correlations(pairs: DataFrame, threshold: float = HIGH_CORRELATION) ->
 
 
 def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Each column's correlation with a numeric class label, placed by descending ``|r|``.
-
-    The label does not vary within a class, so each class's count, mean and variance are all it takes.
-    """
-    labelled = df.withColumn("y", finite(label)).where("y IS NOT NULL")
-    classes = with_every_column(feature_moments(labelled, columns, ["y"]).where("n_values > 0"), len(columns))
-    centre = "try_divide(sum(n_values * {}) OVER (PARTITION BY column_no), sum(n_values) OVER (PARTITION BY column_no))"
-    classes = classes.selectExpr("*", f"mean - {centre.format('mean')} AS gap_x", f"y - {centre.format('y')} AS gap_y")
-    spread_x = "sqrt(sum((n_values - 1) * nvl(variance, 0) + n_values * gap_x * gap_x))"
-    ratio = _bounded_ratio_sql("sum(n_values * gap_x * gap_y)", f"{spread_x} * sqrt(sum(n_values * gap_y * gap_y))")
-    r = F.expr(f"CASE WHEN min(data_min) < max(data_max) AND min(y) < max(y) THEN {ratio} END AS r")
-    features = classes.groupBy("column_no").agg(F.expr("nvl(sum(n_values), 0) AS n_pairs"), r)
-    place = F.row_number().over(Window.orderBy(F.abs("r").desc_nulls_last(), "column_no"))
-    return features.select(text_at(columns, "column_no").alias("feature"), "n_pairs", "r", place.alias("place"))
-
-
-def _bounded_ratio_sql(covariance: str, spreads: str) -> str:
-    return f"CASE WHEN {spreads} > 0 THEN greatest(-1D, least(1D, {covariance} / ({spreads}))) END"
+    """Each column's correlation with the label, placed by descending ``|r|``."""
+    with_label = column_correlations(df, [*columns, label]).where(f"i < j AND j = {len(columns)}")
+    place = F.row_number().over(Window.orderBy(F.abs("r").desc_nulls_last(), "i"))
+    return with_label.select(F.expr("feature_1 AS feature"), "n_pairs", "r", place.alias("place"))

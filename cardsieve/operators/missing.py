@@ -5,7 +5,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from cardsieve.functions.sql_text import literal, quoted, text_at
 from cardsieve.operators.reshape import aggregate_columns
@@ -23,25 +23,17 @@ def missing_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return counts.withColumns({"column_name": text_at(columns, "column_no"), "kind": text_at(kinds, "column_no")})
 
 
-def columns_with_gaps(df: DataFrame, kind: str | None = None) -> DataFrame:
-    """The columns that have missing cells, with count and percentage; optionally of one kind only."""
-    columns = columns_of_kind(df, kind)
-    counts = missing_counts(df, columns) if columns else missing_counts(df.limit(0), df.columns)
-    return counts.where("n_missing > 0").selectExpr(
-        "column_name", "kind", "n_missing", "100 * n_missing / n_rows AS percent_missing"
-    )
-
-
 def missing_map(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The share of missing cells per group and column: a heat map whose size is free of the row count."""
     counts = missing_counts(df, columns, by)
     return counts.select(*by, "column_name", "n_rows", "n_missing", F.expr("n_missing / n_rows AS share"))
 
 
-def missing_patterns(df: DataFrame, kind: str | None = None) -> DataFrame:
-    """Each set of columns that are missing together, and in how many rows.
+def missing_sets(df: DataFrame, kind: str | None = None) -> DataFrame:
+    """Each set of ``columns`` that are missing together, its ``n_rows``, and the ``table_rows`` in all.
 
-    Rows are counted by a bit mask; only the masks that occur are spelt out as names.
+    Rows are counted by a bit mask; only the masks that occur are spelt out as names. ``kind`` limits
+    the columns that are looked at.
     """
     words = list(batched(columns_of_kind(df, kind), _BITS_PER_MASK)) or [()]
     masks, names = [], []
@@ -49,11 +41,32 @@ def missing_patterns(df: DataFrame, kind: str | None = None) -> DataFrame:
         bits = [f"if({_is_missing_sql(df, name)}, {1 << bit}, 0)" for bit, name in enumerate(word)]
         masks.append(F.expr(f"{' | '.join(bits) or 'int(0)'} AS mask_{number}"))
         names += [f"if(getbit(mask_{number}, {bit}) = 1, {literal(name)}, NULL)" for bit, name in enumerate(word)]
-    listed = df.groupBy(*masks).count().withColumn("names", F.expr(f"array_compact(array({', '.join(names)}))"))
-    counts = listed.selectExpr(
-        "array_join(names, ',') AS pattern", "size(names) AS n_missing_columns", "count AS n_rows"
+    return df.groupBy(*masks).count().select(
+        F.expr(f"cast(array_compact(array({', '.join(names)})) AS array<string>) AS columns"),
+        F.expr("count AS n_rows"),
+        df.groupBy().count().scalar().alias("table_rows"),
+    )
+
+
+def missing_patterns(sets: DataFrame) -> DataFrame:
+    """``missing_sets`` for a reader: the names in one text, their number, and the percentage of rows."""
+    return sets.selectExpr(
+        "array_join(columns, ',') AS pattern",
+        "size(columns) AS n_missing_columns",
+        "n_rows",
+        "100 * n_rows / table_rows AS percent",
+    )
+
+
+def columns_with_gaps(sets: DataFrame, schema: StructType) -> DataFrame:
+    """From the ``missing_sets`` of a table with this schema: each incomplete column's kind and missing cells."""
+    kinds = ", ".join(f"{literal(field.name)}, {literal(kind_of(field.dataType))}" for field in schema)
+    cells = sets.selectExpr("explode(columns) AS column_name", "n_rows", "table_rows")
+    return cells.groupBy("column_name").agg(
+        F.expr(f"map({kinds})[column_name] AS kind"),
+        F.expr("sum(n_rows) AS n_missing"),
+        F.expr("100 * sum(n_rows) / max(table_rows) AS percent_missing"),
     )
-    return counts.withColumn("percent", 100 * F.col("n_rows") / df.groupBy().count().scalar())
 
 
 def _is_missing_sql(df: DataFrame, name: str) -> str:

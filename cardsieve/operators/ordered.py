@@ -3,14 +3,20 @@
 A plain window sends a whole group to one task, which fails when one run, study or account holds
 a third of the table. Here such a group is cut into blocks of consecutive rows. Each block is
 windowed by itself, and what it must know of the other blocks (their totals, their maxima, their
-edge rows) reaches it through a table with one row per block. The results are exact.
+edge rows) reaches it through a table with one row per block. The results are exact::
+
+    studies = ordered_groups(trials, by=["study_id"], order=["trial_number"]).distinct()
+    studies.with_measures(best=running_max("objective")).rows
 """
 
 from __future__ import annotations
 
 import json
+import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,8 +24,10 @@ from pyspark.sql.types import ArrayType
 
 from cardsieve import settings
 from cardsieve.operators.skew import find_hot_groups, group_hash_sql, in_groups_sql, join_null_safe
-from cardsieve.sources.workspace import staged
+from cardsieve.sources.workspace import checkpointed, staged
 
+# Even a barely hot group gets several blocks: blocks are hashed to tasks, and small ones even out better.
+_FEWEST_BLOCKS = 4
 _BLOCK = "_block"
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -28,7 +36,12 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, in the four parts that let it run block by block."""
+    """A window function, in the four parts that let it run block by block.
+
+    ``within_block`` is the function as if its block were the whole group. ``block_summary`` reduces
+    a block to one value, given the rows' sort key. ``across_blocks`` turns the summaries into what
+    is carried into each block, and ``merge`` combines a row's own result with that.
+    """
 
     within_block: Callable[[WindowSpec], Column]
     block_summary: Callable[[Column], Column]
@@ -61,6 +74,11 @@ def group_sum(value: Column | str) -> Measure:
     return _framed(F.sum, value, _WHOLE, _WHOLE, lambda own, carried: F.coalesce(carried, own))
 
 
+def group_count(value: Column | str) -> Measure:
+    """The number of non-null values in the whole group."""
+    return group_sum(F.isnotnull(value).cast("int"))
+
+
 def group_max(value: Column | str) -> Measure:
     """The maximum over the whole group."""
     return _framed(F.max, value, _WHOLE, _WHOLE, F.greatest)
@@ -105,6 +123,7 @@ class OrderedGroups:
     by: tuple[str, ...]
     order: tuple[str, ...]
     cut_groups: tuple[int, ...]
+    has_heavy_ties: bool
 
     @property
     def rows(self) -> DataFrame:
@@ -115,43 +134,73 @@ class OrderedGroups:
         """Keep some rows; later measures see only those."""
         return replace(self, blocked=self.blocked.where(condition))
 
+    def distinct(self) -> OrderedGroups:
+        """Drop exact copies."""
+        return replace(self, blocked=self._gathered().distinct())
+
+    def merged(self, keys: Sequence[str], *aggregates: Column) -> OrderedGroups:
+        """Reduce tied rows to one. ``keys`` are the columns that the order is computed from."""
+        return replace(self, blocked=self._gathered().groupBy(*self.by, _BLOCK, *keys).agg(*aggregates))
+
     def stored(self) -> OrderedGroups:
         """Compute the table once, for several readers."""
         return replace(self, blocked=staged(self.blocked))
 
-    def with_measures(self, **measures: Measure) -> OrderedGroups:
-        """Add a column for each measure."""
+    def with_measures(self, unmerged: OrderedGroups | None = None, /, **measures: Measure) -> OrderedGroups:
+        """Add a column for each measure.
+
+        Pass the table as it was before ties were merged if its blocks have the same summaries.
+        Those then come straight from the scan, without a shuffle.
+        """
         window = self._window()
-        rows = self.blocked.withColumns({name: one.within_block(window) for name, one in measures.items()})
-        if self.cut_groups:
-            # One row per block of a cut group, so never more than twice the sample's block limit.
-            rows = join_null_safe(rows, F.broadcast(self._carried(measures)), [*self.by, _BLOCK], "left")
-            merged = {name: one.merge(F.col(name), F.col(f"_carried_{name}")) for name, one in measures.items()}
-            rows = rows.withColumns(merged).drop(*(f"_carried_{name}" for name in measures))
-        return replace(self, blocked=rows)
-
-    def with_rank(self, name: str) -> OrderedGroups:
+        rows = self.blocked.withColumns({name: measure.within_block(window) for name, measure in measures.items()})
+        if not self.cut_groups:
+            return replace(self, blocked=rows)
+
+        # One row per block of a cut group, and the sample has bounded the number of blocks. Without
+        # the checkpoint, each further step in a chain would double the number of passes.
+        carried = F.broadcast(checkpointed((unmerged or self)._carried(measures)))
+        rows = join_null_safe(rows, carried, [*self.by, _BLOCK], "left").withColumns(
+            {name: measure.merge(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
+        )
+        return replace(self, blocked=rows.drop(*(f"_carried_{name}" for name in measures)))
+
+    def with_rank(self, name: str, **more: Measure) -> OrderedGroups:
         """Add 1 plus the number of rows that come strictly earlier by the first order expression.
 
-        The other order expressions only break ties, so that a huge tie can be cut as well.
+        The other order expressions only break ties, so that a huge tie can be cut as well. ``more``
+        measures are taken along.
         """
         value = F.expr(self.order[0])
-        numbered = self.with_measures(_position=row_number(), _before=previous(value))
+        numbered = self.with_measures(_position=row_number(), _before=previous(value), **more)
         tie_start = F.when(~value.eqNullSafe(F.col("_before")), F.col("_position"))
         ranked = numbered.with_measures(**{name: running_max(tie_start)})
         return replace(self, blocked=ranked.blocked.drop("_position", "_before"))
 
     def with_history(self, name: str, value: str, length: int) -> OrderedGroups:
-        """Add the last ``length`` values up to each row, oldest first; null where history is lacking."""
+        """Add the last ``length`` values up to each row, oldest first; null where history is lacking.
+
+        Exact copies count once.
+        """
         rows = self.blocked.withColumn("_lent", F.lit(False))
         if self.cut_groups and length > 1:
             rows = rows.unionByName(self._lent_rows(length - 1))
+        if self.has_heavy_ties:
+            rows = rows.distinct()
         # An explicit width, because the shuffled rows are far smaller than what is made of them.
-        rows = rows.repartition(settings.shuffle_width(rows.sparkSession), *self.by, _BLOCK)
+        rows = rows.repartition(settings.shuffle_width(rows.sparkSession), *self.by, _BLOCK).distinct()
         window = self._window()
         history = F.array(*(F.lag(value, back).over(window) for back in range(length - 1, 0, -1)), value)
         return replace(self, blocked=rows.withColumn(name, history).where("NOT _lent").drop("_lent"))
 
+    def _gathered(self) -> DataFrame:
+        """The rows, placed so that merging ties needs no shuffle beyond the window's.
+
+        Heavy ties would overload their block that way. They get a shuffle of their own, ahead of
+        which every task merges the ties it holds.
+        """
+        return self.blocked if self.has_heavy_ties else self.blocked.repartition(*self.by, _BLOCK)
+
     def _window(self, descending: bool = False) -> WindowSpec:
         keys = [F.expr(sql).desc() if descending else F.expr(sql) for sql in self.order]
         return Window.partitionBy(*self.by, _BLOCK).orderBy(*keys)
@@ -161,21 +210,22 @@ class OrderedGroups:
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """For each block of a cut group, what the group's other blocks add to each measure."""
-        order = F.expr(f"struct({', '.join(self.order)})")
-        summaries = self._cut_rows().groupBy(*self.by, _BLOCK)
-        summaries = summaries.agg(*(one.block_summary(order).alias(name) for name, one in measures.items()))
+        sort_key = F.expr(f"struct({', '.join(self.order)})")
+        summaries = [measure.block_summary(sort_key).alias(name) for name, measure in measures.items()]
+        blocks = self._cut_rows().groupBy(*self.by, _BLOCK).agg(*summaries)
         window = Window.partitionBy(*self.by).orderBy(_BLOCK)
-        carried = [one.across_blocks(name, window).alias(f"_carried_{name}") for name, one in measures.items()]
-        return summaries.select(*self.by, _BLOCK, *carried)
+        carried = [measure.across_blocks(name, window).alias(f"_carried_{name}") for name, measure in measures.items()]
+        return blocks.select(*self.by, _BLOCK, *carried)
 
     def _lent_rows(self, reach: int) -> DataFrame:
         """Copies of each block's last rows, addressed to the later blocks that look back on them."""
-        from_end = F.row_number().over(self._window(descending=True))
-        tails = self._cut_rows().withColumn("_from_end", from_end).where(F.col("_from_end") <= reach)
+        rows = self._cut_rows().distinct() if self.has_heavy_ties else self._cut_rows()
+        # Spark applies a limit on a rank ahead of the shuffle too, so only the tails travel.
+        ranked = rows.withColumn("_from_end", F.dense_rank().over(self._window(descending=True)))
+        tails = ranked.where(F.col("_from_end") <= reach).drop("_from_end").distinct()
         ahead = Window.partitionBy(*self.by).orderBy(*map(F.expr, self.order)).rowsBetween(1, reach)
         tails = tails.withColumn("_readers", F.array_remove(F.collect_set(_BLOCK).over(ahead), F.col(_BLOCK)))
-        lent = tails.withColumn(_BLOCK, F.explode("_readers")).withColumn("_lent", F.lit(True))
-        return lent.drop("_from_end", "_readers")
+        return tails.withColumn(_BLOCK, F.explode("_readers")).withColumn("_lent", F.lit(True)).drop("_readers")
 
 
 def ordered_groups(
@@ -183,19 +233,32 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Order the groups of ``df`` and cut the large ones.
 
-    ``order`` lists SQL expressions, all ascending, that give non-null numbers and together identify
-    a row within its group. ``sample_from`` may name a cheaper table with the same groups and order
-    values, such as ``df`` before its copies were dropped.
+    ``order`` lists SQL expressions, all ascending, that give non-null numbers. Rows that tie in all
+    of them must be merged before a measure is taken. ``sample_from`` may name a table with the same
+    groups and order values that is cheaper to read.
     """
     hot = find_hot_groups(df if sample_from is None else sample_from, by, order)
-    step = hot.samples_per_block
-    cuts = sorted((group, *key) for group, keys in hot.samples.items() for key in sorted(set(keys))[step::step])
-    blocked = _with_block(df, [group_hash_sql(by), *order], cuts) if cuts else df.withColumn(_BLOCK, F.lit(0))
-    return OrderedGroups(blocked, tuple(by), tuple(order), tuple(sorted({cut[0] for cut in cuts})))
+    samples_per_block = math.ceil(hot.threshold / _FEWEST_BLOCKS)
+    cuts, fullest_block = [], 0
+    for group, samples in sorted(hot.samples.items()):
+        repeats = Counter(samples)
+        blocks = list(batched(sorted(repeats), samples_per_block))
+        cuts += [(group, *keys[0]) for keys in blocks[1:]]
+        fullest_block = max(fullest_block, *(sum(repeats[key] for key in keys) for keys in blocks))
+    return OrderedGroups(
+        blocked=_with_block(df, [group_hash_sql(by), *order], cuts),
+        by=tuple(by),
+        order=tuple(order),
+        cut_groups=tuple(sorted({cut[0] for cut in cuts})),
+        has_heavy_ties=fullest_block > 2 * hot.threshold,
+    )
 
 
 def _with_block(df: DataFrame, key: Sequence[str], cuts: list[tuple]) -> DataFrame:
     """Number each row's block by the cuts at or before it: a binary search, one projection per step."""
+    if not cuts:
+        # All zeros, but not a constant: the optimizer would drop that from some keys only, and shuffle twice.
+        return df.withColumn(_BLOCK, F.expr(f"int({key[0]} & 0)"))
     fields = [f"k{number}" for number in range(len(key))]
     named = ", ".join(f"{sql} AS {field}" for sql, field in zip(key, fields, strict=True))
     rows = df.selectExpr("*", f"struct({named}) AS _key", f"0 AS {_BLOCK}")

@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+SCHEMA = "i int, j int, n bigint, mean_i double, mean_j double, squares_i double, squares_j double, products double"
+
 # A spread this small against the raw squares may be rounding noise, so the pair is recomputed.
 _CANCELLATION = 1e-6
 

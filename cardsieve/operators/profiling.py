@@ -1,17 +1,15 @@
 """First look at a table: types, shape and per-column statistics. No operator scans once per column."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numeric import finite, finite_sql
-from cardsieve.functions.sql_text import array_literal, literal, quoted, text_at
+from cardsieve.functions.sql_text import array_literal, quoted, text_at
 from cardsieve.operators import quantiles
 from cardsieve.operators.missing import missing_counts
 from cardsieve.operators.reshape import aggregate_columns, stack_columns, with_every_column
-from cardsieve.operators.schema import CATEGORICAL, DATETIME, NUMERIC, columns_of_kind
 
 # A relative standard error of 0.4%, for 32 KB per column.
 _DISTINCT_SKETCH_BITS = 16
@@ -130,48 +128,6 @@ def approx_unique_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate_columns(df, columns, counts).select(name, "n_values", "approx_unique")
 
 
-def structure_report(df: DataFrame) -> DataFrame:
-    """Report lines on the table's shape (subject ``*``) and on each column's kind and gaps."""
-    whole = {
-        "rows": "columns[0].n_rows",
-        "columns": "size(columns)",
-        "missing": "aggregate(columns, 0L, (total, one) -> total + one.n_missing)",
-        **{f"{kind}_columns": str(len(columns_of_kind(df, kind))) for kind in (NUMERIC, CATEGORICAL, DATETIME)},
-    }
-    each = _lines_sql("one.column_name", {"missing": "one.n_missing"}, {"kind": "one.kind"})
-    lines = f"concat({_lines_sql(literal('*'), whole, {})}, flatten(transform(columns, one -> {each})))"
-    counts = missing_counts(df, df.columns).selectExpr("collect_list(struct(*)) AS columns")
-    return counts.selectExpr(f"inline({lines})")
-
-
-def statistics_report(df: DataFrame) -> DataFrame:
-    """Report lines with the statistics of every numeric and categorical column."""
-    parts = []
-    if numeric := columns_of_kind(df, NUMERIC):
-        stats = ("count", "mean", "std", "min", *quantiles.QUARTILES, "max")
-        lines = _lines_sql("column_name", dict(zip(stats, quantiles.STATISTICS, strict=True)), {})
-        parts.append(describe_numeric(df, numeric).selectExpr(f"inline({lines})"))
-    if categorical := columns_of_kind(df, CATEGORICAL):
-        numbers = {"count": "n_values", "unique": "n_unique", "freq": "top_count"}
-        lines = _lines_sql("column_name", numbers, {"top": "top_value"})
-        parts.append(describe_categorical(df, categorical).selectExpr(f"inline({lines})"))
-    return reduce(DataFrame.union, parts) if parts else structure_report(df).limit(0)
-
-
-def comprehensive_report(df: DataFrame) -> DataFrame:
-    """Both reports: one row per ``subject`` and ``stat``, with a ``num_value`` or a ``text_value``."""
-    return structure_report(df).union(statistics_report(df))
-
-
 def _value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = stack_columns(df, columns, cell_sql=lambda name: f"string({quoted(name)})")
     return with_every_column(cells, len(columns)).groupBy("column_no", "value").agg(F.expr("count(value) AS n"))
-
-
-def _lines_sql(subject: str, numbers: dict[str, str], texts: dict[str, str]) -> str:
-    lines = [
-        f"struct({subject} AS subject, {literal(stat)} AS stat, "
-        f"double({numbers.get(stat, 'NULL')}) AS num_value, string({texts.get(stat, 'NULL')}) AS text_value)"
-        for stat in (*numbers, *texts)
-    ]
-    return f"array({', '.join(lines)})"

@@ -24,7 +24,7 @@ def summarize(values: DataFrame, by: Sequence[str]) -> DataFrame:
     gives the moments and a histogram; further passes open only the bins that hold those values.
     """
     rows = with_cell(values, _SIGNIFICANT_BITS)
-    parts = max(2, settings.min_block_rows(values.sparkSession))
+    parts = max(2, settings.hot_group_rows(values.sparkSession))
     found = bins = checkpointed(_holding_quartiles(_first_bins(rows, by)))
     while True:
         unsettled = bins.where("low < high").select(*by, "cell", "n", "low", "high", "below", "n_values")

@@ -47,20 +47,21 @@ def class_counts() -> list[Column]:
     return [F.expr("count_if(y_true = 1) AS pos"), F.expr("count_if(y_true = 0) AS neg")]
 
 
-def ranked_points(rows: DataFrame, by: Sequence[str] = RUN) -> ordered.OrderedGroups:
+def ranked_points(rows: DataFrame, by: Sequence[str] = RUN, **more: ordered.Measure) -> ordered.OrderedGroups:
     """One point per distinct margin, from the highest down, so that tied rows enter together.
 
-    A point has its own ``pos`` and ``neg`` rows, those of the next point, its number, the running
-    ``tp`` and ``fp``, and the run's ``n_pos`` and ``n_neg``. What a caller does not use is never computed.
+    A point has its own ``pos`` and ``neg`` rows, the running ``tp`` and ``fp``, and the run's
+    ``n_pos`` and ``n_neg``. ``more`` measures cost an extra shuffle of the runs that are cut.
     """
-    points = rows.groupBy(*by, "margin").agg(*class_counts())
-    return ordered.ordered_groups(points, by, ["-margin"], sample_from=rows).with_measures(
+    labelled = rows.select(*by, "margin", F.expr("y_true AS pos"), F.expr("1 - y_true AS neg"))
+    scores = ordered.ordered_groups(labelled, by, ["-margin"])
+    return scores.merged(["margin"], F.expr("sum(pos) AS pos"), F.expr("sum(neg) AS neg")).with_measures(
+        None if more else scores,
         tp=ordered.running_sum("pos"),
         fp=ordered.running_sum("neg"),
         n_pos=ordered.group_sum("pos"),
         n_neg=ordered.group_sum("neg"),
-        point_no=ordered.row_number(),
-        next_point=ordered.following(F.struct("pos", "neg")),
+        **more,
     )
 
 
@@ -86,24 +87,30 @@ def argmax_outcomes() -> list[Column]:
     return [F.expr(f"sum(if(margin {side} 0, {rows}, 0)) AS {name}") for name, (side, rows) in cells.items()]
 
 
+def curve_points(rows: DataFrame, by: Sequence[str] = RUN) -> ordered.OrderedGroups:
+    """``ranked_points``, each with its ``point_no`` and the rows of the ``next_point``."""
+    next_point = ordered.following(F.struct("pos", "neg"))
+    return ranked_points(rows, by, point_no=ordered.row_number(), next_point=next_point)
+
+
 def roc_curve(points: ordered.OrderedGroups) -> DataFrame:
-    """The ROC curve of ``ranked_points``, without inner points that merely continue an even stride."""
+    """The ROC curve of ``curve_points``, without inner points that merely continue an even stride."""
     is_corner = "tp + fp = pos + neg OR NOT next_point <=> struct(pos, neg)"
-    corners = points.where(f"{BOTH_CLASSES} AND ({is_corner})").with_measures(point_no=ordered.row_number())
-    curve = _from_origin(corners.rows, points.by)
+    corners = points.where(is_corner).with_measures(point_no=ordered.row_number())
+    curve = _from_origin(corners)
     return curve.selectExpr("* EXCEPT (n_pos, n_neg)", "fp / n_neg AS fpr", "tp / n_pos AS tpr")
 
 
 def precision_recall_curve(points: ordered.OrderedGroups) -> DataFrame:
-    """Precision and recall at all ``ranked_points``, after the end point of precision 1 and recall 0."""
-    curve = _from_origin(points.rows.where(BOTH_CLASSES), points.by)
+    """Precision and recall at all ``curve_points``, after the end point of precision 1 and recall 0."""
+    curve = _from_origin(points)
     precision = "nvl(try_divide(tp, tp + fp), 1D) AS precision"
     return curve.selectExpr("* EXCEPT (n_pos, n_neg)", precision, "tp / n_pos AS recall")
 
 
-def _from_origin(points: DataFrame, by: Sequence[str]) -> DataFrame:
+def _from_origin(points: ordered.OrderedGroups) -> DataFrame:
     """Give points their threshold, and let each run's first one bring point 0 along."""
     point = F.struct("point_no", logits.sigmoid(F.col("margin")).alias("threshold"), "tp", "fp")
     origin = F.expr("struct(0L AS point_no, double(NULL) AS threshold, 0L AS tp, 0L AS fp)")
     both = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))
-    return points.select(*by, F.inline(both), "n_pos", "n_neg")
+    return points.rows.where(BOTH_CLASSES).select(*points.by, F.inline(both), "n_pos", "n_neg")

@@ -26,12 +26,20 @@ class FeatureRange(NamedTuple):
     data_min: float | None
     data_max: float | None
 
+    @property
+    def span(self) -> float:
+        """The divisor of scaling. A feature that was constant is only shifted."""
+        return self.data_max - self.data_min or 1.0
+
+    def scaled(self, value: float | None) -> float | None:
+        """One value, scaled."""
+        return None if value is None else (value - self.data_min) / self.span
+
     def scaled_sql(self) -> str:
-        """SQL for the scaled feature: unclipped, null unless finite, and only shifted if it was constant."""
-        if self.data_min is None or self.data_max is None:
+        """SQL for the scaled feature: unclipped, and null unless finite."""
+        if self.data_min is None:
             return "double(NULL)"
-        span = self.data_max - self.data_min or 1.0
-        return f"({finite_sql(self.feature)} - {literal(self.data_min)}) / {literal(span)}"
+        return f"({finite_sql(self.feature)} - {literal(self.data_min)}) / {literal(self.span)}"
 
 
 @dataclass(frozen=True)

@@ -28,8 +28,8 @@ def sliding_sequences(steps: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFr
 
     Copies count once. A busy account is cut into stretches of time that are built side by side.
     """
-    distinct = steps.distinct().withColumn("_step", F.struct("txn_id", "features")).drop("features")
-    accounts = ordered_groups(distinct, ["account_id"], ["unix_micros(txn_time)", "txn_id"], sample_from=steps)
+    packed = steps.withColumn("_step", F.struct("txn_id", "features")).drop("features")
+    accounts = ordered_groups(packed, ["account_id"], ["unix_micros(txn_time)", "txn_id"])
     full = accounts.with_history("_history", "_step", length).rows.where("_history[0] IS NOT NULL")
     sequences = full.selectExpr("*", "_history[0].txn_id AS first_txn_id", "_history.features AS model_input")
     return sequences.drop("_step", "_history")

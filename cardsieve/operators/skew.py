@@ -15,10 +15,11 @@ from cardsieve.functions.sql_text import literal, quoted, quoted_list
 from cardsieve.session import reused
 from cardsieve.sources import files
 
-# A sample never holds more than about SAMPLES_PER_BLOCK * MAX_BLOCKS short rows of numbers.
-SAMPLES_PER_BLOCK = 32
-MAX_BLOCKS = 16_384
-BLOCKS_PER_TASK = 4
+# A group is hot from about a quarter of a task's fair share of the rows, and a sample sees that many
+# rows as HOT_SAMPLES. It never holds more than about MAX_SAMPLES short rows of numbers.
+SHARES_PER_TASK = 4
+HOT_SAMPLES = 32
+MAX_SAMPLES = 1 << 19
 
 _SLOT_BYTES = 16
 _SMALLEST_SPLIT = 4 << 20
@@ -26,10 +27,10 @@ _SPREAD_BYTES_PER_TASK = 128 << 10
 
 
 class HotGroups(NamedTuple):
-    """Sampled rows of the groups that exceed one block, by the hash of their key."""
+    """The sampled rows of each group that has more than ``threshold`` of them, by the hash of its key."""
 
     samples: dict[int, list[tuple]]
-    samples_per_block: int
+    threshold: int
 
 
 def group_hash_sql(by: Sequence[str]) -> str:
@@ -48,16 +49,18 @@ def find_hot_groups(df: DataFrame, by: Sequence[str], numbers: Sequence[str] = (
     The sample only steers how work is divided; no result depends on what it happens to hold.
     """
     spark = df.sparkSession
-    block_rows = settings.min_block_rows(spark)
-    per_block = min(SAMPLES_PER_BLOCK, block_rows)
-    most = per_block * min(BLOCKS_PER_TASK * settings.shuffle_width(spark), MAX_BLOCKS)
-    samples = defaultdict(list)
+    hot_rows = settings.hot_group_rows(spark)
+    threshold = min(HOT_SAMPLES, hot_rows)
+    wanted = min(threshold * SHARES_PER_TASK * settings.shuffle_width(spark), MAX_SAMPLES)
     # The table is read once, at a fixed rate; that sample is then thinned to a bounded size.
-    with reused(df.selectExpr(group_hash_sql(by), *numbers).sample(per_block / block_rows, SEED)) as sample:
+    with reused(df.selectExpr(group_hash_sql(by), *numbers).sample(threshold / hot_rows, SEED)) as sample:
         size = sample.count()
-        for group, *values in sample.sample(min(most / size, 1.0), SEED + 1).collect() if size > per_block else []:
-            samples[group].append(tuple(values))
-    return HotGroups({group: rows for group, rows in samples.items() if len(rows) > per_block}, per_block)
+        rows = sample.sample(min(wanted / size, 1.0), SEED).collect() if size > threshold else []
+
+    samples = defaultdict(list)
+    for group, *values in rows:
+        samples[group].append(tuple(values))
+    return HotGroups({group: own for group, own in samples.items() if len(own) > threshold}, threshold)
 
 
 def table_bytes(df: DataFrame) -> Column:
@@ -99,21 +102,23 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     hot = find_hot_groups(rows, on).samples
     if not hot:
         return join_null_safe(rows, table, on, how)
-    salts = f"if({in_groups_sql(on, hot)}, {BLOCKS_PER_TASK * settings.shuffle_width(rows.sparkSession)}, 1)"
+    salts = f"if({in_groups_sql(on, hot)}, {SHARES_PER_TASK * settings.shuffle_width(rows.sparkSession)}, 1)"
     salted_rows = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
     salted_table = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return join_null_safe(salted_rows, salted_table, [*on, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An equi-join on columns of the same types that treats null as a key like any other.
+    """An equi-join that treats null as a key like any other.
 
     Spark matches a single 64-bit key several times faster than a composite one, so the join key is
     a hash. The columns themselves are then compared as well, inside ``least`` to keep them out of it.
     """
     aliases = {name: f"_right_{number}" for number, name in enumerate(on)}
+    types = dict(left.dtypes)
+    alike = ", ".join(f"try_cast({alias} AS {types[name]})" for name, alias in aliases.items())
     equal = ", ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
-    condition = F.expr(f"{group_hash_sql(on)} = {group_hash_sql(list(aliases.values()))} AND least(true, {equal})")
+    condition = F.expr(f"{group_hash_sql(on)} = xxhash64({alike}) AND least(true, {equal})")
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

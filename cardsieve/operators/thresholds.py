@@ -44,39 +44,16 @@ def exit_counts(rows: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
 
 def sweep(counts: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """Outcomes and ``STEP_MEASURES`` at every step, for each run of ``exit_counts`` with both classes."""
-    steps = every_step(counts, by).where(BOTH_CLASSES)
+    steps = _measured(_spans(counts, by).where(BOTH_CLASSES), steps="sequence(_first, _last)")
     return steps.select(*by, "step_no", "threshold", "tp", "fp", "fn", "tn", *STEP_MEASURES)
 
 
-def every_step(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like ``sweep``, but for all runs, and keeping the other columns of ``counts``.
+def turning_steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like ``sweep``, but only the steps at which the outcomes change, which are the ones that can be best.
 
-    A run may list an exit step more than once.
+    All runs and the other columns of ``counts`` are kept. A run may list an exit step more than once.
     """
-    run = Window.partitionBy(*by).orderBy("exit_step")
-    so_far = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spans = counts.withColumns(
-        {
-            "n_pos": F.sum("pos").over(whole),
-            "n_neg": F.sum("neg").over(whole),
-            "_pos_out": F.sum("pos").over(so_far),
-            "_neg_out": F.sum("neg").over(so_far),
-            "_first": F.when(F.row_number().over(run) > 1, F.col("exit_step")).otherwise(0),
-            "_end": F.lead("exit_step", default=N_STEPS).over(run),
-        }
-    )
-    steps = spans.where("_first < _end").selectExpr("*", "explode(sequence(_first, _end - 1)) AS step_no")
-    fn, tn = (f"if(step_no >= exit_step, {gone}, 0)" for gone in ("_pos_out", "_neg_out"))
-    counted = steps.selectExpr(
-        "* EXCEPT (_pos_out, _neg_out, _first, _end, exit_step, pos, neg)",
-        f"{_threshold_sql('step_no')} AS threshold",
-        f"n_pos - {fn} AS tp",
-        f"n_neg - {tn} AS fp",
-        f"{fn} AS fn",
-        f"{tn} AS tn",
-    )
-    return counted.select("*", *outcomes.measures(*STEP_MEASURES))
+    return _measured(_spans(counts, by), steps="array_distinct(array(_first, least(exit_step, _last)))")
 
 
 def best_step() -> Column:
@@ -90,7 +67,36 @@ def best_step() -> Column:
 
 def best_thresholds(counts: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
     """The best step of each run of ``exit_counts`` that has both classes."""
-    return sweep(counts, by).groupBy(*by).agg(best_step().alias("best")).select(*by, "best.*")
+    runs = turning_steps(counts, by).where(BOTH_CLASSES).groupBy(*by).agg(best_step().alias("best"))
+    return runs.select(*by, "best.*")
+
+
+def _spans(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each count the steps up to the next one, and the rows that have dropped out by its own."""
+    run = Window.partitionBy(*by).orderBy("exit_step")
+    so_far = run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {
+        "n_pos": F.sum("pos").over(whole),
+        "n_neg": F.sum("neg").over(whole),
+        "_pos_out": F.sum("pos").over(so_far),
+        "_neg_out": F.sum("neg").over(so_far),
+        "_first": F.when(F.row_number().over(run) > 1, F.col("exit_step")).otherwise(0),
+        "_last": F.lead("exit_step", default=N_STEPS).over(run) - 1,
+    }
+    return counts.withColumns(columns).where("_first <= _last")
+
+
+def _measured(spans: DataFrame, steps: str) -> DataFrame:
+    """Outcomes and measures at the listed steps of each span. A run's first span also covers those before it."""
+    missed = spans.selectExpr("*", f"explode({steps}) AS step_no").selectExpr(
+        "* EXCEPT (_pos_out, _neg_out, _first, _last, exit_step, pos, neg)",
+        f"{_threshold_sql('step_no')} AS threshold",
+        "if(step_no >= exit_step, _pos_out, 0) AS fn",
+        "if(step_no >= exit_step, _neg_out, 0) AS tn",
+    )
+    counted = missed.selectExpr("*", "n_pos - fn AS tp", "n_neg - tn AS fp")
+    return counted.select("*", *outcomes.measures(*STEP_MEASURES))
 
 
 def _threshold_sql(step: str) -> str:

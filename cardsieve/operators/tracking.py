@@ -46,15 +46,12 @@ def epoch_entries(log: DataFrame, prefixes: Sequence[str]) -> DataFrame:
 def epoch_progress(log: DataFrame) -> DataFrame:
     """Per run and logged epoch: ``train_loss``, ``val_accuracy`` and the ``best_accuracy`` so far."""
     prefixes = {"train_loss": TRAIN_LOSS_PREFIX, "val_accuracy": VAL_ACCURACY_PREFIX}
-    entries = epoch_entries(log, list(prefixes.values()))
-    epochs = entries.groupBy("run_id", "epoch").agg(
-        *(
-            F.expr(f"max_by(num_value, {_RECENCY}) FILTER (WHERE startswith(entry_key, '{prefix}')) AS {name}")
-            for name, prefix in prefixes.items()
-        )
-    )
-    runs = ordered.ordered_groups(epochs, ["run_id"], ["epoch"], sample_from=entries)
-    return runs.with_measures(best_accuracy=ordered.running_max("val_accuracy")).rows
+    latest = [
+        F.expr(f"max_by(num_value, {_RECENCY}) FILTER (WHERE startswith(entry_key, '{prefix}')) AS {name}")
+        for name, prefix in prefixes.items()
+    ]
+    entries = ordered.ordered_groups(epoch_entries(log, list(prefixes.values())), ["run_id"], ["epoch"])
+    return entries.merged(["epoch"], *latest).with_measures(best_accuracy=ordered.running_max("val_accuracy")).rows
 
 
 def validation_entries(log: DataFrame) -> DataFrame:
@@ -69,10 +66,10 @@ def early_stopping(entries: DataFrame, patience: int = PATIENCE) -> DataFrame:
     The epochs that share the same best result so far form a streak. The run ends inside its first
     streak that outlasts the patience, and otherwise with its last one.
     """
-    curves = latest_entries(entries, ["run_id", "epoch"])
+    latest = F.expr(f"max_by(val_accuracy, {_RECENCY}) AS val_accuracy")
+    curves = ordered.ordered_groups(entries, ["run_id"], ["epoch"]).merged(["epoch"], latest)
     record = F.expr("CASE WHEN val_accuracy > 0 THEN struct(val_accuracy, -epoch AS minus_epoch) END")
-    runs = ordered.ordered_groups(curves, ["run_id"], ["epoch"], sample_from=entries)
-    walked = runs.with_measures(position=ordered.row_number(), best=ordered.running_max(record)).rows
+    walked = curves.with_measures(position=ordered.row_number(), best=ordered.running_max(record)).rows
     streaks = walked.groupBy(
         "run_id", F.expr("nvl(best.val_accuracy, 0D) AS best_accuracy"), F.expr("-best.minus_epoch AS best_epoch")
     ).agg(F.expr("min(if(best IS NULL, 0, position)) AS set_at"), F.expr("max(position) AS last_position"))

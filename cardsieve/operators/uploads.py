@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cardsieve.defaults import UPLOAD_FEATURES, UPLOAD_LABEL
 from cardsieve.functions import csv_text
-from cardsieve.functions.numeric import finite
+from cardsieve.functions.barrier import evaluated_once
+from cardsieve.functions.numeric import finite, finite_list
 from cardsieve.functions.sql_text import array_literal, literal, text_at
 from cardsieve.operators.schema import TrainingSchema
 from cardsieve.operators.skew import spread
@@ -29,8 +30,7 @@ def check_headers(uploads: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA) ->
     """
     features, label = array_literal(schema.features), literal(schema.label)
     header = F.coalesce(csv_text.cells(csv_text.header_line(F.col("body"))), F.array())
-    # A one-row generator keeps the optimizer from copying the parsing into every use of the header.
-    return uploads.withColumn("header", F.explode(F.array(header))).selectExpr(
+    return uploads.withColumn("header", evaluated_once(header)).selectExpr(
         "*",
         f"""CASE WHEN size(header) = 0 THEN 'empty'
                  WHEN NOT array_contains(header, {label}) THEN 'no_label'
@@ -49,13 +49,13 @@ def data_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     A file without such lines gives one row in which those three are null. Lines travel in chunks,
     so one file that dwarfs the others is still parsed by all cores.
     """
-    listed = files.select(*keep, F.explode(F.array(csv_text.filled_lines(F.col("body")))).alias("lines"))
+    listed = files.select(*keep, evaluated_once(csv_text.filled_lines(F.col("body"))).alias("lines"))
     starts = f"sequence(2, size(lines), {_LINES_PER_CHUNK})"
     chunked = f"CASE WHEN size(lines) > 1 THEN transform({starts}, at -> slice(lines, at, {_LINES_PER_CHUNK})) END"
     chunks = spread(listed.select(*keep, F.expr(f"posexplode_outer({chunked}) AS (chunk_no, chunk)")))
     lines = chunks.select(*keep, "chunk_no", F.expr("posexplode_outer(chunk) AS (line_no, line)"))
     row_no = F.expr(f"chunk_no * {_LINES_PER_CHUNK} + line_no + 1 AS row_no")
-    return lines.select(*keep, row_no, "line", F.explode(F.array(csv_text.cells(F.col("line")))).alias("cells"))
+    return lines.select(*keep, row_no, "line", evaluated_once(csv_text.cells(F.col("line"))).alias("cells"))
 
 
 def parse_lines(files: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,21 +64,26 @@ def parse_lines(files: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA, keep:
     Gives ``upload_id``, ``status``, ``row_no``, ``line``, ``features`` in training order, ``label``,
     and a ``reason`` that is null exactly for accepted lines and for good files without any line.
     """
-    placed = _with_positions(files, [*schema.features, schema.label])
-    lines = data_lines(placed, ["upload_id", *keep, "status", "n_columns", "positions"])
-    width = len(schema.features)
-    numbers = [csv_text.decimal_sql(f"get(cells, positions[{index}])") for index in range(width + 1)]
-    values = f"struct(cast(array({', '.join(numbers[:-1])}) AS array<float>) AS features, {numbers[-1]} AS label)"
-    typed = lines.selectExpr("*", f"explode(array(CASE WHEN status = 'ok' THEN {values} END)) AS parsed")
-    finite_features = "array_max(parsed.features) < float('inf') AND NOT array_contains(parsed.features, float('-inf'))"
-    reason = f"""CASE WHEN status != 'ok' THEN status
-                      WHEN line IS NULL THEN NULL
-                      WHEN size(cells) != n_columns THEN 'wrong_cell_count'
-                      WHEN ({finite_features}) IS NOT TRUE THEN 'bad_number'
-                      WHEN (parsed.label = 0 OR parsed.label = 1) IS NOT TRUE THEN 'bad_label' END"""
-    label = "try_cast(parsed.label AS int) AS label"
-    return typed.selectExpr(
-        "upload_id", *keep, "status", "row_no", "line", "parsed.features", label, f"{reason} AS reason"
+    wanted = [*schema.features, schema.label]
+    lines = data_lines(_with_positions(files, wanted), ["upload_id", *keep, "status", "n_columns", "positions"])
+    *features, label = (csv_text.decimal_sql(f"get(cells, positions[{index}])") for index in range(len(wanted)))
+    numbers = F.expr(f"struct(cast(array({', '.join(features)}) AS array<float>) AS features, {label} AS label)")
+    reason = (
+        F.when(F.expr("status != 'ok'"), F.col("status"))
+        .when(F.isnull("line"), None)
+        .when(F.expr("size(cells) != n_columns"), "wrong_cell_count")
+        .when(~finite_list("numbers.features"), "bad_number")
+        .when(F.expr("NOT nvl(numbers.label = 0 OR numbers.label = 1, false)"), "bad_label")
+    )
+    return lines.withColumn("numbers", evaluated_once(F.when(F.expr("status = 'ok'"), numbers))).select(
+        "upload_id",
+        *keep,
+        "status",
+        "row_no",
+        "line",
+        "numbers.features",
+        F.expr("try_cast(numbers.label AS int) AS label"),
+        reason.alias("reason"),
     )
 
 

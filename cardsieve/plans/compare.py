@@ -19,7 +19,7 @@ from cardsieve.operators.skew import spread
 from cardsieve.session import run_together
 from cardsieve.sources.model_store import MAX_PARAMETERS, ModelStore, TensorListing
 from cardsieve.sources.run_log import RunLog
-from cardsieve.sources.tables import small_table, write_json_records
+from cardsieve.sources.tables import small_table, write_table
 from cardsieve.sources.workspace import checkpointed, staged
 
 logger = logging.getLogger(__name__)
@@ -63,7 +63,7 @@ def evaluate_runs(scores: DataFrame, output_dir: str, log: RunLog) -> DataFrame:
     verdicts = checkpointed(evaluation.evaluate(ranking.ranked_points(ranking.two_class_rows(scores))))
     bundles = verdicts.select("run_id", *evaluation.bundle_sections())
     steps = [
-        lambda: write_json_records(bundles, f"{output_dir}/bundles"),
+        lambda: write_table(bundles, f"{output_dir}/bundles", "json"),
         lambda: log.append(evaluation.log_entries(verdicts), EVALUATION_EXPERIMENT),
     ]
     run_together(scores.sparkSession, steps)

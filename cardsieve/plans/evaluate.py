@@ -20,7 +20,6 @@ from cardsieve.operators.ordered import OrderedGroups
 from cardsieve.operators.scaling import Scaler
 from cardsieve.operators.schema import TrainingSchema
 from cardsieve.operators.skew import spread
-from cardsieve.plans.search import SIDECAR_FILE
 from cardsieve.session import run_together
 from cardsieve.sources import files
 from cardsieve.sources.datasets import PreparedDataset
@@ -62,11 +61,8 @@ def evaluate_published(
     The input is the raw table at ``input_path``, or by default the first existing of the prepared
     dataset's test, val and train splits, which are scaled already.
     """
-    sidecar_path = f"{model_dir}/{SIDECAR_FILE}"
-    sidecar = files.read_document(spark, sidecar_path) or {}
-    if not sidecar and files.exists(spark, sidecar_path):
-        raise MissingInputError(f"The model in {model_dir} was not published to the end")
-    checkpoint = ModelStore(spark, model_dir).load()
+    store = ModelStore(spark, model_dir)
+    sidecar, checkpoint = store.sidecar(), store.load()
     features = checkpoint.scaler.features
     if tuple(sidecar.get("feature_names", features)) != features:
         raise CheckpointError(f"Sidecar and model in {model_dir} disagree about the feature order")
@@ -104,7 +100,7 @@ def evaluate_table(
     identity = (F.expr(f"{run_id}L AS run_id"), F.expr(f"int({quoted(schema.label)}) AS y_true"))
     scores = staged(labelled.select(*ids, *identity, scoring.margin(checkpoint).alias("margin")))
     scores = scores.where("margin IS NOT NULL")
-    points = ranking.ranked_points(scores).stored()
+    points = ranking.curve_points(scores).stored()
     verdicts = evaluation.evaluate(points, provenance.sidecar.get("positive_column"))
     found, n_rows = run_together(spark, [verdicts.collect, rows.count])
     verdict = found[0].asDict() if found else _verdict_without_rows(run_id, verdicts.columns)
@@ -138,7 +134,7 @@ def _verdict_without_rows(run_id: int, columns: list[str]) -> dict[str, Any]:
 def _write_curves(scores: DataFrame, points: OrderedGroups, chosen_pos_index: int, folder: str) -> None:
     if chosen_pos_index == 0:
         scores = scores.withColumn("margin", -F.col("margin"))
-        points = ranking.ranked_points(scores).stored()
+        points = ranking.curve_points(scores).stored()
     sweep = thresholds.sweep(thresholds.exit_counts(scores))
     steps = [
         lambda: write_table(sweep.drop("run_id"), f"{folder}/threshold_sweep", "csv"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.errors import ConfigurationError, MissingInputError
 from cardsieve.operators import correlation, distributions, missing, profiling
+from cardsieve.operators.inspection import comprehensive_report, statistics_report
 from cardsieve.operators.schema import NUMERIC, columns_of_kind
 from cardsieve.session import run_together
 from cardsieve.sources.tables import small_table, write_table
@@ -17,8 +18,8 @@ logger = logging.getLogger(__name__)
 Inspection = Callable[[DataFrame], DataFrame]
 INSPECTIONS: dict[str, Inspection] = {
     "types": profiling.column_types,
-    "summary": profiling.statistics_report,
-    "comprehensive": profiling.comprehensive_report,
+    "summary": statistics_report,
+    "comprehensive": comprehensive_report,
 }
 
 _HIGH_CORRELATIONS = """
@@ -41,8 +42,8 @@ def inspect_table(df: DataFrame | None, inspection: str | Inspection = "comprehe
 
 def report_missing_values(df: DataFrame, output_dir: str, kind: str | None = None) -> DataFrame:
     """Write which columns are missing together, and return the columns that have gaps."""
-    write_table(missing.missing_patterns(df, kind), f"{output_dir}/missing_patterns")
-    return missing.columns_with_gaps(df, kind)
+    sets = write_table(missing.missing_sets(df, kind), f"{output_dir}/missing_sets")
+    return missing.columns_with_gaps(sets, df.schema)
 
 
 def report_relations(

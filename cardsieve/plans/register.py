@@ -8,7 +8,7 @@ from cardsieve.operators import registry
 from cardsieve.plans.findings import set_aside
 from cardsieve.session import run_together
 from cardsieve.sources.batch_tables import KeyedTable
-from cardsieve.sources.tables import write_json_records
+from cardsieve.sources.tables import write_table
 from cardsieve.sources.workspace import checkpointed
 
 
@@ -30,7 +30,7 @@ def register_models(model_files: DataFrame, output_dir: str) -> DataFrame:
     flawed = models.selectExpr("model_id", "study_unreadable", "checkpoint_path IS NULL AS checkpoint_missing")
     flawed = flawed.where("study_unreadable OR checkpoint_missing")
     steps = [
-        lambda: write_json_records(sidecars, f"{output_dir}/sidecars"),
+        lambda: write_table(sidecars, f"{output_dir}/sidecars", "json"),
         lambda: _update_aliases(models, alias_table(spark, output_dir)),
         lambda: set_aside(flawed, f"{output_dir}/warnings", "models have an unreadable study or no checkpoint"),
     ]

@@ -1,7 +1,7 @@
 """All stages as one restartable job: prepare, search, publish and evaluate.
 
 Each stage reads what the one before it wrote, and leaves a marker when it is done. The marker holds
-a fingerprint of the stage's parameters and of everything upstream, so a rerun goes on from the
+a fingerprint of the stage's parameters and of the output it read, so a rerun goes on from the
 first stage that is unfinished or whose inputs have changed.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import tomllib
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -22,6 +23,7 @@ from cardsieve.operators.sampling import SplitRatios
 from cardsieve.plans.evaluate import evaluate_published
 from cardsieve.plans.prepare import PrepareSettings, prepare, read_raw
 from cardsieve.plans.search import SearchSettings, publish, search
+from cardsieve.plans.trials import COMPLETE
 from cardsieve.sources import files
 from cardsieve.sources.run_log import RunLog, stable_id
 from cardsieve.sources.tables import listing_checksum, read_written
@@ -58,14 +60,14 @@ def reproduce(spark: SparkSession, parameter_file: str) -> DataFrame:
     parameters = Parameters.read(spark, parameter_file)
     root = parameters.output_dir
     dataset_dir, study_dir, model_dir = f"{root}/dataset", f"{root}/study", f"{root}/model"
-    log = RunLog(spark, f"{root}/run_log.parquet")
+    log = RunLog.within(spark, root)
 
     def run_prepare() -> None:
         raw = read_raw(spark, parameters.input_path, parameters.prepare, parameters.multi_line)
         prepare(raw, dataset_dir, parameters.prepare, keep_whole=False)
 
     def run_search() -> None:
-        if not search(spark, dataset_dir, study_dir, parameters.search, log).has_model:
+        if search(spark, dataset_dir, study_dir, parameters.search, log).best.state != COMPLETE:
             raise TrainingError("Every trial of the search failed")
 
     def run_evaluate() -> dict[str, str]:
@@ -82,22 +84,21 @@ def reproduce(spark: SparkSession, parameter_file: str) -> DataFrame:
 
 @dataclass
 class _Stages:
-    """The markers of a chain of stages, and the fingerprint of the chain so far."""
+    """The markers of a chain of stages. ``upstream`` identifies what the next stage is going to read."""
 
     spark: SparkSession
     folder: str
-    fingerprint: int
-    upstream_ran: bool = False
+    upstream: int | str
 
     def run(self, name: str, settings: Any, action: Callable[[], Any]) -> Any:
         """The stage's JSON-like result: from its marker if that is current, else from running it."""
-        self.fingerprint, path = stable_id(self.fingerprint, settings), f"{self.folder}/{name}.json"
+        fingerprint, path = stable_id(self.upstream, settings), f"{self.folder}/{name}.json"
         marker = files.read_document(self.spark, path)
-        if marker and marker["fingerprint"] == self.fingerprint and not self.upstream_ran:
+        if marker and marker["fingerprint"] == fingerprint:
             logger.info("Stage %s is up to date", name)
-            return marker["result"]
-        if marker:
-            files.write_document(self.spark, path, {})
-        self.upstream_ran, result = True, action()
-        files.write_document(self.spark, path, {"fingerprint": self.fingerprint, "result": result})
-        return result
+        else:
+            files.void_document(self.spark, path)
+            marker = {"fingerprint": fingerprint, "output_id": uuid.uuid4().hex, "result": action()}
+            files.write_document(self.spark, path, marker)
+        self.upstream = marker["output_id"]
+        return marker["result"]

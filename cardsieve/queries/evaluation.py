@@ -72,7 +72,7 @@ def positive_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact ROC curve, without the points that add nothing."""
-    return ranking.roc_curve(ranking.ranked_points(_two_class_rows(spark, data_dir)))
+    return ranking.roc_curve(ranking.curve_points(_two_class_rows(spark, data_dir)))
 
 
 def thinned_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def thinned_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's exact precision-recall curve."""
-    return ranking.precision_recall_curve(ranking.ranked_points(_two_class_rows(spark, data_dir)))
+    return ranking.precision_recall_curve(ranking.curve_points(_two_class_rows(spark, data_dir)))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full verdict on every two-class run; also writes a bundle for each and logs its metrics."""
     scores, folder = read_table(spark, data_dir, "run_scores"), output_folder(spark, "verdicts", output_dir)
-    return compare.evaluate_runs(scores, folder, RunLog(spark, f"{folder}/run_log.parquet")).select(
+    return compare.evaluate_runs(scores, folder, RunLog.within(spark, folder)).select(
         *("run_id", "support_pos", "support_neg", "accuracy", "f1_weighted"),
         *("chosen_pos_index", "roc_auc", "average_precision"),
         *evaluation.SWEEP_METRICS.values(),

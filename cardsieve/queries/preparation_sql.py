@@ -22,7 +22,7 @@ def split_counts(table: str, label: str, test_share: tuple[int, int], val_share:
             SELECT *, places * n // total + (row_number() OVER (ORDER BY places * n % total DESC, label)
                                              <= places - sum(places * n // total) OVER ())::INTEGER AS drawn
             FROM (SELECT label, n, sum(n) OVER () AS total,
-                         (total * {share[0]} + {share[1] - 1}) // {share[1]} AS places FROM {source}))"""
+                         (total * {share[0]} + {share[1] - 1}) // {share[1]} AS places FROM {source} WHERE n > 0))"""
 
     return f"""
     WITH classes AS (SELECT {label} AS label, count(*) AS n FROM {table} WHERE {label} IS NOT NULL GROUP BY ALL),

@@ -36,7 +36,7 @@ def missing_values_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows counted by their set of missing cells, which shows the gaps that have a common cause."""
-    return missing.missing_patterns(read_table(spark, data_dir, "card_txns"))
+    return missing.missing_patterns(missing.missing_sets(read_table(spark, data_dir, "card_txns")))
 
 
 def missing_map_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quality and best threshold of the model in use; also writes its full report and logs it."""
     folder = output_folder(spark, "evaluations", output_dir)
-    log = RunLog(spark, f"{folder}/run_log.parquet")
+    log = RunLog.within(spark, folder)
     result = evaluate.evaluate_published(spark, data_dir, folder, log, input_path=f"{data_dir}/card_txns.parquet")
     return result.summary.select(
         *("norm_type", "n_skipped", "support_pos", "support_neg", "accuracy"),

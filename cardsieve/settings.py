@@ -2,14 +2,14 @@
 
 from pyspark.sql import SparkSession
 
-MIN_BLOCK_ROWS = "spark.cardsieve.minBlockRows"
+HOT_GROUP_ROWS = "spark.cardsieve.hotGroupRows"
 MAX_BROADCAST_BYTES = "spark.cardsieve.maxBroadcastBytes"
 MAX_BYTES_PER_TRIGGER = "spark.cardsieve.maxBytesPerTrigger"
 
 
-def min_block_rows(spark: SparkSession) -> int:
-    """The fewest rows worth a task of their own; smaller groups are never cut."""
-    return int(spark.conf.get(MIN_BLOCK_ROWS, "65536"))
+def hot_group_rows(spark: SparkSession) -> int:
+    """The size up to which a group is always left to a single task."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, "65536"))
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

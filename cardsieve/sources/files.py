@@ -19,6 +19,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder, a file's own name, or nothing if the path is absent."""
+    system, location = _resolve(spark, path)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
 def size_of(spark: SparkSession, uri: str) -> int:
     """The length in bytes of a file named by ``DataFrame.inputFiles``."""
     system, location = _resolve(spark, spark._jvm.java.net.URI(uri))
@@ -64,8 +70,13 @@ def write_document(spark: SparkSession, path: str, document: dict[str, Any]) ->
     write_text(spark, path, json.dumps(document, indent=2) + "\n")
 
 
+def void_document(spark: SparkSession, path: str) -> None:
+    """Empty a document that marks something as finished, before that something is replaced."""
+    write_text(spark, path, "")
+
+
 def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
-    """One JSON document, or None if it is absent or was cut off by a stop.
+    """One JSON document, or None if it is absent, void or was cut off by a stop.
 
     Only a document that was written to its end parses, so one can mark a step as finished.
     """

@@ -7,25 +7,27 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.defaults import CHECKPOINT_IN_USE
-from cardsieve.errors import CheckpointError, LimitError
+from cardsieve.errors import CheckpointError, LimitError, MissingInputError
 from cardsieve.models import logistic
 from cardsieve.models.base import Checkpoint, Model
 from cardsieve.models.network import Architecture, Network, norm_type_of
 from cardsieve.operators.scaling import Scaler
 from cardsieve.session import run_together
+from cardsieve.sources import files
 from cardsieve.sources.schemas import FIXED_LAYOUTS
-from cardsieve.sources.tables import read_table, small_table
+from cardsieve.sources.tables import read_table, small_table, write_table
 
 MAX_CATALOG_ROWS = 100_000
 MAX_PARAMETERS = 16_000_000
 
-_WEIGHTS, _SCALERS = "model_weights", "saved_scalers"
+_WEIGHTS, _SCALERS, _SIDECAR = "model_weights", "saved_scalers", "model_info.json"
 
 Shapes = dict[str, tuple[int, ...]]
 
@@ -120,6 +122,19 @@ class ModelStore:
         writes = [lambda: self._write(_WEIGHTS, tensors), lambda: self.save_scaler(checkpoint.scaler, checkpoint.name)]
         run_together(self.spark, writes)
 
+    def publish(self, checkpoint: Checkpoint, sidecar: dict[str, Any]) -> None:
+        """Save a checkpoint with a document that describes it. The document comes last and vouches for it."""
+        files.void_document(self.spark, f"{self.folder}/{_SIDECAR}")
+        self.save(checkpoint)
+        files.write_document(self.spark, f"{self.folder}/{_SIDECAR}", sidecar)
+
+    def sidecar(self) -> dict[str, Any]:
+        """The description of the published model; empty in a folder whose models came without one."""
+        sidecar = files.read_document(self.spark, f"{self.folder}/{_SIDECAR}")
+        if not sidecar and files.exists(self.spark, f"{self.folder}/{_SIDECAR}"):
+            raise MissingInputError(f"The model in {self.folder} was not published to the end")
+        return sidecar or {}
+
     def save_scaler(self, scaler: Scaler, name: str = CHECKPOINT_IN_USE) -> None:
         """Store a scaler, replacing the earlier one."""
         self._write(_SCALERS, [(name, number, *one) for number, one in enumerate(scaler.ranges)])
@@ -161,7 +176,7 @@ class ModelStore:
 
     def _write(self, table: str, rows: list[tuple]) -> None:
         content = small_table(self.spark, rows, FIXED_LAYOUTS[table])
-        content.coalesce(1).write.parquet(f"{self.folder}/{table}.parquet", mode="overwrite")
+        write_table(content.coalesce(1), f"{self.folder}/{table}.parquet")
 
 
 def _by_checkpoint(table: DataFrame, name: str | None) -> dict[str, list[Row]]:

@@ -1,5 +1,6 @@
 """Tables in Parquet, CSV and JSON, read as batches or streams."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardsieve import settings
-from cardsieve.errors import MissingInputError
+from cardsieve.errors import ConfigurationError, MissingInputError
 from cardsieve.sources import files
 from cardsieve.sources.schemas import FIXED_LAYOUTS
 
@@ -22,6 +23,9 @@ CSV_OPTIONS = {
     "positiveInf": "inf",
     "negativeInf": "-inf",
 }
+_OPTIONS = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
+# What Spark leaves in a table's folder: part files, partitions, markers and checksums.
+_OUTPUT_NAME = re.compile(r"part-\d+-|\w+=|[_.]")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,22 +103,20 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
 def write_table(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Write a table in place of earlier output, and return it as read from there."""
-    options = CSV_OPTIONS if file_format == "csv" else {}
-    df.write.format(file_format).options(**options).partitionBy(*partition_by).save(path, mode="overwrite")
+    """Write a table as Parquet, CSV, JSON records or text, and return it as read from there.
+
+    Earlier output at ``path`` is replaced. Anything else that lies there makes the write fail.
+    """
+    _require_replaceable(df.sparkSession, path)
+    writer = df.write.format(file_format).options(**_OPTIONS.get(file_format, {}))
+    writer.partitionBy(*partition_by).save(path, mode="overwrite")
     written = read_written(df.sparkSession, path, df.schema, file_format)
     return written.to(df.schema.toNullable()) if partition_by else written
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType | str, file_format: str) -> DataFrame:
     """A table that ``write_table`` wrote."""
-    options = CSV_OPTIONS if file_format == "csv" else {}
-    return spark.read.format(file_format).options(**options).schema(schema).load(path)
-
-
-def write_json_records(df: DataFrame, path: str) -> None:
-    """Write each row as one JSON record, nulls included, in place of earlier output."""
-    df.write.json(path, mode="overwrite", ignoreNullFields=False)
+    return spark.read.format(file_format).options(**_OPTIONS.get(file_format, {})).schema(schema).load(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -122,3 +124,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    foreign = next((name for name in files.names_in(spark, path) if not _OUTPUT_NAME.match(name)), None)
+    if foreign:
+        raise ConfigurationError(f"{path} is not earlier output, as it holds {foreign}; choose another folder")

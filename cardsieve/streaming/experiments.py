@@ -29,7 +29,7 @@ def leading_trials(trials: DataFrame, output_dir: str) -> StreamJob:
     table = KeyedTable(spark, f"{output_dir}/studies", _STUDIES, ["study_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with reused(seen.unseen(studies.distinct_trials(batch), ["study_id", "trial_number"], batch_id)) as new:
+        with reused(seen.unseen(batch.distinct(), ["study_id", "trial_number"], batch_id)) as new:
             seen.append(new, batch_id)
             stored = table.read(batch_id, keys=new.select("study_id").distinct())
             leaders = stored.withColumnsRenamed({"best_trial_number": "trial_number", "best_value": "objective"})
@@ -40,7 +40,7 @@ def leading_trials(trials: DataFrame, output_dir: str) -> StreamJob:
             best = ("best.trial_number AS best_trial_number", "best.objective AS best_value")
             table.upsert(merged.selectExpr("* EXCEPT (best)", *best), batch_id)
 
-    return StreamJob(trials.select("study_id", "trial_number", "objective"), on_batch, table.read, output_dir)
+    return StreamJob(studies.trial_results(trials), on_batch, table.read, output_dir)
 
 
 def run_state(log: DataFrame, output_dir: str) -> StreamJob:

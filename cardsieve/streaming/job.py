@@ -6,22 +6,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.session import configured
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, the idempotent handler of its micro-batches, and a reader of the table that results."""
+    """A stream, the idempotent handler of its micro-batches, and a reader of the table that results.
+
+    ``state_partitions`` overrides the session's shuffle width for a stream that has only a few keys.
+    """
 
     stream: DataFrame
     on_batch: Callable[[DataFrame, int], None]
     read_result: Callable[[], DataFrame]
     output_dir: str
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, such as ``1 minute``; by default stop once caught up."""
         writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.on_batch)
         writer = writer.option("checkpointLocation", f"{self.output_dir}/progress")
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        # A query takes a copy of the session's settings when it starts.
+        width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with configured(self.stream.sparkSession, width):
+            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, and return the result."""

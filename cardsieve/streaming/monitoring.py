@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import outcomes
 from cardsieve.functions.numeric import utc_date
 from cardsieve.operators import ranking, thresholds
+from cardsieve.session import reused
 from cardsieve.sources.batch_tables import KeyedTable
 from cardsieve.streaming.job import StreamJob
 
@@ -36,9 +37,10 @@ def best_thresholds(scores: DataFrame, output_dir: str) -> StreamJob:
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stored = table.read(batch_id, keys=batch.select("run_id").distinct()).select("run_id", F.inline("counts"))
         both = thresholds.exit_counts(batch).unionByName(stored).repartition("run_id")
-        merged = both.groupBy("run_id", "exit_step").agg(F.expr("sum(pos) AS pos"), F.expr("sum(neg) AS neg"))
-        counts = merged.groupBy("run_id").agg(F.expr("collect_list(struct(exit_step, pos, neg)) AS counts"))
-        table.upsert(counts.join(thresholds.best_thresholds(merged), "run_id", "left"), batch_id)
+        sums = (F.expr("sum(pos) AS pos"), F.expr("sum(neg) AS neg"))
+        with reused(both.groupBy("run_id", "exit_step").agg(*sums)) as merged:
+            counts = merged.groupBy("run_id").agg(F.expr("collect_list(struct(exit_step, pos, neg)) AS counts"))
+            table.upsert(counts.join(thresholds.best_thresholds(merged), "run_id", "left"), batch_id)
 
     def read_result() -> DataFrame:
         return table.read().where("step_no IS NOT NULL").drop("counts")

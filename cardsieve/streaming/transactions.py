@@ -53,7 +53,7 @@ def feature_profile(txns: DataFrame, output_dir: str, features: Sequence[str] =
         listed = small_table(spark, enumerate(features), "feature_no int, feature string")
         return listed.join(table.read(), listed.columns, "left").fillna(0, ["n_rows", "n_missing", "n_values"])
 
-    return StreamJob(profile, table.upsert, read_result, output_dir, "update")
+    return StreamJob(profile, table.upsert, read_result, output_dir, "update", state_partitions=1)
 
 
 def latest_sequences(

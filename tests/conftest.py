@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cardsieve import settings
+from cardsieve.session import configured
 from tests import awkward_tables
-from tests.support import configured
 
 
 @pytest.fixture(scope="session")
@@ -39,7 +39,7 @@ def tiny_data_dir():
 @pytest.fixture
 def as_if_large(spark):
     """Limits so low that small tables take the routes meant for huge ones: cut groups, no broadcasts."""
-    with configured(spark, {settings.MIN_BLOCK_ROWS: "6", settings.MAX_BROADCAST_BYTES: "0"}):
+    with configured(spark, {settings.HOT_GROUP_ROWS: "6", settings.MAX_BROADCAST_BYTES: "0"}):
         yield
 
 

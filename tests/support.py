@@ -1,7 +1,6 @@
 """Helpers that compare tables and build small ones."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from importlib.util import find_spec
@@ -21,21 +20,6 @@ def at(seconds):
     return datetime(2026, 1, 1, tzinfo=UTC) + timedelta(seconds=int(seconds))
 
 
-@contextmanager
-def configured(spark, options):
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def records(df):
     """A DataFrame's rows as dictionaries."""
     return df.toArrow().to_pylist()
@@ -49,6 +33,10 @@ def keyed(df, *key):
     return found
 
 
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def stored(data_dir, name):
     """The rows of a table in a data folder, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cardsieve.errors import CheckpointError, LimitError, SchemaError
-from cardsieve.operators import documents
+from cardsieve.operators import bundles
 from cardsieve.operators.scoring import score
 from cardsieve.plans import uploads as upload_plans
 from cardsieve.queries import scoring, uploads
@@ -144,7 +144,7 @@ def test_an_evaluation_measures_the_model_and_publishes_its_report(spark, awkwar
 
     (folder,) = (path.parent for path in tmp_path.glob("out/*/metrics.json"))
     assert "merchant" in json.loads((folder / "metrics.json").read_text())["diagnostics"]["feature_mismatch"]["extra"]
-    (bundle,) = records(documents.evaluations(read_whole_files(spark, f"{folder}/metrics.json"), keep=[]))
+    (bundle,) = records(bundles.evaluations(read_whole_files(spark, f"{folder}/metrics.json"), keep=[]))
     assert (bundle["roc_auc"], bundle["best_threshold"]) == (summary["roc_auc"], threshold)
     assert f"{summary['accuracy']:.4f}" in (folder / "classification_report.txt").read_text()
     flagged = read_csv(spark, f"{folder}/predictions").where("y_pred_at_best_t = 1").count()

@@ -89,6 +89,14 @@ def test_a_restart_keeps_finished_trials_and_logs_nothing_twice(spark, dataset_d
     assert keyed(read_table(spark, str(tmp_path), "run_log"), "run_id", "kind", "entry_key", "step")
 
 
+def test_later_waves_follow_suggestions_instead_of_chance(spark, dataset_dir, tmp_path):
+    settings = replace(QUICK, n_trials=4, at_once=2, random_trials=2)
+    trials = records(search.search_and_publish(spark, dataset_dir, str(tmp_path), settings))
+    by_chance = [json.dumps(space.draw(QUICK.space, QUICK.seed, number)) for number in range(4)]
+    assert [trial["params"] in by_chance for trial in trials] == [True, True, False, False]
+    assert all(trial["val_accuracy"] > 0.8 for trial in trials)
+
+
 def test_a_failed_trial_scores_zero_and_the_search_goes_on(spark, dataset_dir, tmp_path):
     settings = replace(QUICK, n_trials=4, space=QUICK.space | {"l1_share": space.Choice((0.0, 7.0))})
     trials = records(search.search_and_publish(spark, dataset_dir, str(tmp_path), settings))

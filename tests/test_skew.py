@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cardsieve import settings
 from cardsieve.operators import ordered, skew
-from tests.support import assert_same_rows, configured, records
+from cardsieve.session import configured
+from tests.support import assert_same_rows, physical_plan, records
 
 IN_ORDER = "PARTITION BY key ORDER BY tie, id"
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -53,8 +54,9 @@ def test_ranks_hold_across_a_tie_that_spans_blocks(table, as_if_large):
     assert_same_rows(records(found), records(expected))
 
 
-def test_history_reaches_back_over_blocks_shorter_than_itself(table, as_if_large):
-    groups = ordered.ordered_groups(table, ["key"], ["tie", "id"]).where("id % 53 < 2")
+def test_history_skips_copies_and_reaches_back_over_short_blocks(table, as_if_large):
+    with_copies = table.union(table.where("id % 5 = 0"))
+    groups = ordered.ordered_groups(with_copies, ["key"], ["tie", "id"]).where("id % 53 < 2")
     history = F.array(*(F.expr(f"lag(id, {back}) OVER ({IN_ORDER})") for back in range(9, -1, -1)))
     expected = table.where("id % 53 < 2").withColumn("history", history)
     assert_same_rows(records(groups.with_history("history", "id", 10).rows), records(expected))
@@ -67,6 +69,17 @@ def test_no_task_gets_a_whole_hot_group(spark, table, as_if_large):
         assert largest_task_share(skew.lookup(table, table.select("key").distinct(), ["key"])) < 0.3
 
 
+@pytest.mark.parametrize(("order", "heavy", "shuffles"), [("id", False, 1), ("tie", True, 2)])
+def test_ties_get_a_shuffle_of_their_own_only_if_they_are_heavy(table, as_if_large, order, heavy, shuffles):
+    rows = ordered.ordered_groups(table.withColumn("n", F.lit(1)), ["key"], [order])
+    found = rows.merged([order], F.sum("n").alias("n")).with_measures(rows, total=ordered.running_sum("n")).rows
+    assert rows.has_heavy_ties == heavy
+    assert physical_plan(found).partition("BroadcastExchange")[0].count("Exchange") == shuffles
+    expected = table.groupBy("key", order).agg(F.count("*").alias("n"))
+    expected = expected.selectExpr("*", f"sum(n) OVER (PARTITION BY key ORDER BY {order}) AS total")
+    assert_same_rows(records(found), records(expected))
+
+
 def test_small_tables_are_not_cut(table):
     assert ordered.ordered_groups(table, ["key"], ["id"]).cut_groups == ()
 
@@ -88,6 +101,12 @@ def test_keys_with_equal_hashes_do_not_match(spark):
     assert skew.join_null_safe(left, left.where("a = 1"), ["a", "b"], "inner").collect() == [(1, None)]
 
 
+def test_keys_of_different_widths_match_by_value(spark):
+    narrow = spark.sql("VALUES (1), (NULL) AS t(a)")
+    wide = spark.sql(f"VALUES (1L), ({1 << 40}L) AS t(a)")
+    assert skew.join_null_safe(narrow, wide, ["a"], "inner").collect() == [(1,)]
+
+
 @pytest.mark.parametrize(("row_group_size", "shuffled"), [(10**7, True), (10**4, False)])
 def test_only_an_input_that_cannot_be_divided_is_spread(spark, tmp_path, row_group_size, shuffled):
     path = tmp_path / "a table.parquet"

@@ -37,6 +37,14 @@ def test_the_first_existing_path_wins(spark, tmp_path):
             tables.read_any(spark, path)
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_a_write_never_replaces_what_is_not_earlier_output(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(ConfigurationError, match="notes.txt"):
+        tables.write_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_replayed_batch_adds_nothing_and_an_unfinished_one_is_not_seen(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     assert table.read().count() == 0

@@ -9,7 +9,8 @@ import pytest
 from cardsieve.functions.significance import two_sided_p_value
 from cardsieve.operators import correlation, profiling
 from cardsieve.queries import relations
-from tests.support import configured, keyed, records, run_sql, sql_of
+from cardsieve.session import configured
+from tests.support import keyed, records, run_sql, sql_of
 
 
 def student_tail(r, n_pairs):
