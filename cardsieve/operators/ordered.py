@@ -262,9 +262,10 @@ def _with_block(df: DataFrame, key: Sequence[str], cuts: list[tuple]) -> DataFra
     fields = [f"k{number}" for number in range(len(key))]
     named = ", ".join(f"{sql} AS {field}" for sql, field in zip(key, fields, strict=True))
     rows = df.selectExpr("*", f"struct({named}) AS _key", f"0 AS {_BLOCK}")
-    listing = json.dumps([dict(zip(fields, cut, strict=True)) for cut in cuts])
-    table = F.from_json(F.lit(listing), ArrayType(rows.schema["_key"].dataType))
+    level_type = ArrayType(rows.schema["_key"].dataType)
     for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        reached = F.get(table, F.expr(f"{_BLOCK} + {stride - 1}")) <= F.col("_key")
-        rows = rows.withColumn(_BLOCK, F.when(reached, F.expr(f"{_BLOCK} + {stride}")).otherwise(F.col(_BLOCK)))
+        # One level of the search tree, as a single constant.
+        level = json.dumps([dict(zip(fields, cut, strict=True)) for cut in cuts[stride - 1 :: 2 * stride]])
+        passed = F.get(F.from_json(F.lit(level), level_type), _BLOCK) <= F.col("_key")
+        rows = rows.withColumn(_BLOCK, 2 * F.col(_BLOCK) + F.when(passed, 1).otherwise(0))
     return rows.drop("_key")

@@ -1,11 +1,12 @@
 """Parquet tables that take each numbered batch exactly once, for streams and other repeated jobs.
 
-Every batch has a folder of its own, which counts only once Spark has marked it as complete. A batch
+Every batch writes a folder of its own, which counts only once Spark has marked it as complete. A batch
 that is replayed after a stop therefore adds nothing, and it can read the table as it stood before.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,62 +14,93 @@ from pyspark.sql import functions as F
 from cardsieve.operators.skew import lookup, table_bytes
 from cardsieve.sources import files
 from cardsieve.sources.tables import small_table
+from cardsieve.sources.workspace import checkpointed
 
-_CHANGES, _SNAPSHOT = "batch", "snapshot"
 
+class _Folder(NamedTuple):
+    """A complete folder and the batches that it covers."""
 
-@dataclass(frozen=True)
-class AppendTable:
-    """A table to which batches add rows."""
+    last: int
+    first: int
+    path: str
 
+
+@dataclass(frozen=True)
+class _BatchTable:
     spark: SparkSession
     path: str
     schema: str
 
+    def _folders(self, before: int | None) -> list[_Folder]:
+        """The folders that together cover each complete batch once, newest first."""
+        complete = []
+        for marker in files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS"):
+            path = marker.removesuffix("/_SUCCESS")
+            first, _, last = path.rpartition("=")[2].partition("_to_")
+            complete.append(_Folder(int(last or first), int(first), path))
+        folders = []
+        for folder in sorted(complete, reverse=True):
+            if before is None or folder.last < before:
+                folders.append(folder)
+                before = folder.first
+        return folders
+
+    def _read(self, folders: list[_Folder], schema: str) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+
+
+@dataclass(frozen=True)
+class AppendTable(_BatchTable):
+    """A table to which batches add rows."""
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, unless that batch is there already."""
-        _write_once(rows, self.path, _CHANGES, batch_id)
+        _write_once(rows, f"{self.path}/batch={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before a given one."""
-        return _read(self.spark, self.schema, _live_folders(self.spark, self.path, before))
+        return self._read(self._folders(before), self.schema)
 
     def unseen(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
         """Those of a batch's ``rows`` whose key no earlier batch has stored."""
-        if not _live_folders(self.spark, self.path, batch_id):
+        if not self._folders(batch_id):
             return rows
-        return rows.join(_matching(self.read(batch_id), rows.select(*key)), list(key), "left_anti")
+        seen = _matching(self.read(batch_id).select(*key), rows.select(*key))
+        return lookup(rows, checkpointed(seen), key, "left_anti")
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(_BatchTable):
     """A table with one row per key, which batches insert or replace.
 
     A batch writes only its own rows, and readers take the newest row of each key: the greatest in
-    ``newest_by``, then the one from the latest batch. Every ``compact_every`` batches the table is
-    written whole, which bounds the work of readers. Folders older than the latest snapshot are
-    never read again and can be left to a retention policy.
+    ``newest_by``, then the one from the latest batch. To keep reads short, every 8th batch also takes
+    in the 7 before it, every 64th the 63 before it, and so on. Folders that were taken in are never
+    read again, and can be left to a retention policy.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
     key: Sequence[str]
     newest_by: Sequence[str] = ()
-    compact_every: int = 16
+    merge_every: int = 8
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, at most one per key."""
-        rows = rows.withColumn("_batch_id", F.expr(f"{batch_id}L"))
-        if batch_id == 0 or batch_id % self.compact_every:
-            _write_once(rows, self.path, _CHANGES, batch_id)
+        rows = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+        span = 1
+        while (batch_id + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        if span == 1:
+            _write_once(rows, f"{self.path}/batch={batch_id}")
         else:
-            versions = self._versions(_live_folders(self.spark, self.path, batch_id))
-            _write_once(self._newest(versions.unionByName(rows)), self.path, _SNAPSHOT, batch_id)
+            first = batch_id + 1 - span
+            earlier = self._versions([folder for folder in self._folders(batch_id) if folder.last >= first])
+            _write_once(self._newest(earlier.unionByName(rows)), f"{self.path}/batch={first}_to_{batch_id}")
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; optionally as they were before a batch, or only those that match ``keys``."""
-        folders = _live_folders(self.spark, self.path, before)
+        folders = self._folders(before)
         versions = self._versions(folders)
         if folders and keys is not None:
             versions = _matching(versions, keys)
@@ -76,19 +108,17 @@ class KeyedTable:
 
     def next_batch_id(self) -> int:
         """The number after the last complete batch."""
-        folders = _live_folders(self.spark, self.path, None)
-        return _batch_of(folders[-1]) + 1 if folders else 0
+        return max((folder.last + 1 for folder in self._folders(None)), default=0)
 
-    def _versions(self, folders: list[str]) -> DataFrame:
-        return _read(self.spark, f"{self.schema}, _batch_id bigint", folders)
+    def _versions(self, folders: list[_Folder]) -> DataFrame:
+        return self._read(folders, f"{self.schema}, _batch_id bigint")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         recency = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.newest_by, "_batch_id")))
         return versions.withColumn("_age", F.row_number().over(recency)).where("_age = 1").drop("_age")
 
 
-def _write_once(rows: DataFrame, path: str, kind: str, batch_id: int) -> None:
-    folder = f"{path}/{kind}={batch_id}"
+def _write_once(rows: DataFrame, folder: str) -> None:
     if files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
         # A stateful stream commits its state only if the batch is computed.
         rows.write.format("noop").mode("append").save()
@@ -96,24 +126,8 @@ def _write_once(rows: DataFrame, path: str, kind: str, batch_id: int) -> None:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
 
 
-def _live_folders(spark: SparkSession, path: str, before: int | None) -> list[str]:
-    """The complete folders from the latest snapshot on, in batch order."""
-    complete = [marker.removesuffix("/_SUCCESS") for marker in files.matching(spark, f"{path}/*=*/_SUCCESS")]
-    folders = sorted((folder for folder in complete if before is None or _batch_of(folder) < before), key=_batch_of)
-    snapshots = [index for index, folder in enumerate(folders) if folder.rpartition("/")[2].startswith(_SNAPSHOT)]
-    return folders[max(snapshots, default=0) :]
-
-
-def _batch_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
-
-
-def _read(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else small_table(spark, [], schema)
-
-
 def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that match ``keys``. The range of the first key lets the scan skip old files."""
-    first = keys.columns[0]
+    first, keys = keys.columns[0], keys.distinct()
     low, high, size = keys.agg(F.min(first), F.max(first), table_bytes(keys)).first()
     return lookup(stored.where(F.col(first).between(low, high)), keys, keys.columns, "left_semi", size)

@@ -29,9 +29,9 @@ def leading_trials(trials: DataFrame, output_dir: str) -> StreamJob:
     table = KeyedTable(spark, f"{output_dir}/studies", _STUDIES, ["study_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with reused(seen.unseen(batch.distinct(), ["study_id", "trial_number"], batch_id)) as new:
+        with reused(seen.unseen(batch, ["study_id", "trial_number"], batch_id).distinct()) as new:
             seen.append(new, batch_id)
-            stored = table.read(batch_id, keys=new.select("study_id").distinct())
+            stored = table.read(batch_id, keys=new.select("study_id"))
             leaders = stored.withColumnsRenamed({"best_trial_number": "trial_number", "best_value": "objective"})
             contenders = new.selectExpr("*", "1L AS n_trials", "bigint(objective IS NOT NULL) AS n_scored")
             merged = contenders.unionByName(leaders).groupBy("study_id").agg(
@@ -65,7 +65,7 @@ def stop_signals(log: DataFrame, output_dir: str, patience: int = PATIENCE) -> S
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         curves.upsert(tracking.latest_entries(batch, key), batch_id)
-        changed = curves.read(batch_id + 1, keys=batch.select("run_id").distinct())
+        changed = curves.read(batch_id + 1, keys=batch.select("run_id"))
         signals.upsert(tracking.early_stopping(changed, patience), batch_id)
 
     return StreamJob(tracking.validation_entries(log), on_batch, signals.read, output_dir)

@@ -35,7 +35,7 @@ def best_thresholds(scores: DataFrame, output_dir: str) -> StreamJob:
     table = KeyedTable(scores.sparkSession, f"{output_dir}/thresholds", _THRESHOLDS, ["run_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(batch_id, keys=batch.select("run_id").distinct()).select("run_id", F.inline("counts"))
+        stored = table.read(batch_id, keys=batch.select("run_id")).select("run_id", F.inline("counts"))
         both = thresholds.exit_counts(batch).unionByName(stored).repartition("run_id")
         sums = (F.expr("sum(pos) AS pos"), F.expr("sum(neg) AS neg"))
         with reused(both.groupBy("run_id", "exit_step").agg(*sums)) as merged:

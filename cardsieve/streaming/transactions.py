@@ -34,7 +34,7 @@ def scores(
     table = AppendTable(txns.sparkSession, f"{output_dir}/scores", _SCORES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = scoring.score(table.unseen(batch.distinct(), ["txn_id"], batch_id), checkpoint)
+        scored = scoring.score(table.unseen(batch, ["txn_id"], batch_id).distinct(), checkpoint)
         flagged = (F.col("prob_fraud") >= threshold).alias("flagged")
         table.append(scored.select("txn_id", "account_id", "prob_fraud", "y_pred", flagged), batch_id)
 
@@ -63,7 +63,7 @@ def latest_sequences(
     table = KeyedTable(txns.sparkSession, f"{output_dir}/accounts", _ACCOUNTS, ["account_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(batch_id, keys=batch.select("account_id").distinct())
+        stored = table.read(batch_id, keys=batch.select("account_id"))
         known = stored.select("account_id", F.inline("steps"))
         table.upsert(sequences.latest_steps(batch.unionByName(known), length), batch_id)
 

@@ -117,6 +117,7 @@ def test_networks_can_be_searched_and_evaluated_too(spark, dataset_dir, tmp_path
 
 
 def test_half_written_output_is_never_used(spark, dataset_dir, tmp_path):
+    # Made-up leftovers of jobs that were stopped.
     (tmp_path / "dataset.json").write_text('{"folder": "cut off')
     with pytest.raises(MissingInputError):
         search.search_and_publish(spark, str(tmp_path), str(tmp_path), QUICK)

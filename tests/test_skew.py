@@ -85,7 +85,7 @@ def test_small_tables_are_not_cut(table):
 
 
 @pytest.mark.parametrize("limit", ["0", "1000000"])
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, table, as_if_large, how, limit):
     partners = spark.createDataFrame([(None, 1), (None, 2), ("busy", 3), ("5", 4), ("absent", 5)], "key string, y int")
     with configured(spark, {settings.MAX_BROADCAST_BYTES: limit}):

@@ -57,15 +57,17 @@ def test_a_replayed_batch_adds_nothing_and_an_unfinished_one_is_not_seen(spark,
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
 
 
-def test_upserts_survive_compaction_and_earlier_states_stay_readable(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_every=2)
-    for batch_id, values in enumerate([{"a": 1, "b": 2, "c": 3}, {"d": 1}, {"e": 2}, {"f": 1, "g": 4}]):
+def test_upserts_survive_merging_and_earlier_states_stay_readable(spark, tmp_path):
+    table, states = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], merge_every=2), [{}]
+    batches = [{"a": 1, "b": 2, "c": 3}, {"d": 1}, {"e": 2}, {"f": 1, "g": 4}, {"h": 4}, {}, {"i": 1}]
+    for batch_id, values in enumerate(batches):
         assert table.next_batch_id() == batch_id
         table.upsert(pairs(spark, **values), batch_id)
-    assert sorted(table.read().collect()) == [(1, "f"), (2, "e"), (3, "c"), (4, "g")]
-    assert sorted(table.read(before=2).collect()) == [(1, "d"), (2, "b"), (3, "c")]
-    assert sorted(table.read(keys=pairs(spark, x=1, y=3).select("key")).collect()) == [(1, "f"), (3, "c")]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
+        states.append(states[-1] | {key: value for value, key in values.items()})
+    for batch_id, state in enumerate(states):
+        assert sorted(table.read(before=batch_id).collect()) == sorted(state.items())
+    assert sorted(table.read(keys=pairs(spark, x=1, y=3).select("key")).collect()) == [(1, "i"), (3, "c")]
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=0_to_3", "batch=4_to_5", "batch=6"}
 
 
 def test_a_cluster_must_name_its_shared_folder():
