@@ -16,7 +16,7 @@ from cardsieve.operators import correlation, distributions, schema
 from cardsieve.operators.sampling import DEFAULT_RATIOS, SplitRatios
 from cardsieve.plans import evaluate, explore, prepare, register, reproduce, search, uploads
 from cardsieve.queries.catalog import named_queries
-from cardsieve.session import get_session
+from cardsieve.runtime.session import session_builder
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.run_log import RunLog
 from cardsieve.sources.tables import first_existing, read_any, read_whole_files
@@ -167,7 +167,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        result = args.run(get_session(), args)
+        result = args.run(session_builder().getOrCreate(), args)
     except CardsieveError as error:
         print(f"cardsieve: {error}", file=sys.stderr)
         return 1

@@ -14,6 +14,7 @@ MODEL_FEATURES = ("v3", "v4", "v9", "v10", "v11", "v12", "v14", "v16", "v17", "v
 UPLOAD_FEATURES = tuple(name.upper() for name in MODEL_FEATURES)
 UPLOAD_LABEL = "Class"
 
+N_CLASSES = 2
 CHECKPOINT_IN_USE = "best"
 OPERATING_THRESHOLD = 0.08
 EVALUATION_EXPERIMENT = "fraud_detection_evaluation"

@@ -13,9 +13,12 @@ FRAUD_MEASURES = ("accuracy", "precision", "recall", "f1")
 
 _ROWS = "(tn + fp + fn + tp)"
 _CLASSES_SEEN = "(sign(tp + fp + fn) + sign(tn + fp + fn))"
-_PRECISION_1, _PRECISION_0 = ratio_sql("tp", "tp + fp"), ratio_sql("tn", "tn + fn")
-_RECALL_1, _RECALL_0 = ratio_sql("tp", "tp + fn"), ratio_sql("tn", "tn + fp")
-_F1_BASE_1, _F1_BASE_0 = "greatest(2D * tp + fp + fn, 1D)", "greatest(2D * tn + fp + fn, 1D)"
+_PRECISION_1 = ratio_sql("tp", "tp + fp")
+_PRECISION_0 = ratio_sql("tn", "tn + fn")
+_RECALL_1 = ratio_sql("tp", "tp + fn")
+_RECALL_0 = ratio_sql("tn", "tn + fp")
+_F1_BASE_1 = "greatest(2D * tp + fp + fn, 1D)"
+_F1_BASE_0 = "greatest(2D * tn + fp + fn, 1D)"
 
 _FORMULAS = {
     "support_pos": "tp + fn",
@@ -44,7 +47,7 @@ def measure(name: str) -> Column:
 
 def measures(*names: str) -> list[Column]:
     """Several measures, each under its own name."""
-    return [F.expr(f"{_FORMULAS[name]} AS {name}") for name in names]
+    return [measure(name).alias(name) for name in names]
 
 
 def outcome_counts(actual: str = "y_true", predicted: str = "y_pred") -> list[Column]:

@@ -25,7 +25,8 @@ def two_sided_p_value(r: float | None, n_pairs: int) -> float | None:
     """The chance of an |r| this large among ``n_pairs`` independent normal pairs."""
     if r is None or math.isnan(r) or n_pairs < 3:
         return None
-    explained, freedom = r * r, n_pairs - 2
+    explained = r * r
+    freedom = n_pairs - 2
     if explained == 0 or explained >= 1:
         return float(explained == 0)
     if freedom > _LARGE_DEGREES_OF_FREEDOM:
@@ -46,12 +47,15 @@ def _normal_tail(explained: float, freedom: int) -> float:
 
 def _incomplete_beta(x: float, a: float, b: float) -> float:
     """I_x(a, b) by the continued fraction of DLMF 8.17.22, for x below (a + 1) / (a + b + 2)."""
-    fraction, upper, lower = 1.0, 1.0, 0.0
+    fraction = 1.0
+    upper = 1.0
+    lower = 0.0
     for index in range(1, _MAX_TERMS):
         half = index // 2
         factor = -(a + half) * (a + b + half) if index % 2 else half * (b - half)
         term = factor * x / ((a + index - 1) * (a + index))
-        upper, lower = 1 + term / upper, 1 / (1 + term * lower)
+        upper = 1 + term / upper
+        lower = 1 / (1 + term * lower)
         fraction *= upper * lower
         if index % 2 and abs(upper * lower - 1) < 1e-15:
             break

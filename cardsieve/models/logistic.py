@@ -15,7 +15,8 @@ from cardsieve.functions.numeric import vector
 from cardsieve.functions.sql_text import literal
 from cardsieve.models.base import Epoch, Fit, TrainingData
 
-WEIGHT, BIAS = "linear.weight", "linear.bias"
+WEIGHT = "linear.weight"
+BIAS = "linear.bias"
 
 
 @dataclass(frozen=True)

@@ -18,9 +18,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RECURRENT_INPUT, DENSE_INPUT = "input_projection", "dense_input"
+from cardsieve.defaults import N_CLASSES
+
+RECURRENT_INPUT = "input_projection"
+DENSE_INPUT = "dense_input"
 NORM_EPSILON = 1e-5
-N_CLASSES = 2
 
 # The name prefix of each kind of normalisation and its tensors, in order of precedence.
 _NORMS = {"batch": ("bn", ("weight", "bias", "running_mean", "running_var")), "layer": ("ln", ("weight", "bias"))}

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql_text import literal
-from cardsieve.operators.bins import coarse_bins, split_bins, with_cell
+from cardsieve.operators.bins import Histogram
 from cardsieve.operators.classification import RUN
 from cardsieve.operators.ranking import BOTH_CLASSES, class_counts
-from cardsieve.operators.skew import table_bytes
-from cardsieve.sources.workspace import checkpointed
+from cardsieve.runtime.workspace import checkpointed
 
 TOLERANCE = 0.002
 CURVE_INTERVALS = 100
@@ -29,21 +28,15 @@ def score_bins(rows: DataFrame, by: Sequence[str], tolerance: float = TOLERANCE)
     No bin of several values holds more than ``tolerance`` of both classes. At most 1 / tolerance
     bins of a run are split in a pass, so their number is bounded whatever the size of the run.
     """
-    values = with_cell(rows.select(*by, "y_true", F.expr("margin AS value")), _SIGNIFICANT_BITS)
+    histogram = Histogram(rows.select(*by, "y_true", F.expr("margin AS value")), by, _SIGNIFICANT_BITS, _PARTS)
     run = Window.partitionBy(*by)
     sizes = {"n_pos": F.sum("pos").over(run), "n_neg": F.sum("neg").over(run)}
-    bins = coarse_bins(values, by, *class_counts()).withColumns(sizes).where(BOTH_CLASSES)
-    loose = F.expr(f"low < high AND pos > {literal(tolerance)} * n_pos AND neg > {literal(tolerance)} * n_neg")
-    settled = False
-    while not settled:
-        bins = checkpointed(bins)
-        parents = bins.where(loose).drop("pos", "neg")
-        largest, size = parents.agg(F.max("n"), table_bytes(parents)).first()
-        settled = largest is None or largest <= _PARTS
-        if largest is not None:
-            finer = split_bins(values, parents, by, *class_counts(), parts=_PARTS, size=size)
-            finer = finer.withColumnsRenamed({f"parent_{name}": name for name in sizes})
-            bins = bins.where(~loose).union(finer.select(*bins.columns))
+    bins = histogram.refined(
+        checkpointed(histogram.coarse_bins(*class_counts()).withColumns(sizes).where(BOTH_CLASSES)),
+        is_too_coarse=F.expr(f"pos > {literal(tolerance)} * n_pos AND neg > {literal(tolerance)} * n_neg"),
+        adopt=lambda children: children.withColumnsRenamed({"parent_n_pos": "n_pos", "parent_n_neg": "n_neg"}),
+        aggregates=class_counts(),
+    )
     downwards = run.orderBy(F.desc("low"))
     return bins.withColumns({"tp": F.sum("pos").over(downwards), "fp": F.sum("neg").over(downwards)})
 

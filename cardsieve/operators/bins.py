@@ -1,44 +1,78 @@
 """Histograms that zoom in where they are too coarse, as a way to order statistics without sorting.
 
 The first pass bins values by their leading binary digits, which needs no knowledge of their range.
-Bins that matter are then split, and only their rows take part. A bin spans at most 2**53 distinct
-doubles and every split divides that span, so a handful of passes settles any distribution.
+Bins that matter are then split, and only their rows take part. A bin spans a limited number of
+distinct doubles and every split divides that span, so a handful of passes settles any distribution.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import lookup
+from cardsieve.runtime.joins import lookup, table_bytes
+from cardsieve.runtime.workspace import checkpointed
 
 _EXTENT = ("count(value) AS n", "min(value) AS low", "max(value) AS high")
 
 
-def with_cell(rows: DataFrame, significant_bits: int) -> DataFrame:
-    """Add ``cell``: ``value`` rounded to its leading bits (Veltkamp's splitting), which keeps order."""
-    value = "(CASE WHEN value > 1e290 THEN 1e290 WHEN value < -1e290 THEN -1e290 ELSE value END)"
-    scaled = f"({value} * {2 ** (53 - significant_bits) + 1}D)"
-    return rows.withColumn("cell", F.expr(f"{scaled} - ({scaled} - {value})"))
+@dataclass(frozen=True)
+class Histogram:
+    """Bins of the column ``value`` per group. Each has its count ``n`` and its extremes ``low`` and ``high``.
 
+    The first bins are the ``cell``s of values that agree in their ``significant_bits``. A split gives
+    about ``parts`` bins of equal width, or one per value if the bin has no more rows than that.
+    """
 
-def coarse_bins(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One bin per group and cell, with its count ``n``, its extremes ``low`` and ``high``, and more."""
-    return rows.groupBy(*by, "cell").agg(*map(F.expr, _EXTENT), *aggregates)
+    values: DataFrame
+    by: Sequence[str]
+    significant_bits: int
+    parts: int
 
+    def coarse_bins(self, *aggregates: Column) -> DataFrame:
+        """One bin per group and cell."""
+        return self._with_cell().groupBy(*self.by, "cell").agg(*map(F.expr, _EXTENT), *aggregates)
 
-def split_bins(
-    rows: DataFrame, parents: DataFrame, by: Sequence[str], *aggregates: Column, parts: int, size: int
-) -> DataFrame:
-    """Split each parent bin into about ``parts`` bins; one with no more rows than that, by value.
+    def refined(
+        self,
+        bins: DataFrame,
+        is_too_coarse: Column,
+        adopt: Callable[[DataFrame], DataFrame],
+        aggregates: Sequence[Column] = (),
+    ) -> DataFrame:
+        """Split checkpointed ``bins`` until those that are still too coarse hold a single value each.
 
-    ``parents`` are bins with ``low < high``, and ``size`` bounds their bytes. Their other columns
-    come back beside each new bin, prefixed with ``parent_``.
-    """
-    keys = [*by, "cell"]
-    inherited = {name: f"parent_{name}" for name in parents.columns if name not in keys}
-    inside = lookup(rows, parents.withColumnsRenamed(inherited), keys, size=size)
-    inside = inside.where("value BETWEEN parent_low AND parent_high")
-    equal_width = f"floor((value - parent_low) / (parent_high - parent_low) * {parts})"
-    part = F.expr(f"if(parent_n <= {parts}, value, {equal_width}) AS _part")
-    return inside.groupBy(*keys, *inherited.values(), part).agg(*map(F.expr, _EXTENT), *aggregates).drop("_part")
+        ``adopt`` gives new bins the columns of the old ones. Beside its extent and ``aggregates``, a
+        new bin arrives with all columns of the bin it was part of, prefixed with ``parent_``.
+        """
+        must_split = F.coalesce(F.expr("low < high") & is_too_coarse, F.lit(False))
+        while True:
+            parents = bins.where(must_split)
+            largest, size = parents.agg(F.max("n"), table_bytes(parents)).first()
+            if largest is None:
+                return bins
+            children = adopt(self._split(parents, size, aggregates))
+            bins = bins.where(~must_split).union(children.select(*bins.columns))
+            if largest <= self.parts:
+                return bins
+            bins = checkpointed(bins)
+
+    def _with_cell(self) -> DataFrame:
+        """Round each value to its leading bits by Veltkamp's splitting, which keeps the order."""
+        value = "(CASE WHEN value > 1e290 THEN 1e290 WHEN value < -1e290 THEN -1e290 ELSE value END)"
+        scaled = f"({value} * {2 ** (53 - self.significant_bits) + 1}D)"
+        return self.values.withColumn("cell", F.expr(f"{scaled} - ({scaled} - {value})"))
+
+    def _split(self, parents: DataFrame, size: int, aggregates: Sequence[Column]) -> DataFrame:
+        keys = [*self.by, "cell"]
+        inherited = {name: f"parent_{name}" for name in parents.columns if name not in keys}
+        equal_width = f"floor((value - parent_low) / (parent_high - parent_low) * {self.parts})"
+        part = F.expr(f"if(parent_n <= {self.parts}, value, {equal_width})")
+        carried = [F.expr(f"first({name}) AS {name}") for name in inherited.values() if name != "parent_low"]
+        return (
+            lookup(self._with_cell(), parents.withColumnsRenamed(inherited), keys, size=size)
+            .where("value BETWEEN parent_low AND parent_high")
+            .groupBy(*keys, "parent_low", part)
+            .agg(*map(F.expr, _EXTENT), *aggregates, *carried)
+        )

@@ -1,36 +1,23 @@
-"""The data behind histograms, pair plots and density curves. Its size never depends on the row count."""
+"""The data behind histograms and pair plots. Its size never depends on the row count."""
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.numeric import is_finite_sql, vector
+from cardsieve.functions.numeric import is_finite_sql
 from cardsieve.functions.sql_text import array_literal, literal, quoted, text_at
 from cardsieve.operators.profiling import feature_moments
 from cardsieve.operators.reshape import stack_columns
-from cardsieve.operators.skew import lookup, spread
-from cardsieve.sources.tables import small_table
-from cardsieve.sources.workspace import checkpointed
+from cardsieve.runtime.session import small_table
 
 PLOTTED_COLUMNS = 8
 HISTOGRAM_BINS = 50
 PAIR_BINS = 20
-CURVE_POINTS = 200
-SMALLEST_DENSITY = 1e-12
 
 _HISTOGRAMS = "feature string, bin int, lower_edge double, upper_edge double, n_rows bigint"
 _PAIR_COUNTS = "feature_1 string, feature_2 string, bin_1 int, bin_2 int, n_rows bigint"
-_CURVES = "feature string, point_no int, grid_value double, bandwidth double, density double"
-
-# Binned curves: bins this narrow keep the error far below 1% of the peak, and a value further than
-# this many bandwidths from a point adds less than 1e-17 of what it adds at its own place.
-_BINS_PER_BANDWIDTH = 12
-_BINNED_REACH = 9
 
 
 def top_variance(df: DataFrame, columns: Sequence[str], count: int = PLOTTED_COLUMNS) -> DataFrame:
@@ -50,16 +37,24 @@ def histograms(df: DataFrame, ranges: Sequence[Row], bins: int = HISTOGRAM_BINS)
     columns = [column for column in ranges if column.n_values]
     if not columns:
         return small_table(df.sparkSession, [], _HISTOGRAMS)
-    names, low, span = _per_column(columns)
-    cells = stack_columns(df, names).where("value IS NOT NULL")
-    counts = cells.groupBy("column_no", F.expr(f"{_bin_sql('value', low, span, bins)} AS bin")).count()
-    filled = counts.groupBy("column_no").agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS filled"))
-    return filled.withColumn("bin", F.expr(f"explode(sequence(0, if({span} = 0, 0, {bins - 1})))")).select(
-        text_at(names, "column_no").alias("feature"),
-        "bin",
-        F.expr(f"{low} + bin * {span} / {bins} AS lower_edge"),
-        F.expr(f"{low} + (bin + 1) * {span} / {bins} AS upper_edge"),
-        F.expr("nvl(filled[bin], 0) AS n_rows"),
+    names = [column.feature for column in columns]
+    low = f"get({array_literal(column.data_min for column in columns)}, column_no)"
+    span = f"get({array_literal(column.data_max - column.data_min for column in columns)}, column_no)"
+    return (
+        stack_columns(df, names)
+        .where("value IS NOT NULL")
+        .groupBy("column_no", F.expr(f"{_bin_sql('value', low, span, bins)} AS bin"))
+        .count()
+        .groupBy("column_no")
+        .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS filled"))
+        .withColumn("bin", F.expr(f"explode(sequence(0, if({span} = 0, 0, {bins - 1})))"))
+        .select(
+            text_at(names, "column_no").alias("feature"),
+            "bin",
+            F.expr(f"{low} + bin * {span} / {bins} AS lower_edge"),
+            F.expr(f"{low} + (bin + 1) * {span} / {bins} AS upper_edge"),
+            F.expr("nvl(filled[bin], 0) AS n_rows"),
+        )
     )
 
 
@@ -86,101 +81,5 @@ def pair_counts(df: DataFrame, ranges: Sequence[Row], bins: int = PAIR_BINS) ->
     )
 
 
-def density_curves(df: DataFrame, moments: Sequence[Row], points: int = CURVE_POINTS) -> DataFrame:
-    """Exact Gaussian density curves with Scott's bandwidth. Constant columns have none.
-
-    Each task sums the kernels of its own values; a value is skipped only at grid points where its
-    term lies below the rounding error of the smallest density that is reported.
-    """
-    columns = [column for column in moments if column.variance]
-    if not columns:
-        return small_table(df.sparkSession, [], _CURVES)
-    names, low, span = _per_column(columns)
-    widths = [math.sqrt(column.variance) * column.n_values**-0.2 for column in columns]
-    grids = [one.data_min + np.arange(points) * (one.data_max - one.data_min) / (points - 1) for one in columns]
-    reaches = [width * math.sqrt(max(2 * math.log(1e16 / SMALLEST_DENSITY / width), 1)) for width in widths]
-
-    def kernel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(grids), points))
-        for batch in batches:
-            matrix = batch[0].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(grids))
-            for total, column, grid, width, reach in zip(sums, matrix.T, grids, widths, reaches, strict=True):
-                values = np.sort(column[np.isfinite(column)])
-                starts, ends = np.searchsorted(values, grid - reach), np.searchsorted(values, grid + reach, "right")
-                for point in np.flatnonzero(ends > starts):
-                    distance = (values[starts[point] : ends[point]] - grid[point]) / width
-                    total[point] += np.exp(-0.5 * distance * distance).sum()
-        column_no, point_no = np.indices(sums.shape, dtype=np.int32).reshape(2, -1)
-        yield pa.record_batch({"column_no": column_no, "point_no": point_no, "total": sums.ravel()})
-
-    rows = spread(df.select(vector(names).alias("values")))
-    partials = rows.mapInArrow(kernel_sums, "column_no int, point_no int, total double")
-    width, count = _by_column_sql(widths), _by_column_sql(column.n_values for column in columns)
-    density = F.expr(f"sum(total) / ({count} * {width} * sqrt(2 * pi())) AS density")
-    return partials.groupBy("column_no", "point_no").agg(density).select(
-        text_at(names, "column_no").alias("feature"),
-        "point_no",
-        F.expr(f"{low} + point_no * {span} / {points - 1} AS grid_value"),
-        F.expr(f"{width} AS bandwidth"),
-        F.expr(f"if(density < {literal(SMALLEST_DENSITY)}, 0D, density) AS density"),
-    )
-
-
-def binned_density_curves(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), points: int = CURVE_POINTS
-) -> DataFrame:
-    """Density curves per group within 1% of their peak, at a cost per value that is free of the grid.
-
-    Values are counted in narrow bins. A bin then acts as one kernel at its mean, widened by its own
-    variance, which cancels the binning error up to second order. Grid and bandwidth are exact.
-    """
-    keys = [*by, "column_no"]
-    shapes = feature_moments(df, columns, by).where("variance > 0")
-    shapes = shapes.select(
-        *keys,
-        "n_values",
-        "data_min",
-        F.expr("data_max - data_min AS span"),
-        F.expr("sqrt(variance) * pow(n_values, -0.2D) AS bandwidth"),
-    )
-    cells = lookup(stack_columns(df, columns, by).where("value IS NOT NULL"), checkpointed(shapes), keys)
-    # From here on, positions are counted in bandwidths from the minimum.
-    cells = cells.withColumn("x", F.expr("(value - data_min) / bandwidth"))
-    shape = [F.expr(f"first({name}) AS {name}") for name in ("data_min", "span", "bandwidth")]
-    bins = cells.groupBy(*keys, F.floor(F.col("x") * _BINS_PER_BANDWIDTH)).agg(
-        *shape,
-        F.expr("count(*) / first(n_values) AS share"),
-        F.expr("avg(x) AS centre"),
-        F.expr("1 + var_pop(x) AS variance"),
-        F.expr(f"first(span) / {points - 1} / first(bandwidth) AS step"),
-        F.expr("min(x) = 0 AS is_lowest"),
-    )
-    # The lowest bin visits every point, so that points far from all values get their row too.
-    first = f"greatest(floor((centre - {_BINNED_REACH}) / step), 0)"
-    last = f"if(is_lowest, {points - 1}, least(ceil((centre + {_BINNED_REACH}) / step), {points - 1}))"
-    visits = bins.selectExpr("*", f"explode(sequence(int({first}), int({last}))) AS point_no")
-    visits = visits.withColumn("distance", F.expr("centre - point_no * step"))
-    density = F.expr("sum(share * exp(-distance * distance / (2 * variance)) / sqrt(2 * pi() * variance) / bandwidth)")
-    return visits.groupBy(*keys, "point_no").agg(*shape, density.alias("density")).select(
-        *by,
-        text_at(columns, "column_no").alias("feature"),
-        "point_no",
-        F.expr(f"data_min + point_no * span / {points - 1} AS grid_value"),
-        "bandwidth",
-        "density",
-    )
-
-
-def _per_column(columns: Sequence[Row]) -> tuple[list[str], str, str]:
-    """The columns' names, and SQL for the minimum and for the span of the one that ``column_no`` picks."""
-    low = _by_column_sql(column.data_min for column in columns)
-    span = _by_column_sql(column.data_max - column.data_min for column in columns)
-    return [column.feature for column in columns], low, span
-
-
-def _by_column_sql(values: Iterable[float]) -> str:
-    return f"get({array_literal(values)}, column_no)"
-
-
 def _bin_sql(value: str, low: str, span: str, bins: int) -> str:
     return f"if({span} = 0, 0, least(int(({value} - {low}) / {span} * {bins}), {bins - 1}))"

@@ -36,7 +36,8 @@ def missing_sets(df: DataFrame, kind: str | None = None) -> DataFrame:
     the columns that are looked at.
     """
     words = list(batched(columns_of_kind(df, kind), _BITS_PER_MASK)) or [()]
-    masks, names = [], []
+    masks = []
+    names = []
     for number, word in enumerate(words):
         bits = [f"if({_is_missing_sql(df, name)}, {1 << bit}, 0)" for bit, name in enumerate(word)]
         masks.append(F.expr(f"{' | '.join(bits) or 'int(0)'} AS mask_{number}"))

@@ -22,9 +22,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cardsieve import settings
-from cardsieve.operators.skew import find_hot_groups, group_hash_sql, in_groups_sql, join_null_safe
-from cardsieve.sources.workspace import checkpointed, staged
+from cardsieve.runtime import settings
+from cardsieve.runtime.joins import join_null_safe
+from cardsieve.runtime.skew import find_hot_groups, group_hash_sql, in_groups_sql
+from cardsieve.runtime.workspace import checkpointed, staged
 
 # Even a barely hot group gets several blocks: blocks are hashed to tasks, and small ones even out better.
 _FEWEST_BLOCKS = 4
@@ -239,7 +240,8 @@ def ordered_groups(
     """
     hot = find_hot_groups(df if sample_from is None else sample_from, by, order)
     samples_per_block = math.ceil(hot.threshold / _FEWEST_BLOCKS)
-    cuts, fullest_block = [], 0
+    cuts = []
+    fullest_block = 0
     for group, samples in sorted(hot.samples.items()):
         repeats = Counter(samples)
         blocks = list(batched(sorted(repeats), samples_per_block))

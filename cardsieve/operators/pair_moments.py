@@ -59,14 +59,19 @@ def _moments(matrix: np.ndarray) -> Moments:
     present = np.isfinite(matrix)
     # Measuring from one of a column's own values keeps sums small, and a constant column exactly 0.
     origin = np.where(present.any(axis=0), matrix[present.argmax(axis=0), np.arange(matrix.shape[1])], 0.0)
-    shifted, mask = np.where(present, matrix - origin, 0.0), present.astype(np.float64)
-    n, sums, raw_squares = mask.T @ mask, shifted.T @ mask, (shifted * shifted).T @ mask
+    shifted = np.where(present, matrix - origin, 0.0)
+    mask = present.astype(np.float64)
+    n = mask.T @ mask
+    sums = shifted.T @ mask
+    raw_squares = (shifted * shifted).T @ mask
     offset = sums / np.maximum(n, 1)
-    mean, squares = origin[:, None] + offset, raw_squares - sums * offset
+    mean = origin[:, None] + offset
+    squares = raw_squares - sums * offset
     products = shifted.T @ shifted - sums * offset.T
     for i, j in zip(*np.nonzero(squares < _CANCELLATION * raw_squares), strict=True):
         shared = present[:, i] & present[:, j]
-        x, y = matrix[shared, i], matrix[shared, j]
+        x = matrix[shared, i]
+        y = matrix[shared, j]
         mean[i, j] = x[0] + (x - x[0]).mean()
         squares[i, j] = np.square(x - mean[i, j]).sum()
         products[i, j] = products[j, i] = (x - mean[i, j]) @ (y - y.mean())
@@ -77,7 +82,8 @@ def _merged(first: Moments, second: Moments) -> Moments:
     """The pairwise update of Chan, Golub and LeVeque; the narrower side is padded with empty pairs."""
     width = max(len(first.n), len(second.n))
     a, b = (Moments(*(np.pad(part, (0, width - len(part))) for part in side)) for side in (first, second))
-    n, step = a.n + b.n, b.mean - a.mean
+    n = a.n + b.n
+    step = b.mean - a.mean
     share = b.n / np.maximum(n, 1)
     return Moments(
         n,

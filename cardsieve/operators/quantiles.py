@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve import settings
-from cardsieve.operators.bins import coarse_bins, split_bins, with_cell
-from cardsieve.operators.skew import table_bytes
-from cardsieve.sources.workspace import checkpointed
+from cardsieve.operators.bins import Histogram
+from cardsieve.runtime import settings
+from cardsieve.runtime.workspace import checkpointed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
@@ -23,63 +22,63 @@ def summarize(values: DataFrame, by: Sequence[str]) -> DataFrame:
     Quartiles interpolate linearly between the two values around position q * (n - 1). One pass
     gives the moments and a histogram; further passes open only the bins that hold those values.
     """
-    rows = with_cell(values, _SIGNIFICANT_BITS)
-    parts = max(2, settings.hot_group_rows(values.sparkSession))
-    found = bins = checkpointed(_holding_quartiles(_first_bins(rows, by)))
-    while True:
-        unsettled = bins.where("low < high").select(*by, "cell", "n", "low", "high", "below", "n_values")
-        largest, size = unsettled.agg(F.max("n"), table_bytes(unsettled)).first()
-        if largest is None:
-            return _statistics(found, by)
-        bins = _holding_quartiles(_placed(split_bins(rows, unsettled, by, parts=parts, size=size), by))
-        if largest <= parts:
-            return _statistics(found.unionByName(bins, allowMissingColumns=True), by)
-        bins = checkpointed(bins)
-        found = found.unionByName(bins, allowMissingColumns=True)
-
-
-def _first_bins(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Coarse bins, each with its group's count and moments and the number of values ``below`` it."""
-    group = Window.partitionBy(*by).orderBy("cell")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bins = coarse_bins(rows, by, F.expr("avg(value) AS centre"), F.expr("var_pop(value) AS spread"))
-    bins = bins.withColumns(
-        {
-            "below": F.sum("n").over(group) - F.col("n"),
-            "n_values": F.sum("n").over(whole),
-            "mean": F.try_divide(F.expr("sum(n * centre)").over(whole), F.sum("n").over(whole)),
-            "min_value": F.min("low").over(whole),
-            "max_value": F.max("high").over(whole),
-        }
+    histogram = Histogram(values, by, _SIGNIFICANT_BITS, parts=max(2, settings.hot_group_rows(values.sparkSession)))
+    coarse = histogram.coarse_bins(F.expr("avg(value) AS centre"), F.expr("var_pop(value) AS spread"))
+    coarse = checkpointed(_holding_quartiles(_with_group_moments(coarse, by)))
+    settled = histogram.refined(
+        coarse.select(*by, "cell", "n", "low", "high", "below", "n_values"),
+        is_too_coarse=F.lit(True),
+        adopt=lambda children: _holding_quartiles(_with_positions(children, by)),
     )
-    return bins.withColumn("squares", F.expr("sum(n * (spread + (centre - mean) * (centre - mean)))").over(whole))
+    return _statistics(coarse.unionByName(settled, allowMissingColumns=True), by)
+
+
+def _with_group_moments(bins: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each coarse bin the number of values ``below`` it, and its group's count, extremes and moments."""
+    in_order = Window.partitionBy(*by).orderBy("cell")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {
+        "below": F.sum("n").over(in_order) - F.col("n"),
+        "n_values": F.sum("n").over(whole),
+        "mean": F.try_divide(F.expr("sum(n * centre)").over(whole), F.sum("n").over(whole)),
+        "min_value": F.min("low").over(whole),
+        "max_value": F.max("high").over(whole),
+    }
+    squares = F.expr("sum(n * (spread + (centre - mean) * (centre - mean)))").over(whole)
+    return bins.withColumns(columns).withColumn("squares", squares)
+
+
+def _with_positions(children: DataFrame, by: Sequence[str]) -> DataFrame:
+    siblings = Window.partitionBy(*by, "parent_low").orderBy("low")
+    below = F.col("parent_below") + F.sum("n").over(siblings) - F.col("n")
+    return children.withColumns({"below": below, "n_values": F.col("parent_n_values")})
 
 
-def _placed(children: DataFrame, by: Sequence[str]) -> DataFrame:
-    siblings = Window.partitionBy(*by, "parent_below").orderBy("low")
-    below = F.col("parent_below") + F.sum("n").over(siblings) - F.col("n")
-    n_values = F.col("parent_n_values").alias("n_values")
-    return children.select(*by, "cell", "n", "low", "high", below.alias("below"), n_values)
+def _holding_quartiles(bins: DataFrame) -> DataFrame:
+    tests = [_holds_sql(rounding, share) for share in QUARTILES.values() for rounding in ("floor", "ceil")]
+    return bins.where(" OR ".join(["n_values = 0", *tests]))
 
 
 def _holds_sql(rounding: str, share: float) -> str:
+    """Whether a bin holds the value just below (``floor``) or just above (``ceil``) a quantile's position."""
     return f"{rounding}({share}D * (n_values - 1)) BETWEEN below AND below + n - 1"
 
 
-def _holding_quartiles(bins: DataFrame) -> DataFrame:
-    tests = [_holds_sql(rounding, share) for share in QUARTILES.values() for rounding in ("floor", "ceil")]
-    return bins.where(" OR ".join(["n_values = 0", *tests]))
+def _quantile_sql(share: float) -> str:
+    lower = f"max(CASE WHEN low = high AND {_holds_sql('floor', share)} THEN low END)"
+    upper = f"max(CASE WHEN low = high AND {_holds_sql('ceil', share)} THEN low END)"
+    return f"{lower} + ({upper} - {lower}) * ({share}D * (max(n_values) - 1) % 1)"
 
 
 def _statistics(bins: DataFrame, by: Sequence[str]) -> DataFrame:
-    def quartile(share: float) -> str:
-        lower, upper = (
-            f"max(CASE WHEN low = high AND {_holds_sql(rounding, share)} THEN low END)"
-            for rounding in ("floor", "ceil")
-        )
-        return f"{lower} + ({upper} - {lower}) * ({share}D * (max(n_values) - 1) % 1)"
-
-    std = """CASE WHEN max(n_values) < 2 THEN NULL WHEN max(min_value) = max(max_value) THEN 0D
+    std = """CASE WHEN max(n_values) < 2 THEN NULL
+                  WHEN max(min_value) = max(max_value) THEN 0D
                   ELSE sqrt(max(squares) / (max(n_values) - 1)) END"""
-    formulas = {"std": std, **{name: quartile(share) for name, share in QUARTILES.items()}}
-    return bins.groupBy(*by).agg(*(F.expr(f"{formulas.get(name, f'max({name})')} AS {name}") for name in STATISTICS))
+    return bins.groupBy(*by).agg(
+        F.expr("max(n_values) AS n_values"),
+        F.expr("max(mean) AS mean"),
+        F.expr(f"{std} AS std"),
+        F.expr("max(min_value) AS min_value"),
+        *(F.expr(f"{_quantile_sql(share)} AS {name}") for name, share in QUARTILES.items()),
+        F.expr("max(max_value) AS max_value"),
+    )

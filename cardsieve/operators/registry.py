@@ -3,21 +3,18 @@
 The input has one row per version of a file. Only the newest version of a path counts.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.defaults import EVALUATION_EXPERIMENT, UPLOAD_LABEL
+from cardsieve.defaults import EVALUATION_EXPERIMENT, N_CLASSES, UPLOAD_LABEL
 from cardsieve.functions.csv_text import decimal_sql
 from cardsieve.functions.json_text import parse_object
 from cardsieve.functions.sql_text import literal
-from cardsieve.sources import schemas
+from cardsieve.schemas import STUDY_DOCUMENT
 
 TRAINING_TABLE = "data/train.csv"
 SIDECAR = "models/model_info.json"
 STUDY = "study/study_results.json"
-N_CLASSES = 2
 
 # The names under which sidecars have stored each setting, in order of preference.
 ALIASES = {
@@ -30,6 +27,8 @@ ALIASES = {
 }
 _NUMBER_TYPES = {"hidden_size": "int", "num_layers": "int", "dropout": "double", "num_classes": "int"}
 _REQUIRED = ("hidden_size", "num_layers", "dropout")
+_DEFAULTS = {"num_classes": N_CLASSES, "experiment_name": EVALUATION_EXPERIMENT}
+_FIRST_LINE = r"\A([^\n]*?)(?:\r?\n|\z)"
 
 _SIDECAR_DOCUMENT = f"""
     best_params map<string, string>, params map<string, string>, feature_names array<string>, label_col string,
@@ -50,68 +49,88 @@ def hand_over(files: DataFrame) -> DataFrame:
     names no best parameters falls back on the weights of its best trial. ``study_unreadable``
     tells whether a study document was there but broken.
     """
-    weights = "startswith(file_path, 'models/') AND endswith(file_path, '{}')".format
+    is_study = f"file_path = {literal(STUDY)}"
+    is_saved = "startswith(file_path, 'models/') AND endswith(file_path, '.pth')"
+    is_marked_best = f"{is_saved} AND endswith(file_path, '_best.pth')"
     models = files.groupBy("model_id").agg(
         _newest("body", f"file_path = {literal(TRAINING_TABLE)}").alias("training_table"),
-        _newest("body", f"file_path = {literal(STUDY)}").alias("study_text"),
-        F.expr(f"bool_or(file_path = {literal(STUDY)}) AS has_study"),
-        F.coalesce(_newest("file_path", weights("_best.pth")), _newest("file_path", weights(".pth"))).alias("saved"),
+        _newest("body", is_study).alias("study_text"),
+        F.expr(f"bool_or({is_study})").alias("has_study"),
+        F.coalesce(_newest("file_path", is_marked_best), _newest("file_path", is_saved)).alias("saved_path"),
     )
-    models = models.withColumn("header", F.regexp_extract("training_table", r"\A([^\n]*?)(?:\r?\n|\z)", 1))
-    models = models.where("header != ''").withColumn("names", F.split("header", ","))
     label = f"if(array_contains(names, {literal(UPLOAD_LABEL)}), {literal(UPLOAD_LABEL)}, element_at(names, -1))"
-    best_value = "array_max(filter(study.trials.value, value -> NOT isnan(value)))"
-    best_trial = f"get(study.trials, int(array_position(study.trials.value, {best_value})) - 1).number"
-    described = models.withColumn("study", parse_object("study_text", schemas.STUDY_DOCUMENT)).selectExpr(
-        "model_id",
-        f"{label} AS label_col",
-        f"array_remove(names, {label}) AS feature_names",
-        f"{N_CLASSES} AS num_classes",
-        *(f"{_study_setting_sql(name)} AS {name}" for name in _REQUIRED),
-        "has_study AND study IS NULL AS study_unreadable",
-        "saved",
-        f"if(size(study.best_params) > 0, NULL, concat('trials/', {best_trial}, '/state.pth')) AS file_path",
+    described = (
+        models.withColumn("header", F.regexp_extract("training_table", _FIRST_LINE, 1))
+        .where("header != ''")
+        .withColumn("names", F.split("header", ","))
+        .withColumn("study", parse_object("study_text", STUDY_DOCUMENT))
+        .selectExpr(
+            "model_id",
+            f"{label} AS label_col",
+            f"array_remove(names, {label}) AS feature_names",
+            f"{N_CLASSES} AS num_classes",
+            *(f"{_study_setting_sql(name)} AS {name}" for name in _REQUIRED),
+            "has_study AND study IS NULL AS study_unreadable",
+            "saved_path",
+            f"if(size(study.best_params) > 0, NULL, {_best_trial_path_sql()}) AS trial_path",
+        )
+    )
+    trial_files = (
+        files.where("startswith(file_path, 'trials/')")
+        .selectExpr("model_id", "file_path AS trial_path", "true AS trial_exists")
+        .distinct()
+    )
+    return described.join(trial_files, ["model_id", "trial_path"], "left").selectExpr(
+        "* EXCEPT (saved_path, trial_path, trial_exists)",
+        "coalesce(saved_path, if(trial_exists, trial_path, NULL)) AS checkpoint_path",
     )
-    trial_files = files.where("startswith(file_path, 'trials/')").select("model_id", "file_path").distinct()
-    found = described.join(trial_files.withColumn("fallback", F.col("file_path")), ["model_id", "file_path"], "left")
-    return found.withColumn("checkpoint_path", F.coalesce("saved", "fallback")).drop("file_path", "saved", "fallback")
 
 
 def resolve_settings(files: DataFrame) -> DataFrame:
     """Each model's settings and their ``source``: its sidecar if complete, else its study, else none."""
-    texts = files.groupBy("model_id").agg(
-        _newest("body", f"file_path = {literal(SIDECAR)}").alias("sidecar"),
-        _newest("body", f"file_path = {literal(STUDY)}").alias("study"),
-    )
-    docs = texts.withColumn("sidecar", parse_object("sidecar", _SIDECAR_DOCUMENT))
-    docs = docs.withColumn("study", parse_object("study", "best_params map<string, string>"))
-    candidates = docs.selectExpr(
-        "model_id",
-        "sidecar.feature_names AS sidecar_feature_names",
-        "sidecar.label_col AS sidecar_label_col",
-        *(f"{_sidecar_setting_sql(name)} AS sidecar_{name}" for name in ALIASES),
-        *(f"{_study_setting_sql(name)} AS study_{name}" for name in _NUMBER_TYPES),
+    source = f"""CASE WHEN {_complete_sql("sidecar")} THEN 'sidecar'
+                      WHEN {_complete_sql("study")} THEN 'study' ELSE 'none' END"""
+    return (
+        files.groupBy("model_id")
+        .agg(
+            _newest("body", f"file_path = {literal(SIDECAR)}").alias("sidecar_text"),
+            _newest("body", f"file_path = {literal(STUDY)}").alias("study_text"),
+        )
+        .withColumn("sidecar", parse_object("sidecar_text", _SIDECAR_DOCUMENT))
+        .withColumn("study", parse_object("study_text", "best_params map<string, string>"))
+        .selectExpr(
+            "model_id",
+            "sidecar.feature_names AS sidecar_feature_names",
+            "sidecar.label_col AS sidecar_label_col",
+            *(f"{_sidecar_setting_sql(name)} AS sidecar_{name}" for name in ALIASES),
+            *(f"{_study_setting_sql(name)} AS study_{name}" for name in _NUMBER_TYPES),
+        )
+        .withColumn("source", F.expr(source))
+        .selectExpr("model_id", "source", *map(_chosen_sql, (*ALIASES, "feature_names", "label_col")))
     )
-    source = f"""CASE WHEN {_complete_sql("sidecar", _REQUIRED)} THEN 'sidecar'
-                      WHEN {_complete_sql("study", _REQUIRED)} THEN 'study' ELSE 'none' END"""
-    defaults = {"num_classes": str(N_CLASSES), "experiment_name": literal(EVALUATION_EXPERIMENT)}
-
-    def chosen(name: str) -> str:
-        default = defaults.get(name, "NULL")
-        from_study = f"study_{name}" if name in _NUMBER_TYPES else "NULL"
-        return f"""CASE source WHEN 'sidecar' THEN nvl(sidecar_{name}, {default})
-                               WHEN 'study' THEN nvl({from_study}, {default}) END AS {name}"""
-
-    settings = map(chosen, (*ALIASES, "feature_names", "label_col"))
-    return candidates.withColumn("source", F.expr(source)).selectExpr("model_id", "source", *settings)
 
 
 def _newest(column: str, condition: str) -> Column:
     return F.expr(f"max_by({column}, struct(modified_at, file_id)) FILTER (WHERE {condition})")
 
 
-def _complete_sql(source: str, names: Sequence[str]) -> str:
-    return " AND ".join(f"{source}_{name} IS NOT NULL" for name in names)
+def _best_trial_path_sql() -> str:
+    """Where the study's first trial with the highest value keeps its weights."""
+    best_value = "array_max(filter(study.trials.value, value -> NOT isnan(value)))"
+    best_trial = f"get(study.trials, int(array_position(study.trials.value, {best_value})) - 1)"
+    return f"concat('trials/', {best_trial}.number, '/state.pth')"
+
+
+def _complete_sql(source: str) -> str:
+    return " AND ".join(f"{source}_{name} IS NOT NULL" for name in _REQUIRED)
+
+
+def _chosen_sql(name: str) -> str:
+    """A setting from the chosen source. A study gives numbers only."""
+    default = literal(_DEFAULTS[name]) if name in _DEFAULTS else "NULL"
+    from_study = f"study_{name}" if name in _NUMBER_TYPES else "NULL"
+    return f"""CASE source WHEN 'sidecar' THEN nvl(sidecar_{name}, {default})
+                           WHEN 'study' THEN nvl({from_study}, {default}) END AS {name}"""
 
 
 def _typed_sql(name: str, text: str) -> str:

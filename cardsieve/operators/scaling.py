@@ -14,7 +14,7 @@ from cardsieve.functions.sql_text import array_literal, literal, quoted
 from cardsieve.operators.profiling import feature_ranges
 from cardsieve.operators.reshape import stack_columns
 from cardsieve.operators.schema import require_columns
-from cardsieve.operators.skew import lookup, table_bytes
+from cardsieve.runtime.joins import lookup, table_bytes
 
 _SPAN = "if(data_max = data_min, 1D, data_max - data_min)"
 
@@ -33,7 +33,7 @@ class FeatureRange(NamedTuple):
 
     def scaled(self, value: float | None) -> float | None:
         """One value, scaled."""
-        return None if value is None else (value - self.data_min) / self.span
+        return None if value is None or self.data_min is None else (value - self.data_min) / self.span
 
     def scaled_sql(self) -> str:
         """SQL for the scaled feature: unclipped, and null unless finite."""
@@ -69,6 +69,17 @@ class Scaler:
         """The feature names, in input order."""
         return tuple(one.feature for one in self.ranges)
 
+    def after(self, applied: Scaler) -> Scaler:
+        """The scaler with this one's results on values that ``applied`` has scaled already."""
+        earlier = {one.feature: one for one in applied.ranges}
+        ranges = []
+        for feature, data_min, data_max in self.ranges:
+            first = earlier.get(feature, FeatureRange(feature, 0.0, 1.0))
+            # Where this scaler only shifts, one raw unit has to become 1 again.
+            top = data_max if data_max != data_min else data_min + 1
+            ranges.append(FeatureRange(feature, first.scaled(data_min), first.scaled(top)))
+        return Scaler(tuple(ranges))
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Scale the features in place and leave the other columns alone."""
         require_columns(df, self.features, "features")

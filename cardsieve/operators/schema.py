@@ -15,7 +15,10 @@ from cardsieve.functions.sql_text import quoted
 
 logger = logging.getLogger(__name__)
 
-NUMERIC, CATEGORICAL, DATETIME, OTHER = "numeric", "categorical", "datetime", "other"
+NUMERIC = "numeric"
+CATEGORICAL = "categorical"
+DATETIME = "datetime"
+OTHER = "other"
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.defaults import PATIENCE
 from cardsieve.functions.numeric import finite, finite_sql
 from cardsieve.operators import ordered
-from cardsieve.sources.workspace import checkpointed
+from cardsieve.runtime.workspace import checkpointed
 
 RECENCY = ("logged_at", "entry_id")
 # Epoch metrics carry the epoch in their name, after one of these.

@@ -15,7 +15,7 @@ from cardsieve.functions.barrier import evaluated_once
 from cardsieve.functions.numeric import finite, finite_list
 from cardsieve.functions.sql_text import array_literal, literal, text_at
 from cardsieve.operators.schema import TrainingSchema
-from cardsieve.operators.skew import spread
+from cardsieve.runtime.skew import spread
 
 UPLOAD_SCHEMA = TrainingSchema(UPLOAD_FEATURES, UPLOAD_LABEL)
 
@@ -28,7 +28,8 @@ def check_headers(uploads: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA) ->
     That is ``status`` (``empty``, ``no_label``, ``missing_features`` or ``ok``), ``n_columns``, the
     ``missing`` features, the ``extra`` columns and a ``label_guess``.
     """
-    features, label = array_literal(schema.features), literal(schema.label)
+    features = array_literal(schema.features)
+    label = literal(schema.label)
     header = F.coalesce(csv_text.cells(csv_text.header_line(F.col("body"))), F.array())
     return uploads.withColumn("header", evaluated_once(header)).selectExpr(
         "*",

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from cardsieve.defaults import EVALUATION_EXPERIMENT, LABEL
 from cardsieve.functions import outcomes
 from cardsieve.functions.sql_text import quoted
+from cardsieve.models import scoring
 from cardsieve.models.base import Checkpoint
-from cardsieve.operators import evaluation, ranking, scoring
+from cardsieve.operators import evaluation, ranking
 from cardsieve.operators.scaling import Scaler
 from cardsieve.operators.schema import NUMERIC, columns_of_kind
-from cardsieve.operators.skew import spread
-from cardsieve.session import run_together
+from cardsieve.runtime.session import run_together, small_table
+from cardsieve.runtime.skew import spread
+from cardsieve.runtime.workspace import checkpointed, staged
 from cardsieve.sources.model_store import MAX_PARAMETERS, ModelStore, TensorListing
 from cardsieve.sources.run_log import RunLog
-from cardsieve.sources.tables import small_table, write_table
-from cardsieve.sources.workspace import checkpointed, staged
+from cardsieve.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +33,8 @@ def compare_checkpoints(rows: DataFrame, store: ModelStore, label: str = LABEL)
 
     One pass over the rows serves as many checkpoints as fit in memory together.
     """
-    spark, numeric = rows.sparkSession, columns_of_kind(rows, NUMERIC)
+    spark = rows.sparkSession
+    numeric = columns_of_kind(rows, NUMERIC)
     listings, scalers = run_together(spark, [store.listings, store.scalers])
     statuses = {one.name: _status(one, scalers.get(one.name, Scaler()), numeric) for one in listings}
     sound = [one for one in listings if statuses[one.name] == "ok"]
@@ -76,7 +78,8 @@ def _status(listing: TensorListing, scaler: Scaler, columns: Sequence[str]) -> s
     elif problem := listing.width_problem(scaler):
         status = "bad_features"
     elif absent := [name for name in scaler.features if name not in columns]:
-        status, problem = "bad_features", f"the table lacks features: {', '.join(absent)}"
+        status = "bad_features"
+        problem = f"the table lacks features: {', '.join(absent)}"
     else:
         return "ok"
     logger.warning("Checkpoint '%s' is left out: %s", listing.name, problem)

@@ -1,8 +1,7 @@
-"""Evaluating a model on a table, and publishing everything a reader of the report may want."""
+"""Evaluating a model on a table: score it once, measure the scores, and publish the report."""
 
 import logging
 import uuid
-from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any, NamedTuple
 
@@ -13,33 +12,23 @@ from cardsieve.defaults import EVALUATION_EXPERIMENT, LABEL, TXN_ID
 from cardsieve.errors import CheckpointError, MissingInputError
 from cardsieve.functions import outcomes
 from cardsieve.functions.sql_text import quoted
+from cardsieve.models import scoring
 from cardsieve.models.base import Checkpoint
-from cardsieve.models.network import N_CLASSES
-from cardsieve.operators import classification, evaluation, ranking, scoring, thresholds
-from cardsieve.operators.ordered import OrderedGroups
-from cardsieve.operators.scaling import Scaler
+from cardsieve.operators import classification, evaluation, ranking
 from cardsieve.operators.schema import TrainingSchema
-from cardsieve.operators.skew import spread
-from cardsieve.session import run_together
-from cardsieve.sources import files
+from cardsieve.plans import report
+from cardsieve.runtime import files
+from cardsieve.runtime.session import run_together, small_table
+from cardsieve.runtime.skew import spread
+from cardsieve.runtime.workspace import staged
 from cardsieve.sources.datasets import PreparedDataset
 from cardsieve.sources.model_store import ModelStore
-from cardsieve.sources.run_log import Metric, Run, RunLog, stable_id
-from cardsieve.sources.tables import read_any, small_table, write_table
-from cardsieve.sources.workspace import staged
+from cardsieve.sources.run_log import RunLog, stable_id
+from cardsieve.sources.tables import read_any, write_table
 
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Provenance:
-    """Where the rows and the model of an evaluation come from. ``sidecar`` describes a published model."""
-
-    dataset: str
-    model: str
-    sidecar: dict[str, Any] = field(default_factory=dict)
-
-
 class Evaluation(NamedTuple):
     """The folder of an evaluation, its one-row summary, and its predictions."""
 
@@ -59,10 +48,11 @@ def evaluate_published(
     """Evaluate the model in use in ``model_dir``.
 
     The input is the raw table at ``input_path``, or by default the first existing of the prepared
-    dataset's test, val and train splits, which are scaled already.
+    dataset's test, val and train splits.
     """
     store = ModelStore(spark, model_dir)
-    sidecar, checkpoint = store.sidecar(), store.load()
+    sidecar = store.sidecar()
+    checkpoint = store.load()
     features = checkpoint.scaler.features
     if tuple(sidecar.get("feature_names", features)) != features:
         raise CheckpointError(f"Sidecar and model in {model_dir} disagree about the feature order")
@@ -72,17 +62,18 @@ def evaluate_published(
     elif dataset_dir is not None:
         dataset = PreparedDataset.open(spark, dataset_dir)
         name = dataset.held_out_split(spark)
-        rows, input_path = dataset.split(spark, name), f"{dataset.splits_path(dataset_dir)}/split={name}"
-        checkpoint = checkpoint._replace(scaler=Scaler.identity(features))
+        rows = dataset.split(spark, name)
+        input_path = f"{dataset.splits_path(dataset_dir)}/split={name}"
+        checkpoint = checkpoint._replace(scaler=checkpoint.scaler.after(ModelStore(spark, dataset_dir).load_scaler()))
     else:
         raise MissingInputError("Name an input table or a prepared dataset to evaluate on")
-    return evaluate_table(rows, checkpoint, output_dir, log, Provenance(input_path, model_dir, sidecar))
+    return evaluate_table(rows, checkpoint, output_dir, log, report.Provenance(input_path, model_dir, sidecar))
 
 
 def evaluate_table(
-    rows: DataFrame, checkpoint: Checkpoint, output_dir: str, log: RunLog, provenance: Provenance
+    rows: DataFrame, checkpoint: Checkpoint, output_dir: str, log: RunLog, provenance: report.Provenance
 ) -> Evaluation:
-    """Score ``rows`` once, measure the scores, and write the report into a new folder of ``output_dir``.
+    """Evaluate a checkpoint on ``rows``, and write the report into a new folder of ``output_dir``.
 
     Rows without a label of 0 or 1, or with an input that is not finite, count as ``n_skipped``.
     """
@@ -95,100 +86,41 @@ def evaluate_table(
     folder = f"{output_dir}/{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
     run_id = stable_id(folder)
 
-    ids = [name for name in rows.columns if name == TXN_ID]
-    labelled = spread(rows.where(f"{quoted(schema.label)} IN (0, 1)"))
-    identity = (F.expr(f"{run_id}L AS run_id"), F.expr(f"int({quoted(schema.label)}) AS y_true"))
-    scores = staged(labelled.select(*ids, *identity, scoring.margin(checkpoint).alias("margin")))
-    scores = scores.where("margin IS NOT NULL")
+    scores = _stored_scores(rows, checkpoint, schema.label, run_id)
     points = ranking.curve_points(scores).stored()
     verdicts = evaluation.evaluate(points, provenance.sidecar.get("positive_column"))
     found, n_rows = run_together(spark, [verdicts.collect, rows.count])
     verdict = found[0].asDict() if found else _verdict_without_rows(run_id, verdicts.columns)
     summary = small_table(spark, [tuple(verdict.values())], verdicts.schema.toNullable())
 
-    predicted = evaluation.predictions(scores, summary)
-    predicted = predicted.select(*ids, "y_true", "y_pred", "prob_pos", "best_threshold", "y_pred_at_best_t")
-    bundle = _bundle(verdict, checkpoint, schema, mismatch, provenance)
-    experiment = provenance.sidecar.get("experiment_name", EVALUATION_EXPERIMENT)
+    predictions = evaluation.predictions(scores, summary).drop("run_id", "margin")
     steps = [
-        lambda: write_table(predicted, f"{folder}/predictions", "csv"),
-        lambda: _write_curves(scores, points, verdict["chosen_pos_index"], folder),
-        lambda: _write_class_report(summary, folder),
+        lambda: write_table(predictions, f"{folder}/predictions", "csv"),
+        lambda: report.write_curves(scores, points, verdict["chosen_pos_index"], folder),
+        lambda: report.write_class_report(summary, folder),
     ]
     run_together(spark, steps)
+    bundle = report.metrics_bundle(verdict, checkpoint, schema, mismatch, provenance)
     files.write_document(spark, f"{folder}/metrics.json", bundle)
-    log.append_runs([_logged_run(run_id, bundle, provenance)], experiment)
+    experiment = provenance.sidecar.get("experiment_name", EVALUATION_EXPERIMENT)
+    log.append_runs([report.logged_run(run_id, bundle, provenance)], experiment)
+
+    n_skipped = F.expr(f"{n_rows}L - support_pos - support_neg")
+    summary = summary.withColumns({"norm_type": F.lit(bundle["norm_type"]), "n_skipped": n_skipped})
+    return Evaluation(folder, summary, predictions)
 
-    constants = {
-        "norm_type": F.lit(bundle["norm_type"]),
-        "n_skipped": F.expr(f"{n_rows}L - support_pos - support_neg"),
-    }
-    return Evaluation(folder, summary.withColumns(constants), predicted)
+
+def _stored_scores(rows: DataFrame, checkpoint: Checkpoint, label: str, run_id: int) -> DataFrame:
+    """The usable rows as the two-class rows of one run. They are stored, so the model runs only once."""
+    scores = spread(rows.where(f"{quoted(label)} IN (0, 1)")).select(
+        F.expr(f"{run_id}L AS run_id"),
+        *([TXN_ID] if TXN_ID in rows.columns else []),
+        F.expr(f"int({quoted(label)}) AS y_true"),
+        scoring.margin(checkpoint).alias("margin"),
+    )
+    return staged(scores).where("margin IS NOT NULL")
 
 
 def _verdict_without_rows(run_id: int, columns: list[str]) -> dict[str, Any]:
     zeros = (*outcomes.OUTCOMES, "support_pos", "support_neg", "accuracy", *classification.AVERAGES)
     return dict.fromkeys(columns) | dict.fromkeys(zeros, 0) | {"run_id": run_id, "chosen_pos_index": 1}
-
-
-def _write_curves(scores: DataFrame, points: OrderedGroups, chosen_pos_index: int, folder: str) -> None:
-    if chosen_pos_index == 0:
-        scores = scores.withColumn("margin", -F.col("margin"))
-        points = ranking.curve_points(scores).stored()
-    sweep = thresholds.sweep(thresholds.exit_counts(scores))
-    steps = [
-        lambda: write_table(sweep.drop("run_id"), f"{folder}/threshold_sweep", "csv"),
-        lambda: write_table(ranking.roc_curve(points).drop("run_id"), f"{folder}/roc_curve"),
-        lambda: write_table(ranking.precision_recall_curve(points).drop("run_id"), f"{folder}/pr_curve"),
-    ]
-    run_together(scores.sparkSession, steps)
-
-
-def _write_class_report(summary: DataFrame, folder: str) -> None:
-    spark, counts = summary.sparkSession, classification.counts_from_outcomes(summary)
-
-    def write_text() -> None:
-        texts = classification.class_summary(counts).select(classification.report_text()).collect()
-        files.write_text(spark, f"{folder}/classification_report.txt", "".join(f"{text}\n" for (text,) in texts))
-
-    matrix = classification.confusion_matrix(counts).drop("run_id")
-    run_together(spark, [write_text, lambda: write_table(matrix, f"{folder}/confusion_matrix", "csv")])
-
-
-def _bundle(
-    verdict: dict[str, Any], checkpoint: Checkpoint, schema: TrainingSchema, mismatch: dict, provenance: Provenance
-) -> dict[str, Any]:
-    """The evaluation in the layout of a metrics bundle."""
-    model = checkpoint.model.describe()
-    sweep = {member: verdict[column] for member, column in evaluation.SWEEP_METRICS.items()}
-    return {
-        "dataset": provenance.dataset,
-        "model_checkpoint": f"{provenance.model}/{checkpoint.name}",
-        "device": "cpu",
-        "input_size": model["input_size"],
-        "norm_type": model["norm_type"],
-        "hparams": {
-            "hidden_size": model["hidden_size"],
-            "num_layers": model["num_layers"],
-            "dropout": provenance.sidecar.get("best_params", {}).get("dropout"),
-            "num_classes": N_CLASSES,
-            "label_col": schema.label,
-            "feature_names_used": schema.features,
-        },
-        "diagnostics": {"feature_mismatch": mismatch} | {name: verdict[name] for name in evaluation.DIAGNOSTICS},
-        "metrics_argmax": {name: verdict[name] for name in evaluation.ARGMAX_METRICS if verdict[name] is not None},
-        "metrics_threshold_sweep": {member: value for member, value in sweep.items() if value is not None},
-    }
-
-
-def _logged_run(run_id: int, bundle: dict[str, Any], provenance: Provenance) -> Run:
-    tags = {
-        "phase": "evaluation",
-        "dataset": provenance.dataset.rpartition("/")[2],
-        "norm_type": bundle["norm_type"],
-        "source_run_id": provenance.sidecar.get("tracking_run_id"),
-    }
-    params = {name: bundle["hparams"][name] for name in ("hidden_size", "num_layers", "dropout", "num_classes")}
-    params |= {"input_size": bundle["input_size"], "checkpoint": bundle["model_checkpoint"].rpartition("/")[2]}
-    sweep = {evaluation.SWEEP_PREFIX + key: value for key, value in bundle["metrics_threshold_sweep"].items()}
-    return Run(run_id, tags, params, [Metric(*item) for item in (bundle["metrics_argmax"] | sweep).items()])

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardsieve.errors import ConfigurationError, MissingInputError
-from cardsieve.operators import correlation, distributions, missing, profiling
+from cardsieve.operators import correlation, density, distributions, missing, profiling
 from cardsieve.operators.inspection import comprehensive_report, statistics_report
 from cardsieve.operators.schema import NUMERIC, columns_of_kind
-from cardsieve.session import run_together
-from cardsieve.sources.tables import small_table, write_table
+from cardsieve.runtime.session import run_together, small_table
+from cardsieve.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +57,8 @@ def report_relations(
 
     By default all numeric columns take part; the ``plotted`` ones are those of highest variance.
     """
-    spark, numeric = df.sparkSession, columns_of_kind(df, NUMERIC)
+    spark = df.sparkSession
+    numeric = columns_of_kind(df, NUMERIC)
     columns = numeric if columns is None else [name for name in columns if name in numeric]
     if len(columns) < 2:
         logger.warning("Relations need at least two numeric columns, but there are %d", len(columns))
@@ -72,7 +73,7 @@ def report_relations(
         plots = {
             "pair_counts": distributions.pair_counts(df, chosen),
             "histograms": distributions.histograms(df, chosen),
-            "density_curves": distributions.density_curves(df, chosen),
+            "density_curves": density.exact_curves(df, chosen),
         }
         run_together(spark, [partial(write_table, plot, f"{output_dir}/{name}") for name, plot in plots.items()])
 

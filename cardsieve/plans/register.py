@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cardsieve.defaults import EVALUATION_EXPERIMENT
 from cardsieve.operators import registry
 from cardsieve.plans.findings import set_aside
-from cardsieve.session import run_together
+from cardsieve.runtime.session import run_together
+from cardsieve.runtime.workspace import checkpointed
 from cardsieve.sources.batch_tables import KeyedTable
 from cardsieve.sources.tables import write_table
-from cardsieve.sources.workspace import checkpointed
 
 
 def alias_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -19,7 +19,8 @@ def alias_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def register_models(model_files: DataFrame, output_dir: str) -> DataFrame:
     """Describe every model, write the ``sidecars``, update the ``aliases``, and return the descriptions."""
-    spark, models = model_files.sparkSession, checkpointed(registry.hand_over(model_files))
+    spark = model_files.sparkSession
+    models = checkpointed(registry.hand_over(model_files))
     sidecars = models.select(
         "model_id",
         F.expr("struct(hidden_size, num_layers, dropout) AS best_params"),

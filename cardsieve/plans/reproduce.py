@@ -24,7 +24,7 @@ from cardsieve.plans.evaluate import evaluate_published
 from cardsieve.plans.prepare import PrepareSettings, prepare, read_raw
 from cardsieve.plans.search import SearchSettings, publish, search
 from cardsieve.plans.trials import COMPLETE
-from cardsieve.sources import files
+from cardsieve.runtime import files
 from cardsieve.sources.run_log import RunLog, stable_id
 from cardsieve.sources.tables import listing_checksum, read_written
 
@@ -59,7 +59,9 @@ def reproduce(spark: SparkSession, parameter_file: str) -> DataFrame:
     """Bring every stage up to date, and return the published model's predictions for the held-out rows."""
     parameters = Parameters.read(spark, parameter_file)
     root = parameters.output_dir
-    dataset_dir, study_dir, model_dir = f"{root}/dataset", f"{root}/study", f"{root}/model"
+    dataset_dir = f"{root}/dataset"
+    study_dir = f"{root}/study"
+    model_dir = f"{root}/model"
     log = RunLog.within(spark, root)
 
     def run_prepare() -> None:
@@ -92,7 +94,8 @@ class _Stages:
 
     def run(self, name: str, settings: Any, action: Callable[[], Any]) -> Any:
         """The stage's JSON-like result: from its marker if that is current, else from running it."""
-        fingerprint, path = stable_id(self.upstream, settings), f"{self.folder}/{name}.json"
+        fingerprint = stable_id(self.upstream, settings)
+        path = f"{self.folder}/{name}.json"
         marker = files.read_document(self.spark, path)
         if marker and marker["fingerprint"] == fingerprint:
             logger.info("Stage %s is up to date", name)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from cardsieve.defaults import SAMPLE_PERCENT
 from cardsieve.errors import CheckpointError
 from cardsieve.functions import outcomes
+from cardsieve.models import scoring
 from cardsieve.models.base import Model
-from cardsieve.operators import classification, sampling, scoring, uploads
+from cardsieve.operators import classification, sampling, uploads
 from cardsieve.operators.schema import TrainingSchema
 from cardsieve.plans.findings import set_aside
-from cardsieve.session import reused, run_together
+from cardsieve.runtime.session import reused, run_together
+from cardsieve.runtime.workspace import checkpointed, staged
 from cardsieve.sources.tables import write_table
-from cardsieve.sources.workspace import checkpointed, staged
 
 _UPLOAD = ("upload_id",)
 

@@ -7,9 +7,9 @@ from cardsieve.defaults import OPERATING_THRESHOLD
 from cardsieve.functions import outcomes
 from cardsieve.operators import binned_ranking, classification, evaluation, ranking, thresholds
 from cardsieve.plans import compare
+from cardsieve.runtime.workspace import checkpointed, output_folder
 from cardsieve.sources.run_log import RunLog
 from cardsieve.sources.tables import read_table, write_table
-from cardsieve.sources.workspace import checkpointed, output_folder
 
 _SCORE = ("run_id", "txn_id", "y_true")
 
@@ -97,7 +97,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_runs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The full verdict on every two-class run; also writes a bundle for each and logs its metrics."""
-    scores, folder = read_table(spark, data_dir, "run_scores"), output_folder(spark, "verdicts", output_dir)
+    scores = read_table(spark, data_dir, "run_scores")
+    folder = output_folder(spark, "verdicts", output_dir)
     return compare.evaluate_runs(scores, folder, RunLog.within(spark, folder)).select(
         *("run_id", "support_pos", "support_neg", "accuracy", "f1_weighted"),
         *("chosen_pos_index", "roc_auc", "average_precision"),
@@ -117,7 +118,8 @@ def predictions_table(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def metrics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's fraud-class quality per payment channel, to find where a model is weak."""
-    rows, txns = _two_class_rows(spark, data_dir), read_table(spark, data_dir, "card_txns")
+    rows = _two_class_rows(spark, data_dir)
+    txns = read_table(spark, data_dir, "card_txns")
     segments = ranking.areas(evaluation.with_segment(rows, txns, "channel"), ["run_id", "channel"])
     measures = outcomes.measures(*outcomes.FRAUD_MEASURES)
     return segments.select("run_id", "channel", *outcomes.OUTCOMES, *measures, "roc_auc")

@@ -6,9 +6,10 @@ from cardsieve.defaults import FEATURES, LABEL, MODEL_FEATURES, TXN_ID
 from cardsieve.functions.numeric import vector
 from cardsieve.operators import classes, sampling, scaling, schema, sequences
 from cardsieve.plans import prepare
+from cardsieve.runtime.session import small_table
+from cardsieve.runtime.workspace import checkpointed, output_folder
 from cardsieve.sources.model_store import ModelStore
-from cardsieve.sources.tables import read_table, small_table, write_table
-from cardsieve.sources.workspace import checkpointed, output_folder
+from cardsieve.sources.tables import read_table, write_table
 
 ORDER_RATIOS = sampling.SplitRatios(train=0.6, val=0.1, test=0.1)
 
@@ -29,7 +30,8 @@ def fit_minmax_scaler(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def apply_saved_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction as input for the model in use: scaled by its stored scaler, in training order."""
-    txns, scaler = read_table(spark, data_dir, "card_txns"), ModelStore(spark, data_dir).load_scaler()
+    txns = read_table(spark, data_dir, "card_txns")
+    scaler = ModelStore(spark, data_dir).load_scaler()
     return sequences.with_single_step_input(txns, scaler).select(TXN_ID, "model_input", LABEL)
 
 
@@ -41,7 +43,8 @@ def align_to_training_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far today's values stray from the range of each saved scaler, as a sign of drift."""
-    txns, scalers = read_table(spark, data_dir, "card_txns"), read_table(spark, data_dir, "saved_scalers")
+    txns = read_table(spark, data_dir, "card_txns")
+    scalers = read_table(spark, data_dir, "saved_scalers")
     return scaling.range_check(txns, scalers, FEATURES)
 
 

@@ -6,8 +6,8 @@ from cardsieve.defaults import FEATURES, LABEL, MEASURES
 from cardsieve.functions.numeric import utc_date
 from cardsieve.operators import classes, missing, profiling
 from cardsieve.plans import explore
+from cardsieve.runtime.workspace import output_folder
 from cardsieve.sources.tables import read_table
-from cardsieve.sources.workspace import output_folder
 
 TEXT_COLUMNS = ("channel", "merchant", "memo")
 ID_COLUMNS = ("txn_id", "account_id")

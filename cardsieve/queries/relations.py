@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.defaults import FEATURES, LABEL, MEASURES, MODEL_FEATURES
-from cardsieve.operators import correlation, distributions, profiling
+from cardsieve.operators import correlation, density, distributions, profiling
 from cardsieve.plans import explore
+from cardsieve.runtime.workspace import output_folder
 from cardsieve.sources.tables import read_table
-from cardsieve.sources.workspace import output_folder
 
 _PAIR = ("feature_1", "feature_2", "n_pairs", "r")
 
@@ -71,10 +71,10 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact density curves of the eight measures that vary most, for the pair plot's diagonal."""
     txns = read_table(spark, data_dir, "card_txns")
-    return distributions.density_curves(txns, distributions.plotted_columns(txns, MEASURES))
+    return density.exact_curves(txns, distributions.plotted_columns(txns, MEASURES))
 
 
 def approx_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density curves of every feature per class, within 1% of their peak, to see what sets fraud apart."""
     labelled = read_table(spark, data_dir, "card_txns").where(F.col(LABEL).isNotNull())
-    return distributions.binned_density_curves(labelled, FEATURES, [LABEL])
+    return density.binned_curves(labelled, FEATURES, [LABEL])

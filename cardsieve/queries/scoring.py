@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from cardsieve.defaults import LABEL, TXN_ID
 from cardsieve.functions import outcomes
-from cardsieve.operators import sampling, scoring
+from cardsieve.models import scoring
+from cardsieve.operators import sampling
 from cardsieve.operators.classification import AVERAGES
 from cardsieve.operators.evaluation import DIAGNOSTICS
 from cardsieve.operators.schema import require_columns
-from cardsieve.operators.skew import spread
 from cardsieve.plans import compare, evaluate
 from cardsieve.plans.prepare import complete_rows
+from cardsieve.runtime.skew import spread
+from cardsieve.runtime.workspace import output_folder
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.run_log import RunLog
 from cardsieve.sources.tables import read_table, write_table
-from cardsieve.sources.workspace import output_folder
 
 
 def score_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +47,8 @@ def evaluate_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def sampled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the model in use, estimated at a fifth of the cost from a stratified sample."""
-    txns, checkpoint = read_table(spark, data_dir, "card_txns"), ModelStore(spark, data_dir).load()
+    txns = read_table(spark, data_dir, "card_txns")
+    checkpoint = ModelStore(spark, data_dir).load()
     features = checkpoint.scaler.features
     require_columns(txns, features, "features")
     available = complete_rows(txns.select(*dict.fromkeys([TXN_ID, LABEL, *features])), features)

@@ -1,6 +1,6 @@
 """The exact queries on searches and trial records in DuckDB SQL."""
 
-from cardsieve.sources.schemas import TRIAL_PARAM_TYPES
+from cardsieve.schemas import TRIAL_PARAM_TYPES
 
 DOCUMENT = "CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END END"
 

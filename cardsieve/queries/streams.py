@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve import schemas
 from cardsieve.operators.schema import require_columns
-from cardsieve.sources import schemas
+from cardsieve.runtime.workspace import output_folder
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.tables import read_stream, read_table
-from cardsieve.sources.workspace import output_folder
 from cardsieve.streaming import experiments, monitoring, transactions, uploads
 
 

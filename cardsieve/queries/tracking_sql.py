@@ -2,7 +2,7 @@
 
 from cardsieve.operators.registry import ALIASES
 from cardsieve.queries.searches_sql import DOCUMENT, field
-from cardsieve.sources.schemas import TRIAL_PARAM_TYPES
+from cardsieve.schemas import TRIAL_PARAM_TYPES
 
 _LATEST_FIRST = "logged_at DESC, entry_id DESC"
 _FINITE = "CASE WHEN isfinite(num_value) THEN num_value END"

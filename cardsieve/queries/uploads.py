@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.operators import uploads
 from cardsieve.plans import uploads as upload_plans
 from cardsieve.plans.findings import set_aside
+from cardsieve.runtime.workspace import output_folder
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.tables import read_table
-from cardsieve.sources.workspace import output_folder
 
 
 def check_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +27,16 @@ def load_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def scale_known_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whichever wanted columns each file has, scaled by its own ranges; warns about the absent ones."""
-    files, folder = _checked(spark, data_dir), output_folder(spark, "uploads", output_dir)
+    files = _checked(spark, data_dir)
+    folder = output_folder(spark, "uploads", output_dir)
     set_aside(uploads.absent_columns(files), f"{folder}/absent_columns", "uploads lack wanted columns")
     return uploads.scale_per_file(files)
 
 
 def evaluate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The quality of the model in use on a stratified share of each file; also writes a report for each."""
-    files, model = read_table(spark, data_dir, "csv_uploads"), ModelStore(spark, data_dir).load_model()
+    files = read_table(spark, data_dir, "csv_uploads")
+    model = ModelStore(spark, data_dir).load_model()
     return upload_plans.evaluate(files, model, output_folder(spark, "upload-reports", output_dir))
 
 

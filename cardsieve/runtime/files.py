@@ -51,6 +51,12 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing its earlier content."""
     system, location = _resolve(spark, path)

@@ -1,19 +1,34 @@
-"""Starting a Spark session, and sharing it between independent actions."""
+"""Starting a Spark session, and small conveniences for working with one."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
 
-def get_session(app_name: str = "cardsieve") -> SparkSession:
-    """The session for command-line runs; master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+def session_builder() -> SparkSession.Builder:
+    """A builder with helpful defaults. The library works in any session; master and sizing are the caller's."""
+    return (
+        SparkSession.builder.appName("cardsieve")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the Python line of every column expression makes plans several times slower to build.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as a table that lives in the plan, so using it starts no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.errors import ConfigurationError
-from cardsieve.sources.tables import write_table
+from cardsieve.runtime import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,5 +38,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """Compute a large table once, as Parquet: later passes read only the columns they use."""
-    return write_table(df, output_folder(df.sparkSession, "staged"))
+    """Compute a large table once, as Parquet: later passes read only the columns they use.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = output_folder(spark, "staged")
+    df.write.parquet(folder, mode="errorifexists")
+    files.delete_on_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -11,10 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardsieve.operators.skew import lookup, table_bytes
-from cardsieve.sources import files
-from cardsieve.sources.tables import small_table
-from cardsieve.sources.workspace import checkpointed
+from cardsieve.runtime import files
+from cardsieve.runtime.joins import lookup, table_bytes
+from cardsieve.runtime.session import small_table
+from cardsieve.runtime.workspace import checkpointed
 
 
 class _Folder(NamedTuple):
@@ -128,6 +128,7 @@ def _write_once(rows: DataFrame, folder: str) -> None:
 
 def _matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that match ``keys``. The range of the first key lets the scan skip old files."""
-    first, keys = keys.columns[0], keys.distinct()
+    first = keys.columns[0]
+    keys = keys.distinct()
     low, high, size = keys.agg(F.min(first), F.max(first), table_bytes(keys)).first()
     return lookup(stored.where(F.col(first).between(low, high)), keys, keys.columns, "left_semi", size)

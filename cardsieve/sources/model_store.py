@@ -19,15 +19,17 @@ from cardsieve.models import logistic
 from cardsieve.models.base import Checkpoint, Model
 from cardsieve.models.network import Architecture, Network, norm_type_of
 from cardsieve.operators.scaling import Scaler
-from cardsieve.session import run_together
-from cardsieve.sources import files
-from cardsieve.sources.schemas import FIXED_LAYOUTS
-from cardsieve.sources.tables import read_table, small_table, write_table
+from cardsieve.runtime import files
+from cardsieve.runtime.session import run_together, small_table
+from cardsieve.schemas import FIXED_LAYOUTS
+from cardsieve.sources.tables import read_table, write_table
 
 MAX_CATALOG_ROWS = 100_000
 MAX_PARAMETERS = 16_000_000
 
-_WEIGHTS, _SCALERS, _SIDECAR = "model_weights", "saved_scalers", "model_info.json"
+_WEIGHTS = "model_weights"
+_SCALERS = "saved_scalers"
+_SIDECAR = "model_info.json"
 
 Shapes = dict[str, tuple[int, ...]]
 

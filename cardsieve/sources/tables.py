@@ -1,18 +1,15 @@
 """Tables in Parquet, CSV and JSON, read as batches or streams."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardsieve import settings
 from cardsieve.errors import ConfigurationError, MissingInputError
-from cardsieve.sources import files
-from cardsieve.sources.schemas import FIXED_LAYOUTS
+from cardsieve.runtime import files, settings
+from cardsieve.schemas import FIXED_LAYOUTS
 
 # RFC 4180 quoting, text kept verbatim, and infinities spelt as most other tools spell them.
 CSV_OPTIONS = {
@@ -119,13 +116,6 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str, file_
     return spark.read.format(file_format).options(**_OPTIONS.get(file_format, {})).schema(schema).load(path)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A few rows as a table that lives in the plan, so using it starts no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     foreign = next((name for name in files.names_in(spark, path) if not _OUTPUT_NAME.match(name)), None)
     if foreign:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.defaults import PATIENCE
 from cardsieve.functions.numeric import finite
 from cardsieve.operators import studies, tracking
-from cardsieve.session import reused
+from cardsieve.runtime.session import reused
 from cardsieve.sources.batch_tables import AppendTable, KeyedTable
 from cardsieve.streaming.job import StreamJob
 
@@ -59,7 +59,8 @@ def run_state(log: DataFrame, output_dir: str) -> StreamJob:
 
 def stop_signals(log: DataFrame, output_dir: str, patience: int = PATIENCE) -> StreamJob:
     """Keep each run's early-stopping verdict. Curves are stored, as a late epoch can overturn any part of it."""
-    spark, key = log.sparkSession, ["run_id", "epoch"]
+    spark = log.sparkSession
+    key = ["run_id", "epoch"]
     curves = KeyedTable(spark, f"{output_dir}/epochs", _EPOCHS, key, newest_by=tracking.RECENCY)
     signals = KeyedTable(spark, f"{output_dir}/signals", _SIGNALS, ["run_id"])
 

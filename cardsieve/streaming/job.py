@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.session import configured
+from cardsieve.runtime.session import configured
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import outcomes
 from cardsieve.functions.numeric import utc_date
 from cardsieve.operators import ranking, thresholds
-from cardsieve.session import reused
+from cardsieve.runtime.session import reused
 from cardsieve.sources.batch_tables import KeyedTable
 from cardsieve.streaming.job import StreamJob
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.defaults import FEATURES, MODEL_FEATURES, OPERATING_THRESHOLD, SEQUENCE_LENGTH
+from cardsieve.models import scoring
 from cardsieve.models.base import Checkpoint
-from cardsieve.operators import profiling, scoring, sequences
+from cardsieve.operators import profiling, sequences
 from cardsieve.operators.scaling import Scaler
 from cardsieve.operators.schema import require_columns
+from cardsieve.runtime.session import small_table
 from cardsieve.sources.batch_tables import AppendTable, KeyedTable
-from cardsieve.sources.tables import small_table
 from cardsieve.streaming.job import StreamJob
 
 _SCORES = "txn_id bigint, account_id bigint, prob_fraud double, y_pred int, flagged boolean"

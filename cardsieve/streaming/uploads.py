@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.operators import uploads
 from cardsieve.operators.schema import TrainingSchema
-from cardsieve.session import reused, run_together
+from cardsieve.runtime.session import reused, run_together
 from cardsieve.sources.batch_tables import AppendTable
 from cardsieve.streaming.job import StreamJob
 

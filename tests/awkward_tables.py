@@ -6,8 +6,8 @@ In every table one key, and often one group of exact copies, holds about a third
 import json
 import random
 
+from cardsieve import schemas
 from cardsieve.defaults import FEATURES, UPLOAD_FEATURES
-from cardsieve.sources import schemas
 from tests.support import INF, NAN, at, stored, write_rows
 
 HEADER = ",".join([*UPLOAD_FEATURES, "Class"])

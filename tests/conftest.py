@@ -3,17 +3,17 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from cardsieve import settings
-from cardsieve.session import configured
+from cardsieve.runtime import settings
+from cardsieve.runtime.session import configured, session_builder
 from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cardsieve.defaults import FEATURES
-from cardsieve.operators import binned_ranking, distributions, ranking
+from cardsieve.operators import binned_ranking, density, ranking
 from cardsieve.operators import profiling as profiling_operators
 from cardsieve.queries import evaluation, profiling, relations
 from tests import brute_force
@@ -67,7 +67,7 @@ def test_density_curves_per_class(spark, awkward_dir, as_if_large):
 
 def test_density_curve_whose_bulk_lies_between_two_grid_points(spark):
     table = spark.range(100_000).selectExpr("CASE id WHEN 0 THEN -1000 WHEN 1 THEN 1000 ELSE rand(1) END AS x")
-    points = records(distributions.binned_density_curves(table, ["x"]))
+    points = records(density.binned_curves(table, ["x"]))
     assert_curve_within_one_percent(points, table.toPandas().x.to_numpy())
 
 

@@ -8,7 +8,7 @@ import pytest
 from cardsieve.defaults import FEATURES, MODEL_FEATURES
 from cardsieve.errors import CardsieveError, SchemaError
 from cardsieve.operators import sampling, schema, sequences
-from cardsieve.operators.scaling import Scaler
+from cardsieve.operators.scaling import FeatureRange, Scaler
 from cardsieve.plans import prepare
 from cardsieve.queries import preparation
 from cardsieve.queries.preparation_sql import PREPROCESS_FEATURES_SQL, split_counts
@@ -103,6 +103,13 @@ def test_a_schema_without_the_usual_label_takes_the_last_column():
     assert pinned.mismatch(["a", "c", "outcome"]) == {"missing": ["b"], "extra": ["c"]}
 
 
+def test_a_model_gets_its_own_scaling_from_data_that_another_scaler_prepared(spark):
+    raw = spark.range(5).selectExpr("double(id) AS a", "3D * id AS b")
+    own, other = Scaler((FeatureRange("a", 1.0, 3.0), FeatureRange("b", 6.0, 6.0))), Scaler.fit(raw, ["b", "a"])
+    assert_same_rows(records(own.after(other).transform(other.transform(raw))), records(own.transform(raw)))
+    assert own.after(own) == Scaler.identity(["a", "b"])
+
+
 def test_a_scaler_names_the_features_that_a_table_lacks(spark):
     with pytest.raises(SchemaError, match="features: a, b"):
         sequences.with_single_step_input(spark.range(1), Scaler.identity(["a", "id", "b"]))

@@ -6,12 +6,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from cardsieve import schemas
 from cardsieve.errors import CheckpointError, LimitError, SchemaError
+from cardsieve.models.scoring import score
 from cardsieve.operators import bundles
-from cardsieve.operators.scoring import score
 from cardsieve.plans import uploads as upload_plans
 from cardsieve.queries import scoring, uploads
-from cardsieve.sources import model_store, schemas
+from cardsieve.sources import model_store
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.tables import read_csv, read_table, read_whole_files
 from tests import brute_force

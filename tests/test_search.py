@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from cardsieve import schemas
 from cardsieve.defaults import MODEL_FEATURES
 from cardsieve.errors import CheckpointError, ConfigurationError, MissingInputError
 from cardsieve.models import space
@@ -14,7 +15,6 @@ from cardsieve.models.families import FAMILIES
 from cardsieve.operators import documents
 from cardsieve.plans import evaluate, prepare, reproduce, search, train
 from cardsieve.queries import training
-from cardsieve.sources import schemas
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.run_log import RunLog
 from cardsieve.sources.tables import read_table, read_whole_files

@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve import settings
-from cardsieve.operators import ordered, skew
-from cardsieve.session import configured
+from cardsieve.operators import ordered
+from cardsieve.runtime import joins, settings, skew
+from cardsieve.runtime.session import configured
 from tests.support import assert_same_rows, physical_plan, records
 
 IN_ORDER = "PARTITION BY key ORDER BY tie, id"
@@ -66,7 +66,7 @@ def test_no_task_gets_a_whole_hot_group(spark, table, as_if_large):
     with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         numbered = ordered.ordered_groups(table, ["key"], ["tie", "id"]).with_measures(number=ordered.row_number())
         assert largest_task_share(numbered.rows.where("number > 0")) < 0.3
-        assert largest_task_share(skew.lookup(table, table.select("key").distinct(), ["key"])) < 0.3
+        assert largest_task_share(joins.lookup(table, table.select("key").distinct(), ["key"])) < 0.3
 
 
 @pytest.mark.parametrize(("order", "heavy", "shuffles"), [("id", False, 1), ("tie", True, 2)])
@@ -89,7 +89,7 @@ def test_small_tables_are_not_cut(table):
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, table, as_if_large, how, limit):
     partners = spark.createDataFrame([(None, 1), (None, 2), ("busy", 3), ("5", 4), ("absent", 5)], "key string, y int")
     with configured(spark, {settings.MAX_BROADCAST_BYTES: limit}):
-        joined = skew.lookup(table, partners, ["key"], how)
+        joined = joins.lookup(table, partners, ["key"], how)
     assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == (limit != "0")
     other = partners.withColumnRenamed("key", "other")
     assert_same_rows(records(joined), records(table.join(other, F.expr("key <=> other"), how).drop("other")))
@@ -98,13 +98,13 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, table, as_if_large,
 def test_keys_with_equal_hashes_do_not_match(spark):
     left = spark.createDataFrame([(None, 1), (1, None)], "a int, b int")
     assert left.select(F.xxhash64("a", "b")).distinct().count() == 1
-    assert skew.join_null_safe(left, left.where("a = 1"), ["a", "b"], "inner").collect() == [(1, None)]
+    assert joins.join_null_safe(left, left.where("a = 1"), ["a", "b"], "inner").collect() == [(1, None)]
 
 
 def test_keys_of_different_widths_match_by_value(spark):
     narrow = spark.sql("VALUES (1), (NULL) AS t(a)")
     wide = spark.sql(f"VALUES (1L), ({1 << 40}L) AS t(a)")
-    assert skew.join_null_safe(narrow, wide, ["a"], "inner").collect() == [(1,)]
+    assert joins.join_null_safe(narrow, wide, ["a"], "inner").collect() == [(1,)]
 
 
 @pytest.mark.parametrize(("row_group_size", "shuffled"), [(10**7, True), (10**4, False)])

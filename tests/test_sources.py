@@ -4,8 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from cardsieve import schemas
 from cardsieve.errors import ConfigurationError, MissingInputError
-from cardsieve.sources import schemas, tables, workspace
+from cardsieve.runtime import workspace
+from cardsieve.runtime.session import small_table
+from cardsieve.sources import tables
 from cardsieve.sources.batch_tables import AppendTable, KeyedTable
 from tests.support import assert_same_rows, records
 
@@ -13,7 +16,7 @@ PAIRS = "key bigint, value string"
 
 
 def pairs(spark, **values):
-    return tables.small_table(spark, [(key, value) for value, key in values.items()], PAIRS)
+    return small_table(spark, [(key, value) for value, key in values.items()], PAIRS)
 
 
 def test_a_trip_through_csv_changes_nothing_but_empty_text_to_missing(spark, awkward_dir, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from cardsieve.functions.significance import two_sided_p_value
 from cardsieve.operators import correlation, profiling
 from cardsieve.queries import relations
-from cardsieve.session import configured
+from cardsieve.runtime.session import configured
 from tests.support import keyed, records, run_sql, sql_of
 
 
