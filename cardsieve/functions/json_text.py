@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.barrier import evaluated_once
 
+# What the parser makes of a bare NaN in a field that is declared as text.
+NAN_AS_TEXT = '"NaN"'
+
 # Strict JSON, except for the bare NaN that Python writes for a diverged loss.
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 

@@ -62,7 +62,8 @@ class Histogram:
         """Round each value to its leading bits by Veltkamp's splitting, which keeps the order."""
         value = "(CASE WHEN value > 1e290 THEN 1e290 WHEN value < -1e290 THEN -1e290 ELSE value END)"
         scaled = f"({value} * {2 ** (53 - self.significant_bits) + 1}D)"
-        return self.values.withColumn("cell", F.expr(f"{scaled} - ({scaled} - {value})"))
+        # The last factor fills the low bits again; without it, all cells collide in the aggregation's hash table.
+        return self.values.withColumn("cell", F.expr(f"({scaled} - ({scaled} - {value})) * pi()"))
 
     def _split(self, parents: DataFrame, size: int, aggregates: Sequence[Column]) -> DataFrame:
         keys = [*self.by, "cell"]

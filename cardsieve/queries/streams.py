@@ -6,7 +6,7 @@ from cardsieve import schemas
 from cardsieve.operators.schema import require_columns
 from cardsieve.runtime.workspace import output_folder
 from cardsieve.sources.model_store import ModelStore
-from cardsieve.sources.tables import read_stream, read_table
+from cardsieve.sources.tables import has_files, read_stream, read_table
 from cardsieve.streaming import experiments, monitoring, transactions, uploads
 
 
@@ -14,7 +14,8 @@ def stream_score_transactions(spark: SparkSession, data_dir: str, output_dir: st
     """One score per transaction by the model in use, however often it is delivered."""
     checkpoint = ModelStore(spark, data_dir).load()
     # Under a declared schema, a feature that the files lack would pass as a column of nulls.
-    require_columns(read_table(spark, data_dir, "card_txns"), checkpoint.scaler.features, "features")
+    if has_files(spark, data_dir, "card_txns"):
+        require_columns(read_table(spark, data_dir, "card_txns"), checkpoint.scaler.features, "features")
     txns = read_stream(spark, data_dir, "card_txns", schemas.CARD_TXNS)
     return transactions.scores(txns, checkpoint, output_folder(spark, "live-scores", output_dir)).catch_up()
 

@@ -30,6 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(f"{data_dir}/{name}.parquet", "parquet", FIXED_LAYOUTS.get(name))
 
 
+def has_files(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether anything has been delivered to the table yet."""
+    return files.first_data_file(spark, f"{data_dir}/{name}.parquet") is not None
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The same table as a stream of the files that arrive in it, in micro-batches of bounded size."""
     reader = spark.readStream.schema(schema)
