@@ -1,24 +1,32 @@
-"""The p-value of a correlation. Spark SQL has no Student's t distribution, so this is a small UDF."""
+"""The p-value of a correlation. Spark SQL has no Student's t distribution, so this is a UDF.
+
+It sees one row per pair of columns, never the data.
+"""
 
 import math
-import sys
 
-from pyspark import cloudpickle
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsieve.functions.shipping import ship_with_tasks
+
 SMALLEST_P_VALUE = 1e-100
 
 # Beyond this the log-gamma differences lose digits, and the normal expansion is the more precise.
 _LARGE_DEGREES_OF_FREEDOM = 100_000
 _MAX_TERMS = 10_000
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def correlation_p_value(r: Column | str, n_pairs: Column | str) -> Column:
     """The two-sided p-value of Pearson's r; null without r or below three rows."""
-    return F.udf(two_sided_p_value, "double", useArrow=True)(r, n_pairs)
+
+    def p_values(correlations: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array(map(two_sided_p_value, correlations.to_pylist(), counts.to_pylist()), pa.float64())
+
+    return F.arrow_udf(p_values, "double")(r, n_pairs)
 
 
 def two_sided_p_value(r: float | None, n_pairs: int) -> float | None:

@@ -7,18 +7,17 @@ layers. Without recurrent layers it is a plain feed-forward network.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardsieve.defaults import N_CLASSES
+from cardsieve.functions.shipping import ship_with_tasks
 
 RECURRENT_INPUT = "input_projection"
 DENSE_INPUT = "dense_input"
@@ -31,7 +30,7 @@ _ROWS_AT_ONCE = 512
 # Larger inputs saturate every gate anyway, and could overflow single precision.
 _LARGEST_INPUT = 1e15
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 def norm_type_of(names: Iterable[str]) -> str:

@@ -4,21 +4,21 @@ As SQL aggregates, k columns would need about 3k**2 buffers, far more than gener
 hold. Four matrix products per Arrow batch give the same sums, each over the rows a pair shares.
 """
 
-import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+
+from cardsieve.functions.shipping import ship_with_tasks
 
 SCHEMA = "i int, j int, n bigint, mean_i double, mean_j double, squares_i double, squares_j double, products double"
 
 # A spread this small against the raw squares may be rounding noise, so the pair is recomputed.
 _CANCELLATION = 1e-6
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 
 class Moments(NamedTuple):

@@ -23,12 +23,16 @@ def _numbered_cells(columns: Sequence[str]) -> str:
     FROM (SELECT *, row_number() OVER () AS row_no FROM card_txns)"""
 
 
+def _centred_cells(columns: Sequence[str]) -> str:
+    """Centring leaves r as it is, and spares ``corr`` the rounding of large offsets."""
+    return f"""
+    SELECT * REPLACE (x - median(x) FILTER (isfinite(x)) OVER (PARTITION BY column_no) AS x)
+    FROM ({_numbered_cells(columns)})"""
+
+
 def _pairs(columns: Sequence[str], by: str = "") -> str:
-    """Columns are centred first: that leaves r as it is, and spares ``corr`` the rounding of large offsets."""
     return f"""
-    WITH numbered AS MATERIALIZED (
-        SELECT * REPLACE (x - median(x) FILTER (isfinite(x)) OVER (PARTITION BY column_no) AS x)
-        FROM ({_numbered_cells(columns)}))
+    WITH numbered AS MATERIALIZED ({_centred_cells(columns)})
     SELECT {by} i, j, feature_1, feature_2, {_PEARSON}
     FROM (SELECT a.label, a.column_no AS i, b.column_no AS j, a.column_name AS feature_1,
                  b.column_name AS feature_2, a.x, b.x AS y
@@ -68,7 +72,8 @@ SELECT_BY_LABEL_CORRELATION_SQL = f"""
 SELECT column_name AS feature, n_pairs, r,
        (row_number() OVER (ORDER BY abs(r) DESC NULLS LAST, column_no))::INTEGER AS place,
        place <= 12 AND r IS NOT NULL AS selected, column_name IN {MODEL_FEATURES} AS in_use
-FROM (SELECT column_no, column_name, {_PEARSON} FROM {cells(FEATURES, "label::DOUBLE AS y,")} GROUP BY ALL)
+FROM (SELECT column_no, column_name, {_PEARSON}
+      FROM (SELECT *, label::DOUBLE AS y FROM ({_centred_cells(FEATURES)})) GROUP BY ALL)
 """
 
 TOP_VARIANCE_FEATURES_SQL = f"SELECT column_name AS feature, n_values, variance, place FROM ({_PLOTTED})"

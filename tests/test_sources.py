@@ -10,6 +10,7 @@ from cardsieve.runtime import workspace
 from cardsieve.runtime.session import small_table
 from cardsieve.sources import tables
 from cardsieve.sources.batch_tables import AppendTable, KeyedTable
+from cardsieve.sources.run_log import Run, RunLog
 from tests.support import assert_same_rows, records
 
 PAIRS = "key bigint, value string"
@@ -73,6 +74,13 @@ def test_upserts_survive_merging_and_earlier_states_stay_readable(spark, tmp_pat
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=0_to_3", "batch=4_to_5", "batch=6"}
 
 
+def test_the_run_log_takes_a_value_again_only_when_it_has_changed(spark, tmp_path):
+    log = RunLog.within(spark, str(tmp_path))
+    for state in ("FAIL", "FAIL", "COMPLETE", "FAIL"):
+        log.append_runs([Run(1, tags={"state": state})], "retries")
+    assert [row.text_value for row in log.read().orderBy("logged_at").collect()] == ["FAIL", "COMPLETE", "FAIL"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(options):
         return SimpleNamespace(conf=options, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
