@@ -28,7 +28,8 @@ def score_bins(rows: DataFrame, by: Sequence[str], tolerance: float = TOLERANCE)
     No bin of several values holds more than ``tolerance`` of both classes. At most 1 / tolerance
     bins of a run are split in a pass, so their number is bounded whatever the size of the run.
     """
-    histogram = Histogram(rows.select(*by, "y_true", F.expr("margin AS value")), by, _SIGNIFICANT_BITS, _PARTS)
+    values = rows.select(*by, "y_true", F.expr("margin AS value"))
+    histogram = Histogram(values, by, _SIGNIFICANT_BITS, _PARTS, few_rows=_PARTS)
     run = Window.partitionBy(*by)
     sizes = {"n_pos": F.sum("pos").over(run), "n_neg": F.sum("neg").over(run)}
     bins = histogram.refined(

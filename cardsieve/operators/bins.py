@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.runtime.joins import lookup, table_bytes
-from cardsieve.runtime.workspace import checkpointed
+from cardsieve.runtime.workspace import checkpointed, staged
 
 _EXTENT = ("count(value) AS n", "min(value) AS low", "max(value) AS high")
 
@@ -22,13 +22,14 @@ class Histogram:
     """Bins of the column ``value`` per group. Each has its count ``n`` and its extremes ``low`` and ``high``.
 
     The first bins are the ``cell``s of values that agree in their ``significant_bits``. A split gives
-    about ``parts`` bins of equal width, or one per value if the bin has no more rows than that.
+    one bin per value if the bin has at most ``few_rows``, and otherwise about ``parts`` of equal width.
     """
 
     values: DataFrame
     by: Sequence[str]
     significant_bits: int
     parts: int
+    few_rows: int
 
     def coarse_bins(self, *aggregates: Column) -> DataFrame:
         """One bin per group and cell."""
@@ -37,24 +38,30 @@ class Histogram:
     def refined(
         self,
         bins: DataFrame,
-        is_too_coarse: Column,
         adopt: Callable[[DataFrame], DataFrame],
+        is_too_coarse: Column | None = None,
         aggregates: Sequence[Column] = (),
     ) -> DataFrame:
-        """Split checkpointed ``bins`` until those that are still too coarse hold a single value each.
+        """Split checkpointed ``bins`` until none ``is_too_coarse``, or by default until each holds one value.
 
         ``adopt`` gives new bins the columns of the old ones. Beside its extent and ``aggregates``, a
         new bin arrives with all columns of the bin it was part of, prefixed with ``parent_``.
         """
-        must_split = F.coalesce(F.expr("low < high") & is_too_coarse, F.lit(False))
+        must_split = F.expr("nvl(low < high, false)") & (True if is_too_coarse is None else is_too_coarse)
+        rows = self._with_cell()
         while True:
             parents = bins.where(must_split)
             largest, size = parents.agg(F.max("n"), table_bytes(parents)).first()
             if largest is None:
                 return bins
-            children = adopt(self._split(parents, size, aggregates))
+            inside = self._with_parent(rows, parents, size)
+            if largest > self.few_rows and is_too_coarse is None:
+                # More passes are sure to follow, and they need not read the whole table again.
+                inside = staged(inside)
+                rows = inside.select(*rows.columns)
+            children = adopt(self._split(inside, aggregates))
             bins = bins.where(~must_split).union(children.select(*bins.columns))
-            if largest <= self.parts:
+            if largest <= self.few_rows:
                 return bins
             bins = checkpointed(bins)
 
@@ -65,15 +72,16 @@ class Histogram:
         # The last factor fills the low bits again; without it, all cells collide in the aggregation's hash table.
         return self.values.withColumn("cell", F.expr(f"({scaled} - ({scaled} - {value})) * pi()"))
 
-    def _split(self, parents: DataFrame, size: int, aggregates: Sequence[Column]) -> DataFrame:
+    def _with_parent(self, rows: DataFrame, parents: DataFrame, size: int) -> DataFrame:
+        """The rows that lie in one of the bins, with that bin's columns."""
         keys = [*self.by, "cell"]
-        inherited = {name: f"parent_{name}" for name in parents.columns if name not in keys}
+        prefixed = parents.withColumnsRenamed({name: f"parent_{name}" for name in parents.columns if name not in keys})
+        return lookup(rows, prefixed, keys, size=size).where("value BETWEEN parent_low AND parent_high")
+
+    def _split(self, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         equal_width = f"floor((value - parent_low) / (parent_high - parent_low) * {self.parts})"
-        part = F.expr(f"if(parent_n <= {self.parts}, value, {equal_width})")
-        carried = [F.expr(f"first({name}) AS {name}") for name in inherited.values() if name != "parent_low"]
-        return (
-            lookup(self._with_cell(), parents.withColumnsRenamed(inherited), keys, size=size)
-            .where("value BETWEEN parent_low AND parent_high")
-            .groupBy(*keys, "parent_low", part)
-            .agg(*map(F.expr, _EXTENT), *aggregates, *carried)
+        part = F.expr(f"if(parent_n <= {self.few_rows}, value, {equal_width})")
+        inherited = [name for name in rows.columns if name.startswith("parent_") and name != "parent_low"]
+        return rows.groupBy(*self.by, "cell", "parent_low", part).agg(
+            *map(F.expr, _EXTENT), *aggregates, *(F.first(name).alias(name) for name in inherited)
         )

@@ -14,20 +14,20 @@ STATISTICS = ("n_values", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 # Sixteen cells per power of two: a quartile's cell typically holds about a hundredth of the values.
 _SIGNIFICANT_BITS = 5
+_PARTS = 1024
 
 
 def summarize(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """``STATISTICS`` of the column ``value``, which is finite or null, for each group.
 
     Quartiles interpolate linearly between the two values around position q * (n - 1). One pass
-    gives the moments and a histogram; further passes open only the bins that hold those values.
+    gives the moments and a histogram, and a second picks out the rows of the bins that hold those values.
     """
-    histogram = Histogram(values, by, _SIGNIFICANT_BITS, parts=max(2, settings.hot_group_rows(values.sparkSession)))
+    histogram = Histogram(values, by, _SIGNIFICANT_BITS, _PARTS, few_rows=settings.hot_group_rows(values.sparkSession))
     coarse = histogram.coarse_bins(F.expr("avg(value) AS centre"), F.expr("var_pop(value) AS spread"))
     coarse = checkpointed(_holding_quartiles(_with_group_moments(coarse, by)))
     settled = histogram.refined(
         coarse.select(*by, "cell", "n", "low", "high", "below", "n_values"),
-        is_too_coarse=F.lit(True),
         adopt=lambda children: _holding_quartiles(_with_positions(children, by)),
     )
     return _statistics(coarse.unionByName(settled, allowMissingColumns=True), by)

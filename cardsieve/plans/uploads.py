@@ -21,11 +21,8 @@ _UPLOAD = ("upload_id",)
 def load(files: DataFrame, output_dir: str, schema: TrainingSchema = uploads.UPLOAD_SCHEMA) -> DataFrame:
     """Write the usable lines to ``rows`` and return them; the rest goes to ``quarantine`` with its reason."""
     with reused(uploads.parse_lines(uploads.check_headers(files, schema), schema)) as parsed:
-        steps = [
-            lambda: write_table(uploads.accepted_rows(parsed), f"{output_dir}/rows"),
-            lambda: set_aside(uploads.rejections(parsed), f"{output_dir}/quarantine", "files or lines were set aside"),
-        ]
-        rows, _ = run_together(files.sparkSession, steps)
+        rows = write_table(uploads.accepted_rows(parsed), f"{output_dir}/rows")
+        set_aside(uploads.rejections(parsed), f"{output_dir}/quarantine", "files or lines were set aside")
     return rows
 
 

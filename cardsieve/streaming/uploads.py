@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.operators import uploads
 from cardsieve.operators.schema import TrainingSchema
-from cardsieve.runtime.session import reused, run_together
+from cardsieve.runtime.session import reused
 from cardsieve.sources.batch_tables import AppendTable
 from cardsieve.streaming.job import StreamJob
 
@@ -22,11 +22,8 @@ def ingest(files: DataFrame, output_dir: str, schema: TrainingSchema = uploads.U
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with reused(batch) as parsed:
-            appends = [
-                lambda: rows.append(uploads.accepted_rows(parsed), batch_id),
-                lambda: quarantine.append(uploads.rejections(parsed), batch_id),
-            ]
-            run_together(spark, appends)
+            rows.append(uploads.accepted_rows(parsed), batch_id)
+            quarantine.append(uploads.rejections(parsed), batch_id)
             ledger.append(uploads.ledger(parsed), batch_id)
 
     lines = uploads.parse_lines(uploads.check_headers(files, schema), schema)

@@ -29,6 +29,7 @@ def test_quartiles_are_exact_for_values_that_defeat_a_single_histogram(spark, as
         "bunched": 1e15 + rng.integers(0, 500, size),
         "neighbours": 1 + rng.integers(0, 4, size) * np.finfo(float).eps,
         "every_scale": rng.choice([-1, 1], size) * 10 ** rng.uniform(-320, 150, size),
+        "nested": 1 + rng.random(size) * 10.0 ** rng.choice([-2, -6, -10], size),
         "mostly_zero": np.where(rng.random(size) < 0.7, 0.0, rng.random(size)),
         "two_sides": np.repeat([-1.0, 3.0], size // 2),
     }
