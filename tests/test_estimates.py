@@ -66,7 +66,8 @@ def test_density_curves_per_class(spark, awkward_dir, as_if_large):
 
 
 def test_density_curve_whose_bulk_lies_between_two_grid_points(spark):
-    table = spark.range(100_000).selectExpr("CASE id WHEN 0 THEN -1000 WHEN 1 THEN 1000 ELSE rand(1) END AS x")
+    rows = spark.range(0, 100_000, numPartitions=8)
+    table = rows.selectExpr("CASE id WHEN 0 THEN -1000 WHEN 1 THEN 1000 ELSE rand(1) END AS x")
     points = records(density.binned_curves(table, ["x"]))
     assert_curve_within_one_percent(points, table.toPandas().x.to_numpy())
 
@@ -85,7 +86,7 @@ def test_bounds_enclose_the_true_area(spark, request, folder):
 
 def test_bounds_hold_for_margins_bunched_at_several_scales(spark, as_if_large):
     margin = "5 + (randn(1) + id % 2) * array(1e-3, 1e-8, 1e-13)[int(id % 3)] AS margin"
-    rows = spark.range(30_000).selectExpr("id % 1 AS run_id", "int(id % 2) AS y_true", margin)
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id % 1 AS run_id", "int(id % 2) AS y_true", margin)
     bounds, exact = binned_ranking.bounded_auc(rows).first(), ranking.areas(rows).first().roc_auc
     assert bounds.auc_low <= exact <= bounds.auc_high <= bounds.auc_low + 0.005
 
