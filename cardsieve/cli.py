@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from cardsieve import defaults
 from cardsieve.errors import CardsieveError, ConfigurationError
+from cardsieve.models import scoring
 from cardsieve.models.families import FAMILIES
 from cardsieve.operators import correlation, distributions, schema
 from cardsieve.operators.sampling import DEFAULT_RATIOS, SplitRatios
 from cardsieve.plans import evaluate, explore, prepare, register, reproduce, search, uploads
 from cardsieve.queries.catalog import named_queries
+from cardsieve.runtime import files
 from cardsieve.runtime.session import session_builder
+from cardsieve.runtime.skew import spread
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.run_log import RunLog
-from cardsieve.sources.tables import first_existing, read_any, read_whole_files
+from cardsieve.sources.tables import first_existing, read_any, read_whole_files, write_table
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -70,6 +73,13 @@ def run_register(spark: SparkSession, args: Arguments) -> DataFrame:
     return register.register_models(read_any(spark, args.input), args.output)
 
 
+def run_score(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a table with a published model's fraud probability and predicted class added to every row."""
+    table = read_any(spark, args.input, multi_line=args.multi_line)
+    scored = scoring.score(spread(table), ModelStore(spark, args.model).load()).drop("margin")
+    return write_table(scored, f"{args.output}/scores")
+
+
 def run_evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate a published model and write its report into a new folder."""
     log = RunLog.within(spark, args.output)
@@ -79,8 +89,8 @@ def run_evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
 def run_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate a published model on a stratified share of each CSV file in a folder."""
     found = read_whole_files(spark, first_existing(spark, [args.input]))
-    files = found.select(F.expr("file_path AS upload_id"), F.lit(args.percent).alias("sample_percent"), "body")
-    return uploads.evaluate(files, ModelStore(spark, args.model).load_model(), args.output)
+    inbox = found.select(F.expr("file_path AS upload_id"), F.lit(args.percent).alias("sample_percent"), "body")
+    return uploads.evaluate(inbox, ModelStore(spark, args.model).load_model(), args.output)
 
 
 def run_reproduce(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -143,6 +153,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(run_register, "Parquet table of model files")
 
+    own = command(run_score, f"{table} with unscaled features", csv=True)
+    own.add_argument("--model", required=True, help="folder of a published model")
+
     rows = command(run_evaluate, "folder of a published model").add_mutually_exclusive_group(required=True)
     rows.add_argument("--dataset", help="folder written by prepare; its first of test, val and train is used")
     rows.add_argument("--table", help="labelled table with unscaled features")
@@ -166,13 +179,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = session_builder().getOrCreate()
     try:
-        result = args.run(session_builder().getOrCreate(), args)
+        if args.save and files.exists(spark, args.save):
+            raise ConfigurationError(f"{args.save} exists already")
+        result = args.run(spark, args)
     except CardsieveError as error:
         print(f"cardsieve: {error}", file=sys.stderr)
         return 1
     if args.save:
         result.write.parquet(args.save)
-        result = result.sparkSession.read.parquet(args.save)
+        result = spark.read.parquet(args.save)
     result.show(args.show, truncate=60)
     return 0
