@@ -256,6 +256,14 @@ def ordered_groups(
     )
 
 
+def distinct_by_group(df: DataFrame, by: Sequence[str], row_id: str) -> DataFrame:
+    """Like ``df.distinct()``, but a group's rows stay together instead of being scattered over all tasks.
+
+    Reducing the groups afterwards then happens almost entirely inside the tasks.
+    """
+    return ordered_groups(df, by, [row_id]).distinct().rows
+
+
 def _with_block(df: DataFrame, key: Sequence[str], cuts: list[tuple]) -> DataFrame:
     """Number each row's block by the cuts at or before it: a binary search, one projection per step."""
     if not cuts:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.defaults import SEQUENCE_LENGTH
 from cardsieve.functions.numeric import all_finite
-from cardsieve.operators.ordered import ordered_groups
+from cardsieve.operators.ordered import distinct_by_group, ordered_groups
 from cardsieve.operators.scaling import Scaler
 from cardsieve.operators.schema import require_columns
 
@@ -42,6 +42,7 @@ def latest_steps(steps: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     ``length`` rows from each task.
     """
     recency = F.row_number().over(Window.partitionBy("account_id").orderBy(F.desc("txn_time"), F.desc("txn_id")))
-    latest = steps.distinct().withColumn("recency", recency).where(F.col("recency") <= length)
+    numbered = distinct_by_group(steps, ["account_id"], "txn_id").withColumn("recency", recency)
+    latest = numbered.where(F.col("recency") <= length)
     ordered = F.expr("sort_array(collect_list(struct(txn_time, txn_id, features))) AS steps")
     return latest.groupBy("account_id").agg(ordered)

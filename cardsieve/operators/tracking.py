@@ -70,13 +70,14 @@ def early_stopping(entries: DataFrame, patience: int = PATIENCE) -> DataFrame:
     curves = ordered.ordered_groups(entries, ["run_id"], ["epoch"]).merged(["epoch"], latest)
     record = F.expr("CASE WHEN val_accuracy > 0 THEN struct(val_accuracy, -epoch AS minus_epoch) END")
     walked = curves.with_measures(position=ordered.row_number(), best=ordered.running_max(record)).rows
-    streaks = walked.groupBy(
-        "run_id", F.expr("nvl(best.val_accuracy, 0D) AS best_accuracy"), F.expr("-best.minus_epoch AS best_epoch")
-    ).agg(F.expr("min(if(best IS NULL, 0, position)) AS set_at"), F.expr("max(position) AS last_position"))
     streak = "struct(set_at, best_accuracy, best_epoch)"
-    final = streaks.groupBy("run_id").agg(
-        F.expr("max(last_position) AS logged"),
-        F.expr(f"nvl(min({streak}) FILTER (WHERE last_position - set_at >= {patience}), max({streak})) AS final"),
+    first_too_long = f"min({streak}) FILTER (WHERE last_position - set_at >= {patience})"
+    final = (
+        walked.selectExpr("*", "nvl(best.val_accuracy, 0D) AS best_accuracy", "-best.minus_epoch AS best_epoch")
+        .groupBy("run_id", "best_accuracy", "best_epoch")
+        .agg(F.expr("min(if(best IS NULL, 0, position)) AS set_at"), F.expr("max(position) AS last_position"))
+        .groupBy("run_id")
+        .agg(F.expr("max(last_position) AS logged"), F.expr(f"nvl({first_too_long}, max({streak})) AS final"))
     )
     return final.selectExpr(
         "run_id",
@@ -90,28 +91,30 @@ def early_stopping(entries: DataFrame, patience: int = PATIENCE) -> DataFrame:
 
 def dashboard(log: DataFrame) -> DataFrame:
     """One row per run: its span, current settings and results, and its place by F1 in its experiment."""
-    shown = " OR ".join(f"kind = '{kind}' AND entry_key = '{key}'" for key, kind in _DASHBOARD_KEYS.items())
-    # Values that are not shown, such as long notes, are dropped before copies are removed.
+    runs = checkpointed(_run_summaries(log))
+    standings = ordered.ordered_groups(runs, ["experiment"], ["nvl(-val_f1, double('inf'))", "run_id"])
+    place = F.expr("CASE WHEN val_f1 IS NOT NULL THEN int(place) END")
+    return standings.with_rank("place").rows.withColumn("place", place)
+
+
+def _run_summaries(log: DataFrame) -> DataFrame:
+    is_shown = " OR ".join(f"(kind = '{kind}' AND entry_key = '{key}')" for key, kind in _DASHBOARD_KEYS.items())
+    # Values that are not shown, such as long notes, are dropped ahead of the shuffle.
     entries = log.selectExpr(
         "run_id",
         *RECENCY,
         "experiment",
-        f"CASE WHEN {shown} THEN entry_key END AS shown_key",
-        f"CASE WHEN {shown} THEN text_value END AS shown_text",
-        f"CASE WHEN {shown} THEN {finite_sql('num_value')} END AS shown_number",
-    ).distinct()
+        f"CASE WHEN {is_shown} THEN entry_key END AS shown_key",
+        f"CASE WHEN {is_shown} THEN text_value END AS shown_text",
+        f"CASE WHEN {is_shown} THEN {finite_sql('num_value')} END AS shown_number",
+    )
     aggregates = [
         f"max_by(experiment, {_RECENCY}) AS experiment",
         "count(*) AS n_entries",
         "min(logged_at) AS started_at",
         "max(logged_at) AS ended_at",
-        *(
-            f"max_by({'shown_number' if kind == 'metric' else 'shown_text'}, {_RECENCY}) "
-            f"FILTER (WHERE shown_key = '{key}') AS {key}"
-            for key, kind in _DASHBOARD_KEYS.items()
-        ),
     ]
-    runs = checkpointed(entries.groupBy("run_id").agg(*map(F.expr, aggregates)))
-    standings = ordered.ordered_groups(runs, ["experiment"], ["nvl(-val_f1, double('inf'))", "run_id"])
-    place = F.expr("CASE WHEN val_f1 IS NOT NULL THEN int(place) END")
-    return standings.with_rank("place").rows.withColumn("place", place)
+    for key, kind in _DASHBOARD_KEYS.items():
+        value = "shown_number" if kind == "metric" else "shown_text"
+        aggregates.append(f"max_by({value}, {_RECENCY}) FILTER (WHERE shown_key = '{key}') AS {key}")
+    return ordered.distinct_by_group(entries, ["run_id"], "entry_id").groupBy("run_id").agg(*map(F.expr, aggregates))
