@@ -27,7 +27,7 @@ ALIASES = {
 }
 _NUMBER_TYPES = {"hidden_size": "int", "num_layers": "int", "dropout": "double", "num_classes": "int"}
 _REQUIRED = ("hidden_size", "num_layers", "dropout")
-_DEFAULTS = {"num_classes": N_CLASSES, "experiment_name": EVALUATION_EXPERIMENT}
+_DEFAULTS_SQL = {"num_classes": str(N_CLASSES), "experiment_name": literal(EVALUATION_EXPERIMENT)}
 _FIRST_LINE = r"\A([^\n]*?)(?:\r?\n|\z)"
 
 _SIDECAR_DOCUMENT = f"""
@@ -127,7 +127,7 @@ def _complete_sql(source: str) -> str:
 
 def _chosen_sql(name: str) -> str:
     """A setting from the chosen source. A study gives numbers only."""
-    default = literal(_DEFAULTS[name]) if name in _DEFAULTS else "NULL"
+    default = _DEFAULTS_SQL.get(name, "NULL")
     from_study = f"study_{name}" if name in _NUMBER_TYPES else "NULL"
     return f"""CASE source WHEN 'sidecar' THEN nvl(sidecar_{name}, {default})
                            WHEN 'study' THEN nvl({from_study}, {default}) END AS {name}"""

@@ -1,6 +1,7 @@
 """Helpers that compare tables and build small ones."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from importlib.util import find_spec
@@ -54,13 +55,19 @@ def sql_of(query):
     return getattr(import_module(module), f"{query.__name__.upper()}_SQL", None) if find_spec(module) else None
 
 
-def run_sql(sql, data_dir):
+@contextmanager
+def relation(sql, data_dir):
+    """A DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for path in (path for path in Path(data_dir).glob("*.parquet") if path.stem in sql):
             source = path / "*.parquet" if path.is_dir() else path
             # Not a view: Parquet's column statistics leave out NaN, and DuckDB would rely on them.
             database.execute(f"CREATE TABLE {path.stem} AS FROM '{source}'")
-        result = database.sql(sql)
+        yield database.sql(sql)
+
+
+def run_sql(sql, data_dir):
+    with relation(sql, data_dir) as result:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
@@ -71,8 +78,13 @@ def assert_same_rows(actual, expected, rel_tol=1e-9, abs_tol=1e-12):
         assert _close(got, wanted, rel_tol, abs_tol), f"{got} != {wanted}"
 
 
-def assert_matches_sql(spark, query, data_dir, **options):
-    assert_same_rows(records(query(spark, str(data_dir), **options)), run_sql(sql_of(query), data_dir))
+def assert_matches_sql(spark, query, data_dir):
+    """Compare the rows, and also the widths of the integer columns, which Python's values do not show."""
+    result = query(spark, data_dir)
+    assert_same_rows(records(result), run_sql(sql_of(query), data_dir))
+    with relation(sql_of(query), data_dir) as stated:
+        narrow = [name for name, kind in zip(stated.columns, stated.types, strict=True) if str(kind) == "INTEGER"]
+    assert [name for name, kind in result.dtypes if kind == "int"] == narrow
 
 
 def _leaves(value):
