@@ -3,7 +3,6 @@
 Whatever is read more than once goes there, so that it outlives the executors that computed it.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +12,11 @@ from cardsieve.runtime import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine sees. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    """The folder that every machine sees. The session must name one, also a local session."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardsieve-"))
-    return context.getCheckpointDir()
+    return folder
 
 
 def output_folder(spark: SparkSession, name: str, chosen: str | None = None) -> str:
