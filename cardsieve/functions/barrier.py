@@ -1,5 +1,7 @@
 """Keeping a costly expression from being computed more than once per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def evaluated_once(value: Column) -> Column:
     mean parsing a document a dozen times. It never looks through a generator, even one of one row.
     """
     return F.explode(F.array(value))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` inside one expression, with the value computed once however often ``use`` reads it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

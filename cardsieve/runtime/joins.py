@@ -67,6 +67,8 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
         return f"{_SLOT_BYTES} + nvl(octet_length({value}), 0)"
     if isinstance(data_type, T.StructType):
         return " + ".join(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
+        return f"{_SLOT_BYTES}L * (1 + nvl(array_size({value}), 0))"
     if isinstance(data_type, (T.ArrayType, T.MapType, T.VariantType)):
         raise TypeError(f"Cannot bound the size of {value}, which is of type {data_type.simpleString()}")
     return str(_SLOT_BYTES)
