@@ -146,9 +146,11 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str], keys: np.ndarray, dro
 def decode_ids(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.BinaryArray:
     """The UTF-8 bytes that each list of ids spells."""
     flat = ids.flatten().fill_null(_UNKNOWN).to_numpy()
-    spelt = vocabulary.spellings.take(np.where((flat < 0) | (flat >= len(vocabulary.spellings)), vocabulary.unknown_id, flat))
+    known = (flat >= 0) & (flat < len(vocabulary.spellings))
+    spelt = vocabulary.spellings.take(np.where(known, flat, vocabulary.unknown_id))
     texts = pc.binary_join(lists_of(spelt, offsets_of(ids.value_lengths().fill_null(0).to_numpy())), b"")
-    return pc.if_else(pc.starts_with(texts, vocabulary.prefix), pc.binary_slice(texts, len(vocabulary.prefix)), texts)
+    unprefixed = pc.binary_replace_slice(texts, 0, len(vocabulary.prefix), b"")
+    return pc.if_else(pc.starts_with(texts, vocabulary.prefix), unprefixed, texts)
 
 
 class _Merger:
