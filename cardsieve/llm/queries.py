@@ -24,13 +24,15 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # The fifth of the documents whose labels no model sees, so that they can measure it.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page and every document, from a model of the documents' labelled texts.
 
     A row has either a ``page_id`` or a ``doc_id``. A document declares no language, and its source is its host.
     """
-    docs, pages = _documents(spark, data_dir), spread(read_table(spark, data_dir, "pages"))
+    docs, pages = _documents(spark, data_dir), for_text_work(read_table(spark, data_dir, "pages"))
     page_key = F.expr("struct(bigint(NULL) AS doc_id, page_id) AS key")
     evidence = pages.select(page_key, *language.page_evidence()).unionByName(
         docs.selectExpr("struct(doc_id, bigint(NULL) AS page_id) AS key", "text", "NULL AS declared", "source AS host")
@@ -41,9 +43,9 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to web archives, copies as revisits, and list what reading the archives gives back."""
-    chunks = warc.chunk_records(warc.page_records(spread(read_table(spark, data_dir, "pages"))))
+    chunks = warc.chunk_records(warc.page_records(for_text_work(read_table(spark, data_dir, "pages"))))
     manifest = warc.write_archives(chunks, output_folder(spark, "warc", output_dir))
-    return warc.page_inventory(warc.read_archives(manifest))
+    return warc.page_inventory(warc.read_archives(manifest)).drop("url")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +118,16 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def for_text_work(table: DataFrame) -> DataFrame:
+    """Give all cores a share of a table, and have its texts reach Python in batches of 4 MB.
+
+    That sets the session's batch size, unless it has one. At Spark's default of 64 MB, the copies of a
+    batch on its way take hundreds of megabytes per task outside the heap.
+    """
+    if table.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        table.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
+    return spread(table)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "documents"))
+    return for_text_work(read_table(spark, data_dir, "documents"))
