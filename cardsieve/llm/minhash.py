@@ -4,15 +4,21 @@ Each document gets a few short collections of minhashes, and every *pair* of col
 table (Andoni and Indyk, 2006). 18 collections of 3 thus give 153 tables of 6 rows from 54 minhashes instead
 of 918. Documents that share a bucket are candidates, and a link stands only once the full sets confirm it.
 
-Buckets are never expanded into their pairs. Equal sets are merged first. Then each member is tried against
-the leaders of its buckets, which joins a group of near copies in linear time. Only buckets that still span
+The tables are searched in two levels (Sundaram et al., 2013). Documents are shuffled by one half of a key and
+match the other half inside the task, so each travels at most 18 times. Only a crowded half is split by whole keys.
+
+Buckets are never expanded into their pairs. Equal sets are merged first. Then each document is tried against
+the leaders of its halves, which joins a group of near copies in linear time. Only halves that still span
 several components are searched further, in bounded tiles, until no pair between components is left untried.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,7 +28,7 @@ from cardsieve.errors import ConfigurationError
 from cardsieve.functions.shipping import ship_with_tasks
 from cardsieve.llm.batches import lists_of, scramble, text_slices, whole_text
 from cardsieve.llm.components import connected_components
-from cardsieve.llm.shingles import minhashes, narrowed, parity_sketch, shared_count, shingle_sets
+from cardsieve.llm.shingles import Sketches, minhashes, parity_sketch, shared_count, shingle_sets
 from cardsieve.runtime.joins import lookup, salted_join
 from cardsieve.runtime.workspace import staged
 
@@ -69,14 +75,14 @@ def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     signed = staged(_signatures(texts, settings))
 
-    first = F.min(F.struct(F.col("doc_id").alias("node"), "text_hash", "n_shingles", "halves")).alias("first")
+    first = F.expr("min(struct(doc_id AS node, text_hash, n_shingles, n_rows, halves)) AS first")
     by_set = signed.where("n_shingles > 0").groupBy("set_digest").agg(first, F.count("*").alias("copies"))
     nodes = staged(by_set.select("set_digest", "copies", "first.*"))
     labels = _components(texts, nodes, settings)
 
     joined = nodes.select("set_digest", "copies", "node").join(labels, "node", "left")
     grouped = joined.where("copies > 1 OR component IS NOT NULL").selectExpr("set_digest", "nvl(component, node) AS c")
-    found = lookup(signed.select("doc_id", "n_shingles", "n_rows", "set_digest"), staged(grouped), ["set_digest"], "left")
+    found = lookup(signed.drop("halves"), staged(grouped), ["set_digest"], "left")
     found = found.withColumn("component_id", F.nvl("c", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.expr("doc_id = component_id AS kept"), "n_rows")
 
@@ -122,24 +128,15 @@ def _signatures(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 
 def _seats(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that it shares with another, and the bucket's smallest node, its ``leader``."""
-    halves = nodes.select("node", "n_shingles", F.explode("halves").alias("half"))
-    # A key can be shared only if both its halves are, so most documents form no key at all.
-    shared = staged(halves.groupBy("half").count().where("count > 1").select("half"))
-    useful = lookup(halves, shared, ["half"], "semi").groupBy("node", "n_shingles")
-    useful = staged(useful.agg(F.sort_array(F.collect_list("half")).alias("halves")).where("size(halves) > 1"))
-    firsts = useful.selectExpr("*", "posexplode(halves) AS (position, first)")
-    both = firsts.selectExpr("*", "explode(slice(halves, position + 2, size(halves))) AS second")
-    seats = both.select("node", "n_shingles", F.xxhash64("first", "second").alias("bucket"))
-
-    # A small group of near copies fills many tables in the same way; one bucket per roster is enough.
-    roster = F.bit_xor(F.xxhash64("node")).alias("roster")
-    buckets = seats.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"), roster)
-    buckets = buckets.where("size > 1").groupBy("leader", "size", "roster").agg(F.min("bucket").alias("bucket"))
-    return lookup(seats, staged(buckets.select("bucket", "leader")), ["bucket"])
-
-
-def _candidate_sets(texts: DataFrame, nodes: DataFrame, seats: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """A row per ``node`` that shares two halves or more, with its ``seats``: position, half and smallest holder."""
+    halves = nodes.selectExpr("node", "text_hash", "n_shingles", "n_rows", "posexplode(halves) AS (position, half)")
+    holders = halves.groupBy("half").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
+    shared = lookup(halves, staged(holders.where("count > 1").drop("count")), ["half"])
+    seats = F.expr("collect_list(struct(position, half, leader)) AS seats")
+    return shared.groupBy("node", "text_hash", "n_shingles", "n_rows").agg(seats).where("size(seats) > 1")
+
+
+def _candidate_sets(texts: DataFrame, seated: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The full set and the sketch of every seated node. Sets outweigh their texts, so no others are stored."""
 
     def summarise(batches):
@@ -149,31 +146,34 @@ def _candidate_sets(texts: DataFrame, nodes: DataFrame, seats: DataFrame, settin
                 shingles, sketches = [own.tobytes() for own in sets], [parity_sketch(own).tobytes() for own in sets]
                 yield pa.record_batch({"node": batch["doc_id"][rows], "shingles": shingles, "sketch": sketches})
 
-    seated = nodes.join(seats.select("node").distinct(), "node").selectExpr("node AS doc_id", "text_hash")
-    chosen = lookup(texts, staged(seated), ["doc_id", "text_hash"], "semi")
-    return chosen.mapInArrow(summarise, "node bigint, shingles binary, sketch binary").dropDuplicates(["node"])
+    chosen = lookup(texts, seated.selectExpr("node AS doc_id", "text_hash"), ["doc_id", "text_hash"], "semi")
+    sets = chosen.mapInArrow(summarise, "node bigint, shingles binary, sketch binary")
+    return sets if seated.where("n_rows > 1").isEmpty() else sets.dropDuplicates(["node"])
 
 
 def _components(texts: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The ``component`` of every ``node`` that has a confirmed link."""
-    seats = staged(_seats(nodes))
-    sets = staged(_candidate_sets(texts, nodes, seats, settings))
+    seated = staged(_seats(nodes))
+    sets = staged(_candidate_sets(texts, seated, settings))
+    seats = seated.select("node", "n_shingles", F.inline("seats"))
 
-    led = seats.where("node != leader").groupBy("node", "leader").count()
+    led = seats.where("node != leader").repartition("node").groupBy("node", "leader").count().where("count > 1")
     led = led.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "leader")))
     pairs = staged(led.where(F.col("place") <= _LEADERS_TRIED).selectExpr("node AS a", "leader AS b"))
     labels = connected_components(_confirmed(pairs, sets, settings))
 
     # A member proposes its likeliest partners first. Those left over get their turn unless they have joined it.
-    n_partners = 2
-    while not (proposals := staged(_proposals(seats, labels, sets, n_partners, settings))).isEmpty():
-        links = _confirmed(staged(proposals.select("a", "b").distinct()), sets, settings)
+    for n_partners in (2 * 16**turn for turn in count()):
+        placed = _placed(seats, labels, nodes, settings).join(sets.select("node", "sketch"), "node")
+        proposals = staged(_proposals(placed.join(nodes.select("node", "halves"), "node"), n_partners, settings))
+        if proposals.isEmpty():
+            break
+        links = _confirmed(proposals.select("a", "b"), sets, settings)
         labels = connected_components(links.union(labels))
-        unfinished = proposals.where("has_more").select("bucket")
+        unfinished = proposals.where("has_more").select("half")
         if unfinished.isEmpty():
             break
-        seats = staged(lookup(seats, unfinished.distinct(), ["bucket"], "semi"))
-        n_partners *= 16
+        seats = staged(lookup(seats, unfinished.distinct(), ["half"], "semi"))
     return labels
 
 
@@ -195,66 +195,78 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) ->
     return salted_join(pairs, sets_of("b"), ["b"], "inner").join(sets_of("a"), "a").mapInArrow(confirm, pairs.schema)
 
 
-def _proposals(
-    seats: DataFrame, labels: DataFrame, sets: DataFrame, n_partners: int, settings: MinHashSettings
-) -> DataFrame:
-    """Pairs (bucket, a, b) in different components that their sketches do not rule out.
+def _placed(seats: DataFrame, labels: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The members of every ``bucket`` that spans components: a half, or a whole key where its half is crowded.
 
-    A bucket's largest component is its core, and the other members are outsiders. Both are cut into blocks.
-    Each block of outsiders meets every block in a tile, while blocks of the core need not meet each other.
+    ``position`` and ``second`` say which collections the bucket's members agree in; for a half they are equal.
     """
-    members = seats.join(labels, "node", "left").withColumn("component", F.nvl("component", "node"))
-    members = staged(members.select("bucket", "node", "n_shingles", "component"))
+    members = seats.drop("leader").join(labels, "node", "left").withColumn("component", F.nvl("component", "node"))
+    members = staged(members)
+    by_half = _with_blocks(members.selectExpr("*", "half AS bucket", "position AS second"), settings)
+    crowded = by_half.where("outer_blocks > 1").select(*members.columns)
+    if crowded.isEmpty():
+        return by_half
+    keys = crowded.join(nodes.select("node", "halves"), "node").selectExpr("*", "posexplode(halves) AS (second, other)")
+    keys = keys.where("second > position").selectExpr(*members.columns, "xxhash64(half, other) AS bucket", "second")
+    return by_half.where("outer_blocks = 1").unionByName(_with_blocks(staged(keys), settings))
+
+
+def _with_blocks(members: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Keep the buckets with members outside their largest component, the ``core``, and count the blocks of both."""
     parts = members.groupBy("bucket", "component").agg(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
     block_weight = settings.block_members * _MEMBER_WEIGHT
-    mixed = parts.groupBy("bucket").agg(
+    buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("core"),
         F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer_blocks"),
     )
-    placed = lookup(members, staged(mixed.where("outer_blocks > 0")), ["bucket"]).selectExpr(
+    return lookup(members, staged(buckets.where("outer_blocks > 0")), ["bucket"])
+
+
+def _proposals(placed: DataFrame, n_partners: int, settings: MinHashSettings) -> DataFrame:
+    """Candidates (half, a, b) in different components that their sketches do not rule out.
+
+    Each block from outside a bucket's core meets every block in a tile. Blocks of the core need not meet.
+    """
+    tiled = placed.selectExpr(
         "*",
         "component != core AS outsider",
         "if(outsider, pmod(xxhash64(node), outer_blocks), outer_blocks + pmod(xxhash64(node), core_blocks)) AS block",
     )
-    tiled = placed.join(sets.select("node", "sketch"), "node").selectExpr(
-        "*", "explode(sequence(0, outer_blocks + if(outsider, core_blocks, 0) - 1)) AS other"
-    )
+    tiled = tiled.selectExpr("*", "explode(sequence(0, outer_blocks + if(outsider, core_blocks, 0) - 1)) AS other")
     tiled = tiled.selectExpr(
-        *("bucket", "least(block, other) AS low", "greatest(block, other) AS high"),
-        *("block", "node", "component", "n_shingles", "sketch"),
+        "struct(bucket, half, position, second, least(block, other) AS low, greatest(block, other) AS high) AS tile",
+        *("block", "node", "component", "n_shingles", "halves", "sketch"),
     )
 
     def propose(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, n_partners, settings.min_percent)
+        found = _search_tile(tile, n_partners, settings.min_percent)
+        a, b, has_more = np.array(list(found), np.int64).reshape(-1, 3).T
+        return pa.table({"half": pa.repeat(tile["tile"][0]["half"], len(a)), "a": a, "b": b, "has_more": has_more > 0})
 
-    schema = "bucket bigint, a bigint, b bigint, has_more boolean"
-    return tiled.groupBy("bucket", "low", "high").applyInArrow(propose, schema)
+    return tiled.groupBy("tile").applyInArrow(propose, "half bigint, a bigint, b bigint, has_more boolean")
 
 
-def _search_tile(tile: pa.Table, n_partners: int, min_percent: int) -> pa.Table:
-    """For each member of a tile's low block, its likeliest partners in the high block."""
+def _search_tile(tile: pa.Table, n_partners: int, min_percent: int) -> Iterator[tuple[int, int, bool]]:
+    """Each member of a tile's low block with its likeliest partners in the high one, and whether it has more."""
+    key = tile["tile"][0].as_py()
     nodes, components, sizes, blocks = (tile[name].to_numpy() for name in ("node", "component", "n_shingles", "block"))
-    sketches = [np.frombuffer(own, np.uint64) for own in tile["sketch"].to_pylist()]
-    widths = np.array([len(own) for own in sketches])
-    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    by_width = [high[widths[high] == width] for width in np.unique(widths[high])]
-    stacks = [np.stack([sketches[row] for row in rows]) for rows in by_width]
-
-    found = []
-    for row in low:
-        partners = []
-        for rows, stack in zip(by_width, stacks, strict=True):
-            # The most shingles that similar sets of these sizes can differ in.
-            allowed = (100 - min_percent) * (sizes[row] + sizes[rows]) // (100 + min_percent)
-            tried = np.flatnonzero((abs(sizes[rows] - sizes[row]) <= allowed) & (components[rows] != components[row]))
-            if len(tried):
-                width = min(widths[row], stack.shape[1])
-                theirs = np.bitwise_xor.reduce(stack[tried].reshape(len(tried), -1, width), axis=1)
-                differing = np.bitwise_count(theirs ^ narrowed(sketches[row], width)).sum(axis=1, dtype=np.int64)
-                close = differing <= allowed[tried]
-                partners += zip((differing - allowed[tried])[close].tolist(), nodes[rows[tried[close]]].tolist())
-        found += [(nodes[row], partner, len(partners) > n_partners) for _, partner in sorted(partners)[:n_partners]]
-
-    a, b, has_more = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.table({"bucket": np.full(len(a), tile["bucket"][0].as_py()), "a": a, "b": b, "has_more": has_more > 0})
+    low, high = np.flatnonzero(blocks == key["low"]), np.flatnonzero(blocks == key["high"])
+    halves = pc.list_flatten(tile["halves"]).to_numpy().reshape(len(tile), -1).T
+
+    # A pair is a candidate in the table of the first two collections that it agrees in, and nowhere else.
+    agreed = halves[:, low, None] == halves[:, None, high]
+    agreed[key["position"]] = False
+    candidates = agreed[key["second"] :].any(axis=0) & ~agreed[: key["second"]].any(axis=0)
+    # The most shingles that similar sets of these sizes can differ in.
+    allowed = (100 - min_percent) * (sizes[low, None] + sizes[high]) // (100 + min_percent)
+    candidates &= (components[low, None] != components[high]) & (abs(sizes[low, None] - sizes[high]) <= allowed)
+    if not candidates.any():
+        return
+
+    sketches = Sketches(tile["sketch"].to_pylist())
+    for row in np.flatnonzero(candidates.any(axis=1)):
+        others = high[candidates[row]]
+        excess = sketches.differences(low[row], others) - allowed[row, candidates[row]]
+        partners = nodes[others[np.lexsort((nodes[others], excess))[: np.count_nonzero(excess <= 0)]]]
+        yield from ((nodes[low[row]], partner, len(partners) > n_partners) for partner in partners[:n_partners])

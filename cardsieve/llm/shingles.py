@@ -58,9 +58,30 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips & 1).view(np.uint64)
 
 
-def narrowed(sketch: np.ndarray, n_words: int) -> np.ndarray:
-    """The sketch that the same set has in fewer words."""
-    return sketch if len(sketch) == n_words else np.bitwise_xor.reduce(sketch.reshape(-1, n_words))
+class Sketches:
+    """Parity sketches, stacked by their width so that one can be compared with many at once."""
+
+    def __init__(self, sketches: list[bytes]) -> None:
+        self._widths = np.array([len(own) // 8 for own in sketches])
+        self._places, self._stacks = np.empty_like(self._widths), {}
+        for width in np.unique(self._widths):
+            rows = np.flatnonzero(self._widths == width)
+            self._places[rows] = np.arange(len(rows))
+            self._stacks[width] = np.frombuffer(b"".join(sketches[row] for row in rows), np.uint64).reshape(-1, width)
+
+    def differences(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The fewest shingles in which one set can differ from each of some others."""
+        found = np.empty(len(others), np.int64)
+        for width in np.unique(self._widths[others]):
+            chosen, common = self._widths[others] == width, min(width, self._widths[row])
+            differing = self._folded(others[chosen], common) ^ self._folded(np.array([row]), common)
+            found[chosen] = np.bitwise_count(differing).sum(axis=1)
+        return found
+
+    def _folded(self, rows: np.ndarray, width: int) -> np.ndarray:
+        """The sketches that some sets of one width have at a smaller one."""
+        stack = self._stacks[self._widths[rows[0]]][self._places[rows]]
+        return np.bitwise_xor.reduce(stack.reshape(len(rows), -1, width), axis=1)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
