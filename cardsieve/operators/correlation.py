@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.numeric import vector
+from cardsieve.functions.numeric import finite, finite_sql, vector
 from cardsieve.functions.significance import correlation_p_value
-from cardsieve.functions.sql_text import text_at
+from cardsieve.functions.sql_text import array_literal, text_at
 from cardsieve.operators import pair_moments
+from cardsieve.runtime.session import small_table
 
 # The smallest |r| that earns each grade; anything lower is weak.
 STRENGTHS = {"Very Strong": 0.9, "Strong": 0.7, "Moderate": 0.5}
 HIGH_CORRELATION = STRENGTHS["Strong"]
 SIGNIFICANCE_LEVEL = 0.05
 
+_PAIR = "OVER (PARTITION BY `group`, i, j)"
+# The squares of values up to this, and down to its reciprocal, are safe to sum.
+_SAFE_MAGNITUDE = 1e120
+
 
 def vector_correlations(df: DataFrame, values: str, by: str | None = None) -> DataFrame:
     """``n_pairs`` and ``r`` for all positions ``i <= j`` of an array column, per value of ``by``.
@@ -26,26 +31,32 @@ def vector_correlations(df: DataFrame, values: str, by: str | None = None) -> Da
     rows = df.select(group.alias("group"), F.col(values).cast("array<double>").alias("values"))
     group_type = rows.schema["group"].dataType.simpleString()
     partials = rows.mapInArrow(pair_moments.partition_moments, f"`group` {group_type}, {pair_moments.SCHEMA}")
-    pairs = partials.selectExpr("*", _gap_sql("i"), _gap_sql("j")).groupBy("group", "i", "j").agg(
-        F.expr("sum(n) AS n_pairs"),
-        F.expr(f"try_divide(sum(products + n * gap_i * gap_j), {_spread_sql('i')} * {_spread_sql('j')}) AS r"),
+    partials = partials.selectExpr("*", *map(_gap_sql, "ij")).withColumns(_in_units("i") | _in_units("j"))
+    products = "sum(r * spread_i * spread_j + n * gap_i * gap_j)"
+    pairs = partials.groupBy("group", "i", "j").agg(
+        F.expr("sum(n) AS n_pairs"), F.expr(f"try_divide({products}, {_spread_sql('i')} * {_spread_sql('j')}) AS r")
     )
-    tidy = "CASE WHEN r IS NULL THEN NULL WHEN i = j THEN 1D ELSE greatest(-1D, least(1D, r)) END"
+    tidy = "CASE WHEN r IS NULL OR isnan(r) THEN NULL WHEN i = j THEN 1D ELSE greatest(-1D, least(1D, r)) END"
     pairs = pairs.withColumn("r", F.expr(tidy))
     return pairs.withColumnRenamed("group", by) if by else pairs.drop("group")
 
 
 def _gap_sql(side: str) -> str:
     """How far a partition's mean of one side of a pair lies from the mean over all partitions."""
-    pair = "OVER (PARTITION BY `group`, i, j)"
-    return f"mean_{side} - try_divide(sum(n * mean_{side}) {pair}, sum(n) {pair}) AS gap_{side}"
+    return f"mean_{side} - try_divide(sum(n * mean_{side}) {_PAIR}, sum(n) {_PAIR}) AS gap_{side}"
+
+
+def _in_units(side: str) -> dict[str, Column]:
+    """One side's spreads and gaps relative to the largest of them, so that their squares cannot overflow."""
+    unit = f"max(greatest(spread_{side}, if(n > 0, abs(gap_{side}), 0))) {_PAIR}"
+    return {name: F.expr(f"if(n > 0, try_divide({name}, {unit}), 0)") for name in (f"spread_{side}", f"gap_{side}")}
 
 
 def _spread_sql(side: str) -> str:
     """The root of one side's sum of squares; null if it varies neither within a partition nor between two."""
     mean = f"if(n > 0, mean_{side}, NULL)"
-    varies = f"max(squares_{side}) > 0 OR min({mean}) < max({mean})"
-    return f"CASE WHEN {varies} THEN sqrt(sum(squares_{side} + n * gap_{side} * gap_{side})) END"
+    varies = f"max(spread_{side}) > 0 OR min({mean}) < max({mean})"
+    return f"CASE WHEN {varies} THEN sqrt(sum(spread_{side} * spread_{side} + n * gap_{side} * gap_{side})) END"
 
 
 def column_correlations(df: DataFrame, columns: Sequence[str], by: str | None = None) -> DataFrame:
@@ -89,7 +100,22 @@ def high_correlations(pairs: DataFrame, threshold: float = HIGH_CORRELATION) ->
 
 
 def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
-    """Each column's correlation with the label, placed by descending ``|r|``."""
-    with_label = column_correlations(df, [*columns, label]).where(f"i < j AND j = {len(columns)}")
-    place = F.row_number().over(Window.orderBy(F.abs("r").desc_nulls_last(), "i"))
-    return with_label.select(F.expr("feature_1 AS feature"), "n_pairs", "r", place.alias("place"))
+    """Each column's correlation with the label, placed by descending ``|r|``.
+
+    One aggregate does it, unless that finds values too extreme to square. It is then repeated in their units.
+    """
+    cells = df.select(finite(label).alias("y"), F.posexplode(vector(columns)).alias("i", "x"))
+    cells = cells.where(f"y IS NOT NULL AND {finite_sql('x')} IS NOT NULL")
+    r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    measures = ["count(*) AS n_pairs", f"{r} AS r", "max(abs(x)) AS x", "max(abs(y)) AS y"]
+    found = {row.i: row for row in cells.groupBy("i").agg(*map(F.expr, measures)).collect()}
+
+    units = {side: [found[i][side] or 1.0 if i in found else 1.0 for i in range(len(columns))] for side in "xy"}
+    if not all(1 / _SAFE_MAGNITUDE < unit < _SAFE_MAGNITUDE for own in units.values() for unit in own):
+        cells = cells.withColumns({side: F.expr(f"{side} / {array_literal(own)}[i]") for side, own in units.items()})
+        found = {row.i: row for row in cells.groupBy("i").agg(*map(F.expr, measures)).collect()}
+
+    rows = [(i, name, *(found[i][1:3] if i in found else (0, None))) for i, name in enumerate(columns)]
+    table = small_table(df.sparkSession, rows, "i int, feature string, n_pairs bigint, r double")
+    table = table.withColumn("r", F.expr("CASE WHEN r IS NOT NULL THEN greatest(-1D, least(1D, r)) END"))
+    return table.withColumn("place", F.row_number().over(Window.orderBy(F.abs("r").desc_nulls_last(), "i"))).drop("i")

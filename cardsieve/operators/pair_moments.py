@@ -13,10 +13,13 @@ import pyarrow.compute as pc
 
 from cardsieve.functions.shipping import ship_with_tasks
 
-SCHEMA = "i int, j int, n bigint, mean_i double, mean_j double, squares_i double, squares_j double, products double"
+# A spread is the root of a sum of squares. Unlike the sum, it fits a double whenever the values do.
+SCHEMA = "i int, j int, n bigint, mean_i double, mean_j double, spread_i double, spread_j double, r double"
 
 # A spread this small against the raw squares may be rounding noise, so the pair is recomputed.
 _CANCELLATION = 1e-6
+# Values beyond this binary exponent, either way, are squared in extended precision.
+_SAFE_EXPONENT = 400
 
 ship_with_tasks(__name__)
 
@@ -42,9 +45,12 @@ def partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             totals[group] = _merged(totals[group], moments) if group in totals else moments
     for group, (n, mean, squares, products) in totals.items():
         i, j = (index.astype(np.int32) for index in np.triu_indices(len(n)))
-        sides = {"mean_i": mean[i, j], "mean_j": mean[j, i], "squares_i": squares[i, j], "squares_j": squares[j, i]}
-        keys = {"group": pa.repeat(group, len(i)), "i": i, "j": j}
-        yield pa.record_batch({**keys, "n": n[i, j].astype(np.int64), **sides, "products": products[i, j]})
+        spread = np.sqrt(np.maximum(squares, 0))
+        both = spread[i, j] * spread[j, i]
+        sides = {"mean_i": mean[i, j], "mean_j": mean[j, i], "spread_i": spread[i, j], "spread_j": spread[j, i]}
+        sides["r"] = np.divide(products[i, j], both, out=np.zeros_like(both), where=both != 0)
+        keys = {"group": pa.repeat(group, len(i)), "i": i, "j": j, "n": n[i, j].astype(np.int64)}
+        yield pa.record_batch(keys | {name: values.astype(np.float64) for name, values in sides.items()})
 
 
 def _as_matrix(lists: pa.ListArray) -> np.ndarray:
@@ -57,6 +63,8 @@ def _as_matrix(lists: pa.ListArray) -> np.ndarray:
 
 def _moments(matrix: np.ndarray) -> Moments:
     present = np.isfinite(matrix)
+    if np.abs(np.frexp(matrix)[1]).max(initial=0, where=present) > _SAFE_EXPONENT:
+        matrix = matrix.astype(np.longdouble)
     # Measuring from one of a column's own values keeps sums small, and a constant column exactly 0.
     origin = np.where(present.any(axis=0), matrix[present.argmax(axis=0), np.arange(matrix.shape[1])], 0.0)
     shifted = np.where(present, matrix - origin, 0.0)

@@ -84,3 +84,16 @@ def test_significance_of_every_pair(spark, awkward_dir):
         assert row["p_value"] == (None if p_value is None else pytest.approx(p_value, rel=1e-5, abs=1e-100))
         assert row["significant"] == (p_value is not None and p_value <= 0.05)
         assert row["significant_r"] == (row["r"] if row["significant"] else None)
+
+
+def test_extreme_magnitudes_leave_correlations_as_they_are(spark):
+    x, y = np.random.default_rng(0).normal(size=(2, 400))
+    y += x
+    columns = {"y": y, "x": x, "huge": x * 1e200, "tiny": x * 1e-200, "outlier": np.append(1e160, x[1:])}
+    table = spark.createDataFrame(pa.table(columns)).repartition(3)
+    expected = dict.fromkeys(["x", "huge", "tiny"], np.corrcoef(x, y)[0, 1])
+    expected["outlier"] = np.corrcoef(np.arange(400) == 0, y)[0, 1]
+    pairs = correlation.column_correlations(table, list(columns)).where("i = 0 AND j > 0")
+    assert dict(pairs.select("feature_2", "r").collect()) == pytest.approx(expected, rel=1e-9)
+    with_label = correlation.label_correlations(table, list(expected), "y")
+    assert dict(with_label.select("feature", "r").collect()) == pytest.approx(expected, rel=1e-9)
