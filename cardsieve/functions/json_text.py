@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardsieve.functions.barrier import evaluated_once
+from cardsieve.functions.barrier import bind, evaluated_once
+from cardsieve.functions.csv_text import decimal_sql
 
 # What the parser makes of a bare NaN in a field that is declared as text.
 NAN_AS_TEXT = '"NaN"'
@@ -16,11 +17,16 @@ def is_json_object(text: Column | str) -> Column:
     """True if the text is exactly one complete JSON object.
 
     ``from_json`` stops after the first value and gives nulls for broken and for empty objects
-    alike. Reading the text as the first of two array elements exposes both cases.
+    alike. Reading the text as the first of two array elements exposes both cases. The second holds
+    the text's own hash, which the text cannot forge.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    parsed = F.from_json(framed, "array<struct<_end: boolean>>", _OPTIONS)
-    return parsed.eqNullSafe(F.expr("array(struct(boolean(NULL) AS _end), struct(true AS _end))"))
+    seal = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"_end":'), seal, F.lit("}]"))
+
+    def is_sealed(parsed: Column) -> Column:
+        return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)["_end"].eqNullSafe(seal)
+
+    return bind(F.from_json(framed, "array<struct<_end: string>>", _OPTIONS), is_sealed)
 
 
 def parse_object(text: Column | str, schema: str) -> Column:
@@ -33,3 +39,8 @@ def json_number(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     number = F.try_variant_get(value, "$", "double")
     return F.when(~kind.isin("STRING", "BOOLEAN") & ~F.isnan(number), number)
+
+
+def typed_sql(text: str, kind: str) -> str:
+    """SQL for a member that was read as text, in its type. Numbers may be quoted; whole ones are truncated."""
+    return text if kind == "string" else f"try_cast({decimal_sql(f'trim({text})')} AS {kind})"

@@ -63,7 +63,8 @@ BUNDLE_DOCUMENT = """
     diagnostics struct<feature_mismatch: struct<extra: array<string>>, chosen_pos_index: int>,
     metrics_argmax map<string, variant>, metrics_threshold_sweep map<string, variant>
 """
-STUDY_DOCUMENT = f"""
+# Parameters are read as text, since their numbers may be quoted.
+STUDY_DOCUMENT = """
     study_name string, best_params map<string, string>,
-    trials array<struct<number: bigint, value: double, params: {TRIAL_PARAMS}, state: string>>
+    trials array<struct<number: bigint, value: double, params: map<string, string>, state: string>>
 """

@@ -113,3 +113,9 @@ def test_a_model_gets_its_own_scaling_from_data_that_another_scaler_prepared(spa
 def test_a_scaler_names_the_features_that_a_table_lacks(spark):
     with pytest.raises(SchemaError, match="features: a, b"):
         sequences.with_single_step_input(spark.range(1), Scaler.identity(["a", "id", "b"]))
+
+
+def test_only_whole_numbers_are_classes(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("txn_id,label\n0,0.9\n1,1.7\n2,1.0\n3,0\n4,1e30\n5,NaN\n")
+    raw = prepare.read_raw(spark, f"{tmp_path}/raw.csv", prepare.PrepareSettings())
+    assert [label for _, label in sorted(raw.collect())] == [None, None, 1, 0, None, None]
