@@ -2,9 +2,11 @@
 
 Every batch writes a folder of its own, which counts only once Spark has marked it as complete. A batch
 that is replayed after a stop therefore adds nothing, and it can read the table as it stood before.
+Batches are numbered from 0 without gaps, so a batch knows the folders that it needs without listing any.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,13 +16,11 @@ from pyspark.sql import functions as F
 from cardsieve.runtime import files
 from cardsieve.runtime.joins import lookup, table_bytes
 from cardsieve.runtime.session import small_table
-from cardsieve.runtime.workspace import checkpointed
 
 
 class _Folder(NamedTuple):
-    """A complete folder and the batches that it covers."""
+    """A folder, and the first of the batches that it covers."""
 
-    last: int
     first: int
     path: str
 
@@ -31,24 +31,12 @@ class _BatchTable:
     path: str
     schema: str
 
-    def _folders(self, before: int | None) -> list[_Folder]:
-        """The folders that together cover each complete batch once, newest first."""
-        complete = []
-        for marker in files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            first, _, last = path.rpartition("=")[2].partition("_to_")
-            complete.append(_Folder(int(last or first), int(first), path))
-        folders = []
-        for folder in sorted(complete, reverse=True):
-            if before is None or folder.last < before:
-                folders.append(folder)
-                before = folder.first
-        return folders
-
-    def _read(self, folders: list[_Folder], schema: str) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
+    def _complete_paths(self) -> list[str]:
+        markers = files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+    def _read(self, paths: list[str], schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -59,61 +47,67 @@ class AppendTable(_BatchTable):
         """Add a batch's rows, unless that batch is there already."""
         _write_once(rows, f"{self.path}/batch={batch_id}")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all complete batches, or of those before a given one."""
-        return self._read(self._folders(before), self.schema)
-
-    def unseen(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
-        """Those of a batch's ``rows`` whose key no earlier batch has stored."""
-        if not self._folders(batch_id):
-            return rows
-        seen = _matching(self.read(batch_id).select(*key), rows.select(*key))
-        return lookup(rows, checkpointed(seen), key, "left_anti")
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        return self._read(self._complete_paths(), self.schema)
 
 
 @dataclass(frozen=True)
 class KeyedTable(_BatchTable):
-    """A table with one row per key, which batches insert or replace.
+    """A table with one row per key, which batches insert or update.
 
-    A batch writes only its own rows, and readers take the newest row of each key: the greatest in
-    ``newest_by``, then the one from the latest batch. To keep reads short, every 8th batch also takes
-    in the 7 before it, every 64th the 63 before it, and so on. Folders that were taken in are never
-    read again, and can be left to a retention policy.
+    A batch writes only its own rows. Readers take the newest row of each key: the greatest in ``newest_by``,
+    then the one from the latest batch. Or they let ``combine`` reduce a key's rows to one, in any grouping.
+    To keep reads short, every 8th batch also takes in the 7 before it, every 64th the 63 before it, and so on.
+    Folders that were taken in are never read again, and can be left to a retention policy.
     """
 
     key: Sequence[str]
     newest_by: Sequence[str] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
     merge_every: int = 8
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, at most one per key."""
-        rows = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        span = 1
-        while (batch_id + 1) % (span * self.merge_every) == 0:
-            span *= self.merge_every
-        if span == 1:
-            _write_once(rows, f"{self.path}/batch={batch_id}")
-        else:
-            first = batch_id + 1 - span
-            earlier = self._versions([folder for folder in self._folders(batch_id) if folder.last >= first])
-            _write_once(self._newest(earlier.unionByName(rows)), f"{self.path}/batch={first}_to_{batch_id}")
+        stamp, folder = F.lit(batch_id).cast("bigint"), self._folder_of(batch_id)
+        if folder.first < batch_id:
+            earlier = self._versions(self._paths(batch_id, folder.first))
+            rows = self._current(earlier.unionByName(rows.withColumn("_batch_id", stamp)))
+        _write_once(rows.withColumn("_batch_id", stamp), folder.path)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; optionally as they were before a batch, or only those that match ``keys``."""
-        folders = self._folders(before)
-        versions = self._versions(folders)
-        if folders and keys is not None:
+        paths = self._paths(self.next_batch_id() if before is None else before)
+        versions = self._versions(paths)
+        if paths and keys is not None:
             versions = _matching(versions, keys)
-        return (self._newest(versions) if len(folders) > 1 else versions).drop("_batch_id")
+        return (self._current(versions) if len(paths) > 1 else versions).drop("_batch_id")
 
     def next_batch_id(self) -> int:
         """The number after the last complete batch."""
-        return max((folder.last + 1 for folder in self._folders(None)), default=0)
+        return max((int(re.search(r"\d+$", path)[0]) + 1 for path in self._complete_paths()), default=0)
 
-    def _versions(self, folders: list[_Folder]) -> DataFrame:
-        return self._read(folders, f"{self.schema}, _batch_id bigint")
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _folder_of(self, batch_id: int) -> _Folder:
+        span = 1
+        while (batch_id + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        first = batch_id + 1 - span
+        return _Folder(first, f"{self.path}/batch={batch_id if span == 1 else f'{first}_to_{batch_id}'}")
+
+    def _paths(self, before: int, first: int = 0) -> list[str]:
+        """The folders that together cover each batch from ``first`` up to ``before`` once."""
+        paths = []
+        while before > first:
+            before, path = self._folder_of(before - 1)
+            paths.append(path)
+        return paths
+
+    def _versions(self, paths: list[str]) -> DataFrame:
+        return self._read(paths, f"{self.schema}, _batch_id bigint")
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        if self.combine:
+            return self.combine(versions)
         recency = Window.partitionBy(*self.key).orderBy(*map(F.desc, (*self.newest_by, "_batch_id")))
         return versions.withColumn("_age", F.row_number().over(recency)).where("_age = 1").drop("_age")
 

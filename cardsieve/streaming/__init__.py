@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 No job uses a watermark: a row counts however late it comes. Each job keeps its progress beside its
-tables, so starting it again with the same output folder resumes where it stopped.
+tables, so starting it again with the same output folder resumes where it stopped. What a job must
+remember is in Spark's state store or is merged when its table is read, so a batch costs what its own rows cost.
 """

@@ -7,10 +7,10 @@ from cardsieve.defaults import PATIENCE
 from cardsieve.functions.numeric import finite
 from cardsieve.operators import studies, tracking
 from cardsieve.runtime.session import reused
-from cardsieve.sources.batch_tables import AppendTable, KeyedTable
+from cardsieve.sources.batch_tables import KeyedTable
+from cardsieve.streaming.curves import changed_pages
 from cardsieve.streaming.job import StreamJob
 
-_TRIALS = "study_id bigint, trial_number bigint, objective double"
 _STUDIES = "study_id bigint, n_trials bigint, n_scored bigint, best_trial_number bigint, best_value double"
 _RUN_STATE = """
     run_id bigint, kind string, entry_key string, entry_id bigint, experiment string,
@@ -23,24 +23,15 @@ _SIGNALS = """
 
 
 def leading_trials(trials: DataFrame, output_dir: str) -> StreamJob:
-    """Keep each study's trial counts and best trial. A table of the trials seen screens out late copies."""
-    spark = trials.sparkSession
-    seen = AppendTable(spark, f"{output_dir}/trials", _TRIALS)
-    table = KeyedTable(spark, f"{output_dir}/studies", _STUDIES, ["study_id"])
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with reused(seen.unseen(batch, ["study_id", "trial_number"], batch_id).distinct()) as new:
-            seen.append(new, batch_id)
-            stored = table.read(batch_id, keys=new.select("study_id"))
-            leaders = stored.withColumnsRenamed({"best_trial_number": "trial_number", "best_value": "objective"})
-            contenders = new.selectExpr("*", "1L AS n_trials", "bigint(objective IS NOT NULL) AS n_scored")
-            merged = contenders.unionByName(leaders).groupBy("study_id").agg(
-                F.expr("sum(n_trials) AS n_trials"), F.expr("sum(n_scored) AS n_scored"), studies.winner().alias("best")
-            )
-            best = ("best.trial_number AS best_trial_number", "best.objective AS best_value")
-            table.upsert(merged.selectExpr("* EXCEPT (best)", *best), batch_id)
-
-    return StreamJob(studies.trial_results(trials), on_batch, table.read, output_dir)
+    """Keep each study's trial counts and best trial. The state also holds the trials seen, to screen out copies."""
+    table = KeyedTable(trials.sparkSession, f"{output_dir}/studies", _STUDIES, ["study_id"])
+    unseen = studies.trial_results(trials).dropDuplicates(["study_id", "trial_number"])
+    totals = unseen.groupBy("study_id").agg(
+        F.expr("count(*) AS n_trials"), F.expr("count(objective) AS n_scored"), studies.winner().alias("best")
+    )
+    best = ("best.trial_number AS best_trial_number", "best.objective AS best_value")
+    leaders = totals.selectExpr("* EXCEPT (best)", *best)
+    return StreamJob(leaders, table.upsert, table.read, output_dir, "update", large_state=True)
 
 
 def run_state(log: DataFrame, output_dir: str) -> StreamJob:
@@ -57,16 +48,25 @@ def run_state(log: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(log.withColumn("num_value", finite("num_value")), on_batch, table.read, output_dir)
 
 
-def stop_signals(log: DataFrame, output_dir: str, patience: int = PATIENCE) -> StreamJob:
-    """Keep each run's early-stopping verdict. Curves are stored, as a late epoch can overturn any part of it."""
+def stop_signals(log: DataFrame, output_dir: str, patience: int = PATIENCE, page_epochs: int = 4096) -> StreamJob:
+    """Keep each run's early-stopping verdict. A late epoch can overturn any part of it, so whole curves are kept.
+
+    The state gives back each page of a curve that a batch changed, which for most runs is all of it. Only for
+    the runs that are known to go beyond their first page are the other pages read from the table of curves.
+    """
     spark = log.sparkSession
-    key = ["run_id", "epoch"]
-    curves = KeyedTable(spark, f"{output_dir}/epochs", _EPOCHS, key, newest_by=tracking.RECENCY)
+    curves = KeyedTable(spark, f"{output_dir}/epochs", _EPOCHS, ["run_id", "epoch"])
+    long_runs = KeyedTable(spark, f"{output_dir}/long_runs", "run_id bigint", ["run_id"])
     signals = KeyedTable(spark, f"{output_dir}/signals", _SIGNALS, ["run_id"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        curves.upsert(tracking.latest_entries(batch, key), batch_id)
-        changed = curves.read(batch_id + 1, keys=batch.select("run_id"))
-        signals.upsert(tracking.early_stopping(changed, patience), batch_id)
-
-    return StreamJob(tracking.validation_entries(log), on_batch, signals.read, output_dir)
+        with reused(batch) as epochs:
+            curves.upsert(epochs, batch_id)
+            long_runs.upsert(epochs.where(F.col("epoch") >= page_epochs).select("run_id").distinct(), batch_id)
+            incomplete = long_runs.read(batch_id + 1, keys=epochs.select("run_id"))
+            if not incomplete.isEmpty():
+                epochs = epochs.unionByName(curves.read(batch_id, keys=incomplete))
+            signals.upsert(tracking.early_stopping(epochs, patience), batch_id)
+
+    pages = changed_pages(tracking.validation_entries(log), page_epochs)
+    return StreamJob(pages, on_batch, signals.read, output_dir, "update", large_state=True)

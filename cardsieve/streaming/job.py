@@ -8,12 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.runtime.session import configured
 
+# State on the executors' disks, of which a batch reads and saves only the keys that it touches.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, the idempotent handler of its micro-batches, and a reader of the table that results.
 
     ``state_partitions`` overrides the session's shuffle width for a stream that has only a few keys.
+    ``large_state`` is for one whose state may outgrow memory.
     """
 
     stream: DataFrame
@@ -22,6 +31,7 @@ class StreamJob:
     output_dir: str
     output_mode: str = "append"
     state_partitions: int | None = None
+    large_state: bool = False
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, such as ``1 minute``; by default stop once caught up."""
@@ -30,7 +40,7 @@ class StreamJob:
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         # A query takes a copy of the session's settings when it starts.
         width = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
-        with configured(self.stream.sparkSession, width):
+        with configured(self.stream.sparkSession, width | (_STATE_ON_DISK if self.large_state else {})):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from cardsieve.functions import outcomes
 from cardsieve.functions.numeric import utc_date
 from cardsieve.operators import ranking, thresholds
-from cardsieve.runtime.session import reused
 from cardsieve.sources.batch_tables import KeyedTable
 from cardsieve.streaming.job import StreamJob
 
@@ -16,7 +15,7 @@ _DAYS = """
 """
 _THRESHOLDS = """
     run_id bigint, step_no int, best_threshold double, f1_weighted double, precision double, recall double,
-    accuracy double, counts array<struct<exit_step: int, pos: bigint, neg: bigint>>
+    accuracy double
 """
 
 
@@ -31,19 +30,18 @@ def daily_metrics(scores: DataFrame, output_dir: str) -> StreamJob:
 
 
 def best_thresholds(scores: DataFrame, output_dir: str) -> StreamJob:
-    """Keep each run's best threshold, beside the at most 100 counts from which it follows exactly."""
+    """Keep each run's best threshold. Its state is the at most 200 counts from which that follows exactly."""
     table = KeyedTable(scores.sparkSession, f"{output_dir}/thresholds", _THRESHOLDS, ["run_id"])
+    # A histogram with a bin for every pair of exit step and class merges none of them, so it counts exactly.
+    cell = (2 * thresholds.exit_step() + F.col("y_true")).cast("double")
+    cells = F.histogram_numeric(cell, F.lit(2 * (thresholds.N_STEPS + 1))).alias("cells")
+    runs = ranking.two_class_rows(scores).groupBy("run_id").agg(cells)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(batch_id, keys=batch.select("run_id")).select("run_id", F.inline("counts"))
-        both = thresholds.exit_counts(batch).unionByName(stored).repartition("run_id")
-        sums = (F.expr("sum(pos) AS pos"), F.expr("sum(neg) AS neg"))
-        with reused(both.groupBy("run_id", "exit_step").agg(*sums)) as merged:
-            counts = merged.groupBy("run_id").agg(F.expr("collect_list(struct(exit_step, pos, neg)) AS counts"))
-            table.upsert(counts.join(thresholds.best_thresholds(merged), "run_id", "left"), batch_id)
-
-    def read_result() -> DataFrame:
-        return table.read().where("step_no IS NOT NULL").drop("counts")
-
-    rows = ranking.two_class_rows(scores).select("run_id", "y_true", "margin")
-    return StreamJob(rows, on_batch, read_result, output_dir)
+        bins = batch.select("run_id", F.inline("cells")).selectExpr("run_id", "int(rint(x)) AS cell", "bigint(y) AS n")
+        counts = bins.groupBy("run_id", F.expr("int(cell DIV 2) AS exit_step")).agg(
+            F.expr("sum(n * (cell % 2)) AS pos"), F.expr("sum(n * (1 - cell % 2)) AS neg")
+        )
+        table.upsert(thresholds.best_thresholds(counts), batch_id)
+
+    return StreamJob(runs, on_batch, table.read, output_dir, "update", large_state=True)

@@ -26,21 +26,18 @@ _ACCOUNTS = "account_id bigint, steps array<struct<txn_time: timestamp, txn_id:
 def scores(
     txns: DataFrame, checkpoint: Checkpoint, output_dir: str, threshold: float = OPERATING_THRESHOLD
 ) -> StreamJob:
-    """Score each transaction once.
-
-    The score table itself remembers which transactions were seen. Streaming deduplication would
-    have to hold every id in its state for ever, since a copy may come at any time.
-    """
+    """Score each transaction once. A copy may come at any time, so the state keeps every id that was seen."""
     require_columns(txns, checkpoint.scaler.features, "features")
     table = AppendTable(txns.sparkSession, f"{output_dir}/scores", _SCORES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = scoring.score(table.unseen(batch, ["txn_id"], batch_id).distinct(), checkpoint)
+        scored = scoring.score(batch, checkpoint)
         flagged = (F.col("prob_fraud") >= threshold).alias("flagged")
         table.append(scored.select("txn_id", "account_id", "prob_fraud", "y_pred", flagged), batch_id)
 
     needed = dict.fromkeys(["txn_id", "account_id", *checkpoint.scaler.features])
-    return StreamJob(txns.select(*needed), on_batch, table.read, output_dir)
+    unseen = txns.select(*needed).dropDuplicates(["txn_id"])
+    return StreamJob(unseen, on_batch, table.read, output_dir, large_state=True)
 
 
 def feature_profile(txns: DataFrame, output_dir: str, features: Sequence[str] = FEATURES) -> StreamJob:
@@ -60,13 +57,18 @@ def feature_profile(txns: DataFrame, output_dir: str, features: Sequence[str] =
 def latest_sequences(
     txns: DataFrame, output_dir: str, features: Sequence[str] = MODEL_FEATURES, length: int = SEQUENCE_LENGTH
 ) -> StreamJob:
-    """Keep each account's last transactions. One that has dropped out can never return, so none is kept beyond."""
-    table = KeyedTable(txns.sparkSession, f"{output_dir}/accounts", _ACCOUNTS, ["account_id"])
+    """Keep each account's last transactions.
+
+    The last of all are among the last of each batch, so the table combines those and a batch never has to read it.
+    """
+
+    def combine(versions: DataFrame) -> DataFrame:
+        return sequences.latest_steps(versions.select("account_id", F.inline("steps")), length)
+
+    table = KeyedTable(txns.sparkSession, f"{output_dir}/accounts", _ACCOUNTS, ["account_id"], combine=combine)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read(batch_id, keys=batch.select("account_id"))
-        known = stored.select("account_id", F.inline("steps"))
-        table.upsert(sequences.latest_steps(batch.unionByName(known), length), batch_id)
+        table.upsert(sequences.latest_steps(batch, length), batch_id)
 
     def read_result() -> DataFrame:
         return table.read().selectExpr(

@@ -57,7 +57,7 @@ def test_a_replayed_batch_adds_nothing_and_an_unfinished_one_is_not_seen(spark,
     unfinished = pairs(spark, lost=2).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unfinished.parquet(f"{tmp_path}/batch=1")
     assert dict(table.read().collect()) == {1: "a"}
-    table.append(table.unseen(pairs(spark, again=1, b=2), ["key"], 1), 1)
+    table.append(pairs(spark, b=2), 1)
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b")]
 
 
@@ -81,9 +81,10 @@ def test_the_run_log_takes_a_value_again_only_when_it_has_changed(spark, tmp_pat
     assert [row.text_value for row in log.read().orderBy("logged_at").collect()] == ["FAIL", "COMPLETE", "FAIL"]
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local[*]"])
+def test_every_session_must_name_its_shared_folder(master):
     def cluster(options):
-        return SimpleNamespace(conf=options, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(conf=options, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
     assert workspace.output_folder(cluster({"spark.checkpoint.dir": "/shared"}), "job").startswith("/shared/")
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
