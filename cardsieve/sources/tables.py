@@ -116,6 +116,12 @@ def write_table(
     return written.to(df.schema.toNullable()) if partition_by else written
 
 
+def write_fragments(texts: DataFrame, path: str) -> None:
+    """Write texts with a space after each, so that the part files, read in order of their names, are one document."""
+    _require_replaceable(texts.sparkSession, path)
+    texts.write.mode("overwrite").text(path, lineSep=" ")
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType | str, file_format: str) -> DataFrame:
     """A table that ``write_table`` wrote."""
     return spark.read.format(file_format).options(**_OPTIONS.get(file_format, {})).schema(schema).load(path)
