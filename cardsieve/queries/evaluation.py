@@ -7,7 +7,7 @@ from cardsieve.defaults import OPERATING_THRESHOLD
 from cardsieve.functions import outcomes
 from cardsieve.operators import binned_ranking, classification, evaluation, ranking, thresholds
 from cardsieve.plans import compare
-from cardsieve.runtime.workspace import checkpointed, output_folder
+from cardsieve.runtime.workspace import checkpointed, output_folder, staged
 from cardsieve.sources.run_log import RunLog
 from cardsieve.sources.tables import read_table, write_table
 
@@ -120,7 +120,8 @@ def metrics_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's fraud-class quality per payment channel, to find where a model is weak."""
     rows = _two_class_rows(spark, data_dir)
     txns = read_table(spark, data_dir, "card_txns")
-    segments = ranking.areas(evaluation.with_segment(rows, txns, "channel"), ["run_id", "channel"])
+    # The join is stored, because ranking reads its input more than once.
+    segments = ranking.areas(staged(evaluation.with_segment(rows, txns, "channel")), ["run_id", "channel"])
     measures = outcomes.measures(*outcomes.FRAUD_MEASURES)
     return segments.select("run_id", "channel", *outcomes.OUTCOMES, *measures, "roc_auc")
 

@@ -42,6 +42,20 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
     return join_null_safe(salted_rows, salted_table, [*on, "_salt"], how).drop("_salt")
 
 
+def join_by_id(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Join ``rows`` to a large table with one row per non-null ``key``, on that column itself.
+
+    A table that was grouped by the key is thus not shuffled again. The rows of hot keys are not shuffled at
+    all: their few partners, one for each sampled key, are broadcast.
+    """
+    hot = find_hot_groups(rows, [key]).samples
+    if not hot:
+        return rows.join(table, key, how)
+    is_hot = F.expr(in_groups_sql([key], hot))
+    partners = F.broadcast(table.where(is_hot))
+    return rows.where(~is_hot).join(table, key, how).union(rows.where(is_hot).join(partners, key, how))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join that treats null as a key like any other.
 
@@ -69,6 +83,8 @@ def _bytes_sql(value: str, data_type: T.DataType) -> str:
         return " + ".join(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
     if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.NumericType):
         return f"{_SLOT_BYTES}L * (1 + nvl(array_size({value}), 0))"
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StringType):
+        return f"{_SLOT_BYTES} + nvl(octet_length(array_join({value}, space({_SLOT_BYTES}), '')), 0)"
     if isinstance(data_type, (T.ArrayType, T.MapType, T.VariantType)):
         raise TypeError(f"Cannot bound the size of {value}, which is of type {data_type.simpleString()}")
     return str(_SLOT_BYTES)
