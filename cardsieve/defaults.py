@@ -16,6 +16,7 @@ UPLOAD_LABEL = "Class"
 
 N_CLASSES = 2
 CHECKPOINT_IN_USE = "best"
+DEVICE = "cpu"
 OPERATING_THRESHOLD = 0.08
 EVALUATION_EXPERIMENT = "fraud_detection_evaluation"
 SEQUENCE_LENGTH = 10

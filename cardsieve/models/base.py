@@ -1,6 +1,6 @@
 """What all model families have in common."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
@@ -14,15 +14,18 @@ from cardsieve.operators.schema import TrainingSchema
 
 
 class Model(Protocol):
-    """A two-class model whose whole state is a set of named tensors."""
+    """A model whose whole state is a set of named tensors."""
 
     tensors: dict[str, np.ndarray]
 
+    def logits(self, inputs: Sequence[str]) -> Column:
+        """A logit per class, from SQL for each scaled feature; null if one is null."""
+
     def margin(self, inputs: Sequence[str]) -> Column:
-        """Class 1's logit minus class 0's, from SQL for each scaled feature; null if one is null."""
+        """Class 1's logit minus class 0's."""
 
     def describe(self) -> dict[str, Any]:
-        """``input_size``, ``hidden_size``, ``num_layers`` and ``norm_type``, for reports."""
+        """``input_size``, ``hidden_size``, ``num_layers``, ``norm_type`` and ``num_classes``, for reports."""
 
 
 class Checkpoint(NamedTuple):
@@ -42,6 +45,10 @@ class Epoch(NamedTuple):
     val_accuracy: float | None = None
 
 
+# Told the number and the results of each epoch as it ends.
+EpochListener = Callable[[int, Epoch], None]
+
+
 class Fit(NamedTuple):
     """A model as its last epoch left it, and the way there."""
 

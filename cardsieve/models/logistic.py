@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cardsieve.defaults import N_CLASSES
 from cardsieve.errors import TrainingError
 from cardsieve.functions.numeric import vector
 from cardsieve.functions.sql_text import literal
@@ -40,6 +41,11 @@ class Logistic:
         """The margin of a row whose scaled features are all 0."""
         return self.tensors[BIAS].item()
 
+    def logits(self, inputs: Sequence[str]) -> Column:
+        """Zero for class 0, and the margin for class 1."""
+        margin = self.margin(inputs)
+        return F.when(margin.isNotNull(), F.array(F.lit(0.0), margin))
+
     def margin(self, inputs: Sequence[str]) -> Column:
         """The weighted sum of the inputs."""
         terms = [f"{literal(weight)} * ({sql})" for weight, sql in zip(self.coefficients, inputs, strict=True)]
@@ -47,7 +53,8 @@ class Logistic:
 
     def describe(self) -> dict[str, Any]:
         """The model's size, for reports."""
-        return {"input_size": len(self.coefficients), "hidden_size": 0, "num_layers": 0, "norm_type": "none"}
+        sizes = {"input_size": len(self.coefficients), "hidden_size": 0, "num_layers": 0}
+        return sizes | {"norm_type": "none", "num_classes": N_CLASSES}
 
 
 def fit_logistic(

@@ -27,8 +27,8 @@ NORM_EPSILON = 1e-5
 _NORMS = {"batch": ("bn", ("weight", "bias", "running_mean", "running_var")), "layer": ("ln", ("weight", "bias"))}
 # Few enough rows for their activations to stay in the processor's cache.
 _ROWS_AT_ONCE = 512
-# Larger inputs saturate every gate anyway, and could overflow single precision.
-_LARGEST_INPUT = 1e15
+# Scaled inputs lie around 0 to 1. A sequence with one beyond this could lose its others in single precision.
+_SINGLE_PRECISION_INPUT = 100
 
 ship_with_tasks(__name__)
 
@@ -47,6 +47,7 @@ class Architecture:
     hidden_size: int
     num_layers: int
     norm_type: str = "layer"
+    num_classes: int = N_CLASSES
 
     @classmethod
     def infer(cls, shapes: dict[str, tuple[int, ...]]) -> Architecture | None:
@@ -56,7 +57,8 @@ class Architecture:
         if len(first) != 2 or not all(first):
             return None
         layers = {match[1] for name in shapes if (match := re.fullmatch(r"gru\.\w+_l(\d+)", name))}
-        return cls(first[1], first[0], 0 if dense else max(len(layers), 1), norm_type_of(shapes))
+        num_classes = max([N_CLASSES, *shapes.get("fc3.weight", ())[:1]])
+        return cls(first[1], first[0], 0 if dense else max(len(layers), 1), norm_type_of(shapes), num_classes)
 
     @property
     def input_layer(self) -> str:
@@ -66,7 +68,7 @@ class Architecture:
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """Every tensor's shape, the input matrix first. A matrix is [outputs, inputs]."""
         hidden = self.hidden_size
-        widths = (self.input_size, hidden, hidden // 2, hidden // 4, N_CLASSES)
+        widths = (self.input_size, hidden, hidden // 2, hidden // 4, self.num_classes)
         shapes = {}
         for name, inputs, outputs in zip((self.input_layer, "fc1", "fc2", "fc3"), widths[:-1], widths[1:], strict=True):
             shapes |= {f"{name}.weight": (outputs, inputs), f"{name}.bias": (outputs,)}
@@ -87,32 +89,47 @@ class Network:
         """The network's sizes, for reports."""
         return asdict(self.architecture)
 
+    def logits(self, inputs: Sequence[str]) -> Column:
+        """The logits of a single-step sequence, one per class."""
+
+        def per_class(lists: pa.Array) -> pa.Array:
+            logits = self._logits_of(lists)
+            offsets = pa.array(range(0, logits.size + 1, logits.shape[1]), pa.int32())
+            return pa.ListArray.from_arrays(offsets, logits.ravel(), mask=pa.array(np.isnan(logits).any(axis=1)))
+
+        return F.arrow_udf(per_class, "array<double>")(_single_step(inputs))
+
     def margin(self, inputs: Sequence[str]) -> Column:
         """The margin of a single-step sequence."""
-        return self.sequence_margin(F.expr(f"array({', '.join(f'float({sql})' for sql in inputs)})"))
+        return self.sequence_margin(_single_step(inputs))
 
     def sequence_margin(self, steps: Column) -> Column:
         """The margin of equally long sequences, each given as one flat list, oldest step first."""
 
         def margins(lists: pa.Array) -> pa.Array:
-            result = np.full(len(lists), np.nan)
-            present = lists.is_valid().to_numpy(zero_copy_only=False)
-            if present.any():
-                values = lists.flatten().to_numpy(zero_copy_only=False)
-                result[present] = self.forward(values.reshape(present.sum(), -1, self.architecture.input_size))
-            return pa.array(result, from_pandas=True)
+            return pa.array(margins_of(self._logits_of(lists)), from_pandas=True)
 
         return F.arrow_udf(margins, "double")(steps)
 
     def forward(self, sequences: np.ndarray) -> np.ndarray:
-        """Margins for an array of [sequence, step, feature]; NaN where a sequence holds NaN."""
-        margins = np.empty(len(sequences))
-        for start in range(0, len(sequences), _ROWS_AT_ONCE):
-            chunk = np.clip(sequences[start : start + _ROWS_AT_ONCE], -_LARGEST_INPUT, _LARGEST_INPUT)
-            # With one column per sequence, each gate is a contiguous block of rows.
-            logits = self._head(self._last_output(chunk.transpose(1, 2, 0).astype(np.float32, order="C")))
-            margins[start : start + _ROWS_AT_ONCE] = logits[1].astype(np.float64) - logits[0]
-        return margins
+        """Logits for an array of [sequence, step, feature]; NaN where a sequence holds NaN. Nothing is clipped."""
+        logits = np.full((len(sequences), self.architecture.num_classes), np.nan)
+        largest = np.abs(sequences).max(axis=(1, 2))
+        precisions = {np.float32: largest <= _SINGLE_PRECISION_INPUT, np.float64: largest > _SINGLE_PRECISION_INPUT}
+        for precision, chosen in precisions.items():
+            for rows in np.split(np.flatnonzero(chosen), range(_ROWS_AT_ONCE, chosen.sum(), _ROWS_AT_ONCE)):
+                # With one column per sequence, each gate is a contiguous block of rows.
+                steps = sequences[rows].transpose(1, 2, 0).astype(precision, order="C")
+                logits[rows] = self._head(self._last_output(steps)).T
+        return logits
+
+    def _logits_of(self, lists: pa.Array) -> np.ndarray:
+        logits = np.full((len(lists), self.architecture.num_classes), np.nan)
+        present = lists.is_valid().to_numpy(zero_copy_only=False)
+        if present.any():
+            values = lists.flatten().to_numpy(zero_copy_only=False)
+            logits[present] = self.forward(values.reshape(present.sum(), -1, self.architecture.input_size))
+        return logits
 
     def _last_output(self, steps: np.ndarray) -> np.ndarray:
         states: list[np.ndarray | None] = [None] * self.architecture.num_layers
@@ -149,6 +166,15 @@ class Network:
         return bias if x is None else self.tensors[name.format("weight")] @ x + bias
 
 
+def margins_of(logits: np.ndarray) -> np.ndarray:
+    """Class 1's logit minus class 0's, for each row."""
+    return logits[:, 1] - logits[:, 0]
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, by way of tanh so that it cannot overflow."""
     return 0.5 * np.tanh(0.5 * x) + 0.5
+
+
+def _single_step(inputs: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({sql})' for sql in inputs)})")

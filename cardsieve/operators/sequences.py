@@ -16,11 +16,11 @@ def with_single_step_input(df: DataFrame, scaler: Scaler) -> DataFrame:
     return df.withColumn("model_input", F.array(scaler.vector("float")))
 
 
-def sequence_steps(txns: DataFrame, scaler: Scaler, *keep: str) -> DataFrame:
+def sequence_steps(txns: DataFrame, scaler: Scaler, *keep: str, precision: str = "float") -> DataFrame:
     """The transactions that can be part of a sequence, each with its scaled ``features``."""
     require_columns(txns, scaler.features, "features")
     usable = txns.where(F.expr("account_id IS NOT NULL AND txn_time IS NOT NULL") & all_finite(scaler.features))
-    return usable.select("account_id", "txn_id", "txn_time", *keep, scaler.vector("float").alias("features"))
+    return usable.select("account_id", "txn_id", "txn_time", *keep, scaler.vector(precision).alias("features"))
 
 
 def sliding_sequences(steps: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
