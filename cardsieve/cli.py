@@ -15,7 +15,7 @@ from cardsieve.models import scoring
 from cardsieve.models.families import FAMILIES
 from cardsieve.operators import correlation, distributions, schema
 from cardsieve.operators.sampling import DEFAULT_RATIOS, SplitRatios
-from cardsieve.plans import evaluate, explore, prepare, register, reproduce, search, uploads
+from cardsieve.plans import evaluate, explore, model_folders, prepare, register, reproduce, search, uploads
 from cardsieve.queries.catalog import named_queries
 from cardsieve.runtime import files
 from cardsieve.runtime.session import session_builder
@@ -73,6 +73,17 @@ def run_register(spark: SparkSession, args: Arguments) -> DataFrame:
     return register.register_models(read_any(spark, args.input), args.output)
 
 
+def run_folders(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Evaluate every model in a table of model files on the table in its own folder."""
+    store = ModelStore(spark, args.weights)
+    return model_folders.evaluate_folders(read_any(spark, args.input), store, args.output, args.registry)
+
+
+def run_diagnose(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Hold past evaluations against the registered models, to find out why one did badly."""
+    return register.diagnose_evaluations(read_any(spark, args.input), read_any(spark, args.files), args.registry)
+
+
 def run_score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a table with a published model's fraud probability and predicted class added to every row."""
     table = read_any(spark, args.input, multi_line=args.multi_line)
@@ -90,7 +101,7 @@ def run_uploads(spark: SparkSession, args: Arguments) -> DataFrame:
     """Evaluate a published model on a stratified share of each CSV file in a folder."""
     found = read_whole_files(spark, first_existing(spark, [args.input]))
     inbox = found.select(F.expr("file_path AS upload_id"), F.lit(args.percent).alias("sample_percent"), "body")
-    return uploads.evaluate(inbox, ModelStore(spark, args.model).load_model(), args.output)
+    return uploads.evaluate_published(inbox, ModelStore(spark, args.model), args.output)
 
 
 def run_reproduce(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -121,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
             own.add_argument("--multi-line", action="store_true", help="quoted CSV cells may hold line breaks")
         own.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows of the result to print")
         own.add_argument("--save", metavar="PATH", help="new folder for the whole result, as Parquet")
+        own.add_argument("--scratch", metavar="PATH", help="shared folder, where spark.checkpoint.dir names none")
         return own
 
     table = "CSV or Parquet file or folder"
@@ -153,6 +165,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(run_register, "Parquet table of model files")
 
+    own = command(run_folders, "Parquet table of model files")
+    own.add_argument("--weights", required=True, help="folder with the tables of stored checkpoints")
+    own.add_argument("--registry", help="folder written by register, whose sidecars then take precedence")
+
+    own = command(run_diagnose, "Parquet table of metrics bundles", writes=False)
+    own.add_argument("--files", required=True, help="Parquet table of model files, for their studies")
+    own.add_argument("--registry", required=True, help="folder written by register")
+
     own = command(run_score, f"{table} with unscaled features", csv=True)
     own.add_argument("--model", required=True, help="folder of a published model")
 
@@ -180,6 +200,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = session_builder().getOrCreate()
+    if args.scratch and spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(args.scratch)
     try:
         if args.save and files.exists(spark, args.save):
             raise ConfigurationError(f"{args.save} exists already")

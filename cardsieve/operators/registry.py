@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.defaults import EVALUATION_EXPERIMENT, N_CLASSES, UPLOAD_LABEL
-from cardsieve.functions.csv_text import decimal_sql
-from cardsieve.functions.json_text import parse_object
-from cardsieve.functions.sql_text import literal
+from cardsieve.functions.json_text import parse_object, typed_sql
+from cardsieve.functions.sql_text import array_literal, literal
+from cardsieve.operators.uploads import with_header
 from cardsieve.schemas import STUDY_DOCUMENT
 
 TRAINING_TABLE = "data/train.csv"
+# The tables that a model is evaluated on, in order of preference.
+EVALUATION_TABLES = ("data/test.csv", "data/val.csv", TRAINING_TABLE)
 SIDECAR = "models/model_info.json"
 STUDY = "study/study_results.json"
 
@@ -110,6 +112,41 @@ def resolve_settings(files: DataFrame) -> DataFrame:
     )
 
 
+def sidecar_settings(docs: DataFrame) -> DataFrame:
+    """What each sidecar in ``body`` says, complete or not, under the first of each setting's names."""
+    settings = [f"{_sidecar_setting_sql(name)} AS {name}" for name in ALIASES]
+    sidecars = docs.select(parse_object("body", _SIDECAR_DOCUMENT).alias("sidecar"))
+    return sidecars.selectExpr(*settings, "sidecar.feature_names", "sidecar.label_col")
+
+
+def evaluation_setups(files: DataFrame) -> DataFrame:
+    """``resolve_settings`` beside each model's preferred table: its ``dataset`` path, ``body`` and ``header``.
+
+    ``label_col`` and ``features`` are the resolved ones, or else follow from the header. ``missing`` and
+    ``extra`` say how the header differs from them.
+    """
+    paths = array_literal(EVALUATION_TABLES)
+    preference = f"struct(-array_position({paths}, file_path), modified_at, file_id)"
+    tables = files.where(F.col("file_path").isin(*EVALUATION_TABLES)).groupBy("model_id")
+    tables = tables.agg(F.expr(f"max_by(struct(file_path AS dataset, body), {preference}) AS chosen"))
+    models = with_header(resolve_settings(files).join(tables.select("model_id", "chosen.*"), "model_id", "left"))
+    usual = literal(UPLOAD_LABEL)
+    label = f"coalesce(label_col, if(array_contains(header, {usual}), {usual}, try_element_at(header, -1)))"
+    features = "if(size(feature_names) > 0, feature_names, array_remove(header, label_col))"
+    return models.withColumn("label_col", F.expr(label)).withColumn("features", F.expr(features)).selectExpr(
+        "* EXCEPT (feature_names)",
+        "filter(features, name -> NOT nvl(array_contains(header, name), false)) AS missing",
+        "array_except(header, array_append(features, label_col)) AS extra",
+    )
+
+
+def best_trial_values(files: DataFrame) -> DataFrame:
+    """``model_id`` and ``best_value``: the highest finite value among the trials of its newest study."""
+    studies = newest_version(files, STUDY).select("model_id", parse_object("body", STUDY_DOCUMENT).alias("study"))
+    best = "array_max(filter(study.trials.value, value -> abs(value) < double('inf')))"
+    return studies.selectExpr("model_id", f"{best} AS best_value")
+
+
 def _newest(column: str, condition: str) -> Column:
     return F.expr(f"max_by({column}, struct(modified_at, file_id)) FILTER (WHERE {condition})")
 
@@ -134,10 +171,7 @@ def _chosen_sql(name: str) -> str:
 
 
 def _typed_sql(name: str, text: str) -> str:
-    """A setting in its type. Numbers may come as text; whole-number settings are truncated."""
-    if name not in _NUMBER_TYPES:
-        return text
-    return f"try_cast({decimal_sql(f'trim({text})')} AS {_NUMBER_TYPES[name]})"
+    return typed_sql(text, _NUMBER_TYPES.get(name, "string"))
 
 
 def _study_setting_sql(name: str) -> str:

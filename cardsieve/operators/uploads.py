@@ -4,15 +4,15 @@ Spark's CSV reader takes one header for all files. Here each file's own header s
 columns are, and a bad file or line gets a reason instead of stopping the job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.defaults import UPLOAD_FEATURES, UPLOAD_LABEL
+from cardsieve.defaults import FEATURES, LABEL, UPLOAD_FEATURES, UPLOAD_LABEL
 from cardsieve.functions import csv_text
 from cardsieve.functions.barrier import evaluated_once
-from cardsieve.functions.numeric import finite, finite_list
+from cardsieve.functions.numeric import finite_list
 from cardsieve.functions.sql_text import array_literal, literal, text_at
 from cardsieve.operators.schema import TrainingSchema
 from cardsieve.runtime.skew import spread
@@ -22,6 +22,18 @@ UPLOAD_SCHEMA = TrainingSchema(UPLOAD_FEATURES, UPLOAD_LABEL)
 _LINES_PER_CHUNK = 256
 
 
+def as_uploaded(schema: TrainingSchema) -> TrainingSchema:
+    """A model's schema as files spell it. Those of the transaction table's columns change, and others do not."""
+    features = tuple(name.upper() if name in FEATURES else name for name in schema.features)
+    return TrainingSchema(features, UPLOAD_LABEL if schema.label == LABEL else schema.label)
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the ``header`` of each ``body``, which is empty for an empty file."""
+    header = F.coalesce(csv_text.cells(csv_text.header_line(F.col("body"))), F.array())
+    return files.withColumn("header", evaluated_once(header))
+
+
 def check_headers(uploads: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA) -> DataFrame:
     """Add each file's ``header`` and the verdict on it.
 
@@ -30,13 +42,9 @@ def check_headers(uploads: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA) ->
     """
     features = array_literal(schema.features)
     label = literal(schema.label)
-    header = F.coalesce(csv_text.cells(csv_text.header_line(F.col("body"))), F.array())
-    return uploads.withColumn("header", evaluated_once(header)).selectExpr(
+    return with_header(uploads).selectExpr(
         "*",
-        f"""CASE WHEN size(header) = 0 THEN 'empty'
-                 WHEN NOT array_contains(header, {label}) THEN 'no_label'
-                 WHEN size(array_except({features}, header)) > 0 THEN 'missing_features'
-                 ELSE 'ok' END AS status""",
+        f"{_status_sql(features, label)} AS status",
         "size(header) AS n_columns",
         f"array_except({features}, header) AS missing",
         f"filter(header, name -> name != {label} AND NOT array_contains({features}, name)) AS extra",
@@ -47,8 +55,8 @@ def check_headers(uploads: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA) ->
 def data_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per line after the header: ``keep``, ``row_no`` from 1, ``line`` and its ``cells``.
 
-    A file without such lines gives one row in which those three are null. Lines travel in chunks,
-    so one file that dwarfs the others is still parsed by all cores.
+    A file without such lines gives one row in which those three are null. Where the table has too few splits
+    to occupy the cores, its lines are dealt out in chunks; otherwise each file is parsed where it is read.
     """
     listed = files.select(*keep, evaluated_once(csv_text.filled_lines(F.col("body"))).alias("lines"))
     starts = f"sequence(2, size(lines), {_LINES_PER_CHUNK})"
@@ -88,6 +96,36 @@ def parse_lines(files: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA, keep:
     )
 
 
+def uses_of(schemas: Mapping[str, TrainingSchema]) -> Column:
+    """For a file with a ``header``, each checkpoint's name, features and label, with the ``status`` of the pair."""
+    uses = []
+    for name, schema in schemas.items():
+        features, label = array_literal(schema.features), literal(schema.label)
+        uses.append(f"({literal(name)}, {features}, {label}, {_status_sql(features, label)})")
+    fields = "checkpoint_name: string, features: array<string>, label_col: string, status: string"
+    return F.expr(f"array({', '.join(uses)})").cast(f"array<struct<{fields}>>")
+
+
+def rows_per_model(files: DataFrame, key: str) -> DataFrame:
+    """The usable lines of files (key, header, body, uses), once for each checkpoint that uses the file.
+
+    A use has a ``checkpoint_name``, and ``features`` and a ``label_col`` that the header holds. A line is split
+    once, and judged for each use by the cells that it needs. Gives ``row_no``, ``features`` and ``label``.
+    """
+    positions = "transform(array_prepend(use.features, use.label_col), name -> int(array_position(header, name)) - 1)"
+    placed = f"transform(uses, use -> struct(use.checkpoint_name, {positions} AS positions))"
+    files = files.where("size(uses) > 0").withColumn("uses", evaluated_once(F.expr(placed)))
+    lines = data_lines(files.withColumn("n_columns", F.size("header")), [key, "n_columns", "uses"])
+    rows = lines.where("size(cells) = n_columns").select(key, "row_no", "cells", F.inline("uses"))
+    numbers = evaluated_once(F.expr(f"transform(positions, at -> {csv_text.decimal_sql('cells[at]')})"))
+    rows = rows.withColumn("numbers", numbers).where("numbers[0] = 0 OR numbers[0] = 1").selectExpr(
+        *(key, "checkpoint_name", "row_no"),
+        "cast(slice(numbers, 2, size(numbers)) AS array<float>) AS features",
+        "int(numbers[0]) AS label",
+    )
+    return rows.where(finite_list("features"))
+
+
 def accepted_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The lines of ``parse_lines`` that can be used."""
     accepted = parsed.where("row_no IS NOT NULL AND reason IS NULL")
@@ -133,17 +171,29 @@ def absent_columns(files: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA) ->
 def scale_per_file(files: DataFrame, schema: TrainingSchema = UPLOAD_SCHEMA) -> DataFrame:
     """One row per cell of the wanted columns that a file has; features are scaled by that file's ranges."""
     wanted = [*schema.features, schema.label]
-    lines = data_lines(_with_positions(files, wanted), ["upload_id", "n_columns", "positions"])
-    lines = lines.where("size(cells) = n_columns")
-    placed = lines.selectExpr("upload_id", "row_no", "cells", "posexplode(positions) AS (column_no, position)")
-    numbers = placed.where("position >= 0").withColumn("x", F.expr(csv_text.decimal_sql("cells[position]")))
-    numbers = numbers.select("upload_id", "row_no", "column_no", finite("x").alias("x"))
-    # A window holds one column of one file, a small part of what already fitted into a single cell.
-    column = Window.partitionBy("upload_id", "column_no")
-    ranged = numbers.withColumns({"low": F.min("x").over(column), "high": F.max("x").over(column)})
+    split = F.transform(csv_text.filled_lines(F.col("body")), csv_text.cells)
+    tables = _with_positions(spread(files), wanted).withColumn("cells", evaluated_once(split))
+    whole = "filter(transform(cells, (_, at) -> at), at -> at > 0 AND size(cells[at]) = n_columns)"
+    columns = tables.withColumn("row_nos", evaluated_once(F.expr(whole)))
+    columns = columns.selectExpr("*", "posexplode(positions) AS (column_no, position)").where("position >= 0")
+    # A file arrives whole in one row, so each column's range is known before its cells become rows.
+    numbers = f"transform(row_nos, at -> {csv_text.decimal_sql('cells[at][position]')})"
+    finite = evaluated_once(F.expr(f"transform({numbers}, x -> if(abs(x) < double('inf'), x, NULL))"))
+    cells = (
+        columns.select("upload_id", "column_no", "row_nos", finite.alias("xs"))
+        .selectExpr("*", "inline(array(struct(array_min(xs), array_max(xs)))) AS (low, high)")
+        .selectExpr("*", "inline(arrays_zip(row_nos, xs)) AS (row_no, x)")
+    )
     value = f"if(column_no = {len(schema.features)}, x, (x - low) / if(low = high, 1D, high - low))"
     name = text_at(wanted, "column_no").alias("column_name")
-    return ranged.select("upload_id", "row_no", name, F.expr(f"{value} AS cell_value"))
+    return cells.select("upload_id", "row_no", name, F.expr(f"{value} AS cell_value"))
+
+
+def _status_sql(features: str, label: str) -> str:
+    return f"""CASE WHEN size(header) = 0 THEN 'empty'
+                    WHEN NOT array_contains(header, {label}) THEN 'no_label'
+                    WHEN size(array_except({features}, header)) > 0 THEN 'missing_features'
+                    ELSE 'ok' END"""
 
 
 def _with_positions(files: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +18,12 @@ from cardsieve.operators.schema import NUMERIC, columns_of_kind
 from cardsieve.runtime.session import run_together, small_table
 from cardsieve.runtime.skew import spread
 from cardsieve.runtime.workspace import checkpointed, staged
-from cardsieve.sources.model_store import MAX_PARAMETERS, ModelStore, TensorListing
+from cardsieve.sources.model_store import ModelStore, TensorListing
 from cardsieve.sources.run_log import RunLog
 from cardsieve.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
-_MOST_CHECKPOINTS_PER_PASS = 16
-
 
 def compare_checkpoints(rows: DataFrame, store: ModelStore, label: str = LABEL) -> DataFrame:
     """Give every stored checkpoint a status, and measure the sound ones on the same labelled rows.
@@ -35,19 +32,19 @@ def compare_checkpoints(rows: DataFrame, store: ModelStore, label: str = LABEL)
     """
     spark = rows.sparkSession
     numeric = columns_of_kind(rows, NUMERIC)
-    listings, scalers = run_together(spark, [store.listings, store.scalers])
-    statuses = {one.name: _status(one, scalers.get(one.name, Scaler()), numeric) for one in listings}
-    sound = [one for one in listings if statuses[one.name] == "ok"]
+    catalog = list(store.catalog())
+    scalers = {listing.name: scaler for listing, scaler in catalog}
+    listed = [(listing.name, listing.norm_type, _status(listing, scaler, numeric)) for listing, scaler in catalog]
+    sound = [listing for (listing, _), (*_, status) in zip(catalog, listed, strict=True) if status == "ok"]
 
     labelled = spread(rows.where(f"{quoted(label)} IN (0, 1)")).withColumn("y_true", F.col(label).cast("int"))
     passes = [small_table(spark, [], "y_true int, checkpoint_name string, margin double")]
-    for group in batched(sound, _checkpoints_per_pass(sound)):
-        checkpoints = [Checkpoint(name, model, scalers[name]) for name, model in store.fetch(group).items()]
+    for models in store.fetch_in_passes(sound):
+        checkpoints = [Checkpoint(name, model, scalers[name]) for name, model in models.items()]
         passes.append(staged(_margins(labelled, checkpoints)))
     measured = ranking.areas(reduce(DataFrame.union, passes), ["checkpoint_name"])
 
-    listed = [(one.name, one.norm_type, statuses[one.name]) for one in listings]
-    catalog = small_table(spark, listed, "checkpoint_name string, norm_type string, status string")
+    statuses = small_table(spark, listed, "checkpoint_name string, norm_type string, status string")
     results = {
         "n_rows": F.expr("tn + fp + fn + tp"),
         "accuracy": outcomes.measure("accuracy"),
@@ -55,9 +52,9 @@ def compare_checkpoints(rows: DataFrame, store: ModelStore, label: str = LABEL)
         "auc_col1": F.col("roc_auc"),
         "chosen_pos_index": F.expr("nvl(chosen_pos_index, 1)"),
     }
-    joined = catalog.join(measured, "checkpoint_name", "left").fillna(0, outcomes.OUTCOMES)
+    joined = statuses.join(measured, "checkpoint_name", "left").fillna(0, outcomes.OUTCOMES)
     loaded = F.expr("status = 'ok'")
-    return joined.select(*catalog.columns, *(F.when(loaded, value).alias(name) for name, value in results.items()))
+    return joined.select(*statuses.columns, *(F.when(loaded, value).alias(name) for name, value in results.items()))
 
 
 def evaluate_runs(scores: DataFrame, output_dir: str, log: RunLog) -> DataFrame:
@@ -73,24 +70,13 @@ def evaluate_runs(scores: DataFrame, output_dir: str, log: RunLog) -> DataFrame:
 
 
 def _status(listing: TensorListing, scaler: Scaler, columns: Sequence[str]) -> str:
-    if problem := listing.tensor_problem():
-        status = "bad_tensors"
-    elif problem := listing.width_problem(scaler):
-        status = "bad_features"
-    elif absent := [name for name in scaler.features if name not in columns]:
-        status = "bad_features"
-        problem = f"the table lacks features: {', '.join(absent)}"
-    else:
-        return "ok"
-    logger.warning("Checkpoint '%s' is left out: %s", listing.name, problem)
+    status = listing.status(scaler.features)
+    if status == "ok" and (absent := [name for name in scaler.features if name not in columns]):
+        logger.warning("Checkpoint '%s' is left out: the table lacks features: %s", listing.name, ", ".join(absent))
+        return "bad_features"
     return status
 
 
-def _checkpoints_per_pass(listings: Sequence[TensorListing]) -> int:
-    largest = max((listing.n_parameters for listing in listings), default=1)
-    return min(max(MAX_PARAMETERS // largest, 1), _MOST_CHECKPOINTS_PER_PASS)
-
-
 def _margins(rows: DataFrame, checkpoints: Sequence[Checkpoint]) -> DataFrame:
     scored = [
         F.struct(F.lit(one.name).alias("checkpoint_name"), scoring.margin(one).alias("margin")) for one in checkpoints

@@ -8,9 +8,9 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.defaults import EVALUATION_EXPERIMENT, LABEL, TXN_ID
+from cardsieve.defaults import EVALUATION_EXPERIMENT, LABEL, N_CLASSES, TXN_ID
 from cardsieve.errors import CheckpointError, MissingInputError
-from cardsieve.functions import outcomes
+from cardsieve.functions import logits, outcomes
 from cardsieve.functions.sql_text import quoted
 from cardsieve.models import scoring
 from cardsieve.models.base import Checkpoint
@@ -20,7 +20,7 @@ from cardsieve.plans import report
 from cardsieve.runtime import files
 from cardsieve.runtime.session import run_together, small_table
 from cardsieve.runtime.skew import spread
-from cardsieve.runtime.workspace import staged
+from cardsieve.runtime.workspace import checkpointed, staged
 from cardsieve.sources.datasets import PreparedDataset
 from cardsieve.sources.model_store import ModelStore
 from cardsieve.sources.run_log import RunLog, stable_id
@@ -37,6 +37,14 @@ class Evaluation(NamedTuple):
     predictions: DataFrame
 
 
+class _Measured(NamedTuple):
+    """A verdict, the same as a one-row table, and the predictions behind it."""
+
+    verdict: dict[str, Any]
+    summary: DataFrame
+    predictions: DataFrame
+
+
 def evaluate_published(
     spark: SparkSession,
     model_dir: str,
@@ -44,21 +52,23 @@ def evaluate_published(
     log: RunLog,
     dataset_dir: str | None = None,
     input_path: str | None = None,
+    positive_column: int | None = None,
 ) -> Evaluation:
-    """Evaluate the model in use in ``model_dir``.
+    """Evaluate the model in use in ``model_dir``, under the settings that its sidecar gives in any known layout.
 
     The input is the raw table at ``input_path``, or by default the first existing of the prepared
     dataset's test, val and train splits.
     """
     store = ModelStore(spark, model_dir)
-    sidecar = store.sidecar()
+    settings = store.settings()
     checkpoint = store.load()
     features = checkpoint.scaler.features
-    if tuple(sidecar.get("feature_names", features)) != features:
+    if tuple(settings.get("feature_names", features)) != features:
         raise CheckpointError(f"Sidecar and model in {model_dir} disagree about the feature order")
 
     if input_path is not None:
-        rows = read_any(spark, input_path)
+        numbers = (f"{quoted(name)} double" for name in (*features, settings.get("label_col", LABEL)))
+        rows = read_any(spark, input_path, ", ".join([f"{TXN_ID} bigint", *numbers]))
     elif dataset_dir is not None:
         dataset = PreparedDataset.open(spark, dataset_dir)
         name = dataset.held_out_split(spark)
@@ -67,58 +77,104 @@ def evaluate_published(
         checkpoint = checkpoint._replace(scaler=checkpoint.scaler.after(ModelStore(spark, dataset_dir).load_scaler()))
     else:
         raise MissingInputError("Name an input table or a prepared dataset to evaluate on")
-    return evaluate_table(rows, checkpoint, output_dir, log, report.Provenance(input_path, model_dir, sidecar))
+    provenance = report.Provenance(input_path, model_dir, settings)
+    return evaluate_table(rows, checkpoint, output_dir, log, provenance, positive_column)
 
 
 def evaluate_table(
-    rows: DataFrame, checkpoint: Checkpoint, output_dir: str, log: RunLog, provenance: report.Provenance
+    rows: DataFrame,
+    checkpoint: Checkpoint,
+    output_dir: str,
+    log: RunLog,
+    provenance: report.Provenance,
+    positive_column: int | None = None,
 ) -> Evaluation:
     """Evaluate a checkpoint on ``rows``, and write the report into a new folder of ``output_dir``.
 
-    Rows without a label of 0 or 1, or with an input that is not finite, count as ``n_skipped``.
+    Rows whose label is none of the model's classes, or with an input that is not finite, count as ``n_skipped``.
+    Of two outputs, the one that ranks fraud better is taken for it, unless the ``positive_column`` is given.
+    A model of more classes has no areas and no threshold.
     """
-    spark = rows.sparkSession
-    schema = TrainingSchema(checkpoint.scaler.features, provenance.sidecar.get("label_col", LABEL))
+    schema = TrainingSchema(checkpoint.scaler.features, provenance.settings.get("label_col", LABEL))
     schema.check(rows)
     mismatch = schema.mismatch(rows.columns)
     if mismatch["extra"]:
         logger.info("Columns that the model does not use: %s", ", ".join(mismatch["extra"]))
     folder = f"{output_dir}/{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
-    run_id = stable_id(folder)
+    run_id, model = stable_id(folder), checkpoint.model.describe()
+
+    steps = [lambda: _stored_scores(rows, checkpoint, schema.label, run_id), rows.count]
+    scores, n_rows = run_together(rows.sparkSession, steps)
+    if model["num_classes"] == N_CLASSES:
+        verdict, summary, predictions = _measure_two_classes(scores, run_id, positive_column, folder)
+        n_used = verdict["support_pos"] + verdict["support_neg"]
+    else:
+        verdict, summary, predictions = _measure_many_classes(scores, model["num_classes"], folder)
+        n_used = verdict["n_rows"]
+
+    bundle = report.metrics_bundle(verdict, checkpoint, schema, mismatch, provenance)
+    files.write_document(rows.sparkSession, f"{folder}/metrics.json", bundle)
+    experiment = provenance.settings.get("experiment_name", EVALUATION_EXPERIMENT)
+    log.append_runs([report.logged_run(run_id, bundle, provenance)], experiment)
+    described = {name: F.lit(model[name]) for name in ("norm_type", "num_classes")}
+    summary = summary.withColumns(described | {"n_skipped": F.expr(f"{n_rows - n_used}L")})
+    return Evaluation(folder, summary, predictions)
+
 
-    scores = _stored_scores(rows, checkpoint, schema.label, run_id)
+def _stored_scores(rows: DataFrame, checkpoint: Checkpoint, label: str, run_id: int) -> DataFrame:
+    """The usable rows as one run, with their margin or, among more classes, their prediction.
+
+    They are stored, so the model runs only once.
+    """
+    n_classes = checkpoint.model.describe()["num_classes"]
+    labelled = spread(rows.where(F.col(quoted(label)).isin(*range(n_classes))))
+    ids = [TXN_ID] if TXN_ID in rows.columns else []
+    known = [F.expr(f"{run_id}L AS run_id"), *ids, F.expr(f"int({quoted(label)}) AS y_true")]
+    if n_classes == N_CLASSES:
+        return staged(labelled.select(*known, scoring.margin(checkpoint).alias("margin"))).where("margin IS NOT NULL")
+    outputs = checkpoint.model.logits([one.scaled_sql() for one in checkpoint.scaler.ranges]).alias("logits")
+    predicted = labelled.select(*known, outputs).withColumn("y_pred", logits.argmax("logits"))
+    return staged(predicted.drop("logits")).where("y_pred IS NOT NULL")
+
+
+def _measure_two_classes(scores: DataFrame, run_id: int, positive_column: int | None, folder: str) -> _Measured:
+    """Rank the scores, and write the predictions, the curves, the sweep and the class report."""
     points = ranking.curve_points(scores).stored()
-    verdicts = evaluation.evaluate(points, provenance.sidecar.get("positive_column"))
-    found, n_rows = run_together(spark, [verdicts.collect, rows.count])
+    verdicts = evaluation.evaluate(points, positive_column)
+    found = verdicts.collect()
     verdict = found[0].asDict() if found else _verdict_without_rows(run_id, verdicts.columns)
-    summary = small_table(spark, [tuple(verdict.values())], verdicts.schema.toNullable())
+    summary = small_table(scores.sparkSession, [tuple(verdict.values())], verdicts.schema.toNullable())
 
-    predictions = evaluation.predictions(scores, summary).drop("run_id", "margin")
+    tuned = {name: F.lit(verdict[name]).cast("double") for name in ("chosen_pos_index", "best_threshold")}
+    predictions = scores.withColumns(tuned).select(
+        *scores.drop("run_id", "margin").columns, F.expr("int(margin > 0) AS y_pred"), *evaluation.tuned_decisions()
+    )
     steps = [
         lambda: write_table(predictions, f"{folder}/predictions", "csv"),
         lambda: report.write_curves(scores, points, verdict["chosen_pos_index"], folder),
-        lambda: report.write_class_report(summary, folder),
+        lambda: report.write_class_report(classification.counts_from_outcomes(summary), folder),
     ]
-    run_together(spark, steps)
-    bundle = report.metrics_bundle(verdict, checkpoint, schema, mismatch, provenance)
-    files.write_document(spark, f"{folder}/metrics.json", bundle)
-    experiment = provenance.sidecar.get("experiment_name", EVALUATION_EXPERIMENT)
-    log.append_runs([report.logged_run(run_id, bundle, provenance)], experiment)
+    run_together(scores.sparkSession, steps)
+    return _Measured(verdict, summary, predictions)
 
-    n_skipped = F.expr(f"{n_rows}L - support_pos - support_neg")
-    summary = summary.withColumns({"norm_type": F.lit(bundle["norm_type"]), "n_skipped": n_skipped})
-    return Evaluation(folder, summary, predictions)
 
-
-def _stored_scores(rows: DataFrame, checkpoint: Checkpoint, label: str, run_id: int) -> DataFrame:
-    """The usable rows as the two-class rows of one run. They are stored, so the model runs only once."""
-    scores = spread(rows.where(f"{quoted(label)} IN (0, 1)")).select(
-        F.expr(f"{run_id}L AS run_id"),
-        *([TXN_ID] if TXN_ID in rows.columns else []),
-        F.expr(f"int({quoted(label)}) AS y_true"),
-        scoring.margin(checkpoint).alias("margin"),
-    )
-    return staged(scores).where("margin IS NOT NULL")
+def _measure_many_classes(scores: DataFrame, n_classes: int, folder: str) -> _Measured:
+    """Count the predictions, and write them and the class report. The summary also holds the ``confusion`` matrix."""
+    counts, predictions = checkpointed(classification.confusion_counts(scores)), scores.select("y_true", "y_pred")
+    measures = classification.class_summary(counts).drop("run_id", "report")
+    steps = [
+        measures.collect,
+        counts.collect,
+        lambda: write_table(predictions, f"{folder}/predictions", "csv"),
+        lambda: report.write_class_report(counts, folder),
+    ]
+    found, cells, *_ = run_together(scores.sparkSession, steps)
+    verdict = found[0].asDict() if found else dict.fromkeys(measures.columns, 0)
+    confusion = [[0] * n_classes for _ in range(n_classes)]
+    for cell in cells:
+        confusion[cell.actual][cell.predicted] = cell.n_rows
+    columns = f"{measures.schema.toNullable().toDDL()}, confusion array<array<bigint>>"
+    return _Measured(verdict, small_table(scores.sparkSession, [(*verdict.values(), confusion)], columns), predictions)
 
 
 def _verdict_without_rows(run_id: int, columns: list[str]) -> dict[str, Any]:

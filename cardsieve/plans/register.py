@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.defaults import EVALUATION_EXPERIMENT
-from cardsieve.operators import registry
+from cardsieve.operators import bundles, registry
 from cardsieve.plans.findings import set_aside
 from cardsieve.runtime.session import run_together
 from cardsieve.runtime.workspace import checkpointed
 from cardsieve.sources.batch_tables import KeyedTable
-from cardsieve.sources.tables import write_table
+from cardsieve.sources.tables import first_existing, read_written, write_table
 
 
 def alias_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -39,6 +39,31 @@ def register_models(model_files: DataFrame, output_dir: str) -> DataFrame:
     return models.drop("study_unreadable")
 
 
+def registered_models(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """The ``feature_names`` and ``checkpoint_path`` of each model, from what ``register_models`` stored."""
+    path = first_existing(spark, [f"{registry_dir}/sidecars"])
+    sidecars = read_written(spark, path, "model_id bigint, feature_names array<string>", "json")
+    return sidecars.join(alias_table(spark, registry_dir).read(), "model_id", "left")
+
+
+def sidecar_files(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """The stored sidecars as rows of a table of model files, newer than any version that is there."""
+    return spark.read.text(first_existing(spark, [f"{registry_dir}/sidecars"])).select(
+        F.expr("0L AS file_id"),
+        F.expr("bigint(get_json_object(value, '$.model_id')) AS model_id"),
+        F.lit(registry.SIDECAR).alias("file_path"),
+        F.expr("timestamp'9999-01-01' AS modified_at"),
+        F.expr("value AS body"),
+    )
+
+
+def diagnose_evaluations(reports: DataFrame, model_files: DataFrame, registry_dir: str) -> DataFrame:
+    """Hold metrics bundles against the models registered in ``registry_dir`` and against their studies."""
+    models = registered_models(reports.sparkSession, registry_dir)
+    models = models.join(registry.best_trial_values(model_files), "model_id", "full")
+    return bundles.diagnoses(reports, checkpointed(models))
+
+
 def _update_aliases(models: DataFrame, aliases: KeyedTable) -> None:
     current = models.where("checkpoint_path IS NOT NULL").select("model_id", "checkpoint_path")
     changed = current.join(aliases.read(), current.columns, "left_anti")

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.defaults import N_CLASSES
+from cardsieve.defaults import DEVICE
 from cardsieve.models.base import Checkpoint
 from cardsieve.operators import classification, evaluation, ranking, thresholds
 from cardsieve.operators.ordered import OrderedGroups
@@ -19,11 +19,11 @@ from cardsieve.sources.tables import write_table
 
 @dataclass(frozen=True)
 class Provenance:
-    """Where the rows and the model of an evaluation come from. ``sidecar`` describes a published model."""
+    """Where the rows and the model of an evaluation come from. ``settings`` are those of a published model."""
 
     dataset: str
     model: str
-    sidecar: dict[str, Any] = field(default_factory=dict)
+    settings: dict[str, Any] = field(default_factory=dict)
 
 
 def write_curves(scores: DataFrame, points: OrderedGroups, chosen_pos_index: int, folder: str) -> None:
@@ -40,10 +40,9 @@ def write_curves(scores: DataFrame, points: OrderedGroups, chosen_pos_index: int
     run_together(scores.sparkSession, steps)
 
 
-def write_class_report(summary: DataFrame, folder: str) -> None:
-    """Write the classification report as text, and the confusion matrix, from a one-row verdict."""
-    spark = summary.sparkSession
-    counts = classification.counts_from_outcomes(summary)
+def write_class_report(counts: DataFrame, folder: str) -> None:
+    """Write the classification report as text, and the confusion matrix, from one run's confusion counts."""
+    spark = counts.sparkSession
 
     def write_text() -> None:
         texts = classification.class_summary(counts).select(classification.report_text()).collect()
@@ -56,25 +55,25 @@ def write_class_report(summary: DataFrame, folder: str) -> None:
 def metrics_bundle(
     verdict: dict[str, Any], checkpoint: Checkpoint, schema: TrainingSchema, mismatch: dict, provenance: Provenance
 ) -> dict[str, Any]:
-    """The evaluation in the layout of a metrics bundle."""
+    """The evaluation in the layout of a metrics bundle. Measures that the verdict lacks are left out."""
     model = checkpoint.model.describe()
-    sweep = {member: verdict[column] for member, column in evaluation.SWEEP_METRICS.items()}
+    sweep = {member: verdict.get(column) for member, column in evaluation.SWEEP_METRICS.items()}
     return {
         "dataset": provenance.dataset,
         "model_checkpoint": f"{provenance.model}/{checkpoint.name}",
-        "device": "cpu",
+        "device": DEVICE,
         "input_size": model["input_size"],
         "norm_type": model["norm_type"],
         "hparams": {
             "hidden_size": model["hidden_size"],
             "num_layers": model["num_layers"],
-            "dropout": provenance.sidecar.get("best_params", {}).get("dropout"),
-            "num_classes": N_CLASSES,
+            "dropout": provenance.settings.get("dropout"),
+            "num_classes": model["num_classes"],
             "label_col": schema.label,
             "feature_names_used": schema.features,
         },
-        "diagnostics": {"feature_mismatch": mismatch} | {name: verdict[name] for name in evaluation.DIAGNOSTICS},
-        "metrics_argmax": {name: verdict[name] for name in evaluation.ARGMAX_METRICS if verdict[name] is not None},
+        "diagnostics": {"feature_mismatch": mismatch} | {name: verdict.get(name) for name in evaluation.DIAGNOSTICS},
+        "metrics_argmax": {name: verdict[name] for name in evaluation.ARGMAX_METRICS if verdict.get(name) is not None},
         "metrics_threshold_sweep": {member: value for member, value in sweep.items() if value is not None},
     }
 
@@ -85,9 +84,10 @@ def logged_run(run_id: int, bundle: dict[str, Any], provenance: Provenance) -> R
         "phase": "evaluation",
         "dataset": provenance.dataset.rpartition("/")[2],
         "norm_type": bundle["norm_type"],
-        "source_run_id": provenance.sidecar.get("tracking_run_id"),
+        "source_run_id": provenance.settings.get("tracking_run_id"),
     }
     params = {name: bundle["hparams"][name] for name in ("hidden_size", "num_layers", "dropout", "num_classes")}
-    params |= {"input_size": bundle["input_size"], "checkpoint": bundle["model_checkpoint"].rpartition("/")[2]}
+    params |= {name: bundle[name] for name in ("input_size", "device")}
+    params["checkpoint"] = bundle["model_checkpoint"].rpartition("/")[2]
     sweep = {evaluation.SWEEP_PREFIX + key: value for key, value in bundle["metrics_threshold_sweep"].items()}
     return Run(run_id, tags, params, [Metric(*item) for item in (bundle["metrics_argmax"] | sweep).items()])

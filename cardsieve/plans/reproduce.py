@@ -73,7 +73,8 @@ def reproduce(spark: SparkSession, parameter_file: str) -> DataFrame:
             raise TrainingError("Every trial of the search failed")
 
     def run_evaluate() -> dict[str, str]:
-        result = evaluate_published(spark, model_dir, f"{root}/evaluations", log, dataset_dir)
+        # This job trained the model on these very labels, so its second output is the one for fraud.
+        result = evaluate_published(spark, model_dir, f"{root}/evaluations", log, dataset_dir, positive_column=1)
         return {"folder": result.folder, "columns": result.predictions.schema.toNullable().toDDL()}
 
     stages = _Stages(spark, f"{root}/stages", listing_checksum(spark, parameters.input_path))

@@ -1,11 +1,13 @@
-"""Jobs on uploaded CSV files: loading their lines, and measuring a model on each of them."""
+"""Jobs on uploaded CSV files: loading their lines, scoring them, and measuring a model on each of them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.defaults import SAMPLE_PERCENT
+from cardsieve.defaults import CHECKPOINT_IN_USE, LABEL, SAMPLE_PERCENT, UPLOAD_LABEL
 from cardsieve.errors import CheckpointError
-from cardsieve.functions import outcomes
+from cardsieve.functions import logits, outcomes
 from cardsieve.models import scoring
 from cardsieve.models.base import Model
 from cardsieve.operators import classification, sampling, uploads
@@ -13,6 +15,7 @@ from cardsieve.operators.schema import TrainingSchema
 from cardsieve.plans.findings import set_aside
 from cardsieve.runtime.session import reused, run_together
 from cardsieve.runtime.workspace import checkpointed, staged
+from cardsieve.sources.model_store import ModelStore, TensorListing
 from cardsieve.sources.tables import write_table
 
 _UPLOAD = ("upload_id",)
@@ -26,6 +29,53 @@ def load(files: DataFrame, output_dir: str, schema: TrainingSchema = uploads.UPL
     return rows
 
 
+def published_schema(store: ModelStore) -> TrainingSchema | None:
+    """The columns that uploads need for a published model, as its sidecar lists and orders them."""
+    settings = store.settings()
+    if "feature_names" not in settings:
+        return None
+    return uploads.as_uploaded(TrainingSchema(settings["feature_names"], settings.get("label_col", LABEL)))
+
+
+def evaluate_published(files: DataFrame, store: ModelStore, output_dir: str) -> DataFrame:
+    """``evaluate`` with a store's model in use, and the features that its sidecar or else its scaler names."""
+    schema = published_schema(store) or uploads.as_uploaded(TrainingSchema(store.load_scaler().features, LABEL))
+    return evaluate(files, store.load_model(), output_dir, schema)
+
+
+def score_by_model(files: DataFrame, store: ModelStore, output_dir: str) -> DataFrame:
+    """Score every usable line with every loadable checkpoint whose features its file has.
+
+    Writes and returns the ``scores``, and sets the ``refused`` pairs of file and checkpoint aside.
+    """
+    published, schemas, listings = published_schema(store), {}, []
+    for listing, scaler in store.catalog():
+        schema = TrainingSchema(tuple(name.upper() for name in scaler.features), UPLOAD_LABEL)
+        schema = published if published and listing.name == CHECKPOINT_IN_USE else schema
+        if listing.status(schema.features) == "ok":
+            schemas[listing.name] = schema
+            listings.append(listing)
+
+    paired = uploads.with_header(files.select("upload_id", "body")).withColumn("uses", uploads.uses_of(schemas))
+    refused = paired.select("upload_id", "header", F.inline("uses")).where("status != 'ok'")
+    refused = refused.selectExpr("upload_id", "checkpoint_name", "status", "array_except(features, header) AS missing")
+    set_aside(refused, f"{output_dir}/refused", "pairs of upload and checkpoint were refused")
+
+    usable = paired.withColumn("uses", F.expr("filter(uses, use -> use.status = 'ok')"))
+    rows = scored_rows(uploads.rows_per_model(usable, "upload_id"), store, listings)
+    scores = scoring.with_prediction(rows, logits.margin("logits")).drop("logits", "margin")
+    return write_table(scores, f"{output_dir}/scores")
+
+
+def scored_rows(rows: DataFrame, store: ModelStore, listings: Sequence[TensorListing]) -> DataFrame:
+    """A stored table of ``uploads.rows_per_model``, with their checkpoint's ``logits`` in place of their features."""
+    rows = staged(rows)
+    scored = rows.limit(0).drop("features").withColumn("logits", F.lit(None).cast("array<double>"))
+    for models in store.fetch_in_passes(listings):
+        scored = scored.union(staged(scoring.with_own_logits(rows, models)))
+    return scored
+
+
 def evaluate(
     files: DataFrame, model: Model, output_dir: str, schema: TrainingSchema = uploads.UPLOAD_SCHEMA
 ) -> DataFrame:
@@ -33,6 +83,7 @@ def evaluate(
 
     Writes the refused files, and each other file's confusion matrix and classification report.
     """
+    scoring.require_two_classes(model)
     width = model.describe()["input_size"]
     if width != len(schema.features):
         raise CheckpointError(f"The model takes {width} features, but uploads bring {len(schema.features)}")

@@ -10,7 +10,7 @@ from cardsieve.operators import sampling
 from cardsieve.operators.classification import AVERAGES
 from cardsieve.operators.evaluation import DIAGNOSTICS
 from cardsieve.operators.schema import require_columns
-from cardsieve.plans import compare, evaluate
+from cardsieve.plans import compare, evaluate, model_folders
 from cardsieve.plans.prepare import complete_rows
 from cardsieve.runtime.skew import spread
 from cardsieve.runtime.workspace import output_folder
@@ -65,3 +65,10 @@ def sampled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored checkpoint can be loaded, and how the sound ones do on the same transactions."""
     return compare.compare_checkpoints(read_table(spark, data_dir, "card_txns"), ModelStore(spark, data_dir))
+
+
+def evaluate_model_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each model's quality on the table in its own folder, or why it has none; also writes and logs the reports."""
+    files = read_table(spark, data_dir, "model_files")
+    folder = output_folder(spark, "folder-evaluations", output_dir)
+    return model_folders.evaluate_folders(files, ModelStore(spark, data_dir), folder)

@@ -152,6 +152,29 @@ FROM headers LEFT JOIN ({_STUDIES}) USING (model_id) LEFT JOIN saved USING (mode
 LEFT JOIN fallbacks USING (model_id)
 """
 
+DIAGNOSE_EVALUATIONS_SQL = f"""
+WITH reports AS (
+    SELECT *, {field("model_checkpoint", "VARCHAR")} AS used_path
+    FROM ({READ_EVAL_BUNDLES_SQL}) JOIN ({_BUNDLES}) USING (bundle_id) WHERE readable),
+measures AS (
+    SELECT bundle_id, map(list(metric), list(metric_value)) AS m FROM ({_METRICS}) GROUP BY ALL),
+models AS (SELECT model_id, feature_names AS pinned, checkpoint_path FROM ({REGISTER_MODELS_SQL})),
+studies AS (
+    SELECT model_id, max(objective) AS best_value FROM ({READ_STUDY_DOCS_SQL}) WHERE isfinite(objective) GROUP BY ALL)
+SELECT bundle_id, model_id,
+       CASE WHEN pinned IS NULL THEN 'unregistered' WHEN feature_names IS NULL THEN 'unpinned'
+            WHEN feature_names = pinned THEN 'same' WHEN list_sort(feature_names) = list_sort(pinned) THEN 'reordered'
+            ELSE 'different' END AS feature_check,
+       string_split(used_path, '/')[-1] = string_split(checkpoint_path, '/')[-1] AS same_checkpoint,
+       chosen_pos_index = 0 AS inverted,
+       CASE WHEN m.support_pos > 0 AND m.support_neg > 0
+            THEN (abs(m.recall_macro - 0.5) <= 1e-6)::INTEGER
+                 + (abs(m.precision_macro - accuracy / 2) <= 1e-6)::INTEGER = 2
+       END AS one_class,
+       best_value - accuracy AS val_gap
+FROM reports LEFT JOIN measures USING (bundle_id) LEFT JOIN models USING (model_id) LEFT JOIN studies USING (model_id)
+"""
+
 RESOLVE_HYPERPARAMETERS_SQL = f"""
 WITH candidates AS (
     SELECT model_id, 'sidecar' AS source, {", ".join(map(_sidecar_setting, ALIASES))},

@@ -40,5 +40,12 @@ def evaluate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None
     return upload_plans.evaluate(files, model, output_folder(spark, "upload-reports", output_dir))
 
 
+def score_uploads_by_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every usable line as scored by each stored model that its file has the features for; also writes that."""
+    files = read_table(spark, data_dir, "csv_uploads")
+    folder = output_folder(spark, "upload-scores", output_dir)
+    return upload_plans.score_by_model(files, ModelStore(spark, data_dir), folder)
+
+
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.check_headers(read_table(spark, data_dir, "csv_uploads"))

@@ -3,33 +3,41 @@
 A model has to fit in memory, so its tensors are measured before any of them is fetched.
 """
 
+import json
+import logging
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from itertools import batched, groupby, islice
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.defaults import CHECKPOINT_IN_USE
+from cardsieve.defaults import CHECKPOINT_IN_USE, N_CLASSES
 from cardsieve.errors import CheckpointError, LimitError, MissingInputError
 from cardsieve.models import logistic
 from cardsieve.models.base import Checkpoint, Model
 from cardsieve.models.network import Architecture, Network, norm_type_of
+from cardsieve.operators.registry import sidecar_settings
 from cardsieve.operators.scaling import Scaler
 from cardsieve.runtime import files
 from cardsieve.runtime.session import run_together, small_table
 from cardsieve.schemas import FIXED_LAYOUTS
 from cardsieve.sources.tables import read_table, write_table
 
+logger = logging.getLogger(__name__)
+
+# What one checkpoint may hold: tensors and features, and values. The latter also bounds the models of one pass.
 MAX_CATALOG_ROWS = 100_000
 MAX_PARAMETERS = 16_000_000
 
 _WEIGHTS = "model_weights"
 _SCALERS = "saved_scalers"
 _SIDECAR = "model_info.json"
+_MOST_MODELS_PER_PASS = 16
 
 Shapes = dict[str, tuple[int, ...]]
 
@@ -42,6 +50,11 @@ class TensorListing:
     shapes: Shapes
     sizes: dict[str, int]
 
+    @classmethod
+    def from_rows(cls, name: str, rows: Sequence[Row]) -> "TensorListing":
+        """From rows of ``tensor``, ``shape`` and ``size``."""
+        return cls(name, {row.tensor: tuple(row.shape) for row in rows}, {row.tensor: row.size for row in rows})
+
     @property
     def norm_type(self) -> str:
         """The normalisation that the tensor names point to."""
@@ -68,13 +81,33 @@ class TensorListing:
         }
         return "; ".join(f"{kind} tensors: {', '.join(names)}" for kind, names in findings.items() if names) or None
 
-    def width_problem(self, scaler: Scaler) -> str | None:
-        """Why a scaler does not suit these tensors, which must be sound, if it does not."""
-        _, width = next(iter(self._expected_shapes().values()))
-        if width != len(scaler.features):
-            return f"it was trained on {width} features but its scaler lists {len(scaler.features)}"
+    def describe(self) -> dict[str, Any]:
+        """What the model that these tensors make would say of itself. They must be sound."""
+        architecture = Architecture.infer(self.shapes) or Architecture(self.shapes[logistic.WEIGHT][1], 0, 0, "none")
+        return asdict(architecture)
+
+    def width_problem(self, features: Sequence[str]) -> str | None:
+        """Why a scaler's features do not suit these tensors, which must be sound, if they do not."""
+        width = self.describe()["input_size"]
+        if width != len(features):
+            return f"it was trained on {width} features but its scaler lists {len(features)}"
         return None
 
+    def status(self, features: Sequence[str] | None = None, n_classes: int | None = N_CLASSES) -> str:
+        """``ok`` if the model can be loaded and has these features and classes; any other status is warned about."""
+        if problem := self.tensor_problem():
+            status = "bad_tensors"
+        elif n_classes not in (None, self.describe()["num_classes"]):
+            status, problem = "bad_tensors", f"it does not have {n_classes} outputs"
+        elif features is not None and (problem := self.width_problem(features)):
+            status = "bad_features"
+        elif self.n_parameters > MAX_PARAMETERS:
+            status, problem = "too_large", f"it has more than {MAX_PARAMETERS} parameters"
+        else:
+            return "ok"
+        logger.warning("Checkpoint '%s' is left out: %s", self.name, problem)
+        return status
+
     def assemble(self, values: dict[str, np.ndarray]) -> Model:
         """The model that these tensors, which must be sound, make with their flat ``values``."""
         tensors = {name: values[name].reshape(shape) for name, shape in self.shapes.items()}
@@ -98,9 +131,8 @@ class ModelStore:
 
     def load(self, name: str = CHECKPOINT_IN_USE) -> Checkpoint:
         """Load a model with its scaler, or say exactly what is wrong with them."""
-        listing, scalers = run_together(self.spark, [lambda: self._sound_listing(name), lambda: self.scalers(name)])
-        scaler = scalers.get(name, Scaler())
-        if problem := listing.width_problem(scaler):
+        listing, scaler = run_together(self.spark, [lambda: self._sound_listing(name), lambda: self._scaler(name)])
+        if problem := listing.width_problem(scaler.features):
             raise self._refusal(name, problem)
         return Checkpoint(name, self.fetch([listing])[name], scaler)
 
@@ -110,10 +142,10 @@ class ModelStore:
 
     def load_scaler(self, name: str = CHECKPOINT_IN_USE) -> Scaler:
         """Load a scaler without its model."""
-        scalers = self.scalers(name)
-        if name not in scalers:
+        scaler = self._scaler(name)
+        if not scaler.features:
             raise self._refusal(name, "it has no scaler")
-        return scalers[name]
+        return scaler
 
     def save(self, checkpoint: Checkpoint) -> None:
         """Make the checkpoint the content of the folder."""
@@ -137,23 +169,35 @@ class ModelStore:
             raise MissingInputError(f"The model in {self.folder} was not published to the end")
         return sidecar or {}
 
+    def settings(self) -> dict[str, Any]:
+        """What the sidecar says of the model, under the usual names whatever its layout."""
+        if not (sidecar := self.sidecar()):
+            return {}
+        found = sidecar_settings(small_table(self.spark, [(json.dumps(sidecar),)], "body string")).first()
+        return {name: value for name, value in found.asDict().items() if value not in (None, [])}
+
     def save_scaler(self, scaler: Scaler, name: str = CHECKPOINT_IN_USE) -> None:
         """Store a scaler, replacing the earlier one."""
         self._write(_SCALERS, [(name, number, *one) for number, one in enumerate(scaler.ranges)])
 
-    def listings(self, name: str | None = None) -> list[TensorListing]:
-        """List the tensors of every checkpoint, or of the named one, without fetching their values."""
-        measured = read_table(self.spark, self.folder, _WEIGHTS).withColumn("weights", F.array_size("weights"))
-        listings = []
-        for checkpoint, rows in sorted(_by_checkpoint(measured, name).items()):
-            shapes = {row.tensor: tuple(row.shape) for row in rows}
-            listings.append(TensorListing(checkpoint, shapes, sizes={row.tensor: row.weights for row in rows}))
-        return listings
-
-    def scalers(self, name: str | None = None) -> dict[str, Scaler]:
-        """The scaler of every checkpoint, or of the named one."""
-        stored = _by_checkpoint(read_table(self.spark, self.folder, _SCALERS), name)
-        return {checkpoint: Scaler.from_rows(rows) for checkpoint, rows in stored.items()}
+    def catalog(self) -> Iterator[tuple[TensorListing, Scaler]]:
+        """Every checkpoint's listing and scaler, by name, one at a time and without the tensors' values.
+
+        A checkpoint of more than ``MAX_CATALOG_ROWS`` rows comes without any, and so counts as unsound.
+        """
+        both = self._measured().unionByName(read_table(self.spark, self.folder, _SCALERS), allowMissingColumns=True)
+        for name, own in groupby(both.orderBy("checkpoint_name").toLocalIterator(), lambda row: row.checkpoint_name):
+            rows = list(islice(own, MAX_CATALOG_ROWS + 1))
+            if len(rows) > MAX_CATALOG_ROWS:
+                yield TensorListing.from_rows(name, []), Scaler()
+            elif tensors := [row for row in rows if row.tensor is not None]:
+                scaler = Scaler.from_rows(row for row in rows if row.tensor is None)
+                yield TensorListing.from_rows(name, tensors), scaler
+
+    def fetch_in_passes(self, listings: Sequence[TensorListing]) -> Iterator[dict[str, Model]]:
+        """The models of loadable listings, in groups that fit in memory together."""
+        largest = max((listing.n_parameters for listing in listings), default=1)
+        return map(self.fetch, batched(listings, min(MAX_PARAMETERS // largest, _MOST_MODELS_PER_PASS)))
 
     def fetch(self, listings: Sequence[TensorListing]) -> dict[str, Model]:
         """The models of sound listings, by name."""
@@ -165,13 +209,17 @@ class ModelStore:
             values[row.checkpoint_name][row.tensor] = row.weights
         return {listing.name: listing.assemble(values[listing.name]) for listing in listings}
 
+    def _measured(self) -> DataFrame:
+        return read_table(self.spark, self.folder, _WEIGHTS).withColumn("size", F.array_size("weights")).drop("weights")
+
+    def _scaler(self, name: str) -> Scaler:
+        return Scaler.from_rows(_rows_of(read_table(self.spark, self.folder, _SCALERS), name))
+
     def _sound_listing(self, name: str) -> TensorListing:
-        listings = self.listings(name)
-        if not listings:
-            raise self._refusal(name, "it does not exist")
-        if problem := listings[0].tensor_problem():
-            raise self._refusal(name, problem)
-        return listings[0]
+        listing = TensorListing.from_rows(name, _rows_of(self._measured(), name))
+        if problem := listing.tensor_problem():
+            raise self._refusal(name, problem if listing.shapes else "it does not exist")
+        return listing
 
     def _refusal(self, name: str, problem: str) -> CheckpointError:
         return CheckpointError(f"Cannot load checkpoint '{name}' from {self.folder}: {problem}")
@@ -181,12 +229,8 @@ class ModelStore:
         write_table(content.coalesce(1), f"{self.folder}/{table}.parquet")
 
 
-def _by_checkpoint(table: DataFrame, name: str | None) -> dict[str, list[Row]]:
-    chosen = table if name is None else table.where(F.col("checkpoint_name") == name)
-    rows = chosen.head(MAX_CATALOG_ROWS + 1)
+def _rows_of(table: DataFrame, name: str) -> list[Row]:
+    rows = table.where(F.col("checkpoint_name") == name).head(MAX_CATALOG_ROWS + 1)
     if len(rows) > MAX_CATALOG_ROWS:
-        raise LimitError(f"A model store may list at most {MAX_CATALOG_ROWS} tensors or features at once")
-    grouped = defaultdict(list)
-    for row in rows:
-        grouped[row.checkpoint_name].append(row)
-    return grouped
+        raise LimitError(f"A checkpoint may have at most {MAX_CATALOG_ROWS} tensors or features")
+    return rows

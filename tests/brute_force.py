@@ -1,6 +1,7 @@
 """Slow and obvious versions of the computations that SQL cannot state."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -38,6 +39,11 @@ def scaler_of(data_dir, name="best"):
 
 
 def network_margin(tensors, sequence):
+    logits = network_logits(tensors, sequence)
+    return float(logits[1] - logits[0])
+
+
+def network_logits(tensors, sequence):
     """One sequence through the network, a layer at a time, in double precision."""
 
     def dense(name, x):
@@ -59,8 +65,24 @@ def network_margin(tensors, sequence):
             mean, variance = tensors.get(f"{norm}.running_mean", x.mean()), tensors.get(f"{norm}.running_var", x.var())
             x = (x - mean) / np.sqrt(variance + 1e-5) * tensors[f"{norm}.weight"] + tensors[f"{norm}.bias"]
         x = np.maximum(x, 0)
-    logits = dense("fc3", x)
-    return float(logits[1] - logits[0])
+    return dense("fc3", x)
+
+
+def csv_lines(body):
+    """The cells of a file's non-empty lines."""
+    lines = filter(None, re.split("\r?\n", (body or "").removeprefix("\ufeff")))
+    return [[re.sub(r'(?s)\A"(.*)"\Z', r"\1", cell) for cell in line.split(",")] for line in lines]
+
+
+def usable_lines(body, features, label):
+    """The number, features and label of each line that a model with these columns can take."""
+    header, *lines = csv_lines(body) or [[]]
+    for row_no, cells in enumerate(lines if {*features, label} <= set(header) else [], 1):
+        chosen = [cells[header.index(name)] for name in (*features, label)] if len(cells) == len(header) else [""]
+        if all(re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", cell) for cell in chosen):
+            *values, y = map(float, chosen)
+            if y in (0, 1) and max(map(abs, values)) <= float(np.finfo(np.float32).max):
+                yield row_no, np.float32(values).tolist(), int(y)
 
 
 def scored_transactions(data_dir, name="best"):

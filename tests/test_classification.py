@@ -58,3 +58,22 @@ def test_probabilities_next_to_a_threshold_fall_on_the_right_side(spark):
 def test_orientation_is_decided_exactly_among_trillions_of_rows(spark, surplus, chosen):
     totals = spark.sql(f"SELECT {10**12}L AS n_pos, {10**12}L AS n_neg, {10**24 + surplus}BD AS pair_score")
     assert totals.selectExpr(ranking.AUC, ranking.CHOSEN_COLUMN).first() == (0.5, chosen)
+
+
+def swept(spark, groups):
+    """The best step for groups of true class, probability and number of rows."""
+    counted = spark.createDataFrame(groups, "y_true int, p double, n int")
+    rows = counted.selectExpr("1 AS run_id", "y_true", "ln(p / (1 - p)) AS margin", "explode(sequence(1, n))")
+    return thresholds.best_thresholds(thresholds.exit_counts(rows)).drop("run_id", "step_no").first()
+
+
+def test_the_sweep_finds_a_known_operating_point(spark):
+    normal = [(0, 0.075, 41933), (0, 0.49, 263), (0, 0.995, 452)]
+    fraud = [(1, 0.075, 347), (1, 0.085, 370), (1, 0.995, 41930)]
+    expected = (0.08, 0.9875488631793892, 0.983377891433221, 0.9918634370530166, 0.9875490943197139)
+    assert swept(spark, normal + fraud) == pytest.approx(expected, abs=1e-15)
+
+
+def test_a_sweep_that_never_predicts_fraud_keeps_its_first_threshold(spark):
+    expected = (0.01, 0.33333984669627886, 0, 0, 0.5000058620083241)
+    assert swept(spark, [(0, 0.001, 42648), (1, 0.001, 42647)]) == pytest.approx(expected, abs=1e-15)

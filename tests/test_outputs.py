@@ -1,11 +1,15 @@
 """The files and tables that the tracking and evaluation queries write."""
 
+import json
+
 import pytest
 
-from cardsieve.operators import studies
+from cardsieve import schemas
+from cardsieve.operators import bundles, studies
 from cardsieve.plans import register
 from cardsieve.queries import evaluation, searches, tracking, uploads
-from cardsieve.sources.tables import read_csv, read_table
+from cardsieve.runtime.session import configured, small_table
+from cardsieve.sources.tables import read_csv, read_table, write_fragments
 from tests.awkward_tables import BROKEN_DOCUMENTS
 from tests.support import assert_same_rows, keyed, records, stored
 
@@ -48,6 +52,14 @@ def test_metrics_are_also_written_side_by_side(spark, awkward_dir, tmp_path):
         assert wide[row["bundle_id"]][columns.get(row["metric"], row["metric"])] == row["metric_value"]
 
 
+def test_too_many_metrics_for_columns_lose_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(bundles, "MAX_METRIC_COLUMNS", 1)
+    compared = records(tracking.compare_runs(spark, awkward_dir, str(tmp_path)))
+    wide = spark.read.parquet(f"{tmp_path}/side_by_side")
+    assert len(wide.columns) == 5
+    assert sum((row[3] is not None) + len(row.other_metrics) for row in wide.collect()) == len(compared)
+
+
 def test_registering_again_changes_nothing_and_new_files_move_only_their_alias(spark, awkward_dir, tmp_path, caplog):
     models = keyed(tracking.register_models(spark, awkward_dir, str(tmp_path)), "model_id")
     assert "unreadable study or no checkpoint" in caplog.text
@@ -76,11 +88,18 @@ def test_each_study_is_exported_with_its_trials_in_order(spark, awkward_dir, tmp
         assert (exported[study]["best_value"], exported[study]["n_trials"]) == (row["best_value"], len(numbers))
 
 
-def test_a_long_study_goes_on_in_further_records(spark, awkward_dir):
-    trials = read_table(spark, awkward_dir, "search_trials").where("study_id = 1")
-    pages = studies.study_documents(trials, studies.summaries(trials), page_size=100).orderBy("page").collect()
-    assert [len(page.trials) for page in pages] == [50, 50, 20]
-    assert [trial.number for page in pages for trial in page.trials] == list(range(0, 240, 2))
+def test_a_study_is_one_record_however_long_and_whatever_its_trial_numbers(spark, tmp_path, as_if_large):
+    numbers = {1: list(range(0, 600, 2)), 2: [0, 50_000], 3: [7]}
+    rows = [(study, number, "COMPLETE", 0.5, None, None) for study, own in numbers.items() for number in own]
+    trials = small_table(spark, rows * 2, schemas.SEARCH_TRIALS)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_fragments(studies.study_fragments(trials, studies.summaries(trials), stretch=50), str(tmp_path))
+    parts = [path.read_text() for path in sorted(tmp_path.glob("part-*"))]
+    assert max(part.count('"number"') for part in parts) <= 110
+    exported = [json.loads(line) for line in "".join(parts).strip().splitlines()]
+    assert [(study["study_id"], [trial["number"] for trial in study["trials"]]) for study in exported] == [
+        *numbers.items()
+    ]
 
 
 def test_winners_without_a_record_are_reported(spark, awkward_dir, tmp_path, caplog):

@@ -2,6 +2,8 @@
 
 import json
 from collections import defaultdict
+from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,9 +13,12 @@ from cardsieve.errors import CheckpointError, LimitError, SchemaError
 from cardsieve.models.scoring import score
 from cardsieve.operators import bundles
 from cardsieve.plans import uploads as upload_plans
+from cardsieve.plans.evaluate import evaluate_published
 from cardsieve.queries import scoring, uploads
+from cardsieve.runtime.session import small_table
 from cardsieve.sources import model_store
 from cardsieve.sources.model_store import ModelStore
+from cardsieve.sources.run_log import RunLog
 from cardsieve.sources.tables import read_csv, read_table, read_whole_files
 from tests import brute_force
 from tests.support import assert_same_rows, keyed, records, run_sql, sql_of, stored, write_rows
@@ -63,10 +68,14 @@ def test_sequences_carry_state_across_the_cuts_of_a_busy_account(spark, awkward_
     assert_same_rows(records(scoring.score_sequences(spark, awkward_dir)), expected, **SINGLE_PRECISION)
 
 
-def test_huge_finite_inputs_still_get_a_score(spark, data_dir):
-    checkpoint = ModelStore(spark, data_dir).load()
-    row = spark.range(1).selectExpr(*(f"1e300 AS {name}" for name in checkpoint.scaler.features))
-    assert 0 <= score(row, checkpoint).first().prob_fraud <= 1
+@pytest.mark.parametrize("extremes", [(1e16, -1e20), (1e300, 1e39), (-300.0, 1e7)])
+def test_huge_inputs_are_not_clipped(spark, data_dir, extremes):
+    model, tensors = ModelStore(spark, data_dir).load_model(), brute_force.tensors_of(data_dir)
+    rng = np.random.default_rng(0)
+    inputs = rng.permuted(np.column_stack([np.tile(extremes, (200, 1)), rng.random((200, 10))]), axis=1)
+    rows = small_table(spark, [(own,) for own in inputs.tolist()], "x array<double>").coalesce(1)
+    found = [margin for (margin,) in rows.select(model.margin([f"x[{index}]" for index in range(12)])).collect()]
+    assert found == pytest.approx([brute_force.network_margin(tensors, [own]) for own in inputs], abs=1e-9)
 
 
 def test_checkpoints_are_validated_and_the_sound_ones_compared(spark, awkward_dir, as_if_large):
@@ -111,6 +120,39 @@ def test_a_model_too_large_for_the_tasks_is_not_fetched(spark, data_dir, monkeyp
         ModelStore(spark, data_dir).load()
 
 
+def test_oversized_checkpoints_do_not_stop_the_comparison(spark, tiny_data_dir, monkeypatch, caplog):
+    sizes = {listing.name: listing.n_parameters for listing, _ in ModelStore(spark, tiny_data_dir).catalog()}
+    *others, largest = sorted(("best", "plain", "winter"), key=sizes.get)
+    monkeypatch.setattr(model_store, "MAX_PARAMETERS", sizes[largest] - 1)
+    monkeypatch.setattr(model_store, "MAX_CATALOG_ROWS", 40)
+    found = keyed(scoring.compare_checkpoints(spark, tiny_data_dir), "checkpoint_name")
+    assert (found[largest]["status"], found[largest]["n_rows"]) == ("too_large", None)
+    assert all(found[name]["n_rows"] > 0 for name in others) and f"'{largest}' is left out" in caplog.text
+
+
+def test_a_network_of_four_classes_is_stored_scored_and_reported(spark, tiny_data_dir, tmp_path):
+    best, store = ModelStore(spark, tiny_data_dir).load(), ModelStore(spark, f"{tmp_path}/model")
+    rng, width = np.random.default_rng(0), best.model.tensors["fc3.weight"].shape[1]
+    tensors = best.model.tensors | {"fc3.weight": rng.normal(size=(4, width)), "fc3.bias": np.zeros(4)}
+    store.save(best._replace(model=replace(best.model, tensors=tensors)))
+    txns = [txn | {"label": txn["txn_id"] % 5} for txn in stored(tiny_data_dir, "card_txns")]
+    write_rows(tmp_path / "txns.parquet", schemas.CARD_TXNS, txns)
+    log = RunLog.within(spark, str(tmp_path))
+    result = evaluate_published(spark, store.folder, str(tmp_path), log, input_path=f"{tmp_path}/txns.parquet")
+
+    confusion, scale = np.zeros((4, 4), int), brute_force.scaler_of(tiny_data_dir)
+    for txn in (txn for txn in txns if txn["label"] < 4 and scale(txn)):
+        confusion[txn["label"], brute_force.network_logits(tensors, [scale(txn)]).argmax()] += 1
+    found = result.summary.select("num_classes", "confusion", "n_skipped", "accuracy").first()
+    assert found == (4, confusion.tolist(), len(txns) - confusion.sum(), confusion.trace() / confusion.sum())
+    bundle = json.loads(Path(result.folder, "metrics.json").read_text())
+    assert (bundle["hparams"]["num_classes"], bundle["metrics_threshold_sweep"]) == (4, {})
+    assert "roc_auc" not in bundle["metrics_argmax"]
+    assert read_csv(spark, f"{result.folder}/predictions").columns == ["y_true", "y_pred"]
+    with pytest.raises(CheckpointError, match="4 classes"):
+        score(read_table(spark, tiny_data_dir, "card_txns"), store.load())
+
+
 def test_absent_features_are_named(spark, data_dir):
     with pytest.raises(SchemaError, match="v4, v22"):
         score(read_table(spark, data_dir, "card_txns").drop("v4", "v22"), ModelStore(spark, data_dir).load())
@@ -211,3 +253,39 @@ def test_uploads_are_not_scored_by_a_model_of_another_width(spark, data_dir, tmp
     model = ModelStore(spark, data_dir).load_model("plain")
     with pytest.raises(CheckpointError, match="takes 10 features"):
         upload_plans.evaluate(read_table(spark, data_dir, "csv_uploads"), model, str(tmp_path))
+
+
+def scored_lines(folder, name, features):
+    tensors = brute_force.tensors_of(folder, name)
+    return [
+        {"upload_id": upload["upload_id"], "checkpoint_name": name, "row_no": row_no, "label": label}
+        | prediction(brute_force.network_margin(tensors, [values]))
+        for upload in stored(folder, "csv_uploads")
+        for row_no, values, label in brute_force.usable_lines(upload["body"], features, "Class")
+    ]
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_uploads_are_aligned_to_each_checkpoints_own_features(spark, request, tmp_path, caplog, folder):
+    source, expected = request.getfixturevalue(folder), []
+    ranges = sorted(stored(source, "saved_scalers"), key=lambda row: row["feature_no"])
+    for name in ("best", "plain", "winter"):
+        features = [row["feature"].upper() for row in ranges if row["checkpoint_name"] == name]
+        expected += scored_lines(source, name, features)
+    found = records(uploads.score_uploads_by_model(spark, source, str(tmp_path)))
+    assert_same_rows(found, expected, **SINGLE_PRECISION)
+    assert "'unfinished' is left out" in caplog.text and "'widened' is left out" in caplog.text
+    refused = spark.read.parquet(f"{tmp_path}/refused")
+    assert not refused.where("status = 'missing_features' AND size(missing) > 0").isEmpty()
+
+
+def test_a_sidecar_decides_the_order_of_an_uploads_features(spark, tiny_data_dir, tmp_path):
+    best, store = ModelStore(spark, tiny_data_dir).load(), ModelStore(spark, f"{tmp_path}/model")
+    reordered = best.scaler.features[::-1]
+    store.publish(best, {"feature_names": reordered, "label_col": "label"})
+    files = read_table(spark, tiny_data_dir, "csv_uploads").selectExpr("upload_id", "body", "100 AS sample_percent")
+    expected = scored_lines(tiny_data_dir, "best", [name.upper() for name in reordered])
+    assert_same_rows(records(upload_plans.score_by_model(files, store, f"{tmp_path}/a")), expected, **SINGLE_PRECISION)
+    counts = brute_force.outcomes(*zip(*((line["label"], line["y_pred"]) for line in expected), strict=True))
+    report = upload_plans.evaluate_published(files, store, f"{tmp_path}/b")
+    assert report.groupBy().sum(*counts).first() == tuple(counts.values())

@@ -3,6 +3,8 @@
 import json
 import os
 from dataclasses import replace
+from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -86,7 +88,9 @@ def test_a_restart_keeps_finished_trials_and_logs_nothing_twice(spark, dataset_d
     first = records(search.search_and_publish(spark, dataset_dir, str(tmp_path), QUICK))
     again = records(search.search_and_publish(spark, dataset_dir, str(tmp_path), replace(QUICK, n_trials=3)))
     assert len(fits) == 3 and [trial["val_loss"] for trial in again[:2]] == [trial["val_loss"] for trial in first]
-    assert keyed(read_table(spark, str(tmp_path), "run_log"), "run_id", "kind", "entry_key", "step")
+    log = read_table(spark, str(tmp_path), "run_log")
+    assert keyed(log, "run_id", "kind", "entry_key", "step", "text_value", "num_value")
+    assert sorted(row.num_value for row in log.where("entry_key = 'n_completed_trials'").collect()) == [2, 3]
 
 
 def test_later_waves_follow_suggestions_instead_of_chance(spark, dataset_dir, tmp_path):
@@ -108,6 +112,52 @@ def test_a_failed_trial_scores_zero_and_the_search_goes_on(spark, dataset_dir, t
     assert ModelStore(spark, f"{tmp_path}/model").load()
 
 
+def test_a_trial_that_cannot_save_fails_alone(spark, dataset_dir, tmp_path):
+    (tmp_path / "study/trials").mkdir(parents=True)
+    (tmp_path / "study/trials/0").write_text("a file where the trial's folder belongs")
+    trials = records(search.search_and_publish(spark, dataset_dir, str(tmp_path), QUICK))
+    assert [(trial["val_accuracy"] > 0, trial["is_best"]) for trial in trials] == [(False, False), (True, True)]
+    assert json.loads((tmp_path / "study/study.json").read_text())["trials"][0]["state"] == "FAIL"
+    assert ModelStore(spark, f"{tmp_path}/model").sidecar()["best_trial_number"] == 1
+
+
+def test_a_network_search_logs_every_epoch_and_its_winner(spark, tiny_data_dir, tmp_path, monkeypatch):
+    smaller = {"hidden_size": space.Choice((16, 32)), "num_epochs": space.Choice((2, 3))}
+    monkeypatch.setattr(training, "TUNED_SPACE", training.TUNED_SPACE | smaller)
+    (tmp_path / "study/trials/3").mkdir(parents=True)
+    (tmp_path / "study/trials/3/model_weights.parquet").write_text("in the way")
+    runs = {}
+    for row in training.tracked_network_search(spark, tiny_data_dir, str(tmp_path)).collect():
+        assert (row.kind == "param") == (row.entry_key in training.TUNED_SPACE)
+        assert (row.num_value is None) == (row.text_value is not None) == (row.entry_key == "optimizer")
+        assert runs.setdefault(row.run_name, {}).setdefault((row.entry_key, row.step), row) is row
+    runs = {name: {key: row.text_value or row.num_value for key, row in own.items()} for name, own in runs.items()}
+
+    values, settings = [], []
+    for number in range(5):
+        logged, params = runs[f"trial_{number}"], space.draw(training.TUNED_SPACE, 42, number)
+        assert {name: logged.pop((name, 0)) for name in params} == params
+        losses, accuracies = (
+            [logged.pop((f"{name}_epoch_{epoch}", number)) for epoch in range(params["num_epochs"])]
+            for name in ("train_loss", "val_acc")
+        )
+        if number != 3:
+            names = ("val_accuracy", "final_train_loss", "epochs_trained", "val_recall")
+            closing = [logged.pop((name, 0)) for name in names]
+            assert closing == pytest.approx([max(accuracies), losses[-1], len(losses), accuracies[-1]])
+        assert set(logged) == (set() if number == 3 else {("val_loss", 0), ("val_precision", 0), ("val_f1", 0)})
+        values.append(0.0 if number == 3 else max(accuracies))
+        settings.append(params)
+
+    expected = settings[values.index(max(values))] | {"best_val_accuracy": max(values), "n_completed_trials": 5}
+    expected = {(name, 0): value for name, value in expected.items()}
+    for name, curve in (("trial_value", values), ("best_value", accumulate(values, max))):
+        expected |= {(name, step): value for step, value in enumerate(curve)}
+    assert runs["search"] == expected
+    stored_keys = {row.entry_key for row in read_table(spark, str(tmp_path), "run_log").collect()}
+    assert {"parent_run_id", "n_parameters", "trial_number", "input_size", "n_trials", "device"} <= stored_keys
+
+
 @pytest.mark.parametrize("family", ["recurrent", "dense"])
 def test_networks_can_be_searched_and_evaluated_too(spark, dataset_dir, tmp_path, family):
     small = FAMILIES[family].space | {"hidden_size": space.Choice((32,)), "num_epochs": space.Choice((2,))}
@@ -152,13 +202,25 @@ def test_all_stages_end_in_predictions_for_the_test_split(spark, data_dir, tmp_p
     assert log.where(f"run_id = {source} AND entry_key = 'phase'").first().text_value == "training"
 
 
-def test_a_published_model_is_never_read_the_other_way_round(spark, tiny_data_dir, dataset_dir, tmp_path):
+def test_a_published_model_is_read_the_other_way_round_on_swapped_labels(spark, tiny_data_dir, dataset_dir, tmp_path):
     search.search_and_publish(spark, dataset_dir, str(tmp_path), replace(QUICK, n_trials=1))
     txns, swapped = read_table(spark, tiny_data_dir, "card_txns"), f"{tmp_path}/swapped"
     txns.withColumn("label", 1 - txns.label).write.parquet(swapped)
     log = RunLog(spark, f"{tmp_path}/log")
     result = evaluate.evaluate_published(spark, f"{tmp_path}/model", str(tmp_path), log, input_path=swapped)
-    assert result.summary.selectExpr("chosen_pos_index", "roc_auc < 0.2").first() == (1, True)
+    assert result.summary.selectExpr("chosen_pos_index", "roc_auc > 0.8", "accuracy < 0.2").first() == (0, True, True)
+    pinned = evaluate.evaluate_published(spark, f"{tmp_path}/model", str(tmp_path), log, None, swapped, 1)
+    assert pinned.summary.selectExpr("chosen_pos_index", "roc_auc < 0.2").first() == (1, True)
+
+
+def test_a_sidecar_of_another_layout_reaches_the_bundle_and_the_log(spark, data_dir, dataset_dir, tmp_path):
+    sidecar = {"params": {"p_drop": "0.25", "run_id": "abc", "exp_name": "older layout"}}
+    ModelStore(spark, str(tmp_path)).publish(ModelStore(spark, data_dir).load(), sidecar)
+    log = RunLog(spark, f"{tmp_path}/log")
+    result = evaluate.evaluate_published(spark, str(tmp_path), str(tmp_path), log, dataset_dir)
+    assert json.loads(Path(result.folder, "metrics.json").read_text())["hparams"]["dropout"] == 0.25
+    logged = keyed(log.read().where("experiment = 'older layout'"), "entry_key")
+    assert [logged[name]["text_value"] for name in ("dropout", "source_run_id", "device")] == ["0.25", "abc", "cpu"]
 
 
 def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_out_of_date(spark, tiny_data_dir, tmp_path, fits):
@@ -178,7 +240,7 @@ def test_a_rerun_starts_at_the_first_stage_that_is_unfinished_or_out_of_date(spa
         return set(tmp_path.glob("out/dataset/splits/*/*.parquet"))
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(reproduce, "evaluate_published", lambda *_: 1 / 0)
+        patch.setattr(reproduce, "evaluate_published", lambda *_, **__: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             reproduce.reproduce(spark, str(parameters))
     prepared = split_files()
