@@ -8,6 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate, groupby
 
 import ahocorasick
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.shipping import ship_with_tasks
 from cardsieve.llm.batches import text_function, text_slices, whole_text
 from cardsieve.llm.folding import Folder
+from cardsieve.llm.shingles import shingle_sets
 from cardsieve.runtime.workspace import staged
 
 ship_with_tasks(__name__)
@@ -34,29 +36,33 @@ HARMLESS_PHRASES = (
     "trash can",
     "trash cans",
 )
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+LENGTH_POWERS = (1.0, 0.75, 0.5)
 # Added to every text's word count, so that a single match in a very short text does not swamp the scale.
 SMOOTHING_WORDS = 100
 
-_VERDICT = pa.struct([("score", pa.float64()), ("density", pa.float64()), ("n_matches", pa.int64())])
+_VERDICT = pa.struct({"score": pa.float64(), "weight": pa.float64(), "n_matches": pa.int64(), "n_words": pa.int64()})
 _SLICE_BYTES = 8 << 20
 _BINS_PER_DOUBLING = 8
+_FAMILY_SHINGLE_WORDS = 4
 
 
 @dataclass(frozen=True)
 class Lexicon:
     """Positive weights of words and phrases. A final ``*`` makes an entry the beginning of any word.
 
-    ``midpoint`` is the weight per 100 words at which the score is one half.
+    A text's density is the weight of its matches, divided by its length in hundreds of words to the
+    ``length_power``. Its score rises with the density from 0 towards 1, and is one half at the ``midpoint``.
     """
 
     weights: Mapping[str, float]
     exceptions: Sequence[str] = HARMLESS_PHRASES
     midpoint: float = 0.1
+    length_power: float = 1.0
 
 
 def toxicity(lexicon: Lexicon, text: str = "text") -> Column:
-    """A struct of ``score`` (0 to 1), ``density`` (weight per 100 words) and ``n_matches`` for a whole text.
+    """A struct of a whole text's ``score``, the ``weight`` of its ``n_matches``, and its ``n_words``.
 
     Of the entries that match at one word, the heaviest counts. Null and empty texts score 0.
     """
@@ -65,7 +71,8 @@ def toxicity(lexicon: Lexicon, text: str = "text") -> Column:
         matcher = Matcher(lexicon)
         return pa.array([matcher.verdict(own) for own in texts.to_pylist()], _VERDICT)
 
-    return text_function(judge, "score double, density double, n_matches bigint", _SLICE_BYTES)(whole_text(text))
+    returns = "score double, weight double, n_matches bigint, n_words bigint"
+    return text_function(judge, returns, _SLICE_BYTES)(whole_text(text))
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -87,26 +94,24 @@ def learn_lexicon(
     Up to ``max_examples`` labels, chosen by a hash of their id, are used. Labels other than 0 and 1 are
     ignored, and a document with both is toxic. Without toxic examples the lexicon is empty.
 
-    A word or stem is a suspect if it occurs in ``min_examples`` toxic documents and at least
-    ``min_precision`` of its documents are toxic. Its weight is a lower confidence bound of that share.
-    Copies of one toxic page make all of its rare words suspects, so a suspect enters the lexicon only if it
-    is among the two best explanations of some toxic document.
+    A word is a suspect if it occurs in ``min_examples`` toxic documents and at least ``min_precision`` of its
+    documents are toxic. Its weight is a lower confidence bound of that share. A stem pools the counts of the
+    longer words that begin with it; standing alone it is an exception, unless it is a suspect word too.
+    Suspects that occur only beside far heavier ones explain nothing, and are left out.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = staged(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    examples = examples.select("text", F.expr("toxic = 1 AS toxic"))
-
+    examples = _examples(docs, labels, max_examples)
     suspects = _suspects(examples, max_entries, min_examples, min_precision)
-    lexicon = Lexicon({entry: suspects[entry] for entry in _explanations(examples, suspects)}, exceptions)
-    return replace(lexicon, midpoint=_midpoint(examples, lexicon)) if lexicon.weights else lexicon
+    weights = {entry: suspects[entry] for entry in _explanations(examples, suspects)}
+    bare_stems = [entry[:-1] for entry in weights if entry.endswith("*") and entry[:-1] not in suspects]
+    lexicon = Lexicon(weights, (*exceptions, *bare_stems))
+    return _calibrated(lexicon, examples) if weights else lexicon
 
 
 class Matcher:
     """A lexicon compiled into one automaton, which finds all entries and exceptions in a single pass."""
 
     def __init__(self, lexicon: Lexicon) -> None:
-        self._folder, self._midpoint = Folder(), lexicon.midpoint
+        self._folder, self._lexicon = Folder(), lexicon
         self._automaton = ahocorasick.Automaton()
         lightest_first = sorted(lexicon.weights.items(), key=lambda item: item[1])
         for entry, weight in [*lightest_first, *((phrase, None) for phrase in lexicon.exceptions)]:
@@ -115,12 +120,13 @@ class Matcher:
                 self._automaton.add_word(pattern, (len(pattern), weight))
         self._automaton.make_automaton()
 
-    def verdict(self, text: str) -> tuple[float, float, int]:
-        """The score, density and number of matches of one text."""
+    def verdict(self, text: str) -> tuple[float, float, int, int]:
+        """The score of one text, the weight and the number of its matches, and the number of its words."""
         letters = self._folder.letters(text)
         weights = self._matched_weights(letters) if len(self._automaton) else []
-        density = 100 * math.fsum(weights) / (letters.count(" ") - 1 + SMOOTHING_WORDS)
-        return density / (density + self._midpoint), density, len(weights)
+        weight, n_words = math.fsum(weights), letters.rstrip().count(" ")
+        density = weight / ((n_words + SMOOTHING_WORDS) / 100) ** self._lexicon.length_power
+        return density / (density + self._lexicon.midpoint), weight, len(weights), n_words
 
     def _matched_weights(self, letters: str) -> list[float]:
         heaviest, excused = {}, set()
@@ -134,63 +140,84 @@ class Matcher:
         return [weight for first, weight in heaviest.items() if first not in excused]
 
 
-def _entries(word: str) -> list[str]:
-    """The entries that would match a folded word, the most specific first."""
-    return [word, *(f"{word[:length]}*" for length in reversed(STEM_LENGTHS) if length <= len(word))]
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """Labelled texts, one per minhash: copies of a single toxic page would incriminate all its rare words."""
+
+    def lowest_shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([own[:1].tobytes() for own in shingle_sets(texts, _FAMILY_SHINGLE_WORDS)], pa.binary())
+
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
+    sample = texts.join(F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples)), "doc_id")
+    family = text_function(lowest_shingles, "binary", _SLICE_BYTES)("text")
+    chosen = sample.withColumn("family", family).groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return texts.join(F.broadcast(staged(chosen.drop("family"))), "doc_id").drop("doc_id")
 
 
 def _suspects(examples: DataFrame, max_entries: int, min_examples: int, min_precision: float) -> dict[str, float]:
-    counts = examples.mapInArrow(_count_entries, "entry string, n_docs bigint, n_toxic bigint")
-    counts = counts.groupBy("entry").agg(F.sum("n_docs").alias("n"), F.sum("n_toxic").alias("k"))
-    # The lower end of Wilson's score interval at two standard deviations.
+    sums = (F.sum("n").alias("n"), F.sum("k").alias("k"))
+    words = examples.mapInArrow(_count_words, "word string, n bigint, k bigint").groupBy("word").agg(*sums)
+    stems = [F.expr(f"CASE WHEN length(word) > {n} THEN left(word, {n}) || '*' END") for n in STEM_LENGTHS]
+    entries = words.select(F.explode(F.array("word", *stems)).alias("entry"), "n", "k").dropna()
+    # A stem must hold without its most toxic word, or "worthless" alone would incriminate "wor".
+    top = F.expr("max(if(endswith(entry, '*'), struct(k, n), struct(0L AS k, 0L AS n))) AS top")
+    entries = entries.groupBy("entry").agg(*sums, top).selectExpr("entry", "n - top.n AS n", "k - top.k AS k")
+    # The lower end of Wilson's score interval for k toxic of n documents, at two standard deviations.
     weight = F.expr("(k + 2 - 2 * sqrt(k * (n - k) / n + 1)) / (n + 4) AS weight")
-    found = counts.where((F.col("k") >= min_examples) & (F.col("k") >= min_precision * F.col("n")))
+    found = entries.where((F.col("k") >= min_examples) & (F.col("k") >= min_precision * F.col("n")))
     return dict(found.select("entry", weight).orderBy(F.desc("weight"), "entry").limit(max_entries).collect())
 
 
-def _count_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     folder = Folder()
     for batch in batches:
         for rows in text_slices(batch["text"], _SLICE_BYTES):
             in_any, in_toxic = Counter(), Counter()
             for text, toxic in zip(batch["text"][rows].to_pylist(), batch["toxic"][rows].to_pylist(), strict=True):
                 words = set(folder.fold(text).split())
-                found = words.union(*({f"{word[:n]}*" for word in words if len(word) >= n} for n in STEM_LENGTHS))
-                in_any.update(found)
+                in_any.update(words)
                 if toxic:
-                    in_toxic.update(found)
+                    in_toxic.update(words)
             if in_any:
-                n_toxic = [in_toxic.get(entry, 0) for entry in in_any]
-                yield pa.record_batch({"entry": list(in_any), "n_docs": list(in_any.values()), "n_toxic": n_toxic})
+                n_toxic = [in_toxic.get(word, 0) for word in in_any]
+                yield pa.record_batch({"word": list(in_any), "n": list(in_any.values()), "k": n_toxic})
 
 
 def _explanations(examples: DataFrame, suspects: Mapping[str, float]) -> list[str]:
-    """The suspects that stand for one of the two most suspicious words of some toxic document."""
+    """The suspects that are a word's heaviest in some toxic document, and at least half as heavy as any there."""
+
+    def heaviest(words: Iterable[str]) -> Iterator[str]:
+        for word in words:
+            entries = [word, *(f"{word[:n]}*" for n in reversed(STEM_LENGTHS) if n < len(word))]
+            if matching := [entry for entry in entries if entry in suspects]:
+                yield max(matching, key=suspects.get)
 
     def explain(batches):
         folder, chosen = Folder(), set()
-        for batch in batches:
-            for text in batch["text"]:
-                matching = ([*filter(suspects.get, _entries(word))] for word in set(folder.fold(text.as_py()).split()))
-                heaviest = [max(entries, key=suspects.get) for entries in matching if entries]
-                chosen.update(sorted(heaviest, key=lambda entry: (-suspects[entry], entry))[:2])
+        for text in (text for batch in batches for text in batch["text"]):
+            found = set(heaviest(set(folder.fold(text.as_py()).split())))
+            top = max(map(suspects.get, found), default=0)
+            chosen.update(entry for entry in found if 2 * suspects[entry] >= top)
         yield pa.record_batch({"entry": pa.array(chosen, pa.string())})
 
     chosen = examples.where("toxic").mapInArrow(explain, "entry string").distinct()
     return sorted(row.entry for row in chosen.collect())
 
 
-def _midpoint(examples: DataFrame, lexicon: Lexicon) -> float:
-    """The density that tells the examples apart with the fewest errors, from a logarithmic histogram."""
-    densities = examples.select("toxic", toxicity(lexicon)["density"].alias("density")).where("density > 0")
-    bins = densities.groupBy(F.floor(_BINS_PER_DOUBLING * F.log2("density")).alias("bin"))
-    histogram = sorted(bins.agg(F.expr("sum(if(toxic, 1, -1))")).collect(), reverse=True)
-    if not histogram:
-        return lexicon.midpoint
-    # Below the lowest example, leave room for texts of which the lexicon knows only some of the insults.
-    lower = [number + 1 for number, _ in histogram[1:]] + [histogram[-1][0] - 2 * _BINS_PER_DOUBLING]
-    gain, cuts = 0, []
-    for (number, balance), below in zip(histogram, lower, strict=True):
-        gain += balance
-        cuts.append((-gain, (number + below) / 2))
-    return 2 ** (min(cuts)[1] / _BINS_PER_DOUBLING)
+def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
+    """Choose the length power and midpoint that misjudge the fewest examples, from histograms of log densities."""
+    matched = examples.select("toxic", toxicity(lexicon).alias("found")).where("found.weight > 0")
+    bins = matched.withColumn("power", F.explode(F.lit(list(LENGTH_POWERS)))).selectExpr(
+        "*", f"log2(found.weight) - power * log2((found.n_words + {SMOOTHING_WORDS}) / 100) AS level"
+    )
+    bins = bins.groupBy("power", F.floor(_BINS_PER_DOUBLING * F.col("level"))).agg(F.expr("sum(if(toxic, 1, -1))"))
+    cuts = []
+    for power, own in groupby(sorted(bins.collect(), reverse=True), lambda row: row.power):
+        _, numbers, balances = zip(*own, strict=True)
+        # Below the lowest example, leave room for texts of which the lexicon knows only some of the insults.
+        floors = [number + 1 for number in numbers[1:]] + [numbers[-1] - 2 * _BINS_PER_DOUBLING]
+        cuts += [(gain, power, (top + floor) / 2) for gain, top, floor in zip(accumulate(balances), numbers, floors)]
+    if not cuts:
+        return lexicon
+    _, power, level = max(cuts)
+    return replace(lexicon, midpoint=2 ** (level / _BINS_PER_DOUBLING), length_power=power)
