@@ -18,6 +18,7 @@ from cardsieve.functions.shipping import ship_with_tasks
 from cardsieve.llm.batches import lists_of, offsets_of, text_slices, whole_text
 from cardsieve.llm.grouping_genetic import Island
 from cardsieve.llm.tokenization import SLICE_BYTES, TextEncoder
+from cardsieve.runtime import settings
 from cardsieve.runtime.skew import find_hot_groups, in_groups_sql
 from cardsieve.runtime.workspace import staged
 
@@ -91,8 +92,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
     if n_fitting < n_pieces:
         raise ConfigurationError(f"{n_pieces - n_fitting} pieces do not have a length from 1 to {capacity}")
 
-    shards = staged(_shards(items, max(1, -(-n_pieces // evolution.shard_pieces))))
-    placed = shards.join(_best_packings(shards, capacity, evolution), "shard").selectExpr(
+    n_shards = max(1, -(-n_pieces // evolution.shard_pieces))
+    shards = staged(_shards(items, n_shards))
+    placed = shards.join(_best_packings(shards, n_shards, capacity, evolution), "shard").selectExpr(
         "shard", "posexplode(arrays_zip(row_nos, lengths, bins)) AS (position, item)"
     )
     earlier = Window.partitionBy("shard", "item.bins").orderBy(F.desc("position"))
@@ -125,8 +127,9 @@ def _shards(items: DataFrame, n_shards: int) -> DataFrame:
     return listed.selectExpr("shard", "items.length AS lengths", "items.row_no AS row_nos")
 
 
-def _best_packings(shards: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+def _best_packings(shards: DataFrame, n_shards: int, capacity: int, evolution: Evolution) -> DataFrame:
     """For each shard, the ``bins`` of its pieces in the best packing that any of its islands has bred."""
+    width = min(settings.shuffle_width(shards.sparkSession), n_shards * evolution.islands)
     individuals = shards.selectExpr(
         "shard",
         f"explode(sequence(0, {evolution.islands - 1})) AS island",
@@ -134,7 +137,8 @@ def _best_packings(shards: DataFrame, capacity: int, evolution: Evolution) -> Da
         "CAST(NULL AS array<int>) AS bins",
     )
     for epoch in range(evolution.epochs):
-        islands = individuals.groupBy("shard", "island")
+        # A fixed width, since Spark would size the tasks by their few bytes rather than by their work.
+        islands = individuals.repartition(width, "shard", "island").groupBy("shard", "island")
         individuals = islands.applyInArrow(_epoch(epoch, capacity, evolution), _INDIVIDUAL)
     return individuals.groupBy("shard").agg(F.min(F.struct("cost", "bins"))["bins"].alias("bins"))
 
