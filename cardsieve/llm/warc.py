@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from cardsieve.functions.barrier import bind
 from cardsieve.functions.shipping import ship_with_tasks
 from cardsieve.llm.warc_streams import Chunk, read_chunks, write_chunks
-from cardsieve.runtime import settings
+from cardsieve.runtime import files, settings
 from cardsieve.runtime.joins import lookup
 from cardsieve.runtime.workspace import staged
 
@@ -104,11 +104,12 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     leave them. The manifest is committed by Spark to ``folder/manifest``, which must not exist yet. It lists
     the files of successful task attempts only, so what a lost executor left behind is never read.
     """
+    archives = files.qualified(chunks.sparkSession, f"{folder}/archives")
 
     def write(batches):
         parts = (batch.slice(start, _BATCH_ROWS) for batch in batches for start in range(0, len(batch), _BATCH_ROWS))
         own = (Chunk(**row) for part in parts for row in part.to_pylist(maps_as_pydicts="strict"))
-        for path, n_records, n_bytes in write_chunks(own, f"{folder}/archives", file_bytes):
+        for path, n_records, n_bytes in write_chunks(own, archives, file_bytes):
             yield pa.record_batch({"path": [path], "n_records": [n_records], "n_bytes": [n_bytes]})
 
     given = chunks.select("record_id", "chunk_no", "is_last", "headers", "http_head", "data")
@@ -118,7 +119,7 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
 
 def read_archives(manifest: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The chunk table of the archives that a table's column ``path`` names. A damaged one fails the job.
+    """The chunk table of the archives whose URIs are in a table's column ``path``. A damaged one fails the job.
 
     Header names are lower-cased. The head of an HTTP message is kept apart from its payload.
     """
