@@ -37,7 +37,7 @@ _NO_MERGE = np.iinfo(np.int32).max
 
 
 class Vocabulary(NamedTuple):
-    """A model's tables. ``merged`` and ``priority`` have an entry for each of the ``pairs``, and a last for all others."""
+    """A model's tables. ``merged`` and ``priority`` have an entry for each of the ``pairs``, then one for the rest."""
 
     character_ids: np.ndarray
     byte_ids: np.ndarray
@@ -194,7 +194,8 @@ class _Merger:
 
     def _side_by_side(self, starts: np.ndarray, ends: np.ndarray, width: int) -> None:
         cells = starts[:, None] + np.arange(width)
-        agendas = self.vocabulary.priority[np.where(cells < ends[:, None] - 1, self.entries.take(cells, mode="clip"), -1)]
+        entries = np.where(cells < ends[:, None] - 1, self.entries.take(cells, mode="clip"), -1)
+        agendas = self.vocabulary.priority[entries]
         flat, shifts, busy = agendas.ravel(), width * np.arange(len(starts)) - starts, np.arange(len(starts))
         while len(busy):
             left = starts[busy] + agendas.take(busy, axis=0).argmin(axis=1)

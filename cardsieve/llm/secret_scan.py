@@ -125,7 +125,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """Running totals of a non-empty array, by doubling strides. Appending one at a time would take quadratic time."""
 
     def widen(totals: Column, stride: Column) -> Column:
-        return F.transform(totals, lambda own, at: F.when(at < stride, own).otherwise(combine(totals[at - stride], own)))
+        return F.transform(
+            totals, lambda own, at: F.when(at < stride, own).otherwise(combine(totals[at - stride], own))
+        )
 
     def scan(own: Column) -> Column:
         strides = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(own)))), lambda n: F.pow(2, n).cast("int"))
