@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm import language, minhash, queries, secret_scan, toxicity
-from cardsieve.runtime.skew import spread
 from cardsieve.runtime.workspace import staged
 from cardsieve.sources.tables import read_table
 
@@ -23,19 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows without letters, null and empty texts among them, and those in none of the corpus's languages."""
-    model = language.train_language_model(spread(read_table(spark, sf_dir, "documents")))
+    model = language.train_language_model(queries.for_text_work(read_table(spark, sf_dir, "documents")))
     return language.keep_identified(_own_columns(docs), model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are 80% alike, once. Rows without words or id stay."""
+    """Keep one row of each group whose five-word shingles are 80% alike. Rows without words or id stay."""
     return minhash.drop_near_duplicates(_own_columns(docs))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a placeholder. All rows stay, and ``n_chars`` is recounted where a text changed."""
-    redacted = secret_scan.redact_secrets(_own_columns(docs).withColumn("original", F.col("text")))
-    return redacted.withColumn("n_chars", F.expr("if(text <=> original, n_chars, length(text))")).drop("original")
+    redacted = secret_scan.redact_secrets(_own_columns(docs).withColumn("before", F.xxhash64("text")))
+    return redacted.withColumn("n_chars", F.expr("if(xxhash64(text) = before, n_chars, length(text))")).drop("before")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,4 +60,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _own_columns(docs: DataFrame) -> DataFrame:
-    return spread(docs.select(*DOCUMENT_COLUMNS))
+    return queries.for_text_work(docs.select(*DOCUMENT_COLUMNS))
