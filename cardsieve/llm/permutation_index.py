@@ -4,6 +4,9 @@ Vectors that are near each other see a set of pivots in much the same order. Eac
 inverted files of its nearest pivots, with the place that it gives them. A query reads the files of its own
 nearest pivots, ranks the vectors by Spearman's footrule, and measures true distances in that order.
 
+In many dimensions, that order tells a vector's direction from the centre but hardly its distance from it, and
+vectors near the centre are near everything. So they are ranked within shells of like distance, which take turns.
+
 The index is dealt into shards of bounded size by a hash of the id, so a dense cluster or a popular pivot
 burdens no single task. Queries visit the shards in blocks.
 """
@@ -31,23 +34,29 @@ _SHARD = (
 )
 _BLOCK_QUERIES = 256
 _BLOCKS_PER_LANE = 64
+_SHELLS_PER_DOUBLING = 6
 
 
 @dataclass(frozen=True)
 class Pivots:
-    """The pivots as the rows of a matrix, and the number of nearest ones that represent a vector."""
+    """The pivots as the rows of a matrix, their centre, and the number of nearest ones that represent a vector."""
 
     points: np.ndarray
+    centre: np.ndarray
     prefix: int
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, the numbers of its nearest pivots, nearest first."""
-        centre = self.points.mean(axis=0)
-        points = self.points - centre
-        remoteness = np.square(points).sum(axis=1) - 2 * (vectors - centre) @ points.T
+        points = self.points - self.centre
+        remoteness = np.square(points).sum(axis=1) - 2 * (vectors - self.centre) @ points.T
         chosen = np.argpartition(remoteness, self.prefix - 1, axis=1)[:, : self.prefix]
         return np.take_along_axis(chosen, np.argsort(np.take_along_axis(remoteness, chosen, 1), kind="stable"), 1)
 
+    def shells(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, a number that those at about the same distance from the centre share."""
+        radii = np.maximum(np.linalg.norm(vectors - self.centre, axis=1), np.finfo(float).tiny)
+        return np.rint(_SHELLS_PER_DOUBLING * np.log2(radii)).astype(np.int16)
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -74,7 +83,7 @@ def build_index(
     vectors = usable_vectors(embeddings)
     sample = vectors.rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_rows).toArrow()["vector"]
     points = _farthest_first(matrix_of(sample), n_pivots) if len(sample) else np.empty((0, 0))
-    pivots = Pivots(points, min(prefix, len(points)))
+    pivots = Pivots(points, np.median(points, axis=0) if len(points) else np.empty(0), min(prefix, len(points)))
 
     def invert(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
@@ -107,17 +116,21 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10, first_round
     """
     pivots = index.pivots
 
-    def by_footrule(shard: pa.StructScalar, points: np.ndarray):
+    def by_footrule(shard: pa.StructScalar, vectors: np.ndarray, points: np.ndarray):
         bounds = shard["posted_rows"].values.offsets.to_numpy()
         rows, places = (shard[name].values.values.to_numpy() for name in ("posted_rows", "posted_places"))
+        shells = pivots.shells(vectors)
+        turns = np.arange(len(shells)) - np.searchsorted(np.sort(shells), np.sort(shells))
+        in_turn = np.argsort(turns, kind="stable")
         for nearest in pivots.nearest(points):
             sizes = bounds[nearest + 1] - bounds[nearest]
             postings = np.repeat(bounds[nearest] - offsets_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
             # A pivot that a list lacks counts as its next. Lists without a shared pivot are then equally far
             # apart, and each shared one brings them closer by twice its later place's distance from the end.
             later = np.maximum(np.repeat(np.arange(pivots.prefix), sizes), places[postings])
-            saved = np.bincount(rows[postings], 2 * (pivots.prefix - later), len(shard["vec_ids"]))
-            yield np.argsort(pivots.prefix * (pivots.prefix + 1) - saved, kind="stable"), max(first_round, k)
+            saved = np.bincount(rows[postings], 2 * (pivots.prefix - later), len(vectors))
+            footrule = pivots.prefix * (pivots.prefix + 1) - saved
+            yield np.lexsort((footrule, shells))[in_turn], max(first_round, np.count_nonzero(turns < k))
 
     return _nearest(index, queries, k, by_footrule)
 
@@ -125,8 +138,8 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10, first_round
 def measure_recall(index: PermutationIndex, queries: DataFrame, k: int = 10) -> float:
     """The share of the true ``k`` nearest, by brute force over all shards, that ``search`` finds; 1 without any."""
 
-    def everything(shard: pa.StructScalar, points: np.ndarray):
-        return [(np.arange(len(shard["vec_ids"])), len(shard["vec_ids"]))] * len(points)
+    def everything(shard: pa.StructScalar, vectors: np.ndarray, points: np.ndarray):
+        return [(np.arange(len(vectors)), len(vectors))] * len(points)
 
     found = search(index, queries, k).select("query_id", "vec_id", F.lit(1.0).alias("found"))
     compared = _nearest(index, queries, k, everything).join(found, ["query_id", "vec_id"], "left")
@@ -160,7 +173,8 @@ def _nearest(index: PermutationIndex, queries: DataFrame, k: int, candidates: Ca
             ids, vectors = shard["vec_ids"].values.to_numpy(), matrix_of(shard["vectors"].values)
             query_ids, points = shard["queries"].values.flatten()
             points, found = matrix_of(points), []
-            for query_id, point, (order, depth) in zip(query_ids.to_numpy(), points, candidates(shard, points)):
+            orders = candidates(shard, vectors, points)
+            for query_id, point, (order, depth) in zip(query_ids.to_numpy(), points, orders, strict=True):
                 rows, scores = _reranked(vectors, point, order[ids[order] != query_id], depth, k)
                 found.append((np.full(len(rows), query_id), ids[rows], scores))
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

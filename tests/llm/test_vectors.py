@@ -42,6 +42,13 @@ def test_recall_when_a_third_of_the_vectors_is_one_cluster(spark):
     assert measure_recall(index, table.where("vec_id % 25 = 0")) >= 0.9
 
 
+def test_recall_when_a_few_vectors_are_tiny_or_huge(spark):
+    points = unit(np.random.default_rng(3).standard_normal((4000, 64)))
+    points[1:8] *= np.array([1e-20, 1e-3, 0.1, 0.3, 0.5, 10, 1e30])[:, None]
+    table = embeddings(spark, enumerate(points))
+    assert measure_recall(build_index(table), table.where("vec_id % 50 = 0")) >= 0.95
+
+
 def test_ties_copies_and_unusable_vectors_in_a_search(spark):
     rows = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (9, [1.0, 1.0]), (4, [1.0, 2.0]), (3, [2.0, 1.0]), (None, [1.0, 1.0])]
     table = embeddings(spark, [*rows, *enumerate(UNUSABLE, 20)])
