@@ -12,6 +12,8 @@ from cardsieve.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_64_BITS = (1 << 64) - 1
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as tasks take it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -67,9 +69,9 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) ->
     return sums
 
 
-def scramble(numbers: np.ndarray) -> np.ndarray:
+def scramble(numbers: np.ndarray | int) -> np.ndarray | int:
     """A hash of unsigned 64-bit numbers that maps no two to the same: the output function of SplitMix64."""
-    numbers = numbers + np.uint64(0x9E3779B97F4A7C15)
-    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return numbers ^ (numbers >> np.uint64(31))
+    numbers = (numbers + 0x9E3779B97F4A7C15) & _64_BITS
+    numbers = (numbers ^ numbers >> 30) * 0xBF58476D1CE4E5B9 & _64_BITS
+    numbers = (numbers ^ numbers >> 27) * 0x94D049BB133111EB & _64_BITS
+    return numbers ^ numbers >> 31

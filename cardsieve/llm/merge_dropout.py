@@ -10,6 +10,8 @@ their own. Short runs are worked off side by side as the rows of a matrix, and l
 """
 
 import heapq
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,7 @@ ship_with_tasks(__name__)
 
 _SPACE_MARK = "▁"
 _PROBE = "Ａ  b\t "
-_SLICE_BYTES = 1 << 19
+_SLICE_BYTES = _WINDOW_CHARS = 1 << 19
 _MATRIX_WIDTHS = (1, 8, 16, 64)
 _UNKNOWN, _MERGED_AWAY = -1, -2
 _NO_MERGE = np.iinfo(np.int32).max
@@ -131,8 +133,11 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str], keys: np.ndarray, dro
     texts = [vocabulary.prefix + text if text else "" for text in texts]
     offsets = offsets_of([len(text) for text in texts])
     characters = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-    places = np.repeat(keys - offsets[:-1], np.diff(offsets)) + np.arange(len(characters))
-    symbols = _Merger(vocabulary, vocabulary.character_ids[characters], places.view(np.uint64), dropout).run(offsets)
+    symbols = vocabulary.character_ids[characters]
+    for start, stop in pairwise([0, *_window_starts(vocabulary, symbols), len(symbols)]):
+        inside = np.clip(offsets, start, stop)
+        places = np.repeat(keys - offsets[:-1], np.diff(inside)) + np.arange(start, stop)
+        _Merger(vocabulary, symbols[start:stop], places.view(np.uint64), dropout).run(inside - start)
 
     unknown = symbols == _UNKNOWN
     n_ids = (symbols >= 0).astype(np.int8)
@@ -153,8 +158,15 @@ def decode_ids(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.BinaryArray:
     return pc.if_else(pc.starts_with(texts, vocabulary.prefix), unprefixed, texts)
 
 
+def _window_starts(vocabulary: Vocabulary, symbols: np.ndarray) -> Iterator[int]:
+    """Starts of runs at about even distances, at which a very long text can be merged part by part."""
+    for position in range(_WINDOW_CHARS, len(symbols), _WINDOW_CHARS):
+        ahead = symbols[position - 1 : position + _WINDOW_CHARS // 4]
+        yield from position + np.flatnonzero(vocabulary.find(ahead[:-1], ahead[1:]) == -1)[:1]
+
+
 class _Merger:
-    """The symbols of a batch as a linked list. A symbol, and its merge with the next, lie at its first character."""
+    """The symbols of a window as a linked list. A symbol, and its merge with the next, lie at its first character."""
 
     def __init__(self, vocabulary: Vocabulary, symbols: np.ndarray, places: np.ndarray, dropout: float) -> None:
         self.vocabulary, self.symbols, self.places, self.dropout = vocabulary, symbols, places, dropout
@@ -162,8 +174,8 @@ class _Merger:
         self.following = np.arange(1, len(symbols) + 2)
         self.preceding = self.following - 2
 
-    def run(self, offsets: np.ndarray) -> np.ndarray:
-        """Work off all agendas of the texts with these offsets, and return the symbols."""
+    def run(self, offsets: np.ndarray) -> None:
+        """Work off all agendas of the texts with these offsets, changing the symbols in place."""
         is_cut = np.append(True, self.entries[: len(self.symbols)] == -1)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -171,15 +183,17 @@ class _Merger:
         kinds = np.searchsorted(_MATRIX_WIDTHS, ends - starts)
         for kind, width in enumerate(_MATRIX_WIDTHS[1:], 1):
             self._side_by_side(starts[kinds == kind], ends[kinds == kind], width)
-        for run in np.flatnonzero(kinds == len(_MATRIX_WIDTHS)):
-            self._with_heap(int(starts[run]), int(ends[run]))
-        return self.symbols
+        if len(long_runs := np.flatnonzero(kinds == len(_MATRIX_WIDTHS))):
+            outcomes = zip(self.vocabulary.priority.tolist(), self.vocabulary.merged.tolist())
+            merges = dict(zip(self.vocabulary.pairs.tolist(), outcomes))
+            for run in long_runs:
+                self._with_heap(slice(starts[run], ends[run]), merges)
 
-    def _is_kept(self, left: np.ndarray) -> np.ndarray:
-        pieces = self.vocabulary.merged[self.entries[left]].astype(np.uint64)
-        return scramble(self.places[left] + (pieces << np.uint64(40))) >> np.uint64(32) >= self.dropout * 2**32
+    def _is_kept(self, places, pieces):
+        """Whether merges escape the dropout; for arrays and for single numbers."""
+        return scramble(places + (pieces << 40)) >> 32 >= self.dropout * 2**32
 
-    def _merge(self, left):
+    def _merge(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Join symbols with their followers. Returns where those were, and the symbols that follow now."""
         right = self.following[left]
         after = self.following[right]
@@ -203,7 +217,8 @@ class _Merger:
             busy, left = busy[waiting], left[waiting]
             flat[left + shifts[busy]] = _NO_MERGE
 
-            kept = np.flatnonzero(self._is_kept(left))
+            pieces = self.vocabulary.merged[self.entries[left]].astype(np.uint64)
+            kept = np.flatnonzero(self._is_kept(self.places[left], pieces))
             runs, left = busy[kept], left[kept]
             shift, (right, after) = shifts[runs], self._merge(left)
             flat[right + shift] = _NO_MERGE
@@ -211,17 +226,27 @@ class _Merger:
                 inside = np.flatnonzero(inside)
                 flat[first[inside] + shift[inside]] = self._propose(first[inside])
 
-    def _with_heap(self, start: int, end: int) -> None:
-        def offer(lefts: np.ndarray) -> None:
-            priorities = self._propose(lefts)
-            chosen = (priorities != _NO_MERGE) & self._is_kept(lefts)
-            for merge in zip(priorities[chosen].tolist(), lefts[chosen].tolist(), self.entries[lefts[chosen]].tolist()):
-                heapq.heappush(agenda, merge)
+    def _with_heap(self, run: slice, merges: dict[int, tuple[int, int]]) -> None:
+        # An unknown symbol stands both after the last one and, as index -1, before the first.
+        symbols, places, agenda = [*self.symbols[run].tolist(), _UNKNOWN], self.places[run].tolist(), []
+        following, preceding = [*range(1, len(symbols)), 0], list(range(-1, len(places)))
+
+        def merge_at(left: int) -> tuple[int, int]:
+            return merges.get(symbols[left] << 32 | symbols[following[left]], (_NO_MERGE, _UNKNOWN))
+
+        def offer(left: int) -> None:
+            priority, piece = merge_at(left)
+            if priority != _NO_MERGE:
+                heapq.heappush(agenda, (priority, left, piece))
 
-        agenda = []
-        offer(np.arange(start, end - 1))
+        for left in range(len(places)):
+            offer(left)
         while agenda:
-            _, left, entry = heapq.heappop(agenda)
-            if self.symbols[left] != _MERGED_AWAY and self.following[left] < end and self.entries[left] == entry:
-                _, after = self._merge(left)
-                offer(np.array([left] * bool(after < end) + [self.preceding[left]] * (left > start), np.intp))
+            priority, left, piece = heapq.heappop(agenda)
+            if merge_at(left) == (priority, piece) and self._is_kept(places[left], piece):
+                right = following[left]
+                symbols[left], symbols[right] = piece, _MERGED_AWAY
+                following[left], preceding[following[right]] = following[right], left
+                offer(preceding[left])
+                offer(left)
+        self.symbols[run] = symbols[:-1]

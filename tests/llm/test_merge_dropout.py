@@ -47,9 +47,11 @@ def test_any_text_comes_back(vocabulary, processor, texts, dropout):
     assert [processor.decode(own) for own in ids.to_pylist()] == texts
 
 
-def test_matrices_and_heaps_skip_the_same_merges(vocabulary, monkeypatch):
+def test_matrices_windows_and_heaps_skip_the_same_merges(vocabulary, monkeypatch):
     texts = [prose(100, 1), "internationalisation " * 20, *ODD_TEXTS]
     side_by_side = encoded(vocabulary, texts, 0.3)
+    monkeypatch.setattr(merge_dropout, "_WINDOW_CHARS", 50)
+    assert encoded(vocabulary, texts, 0.3) == side_by_side
     monkeypatch.setattr(merge_dropout, "_MATRIX_WIDTHS", (1,))
     assert encoded(vocabulary, texts, 0.3) == side_by_side
 
