@@ -57,8 +57,8 @@ class Histogram:
             inside = self._with_parent(rows, parents, size)
             if largest > self.few_rows and is_too_coarse is None:
                 # More passes are sure to follow, and they need not read the whole table again.
-                inside = staged(inside)
-                rows = inside.select(*rows.columns)
+                rows = staged(inside.select(*rows.columns))
+                inside = self._with_parent(rows, parents, size)
             children = adopt(self._split(inside, aggregates))
             bins = bins.where(~must_split).union(children.select(*bins.columns))
             if largest <= self.few_rows:
