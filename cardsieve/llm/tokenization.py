@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
-Most words of a corpus repeat. Texts are therefore cut ahead of spaces, each distinct segment of a batch is
-tokenized once, and the ids are gathered from those, which is several times faster and gives the same ids.
+Most words of a corpus repeat. Texts are therefore cut ahead of spaces, a worker tokenizes each distinct
+segment once, and the ids are gathered from those, which is several times faster and gives the same ids.
 """
 
 import hashlib
@@ -9,9 +9,11 @@ import os
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -22,9 +24,11 @@ from cardsieve.llm.batches import lists_of, offsets_of, run_sums, text_slices, u
 
 ship_with_tasks(__name__)
 
-# The text whose segments share one dictionary, and the part of a dictionary that is tokenized in one call.
-SLICE_BYTES = 32 << 20
+# How much text to encode at a time, and how much of its new segments to tokenize in one call.
+SLICE_BYTES = 4 << 20
 _CALL_BYTES = 64 << 10
+# A worker remembers the segments that it met first, among which are all common ones, up to this size.
+_REMEMBERED_BYTES = 32 << 20
 _PROBE = "It's 42  degrees,\n\n in  Köln -- isn't it? 東京 . "
 
 
@@ -37,7 +41,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 @dataclass(frozen=True)
 class TextEncoder:
-    """A tokenizer that tasks can use. Its ``version`` is the file's name and the start of its SHA-256."""
+    """A tokenizer that tasks can use. Its ``version`` is the file's name and the start of its SHA-256.
+
+    A worker keeps one copy of a broadcast for all its tasks, so the segments that it knows lie beside the tokenizer.
+    """
 
     version: str
     shipped: Broadcast
@@ -56,24 +63,34 @@ class TextEncoder:
         probe = pa.array([_PROBE])
         same = _encode(tokenizer, _segments(probe)[0]).flatten() == _encode(tokenizer, probe).flatten()
         version = f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:12]}"
-        return cls(version, spark.sparkContext.broadcast(tokenizer), same and tokenizer.pre_tokenizer is not None)
+        worker = SimpleNamespace(tokenizer=tokenizer, known=probe[:0], known_ids=_encode(tokenizer, probe[:0]))
+        return cls(version, spark.sparkContext.broadcast(worker), same and tokenizer.pre_tokenizer is not None)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, without special tokens added, and the texts' offsets."""
         encoded, segments, bounds = self._dictionary(texts)
-        counts = run_sums(encoded.value_lengths().to_numpy()[segments.to_numpy()], bounds)
+        counts = run_sums(encoded.value_lengths().to_numpy()[segments], bounds)
         return encoded.take(segments).flatten().to_numpy(), offsets_of(counts)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each non-null text."""
         encoded, segments, bounds = self._dictionary(texts)
-        return run_sums(encoded.value_lengths().to_numpy()[segments.to_numpy()], bounds)
+        return run_sums(encoded.value_lengths().to_numpy()[segments], bounds)
 
-    def _dictionary(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array, np.ndarray]:
-        """The ids of the distinct segments, each segment's place among those, and each text's run of segments."""
+    def _dictionary(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The ids of some segments, the place of each of the texts' segments among those, and each text's run."""
         segments, bounds = _segments(texts) if self.by_segments else (texts, np.arange(len(texts) + 1))
-        coded = segments.dictionary_encode()
-        return _encode(self.shipped.value, coded.dictionary), coded.indices, bounds
+        worker, coded = self.shipped.value, segments.cast(pa.string()).dictionary_encode()
+        met_again = pc.index_in(worker.known, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
+
+        new = coded.dictionary.filter(pa.array(places < 0))
+        places[places < 0] = len(worker.known) + np.arange(len(new))
+        encoded = pa.concat_arrays([worker.known_ids, _encode(worker.tokenizer, new)])
+        if encoded.nbytes + worker.known.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            worker.known, worker.known_ids = pa.concat_arrays([worker.known, new]), encoded
+        return encoded, places[coded.indices.to_numpy()], bounds
 
 
 def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
