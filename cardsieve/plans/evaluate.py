@@ -68,7 +68,7 @@ def evaluate_published(
 
     if input_path is not None:
         numbers = (f"{quoted(name)} double" for name in (*features, settings.get("label_col", LABEL)))
-        rows = read_any(spark, input_path, ", ".join([f"{TXN_ID} bigint", *numbers]))
+        rows = read_any(spark, input_path, ", ".join(numbers))
     elif dataset_dir is not None:
         dataset = PreparedDataset.open(spark, dataset_dir)
         name = dataset.held_out_split(spark)
