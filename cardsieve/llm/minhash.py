@@ -162,10 +162,11 @@ def _components(texts: DataFrame, nodes: DataFrame, settings: MinHashSettings) -
     pairs = staged(led.where(F.col("place") <= _LEADERS_TRIED).selectExpr("node AS a", "leader AS b"))
     labels = connected_components(_confirmed(pairs, sets, settings))
 
+    summaries = sets.select("node", "sketch").join(nodes.select("node", "halves"), "node")
     # A member proposes its likeliest partners first. Those left over get their turn unless they have joined it.
     for n_partners in (2 * 16**turn for turn in count()):
-        placed = _placed(seats, labels, nodes, settings).join(sets.select("node", "sketch"), "node")
-        proposals = staged(_proposals(placed.join(nodes.select("node", "halves"), "node"), n_partners, settings))
+        placed = _placed(seats, labels, nodes, settings).join(summaries, "node")
+        proposals = staged(_proposals(placed, n_partners, settings))
         if proposals.isEmpty():
             break
         links = _confirmed(proposals.select("a", "b"), sets, settings)
