@@ -6,6 +6,9 @@ the path to it, so any task can descend the forest and none has to store it.
 
 No pairs leave a task. A pair is counted in the first leaf that it shares, and a leaf reports for each
 vector only its number of links and one link that keeps it connected. An overfull leaf is cut into tiles.
+
+No plane splits a very large group of near copies. But all vectors within half the threshold's angle of one centre
+are linked to each other, so the links inside such a clique are counted, and only its outside links are searched.
 """
 
 import math
@@ -23,7 +26,8 @@ from cardsieve.errors import ConfigurationError
 from cardsieve.functions.shipping import ship_with_tasks
 from cardsieve.llm.batches import lists_of, offsets_of, scramble
 from cardsieve.llm.components import connected_components, smallest_reachable
-from cardsieve.llm.vectors import directions_of, usable_vectors
+from cardsieve.llm.tiles import block_counts, in_tiles
+from cardsieve.llm.vectors import Vectors, directions_of, usable_vectors
 from cardsieve.runtime import settings
 from cardsieve.runtime.joins import lookup
 from cardsieve.runtime.workspace import staged
@@ -32,6 +36,7 @@ ship_with_tasks(__name__)
 
 _N_PLANES = 4096
 _DESCENDING_ROWS = 2048
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -40,14 +45,21 @@ class Forest:
 
     Trees are as deep as it takes to leave about ``leaf_rows`` in a leaf, when the share ``spill`` of a node's
     vectors goes down both sides. There are as many trees as make ``miss`` the chance that a pair right at the
-    threshold shares no leaf; for closer pairs it falls steeply.
+    threshold shares no leaf; for closer pairs it falls steeply. Cliques too large for a leaf are looked for in a
+    sample of ``sample_rows``, which only saves work.
     """
 
     leaf_rows: int = 1024
     spill: float = 0.1
     miss: float = 1e-4
+    sample_rows: int = 4096
     seed: int = SEED
 
+    @property
+    def block_rows(self) -> int:
+        """The size from which a leaf is overfull."""
+        return 2 * self.leaf_rows
+
     @property
     def margin(self) -> float:
         """The projection below which a vector spills. Projections of unit vectors are standard normal."""
@@ -81,13 +93,14 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, forest
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
     rows = vectors.rows.withColumn("digest", digest)
     alike = (F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    nodes = staged(_with_leaves(rows.groupBy("digest").agg(*alike), vectors.count, threshold, forest))
+    nodes = staged(_with_leaves(rows.groupBy("digest").agg(*alike), vectors, threshold, forest))
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
-    tiles = _tiles(nodes, 2 * forest.leaf_rows).repartition(settings.shuffle_width(rows.sparkSession), "tile")
-    reports = staged(tiles.groupBy("tile").applyInArrow(compare, "node bigint, n_links bigint, root bigint"))
+    tiles = _tiles(nodes, forest.block_rows).repartition(settings.shuffle_width(rows.sparkSession), "tile")
+    compared = tiles.groupBy("tile").applyInArrow(compare, "node bigint, n_links bigint, root bigint")
+    reports = staged(compared.union(_links_within_cliques(nodes)))
     labels = connected_components(reports.selectExpr("node AS a", "root AS b"))
     linked = reports.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(labels, "node")
 
@@ -103,10 +116,30 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, forest
     )
 
 
-def _with_leaves(nodes: DataFrame, n_rows: int, threshold: float, forest: Forest) -> DataFrame:
-    """Add the sorted ids of the ``leaves`` that each vector reaches in all trees."""
-    depth, margin = forest.depth(n_rows), forest.margin
+def _clique_centres(vectors: Vectors, least_cosine: float, forest: Forest) -> np.ndarray:
+    """The directions around which a sample finds more vectors than a leaf should hold."""
+    centres = [np.empty((0, vectors.dimension))]
+    if vectors.count > forest.block_rows:
+        points = directions_of(vectors.sample(forest.sample_rows, forest.seed))
+        least_count, free = max(2, forest.block_rows * len(points) / vectors.count), np.ones(len(points), bool)
+        for point in points:
+            if np.count_nonzero(near := free & (points @ point >= least_cosine)) >= least_count:
+                total = points[near].sum(axis=0)
+                centres.append(total / np.linalg.norm(total))
+                free &= ~near & (points @ centres[-1] < least_cosine)
+    return np.vstack(centres)
+
+
+def _with_leaves(nodes: DataFrame, vectors: Vectors, threshold: float, forest: Forest) -> DataFrame:
+    """Add the sorted ids of the ``leaves`` that each vector reaches in all trees, and its ``clique`` if it has one."""
+    depth, margin = forest.depth(vectors.count), forest.margin
     n_trees = forest.n_trees(depth, threshold)
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    centres = _clique_centres(vectors, half_angle_cosine, forest)
+
+    def cliques(points: np.ndarray) -> pa.Array:
+        nearest = np.column_stack([np.full(len(points), half_angle_cosine), points @ centres.T]).argmax(axis=1)
+        return pa.array(nearest, mask=nearest == 0)
 
     def descend(points: np.ndarray, planes: np.ndarray, root: np.uint64) -> tuple[np.ndarray, np.ndarray]:
         rows, paths = np.arange(len(points)), np.full(len(points), root)
@@ -127,24 +160,26 @@ def _with_leaves(nodes: DataFrame, n_rows: int, threshold: float, forest: Forest
                 points = directions_of(part["vector"])
                 rows, leaves = map(np.concatenate, zip(*(descend(points, planes, root) for root in roots)))
                 leaves = lists_of(leaves[np.lexsort((leaves, rows))], offsets_of(np.bincount(rows)))
-                yield part.append_column("leaves", leaves)
+                yield part.append_column("leaves", leaves).append_column("clique", cliques(points))
+
+    return nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, leaves array<bigint>, clique bigint")
 
-    return nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, leaves array<bigint>")
+
+def _links_within_cliques(nodes: DataFrame) -> DataFrame:
+    """For each vector in a clique, the number of the others there and the smallest node."""
+    members = nodes.where("clique IS NOT NULL").select("node", "copies", "clique")
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    # There are fewer cliques than sampled rows.
+    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "size - copies AS n_links", "root")
 
 
 def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector in each ``tile`` (leaf, low, high) of its leaves, with its ``block`` and its ``earlier`` leaves."""
-    sizes = nodes.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count()
-    overfull = sizes.select("leaf", F.ceil(F.col("count") / block_rows).alias("n_blocks")).where("n_blocks > 1")
-    members = nodes.selectExpr("node", "copies", "vector", "leaves", "posexplode(leaves) AS (position, leaf)")
-    members = lookup(members, staged(overfull), ["leaf"], "left").selectExpr(
-        "*",
-        "pmod(xxhash64(node), nvl(n_blocks, 1)) AS block",
-        "explode(sequence(0, nvl(n_blocks, 1) - 1)) AS other",
-    )
-    return members.selectExpr(
-        "struct(leaf, least(block, other) AS low, greatest(block, other) AS high) AS tile",
-        *("block", "node", "copies", "vector"),
+    """Each vector in each ``tile`` of its leaves, with its ``block`` there and its ``earlier`` leaves."""
+    members = nodes.selectExpr("*", "posexplode(leaves) AS (position, bucket)")
+    whole = {"outer_blocks": 1, "core_blocks": 0}
+    divided = block_counts(members, "clique", F.lit(1), block_rows).where("outer_blocks > 1 OR core_blocks > 0")
+    return in_tiles(lookup(members, staged(divided), ["bucket"], "left").fillna(whole), "clique").selectExpr(
+        *("struct(bucket, low, high) AS tile", "block", "node", "copies", "clique", "vector"),
         "slice(leaves, 1, position) AS earlier",
     )
 
@@ -155,7 +190,10 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     low, high = np.flatnonzero(blocks == key["low"]), np.flatnonzero(blocks == key["high"])
     points = directions_of(tile["vector"])
+    cliques = tile["clique"].fill_null(0).to_numpy()
     linked = points[low] @ points[high].T >= threshold
+    if cliques.any():
+        linked &= (cliques[low, None] != cliques[high]) | (cliques[high] == 0)
     if key["low"] == key["high"]:
         linked = np.triu(linked, 1)
 

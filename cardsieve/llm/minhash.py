@@ -29,6 +29,7 @@ from cardsieve.functions.shipping import ship_with_tasks
 from cardsieve.llm.batches import lists_of, scramble, text_slices, whole_text
 from cardsieve.llm.components import connected_components
 from cardsieve.llm.shingles import Sketches, minhashes, parity_sketch, shared_count, shingle_sets
+from cardsieve.llm.tiles import block_counts, in_tiles
 from cardsieve.runtime.joins import lookup, salted_join
 from cardsieve.runtime.workspace import staged
 
@@ -213,30 +214,16 @@ def _placed(seats: DataFrame, labels: DataFrame, nodes: DataFrame, settings: Min
 
 
 def _with_blocks(members: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Keep the buckets with members outside their largest component, the ``core``, and count the blocks of both."""
-    parts = members.groupBy("bucket", "component").agg(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
-    block_weight = settings.block_members * _MEMBER_WEIGHT
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("core"),
-        F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outer_blocks"),
-    )
+    """The members of the buckets that span components, with their buckets' ``block_counts``."""
+    weight = F.col("n_shingles") + _MEMBER_WEIGHT
+    buckets = block_counts(members, "component", weight, settings.block_members * _MEMBER_WEIGHT)
     return lookup(members, staged(buckets.where("outer_blocks > 0")), ["bucket"])
 
 
 def _proposals(placed: DataFrame, n_partners: int, settings: MinHashSettings) -> DataFrame:
-    """Candidates (half, a, b) in different components that their sketches do not rule out.
-
-    Each block from outside a bucket's core meets every block in a tile. Blocks of the core need not meet.
-    """
-    tiled = placed.selectExpr(
-        "*",
-        "component != core AS outsider",
-        "if(outsider, pmod(xxhash64(node), outer_blocks), outer_blocks + pmod(xxhash64(node), core_blocks)) AS block",
-    )
-    tiled = tiled.selectExpr("*", "explode(sequence(0, outer_blocks + if(outsider, core_blocks, 0) - 1)) AS other")
-    tiled = tiled.selectExpr(
-        "struct(bucket, half, position, second, least(block, other) AS low, greatest(block, other) AS high) AS tile",
+    """Candidates (half, a, b) in different components that their sketches do not rule out."""
+    tiled = in_tiles(placed, "component").selectExpr(
+        "struct(bucket, half, position, second, low, high) AS tile",
         *("block", "node", "component", "n_shingles", "halves", "sketch"),
     )
 

@@ -81,7 +81,7 @@ def build_index(
     its ``prefix`` nearest pivots, in a shard of about ``shard_rows``.
     """
     vectors = usable_vectors(embeddings)
-    sample = vectors.rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_rows).toArrow()["vector"]
+    sample = vectors.sample(sample_rows, seed)
     points = _farthest_first(matrix_of(sample), n_pivots) if len(sample) else np.empty((0, 0))
     pivots = Pivots(points, np.median(points, axis=0) if len(points) else np.empty(0), min(prefix, len(points)))
 

@@ -21,6 +21,10 @@ class Vectors(NamedTuple):
     count: int
     dimension: int
 
+    def sample(self, size: int, seed: int) -> pa.ChunkedArray:
+        """At most ``size`` of the vectors, chosen and ordered by a hash of their ids."""
+        return self.rows.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(size).toArrow()["vector"]
+
 
 def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> Vectors:
     """The rows of ``embeddings`` (vec_id, embedding) that can be compared.

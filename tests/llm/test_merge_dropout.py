@@ -81,7 +81,7 @@ def test_decoding_odd_ids(spark, model, processor):
     word, stray = processor.piece_to_id("▁word"), processor.piece_to_id("<0xFF>")
     rows = enumerate([None, [], [1, word, word, 2], [word, None, -5, 99_999], [stray]])
     found = merge_dropout.decode(small_table(spark, rows, "doc_id bigint, ids array<int>").coalesce(1), model)
-    assert [row.text for row in found.collect()] == [None, "", "word word", "word ⁇  ⁇  ⁇ ", "�"]
+    assert [row.text for row in found.collect()] == [None, "", "word word", "word ⁇  ⁇  ⁇ ", "\ufffd"]
 
 
 def test_the_sample_corpus(spark, tiny_data_dir, processor):

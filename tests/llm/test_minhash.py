@@ -56,7 +56,7 @@ def test_the_threshold_odd_texts_and_a_difference_at_the_very_end(spark):
         7: "Two WORDS",
         8: "\x0btwo\x0c\n words ",
         9: "words two",
-        10: "two words",
+        10: "two\u00a0words",
         11: "É",
         12: "é",
         13: long,

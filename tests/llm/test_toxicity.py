@@ -23,7 +23,7 @@ LABELS = "doc_id bigint, toxic int"
         ("1osers", 1),
         ("іdіоt", 1),
         ("ｉｄｉｏｔ and 𝐢𝐝𝐢𝐨𝐭", 2),
-        ("id​iot", 1),
+        ("id\u200biot", 1),
         ("tr@$h", 1),
         ("idiot$$$ @loser", 2),
         ("idiotic class of closers", 0),

@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from cardsieve.llm import embedding_dedup
 from cardsieve.llm.embedding_dedup import Forest, near_duplicate_vectors
 from cardsieve.llm.permutation_index import build_index, measure_recall, search
 from cardsieve.llm.queries import deduplicate_embeddings, nearest_neighbours
@@ -93,6 +95,19 @@ def test_deep_trees_and_tiled_leaves_count_every_link_once(spark, as_if_large):
     assert_as_all_pairs(near_duplicate_vectors(embeddings(spark, enumerate(points), "double"), forest=forest), points)
 
 
+def test_a_huge_group_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    points = unit(random.standard_normal((3000, 32)))
+    points[1:1001] = points[0] + 0.1 * points[1:1001]
+    points[1001:1030] = points[0] + 0.45 * points[1001:1030]
+    tiled, tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *args: tiled.append(tiles(*args)) or tiled[0])
+    found = near_duplicate_vectors(embeddings(spark, enumerate(points), "double"), forest=Forest(100, miss=1e-8))
+    assert_as_all_pairs(found, points)
+    sizes = tiled[0].groupBy("tile").agg(F.count("*").alias("n"), F.count("clique").alias("in_clique"))
+    assert sizes.selectExpr("max(n) < 500", "max(in_clique) > 100", "bool_and(in_clique < n)").first() == (True,) * 3
+
+
 def test_unusable_huge_and_repeated_vectors(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0])]
     rows += [(2, [1e300, 1e299]), (3, [1e-320, 0.0]), (4, [-1.0, 0.0])]
