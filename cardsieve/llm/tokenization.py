@@ -1,6 +1,6 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
-Most words of a corpus repeat. Texts are therefore cut ahead of spaces, a worker tokenizes each distinct
+Most words of a corpus repeat. Texts are therefore cut where words end, a worker tokenizes each distinct
 segment once, and the ids are gathered from those, which is several times faster and gives the same ids.
 """
 
@@ -29,7 +29,8 @@ SLICE_BYTES = 4 << 20
 _CALL_BYTES = 64 << 10
 # A worker remembers the segments that it met first, among which are all common ones, up to this size.
 _REMEMBERED_BYTES = 32 << 20
-_PROBE = "It's 42  degrees,\n\n in  Köln -- isn't it? 東京 . "
+# Tokenizers that join words with what follows them give this text other ids once it is cut.
+_PROBE = "It's 42  degrees,\n\n in  Köln, e.g., of the U.S. -- isn't it?\nNo.\n\nSee self.name,a,b at x.com 東京 . "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -54,13 +55,13 @@ class TextEncoder:
     def load(cls, spark: SparkSession, path: str) -> "TextEncoder":
         """Read a tokenizer on the submitting machine and broadcast it. Truncation and padding are turned off.
 
-        A tokenizer whose ids change when a probe is cut at spaces is given whole texts instead.
+        A tokenizer whose ids change when a probe is cut into segments is given whole texts instead.
         """
         content = Path(path).read_bytes()
         tokenizer = Tokenizer.from_buffer(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())])
         same = _encode(tokenizer, _segments(probe)[0]).flatten() == _encode(tokenizer, probe).flatten()
         version = f"{Path(path).stem}@{hashlib.sha256(content).hexdigest()[:12]}"
         worker = SimpleNamespace(tokenizer=tokenizer, known=probe[:0], known_ids=_encode(tokenizer, probe[:0]))
@@ -94,12 +95,17 @@ class TextEncoder:
 
 
 def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut ahead of every space that surely ends a word, and each text's run of segments."""
+    """The texts cut wherever a word surely ends, and each text's run of segments.
+
+    That is at a space or line break after a visible character, and at a stop or comma after a letter from a to z.
+    """
     data, offsets = utf8_of(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")).astype(np.int32)
+    lead, last, mark = data[:-2], data[1:-1], data[2:]
     # Printable ASCII, or a two-byte character from U+00C0 on: none of these is white space.
-    last, lead = data[1:][spaces], data[spaces]
-    cuts = spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))] + 2
+    visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    letter = (last >= ord("a")) & (last <= ord("z"))
+    ends = visible & ((mark == ord(" ")) | (mark == ord("\n"))) | letter & ((mark == ord(".")) | (mark == ord(",")))
+    cuts = np.flatnonzero(ends).astype(np.int32) + 2
     places = np.searchsorted(cuts, offsets)
     cuts = np.insert(cuts, places, offsets)
     segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -17,7 +17,7 @@ from cardsieve.runtime.session import small_table
 from tests.llm.corpus import documents, prose
 from tests.support import keyed, records, stored
 
-FRAGMENTS = [*"aZ1 '.\n\té  \u0085東😀Σ́", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1 '.,\n\té\u00a0\u2003\u0085東😀Σ\u0301", "'s", "<|endoftext|>"]
 PIECES = "doc_id bigint, piece int, length bigint"
 
 
