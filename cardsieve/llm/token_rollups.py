@@ -5,15 +5,17 @@ totals before it. The cost of a batch follows its size, and documents that did n
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.errors import ConfigurationError, MissingInputError
 from cardsieve.functions.shipping import ship_with_tasks
-from cardsieve.llm.batches import text_function, whole_text
+from cardsieve.llm.batches import lists_of, text_function, whole_text
 from cardsieve.llm.tokenization import SLICE_BYTES, TextEncoder
 from cardsieve.runtime import files
 from cardsieve.runtime.session import small_table
@@ -28,22 +30,27 @@ SIGNS = {"insert": 1, "delete": -1, "revise_from": -1, "revise_to": 1}
 _TOTALS = ", ".join([*(f"{name} string" for name in KEYS), *(f"{name} bigint" for name in MEASURES)])
 
 
-def count_tokens(docs: DataFrame, encoder: TextEncoder, carry: tuple[str, ...] = ()) -> DataFrame:
-    """For each row of ``docs``, repeats included: its id, the ``carry`` columns, its keys and its measures.
+def count_tokens(docs: DataFrame, *encoders: TextEncoder, carry: Sequence[str] = ()) -> DataFrame:
+    """For each row of ``docs``, repeats included, and each tokenizer: the id, ``carry`` columns, keys and measures.
 
-    A null text is a document without tokens. A null source or language is a key like any other.
+    The texts are read once for all tokenizers. A null text is a document without tokens, and a null source or
+    language is a key like any other.
     """
-    n_tokens = text_function(lambda texts: pa.array(encoder.count(texts)), "bigint", SLICE_BYTES)
-    return docs.select(
-        "doc_id",
-        *carry,
-        F.col("source").cast("string"),
-        F.col("lang").cast("string"),
-        F.lit(encoder.version).alias("tokenizer_version"),
-        F.lit(1).cast("bigint").alias("n_docs"),
-        n_tokens(whole_text()).alias("n_tokens"),
+
+    def count(texts: pa.Array) -> pa.Array:
+        counts = np.stack([encoder.count(texts) for encoder in encoders], axis=1)
+        return lists_of(counts.ravel(), np.arange(len(texts) + 1) * len(encoders))
+
+    versions = F.lit([encoder.version for encoder in encoders])
+    counts = F.arrays_zip(versions, text_function(count, "array<bigint>", SLICE_BYTES)(whole_text()))
+    row = F.struct(
+        *("doc_id", *carry),
+        *(F.expr(f"string({name}) AS {name}") for name in ("source", "lang")),
+        F.expr("1L AS n_docs"),
         F.expr("bigint(nvl(octet_length(text), 0)) AS n_bytes"),
     )
+    counted = docs.select(row.alias("row"), counts.alias("counts"))
+    return counted.select("row.*", F.inline("counts").alias("tokenizer_version", "n_tokens"))
 
 
 def signed_deltas(counts: DataFrame) -> DataFrame:
