@@ -49,8 +49,8 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
-def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null texts end to end, without a copy, and their offsets."""
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null texts or binaries end to end, without a copy, and their offsets."""
     wide = texts.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.barrier import bind
 from cardsieve.functions.shipping import ship_with_tasks
-from cardsieve.llm.batches import lists_of, run_sums, text_function, text_slices, utf8_of, whole_text
+from cardsieve.llm.batches import bytes_of, lists_of, run_sums, text_function, text_slices, whole_text
 from cardsieve.runtime.joins import lookup
 from cardsieve.runtime.workspace import staged
 
@@ -171,7 +171,7 @@ def keep_identified(
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the trigram around every letter byte of the texts, and the offsets of the texts' runs."""
-    data, offsets = utf8_of(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
+    data, offsets = bytes_of(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
     codes = _LETTER_OR_SPACE[data]
     hashes = (codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]) * np.uint32(0x9E3779B1)
     firsts = np.flatnonzero(_IS_LETTER[data[1:-1]])

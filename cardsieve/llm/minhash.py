@@ -5,7 +5,8 @@ table (Andoni and Indyk, 2006). 18 collections of 3 thus give 153 tables of 6 ro
 of 918. Documents that share a bucket are candidates, and a link stands only once the full sets confirm it.
 
 The tables are searched in two levels (Sundaram et al., 2013). Documents are shuffled by one half of a key and
-match the other half inside the task, so each travels at most 18 times. Only a crowded half is split by whole keys.
+match the other half inside the task, so each travels at most 18 times. A crowded half, which a common passage
+causes, is first cleared of documents that have too much text of their own, and only then split by whole keys.
 
 Buckets are never expanded into their pairs. Equal sets are merged first. Then each document is tried against
 the leaders of its halves, which joins a group of near copies in linear time. Only halves that still span
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from cardsieve.defaults import SEED
 from cardsieve.errors import ConfigurationError
 from cardsieve.functions.shipping import ship_with_tasks
-from cardsieve.llm.batches import lists_of, scramble, text_slices, whole_text
+from cardsieve.llm.batches import bytes_of, lists_of, scramble, text_slices, whole_text
 from cardsieve.llm.components import connected_components
 from cardsieve.llm.shingles import Sketches, minhashes, parity_sketch, shared_count, shingle_sets
 from cardsieve.llm.tiles import block_counts, in_tiles
@@ -166,7 +167,7 @@ def _components(texts: DataFrame, nodes: DataFrame, settings: MinHashSettings) -
     summaries = sets.select("node", "sketch").join(nodes.select("node", "halves"), "node")
     # A member proposes its likeliest partners first. Those left over get their turn unless they have joined it.
     for n_partners in (2 * 16**turn for turn in count()):
-        placed = _placed(seats, labels, nodes, settings).join(summaries, "node")
+        placed = _placed(seats, labels, nodes, sets, settings).join(summaries, "node")
         proposals = staged(_proposals(placed, n_partners, settings))
         if proposals.isEmpty():
             break
@@ -197,20 +198,46 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) ->
     return salted_join(pairs, sets_of("b"), ["b"], "inner").join(sets_of("a"), "a").mapInArrow(confirm, pairs.schema)
 
 
-def _placed(seats: DataFrame, labels: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _placed(
+    seats: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame, settings: MinHashSettings
+) -> DataFrame:
     """The members of every ``bucket`` that spans components: a half, or a whole key where its half is crowded.
 
     ``position`` and ``second`` say which collections the bucket's members agree in; for a half they are equal.
     """
     members = seats.drop("leader").join(labels, "node", "left").withColumn("component", F.nvl("component", "node"))
-    members = staged(members)
-    by_half = _with_blocks(members.selectExpr("*", "half AS bucket", "position AS second"), settings)
-    crowded = by_half.where("outer_blocks > 1").select(*members.columns)
+
+    def in_halves(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        placed = _with_blocks(staged(rows).selectExpr("*", "half AS bucket", "position AS second"), settings)
+        return placed.where("outer_blocks = 1"), placed.where("outer_blocks > 1").select(*members.columns)
+
+    roomy, crowded = in_halves(members)
     if crowded.isEmpty():
-        return by_half
+        return roomy
+    cleared, crowded = in_halves(lookup(crowded, staged(_isolated(crowded, sets, settings)), ["component"], "anti"))
     keys = crowded.join(nodes.select("node", "halves"), "node").selectExpr("*", "posexplode(halves) AS (second, other)")
     keys = keys.where("second > position").selectExpr(*members.columns, "xxhash64(half, other) AS bucket", "second")
-    return by_half.where("outer_blocks = 1").unionByName(_with_blocks(staged(keys), settings))
+    return roomy.unionByName(cleared).unionByName(_with_blocks(staged(keys), settings))
+
+
+def _isolated(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Each ``component`` whose members all hold too many shingles that no others do to resemble any of those."""
+
+    def unpack(batches):
+        for batch in batches:
+            data, offsets = bytes_of(batch["shingles"])
+            components = np.repeat(batch["component"].to_numpy(), np.diff(offsets) // 8)
+            yield pa.record_batch({"component": components, "shingle": data.view(np.int64)})
+
+    nodes = members.select("node", "component", "n_shingles").distinct()
+    holders = nodes.join(sets.drop("sketch"), "node").mapInArrow(unpack, "component bigint, shingle bigint")
+    holders = holders.groupBy("shingle").agg(
+        F.min("component").alias("component"), F.max("component").alias("last"), F.count("*").alias("n_nodes")
+    )
+    private = holders.where("component = last").groupBy("component", "n_nodes").agg(F.count("*").alias("n_private"))
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("n_nodes"), F.max("n_shingles").alias("largest"))
+    too_private = 100 * F.col("n_private") > (100 - settings.min_percent) * F.col("largest")
+    return sizes.join(private, ["component", "n_nodes"]).where(too_private).select("component")
 
 
 def _with_blocks(members: DataFrame, settings: MinHashSettings) -> DataFrame:

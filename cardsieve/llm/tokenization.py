@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from cardsieve.errors import ConfigurationError
 from cardsieve.functions.shipping import ship_with_tasks
-from cardsieve.llm.batches import lists_of, offsets_of, run_sums, text_slices, utf8_of
+from cardsieve.llm.batches import bytes_of, lists_of, offsets_of, run_sums, text_slices
 
 ship_with_tasks(__name__)
 
@@ -99,7 +99,7 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     That is at a space or line break after a visible character, and at a stop or comma after a letter from a to z.
     """
-    data, offsets = utf8_of(texts)
+    data, offsets = bytes_of(texts)
     lead, last, mark = data[:-2], data[1:-1], data[2:]
     # Printable ASCII, or a two-byte character from U+00C0 on: none of these is white space.
     visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cardsieve.llm import shingles
+from cardsieve.llm import minhash, shingles
 from cardsieve.llm.minhash import MinHashSettings, drop_near_duplicates, near_duplicates
 from cardsieve.llm.queries import deduplicate_documents
 from tests.llm.corpus import documents, near_copy_groups, prose, shingle_set
@@ -44,6 +44,16 @@ def test_loose_groups_and_shared_passages_in_tiny_tiles(spark, as_if_large):
     assert_as_brute_force(found, texts, 5)
 
 
+def test_a_passage_that_most_documents_share_does_not_make_them_meet(spark, monkeypatch):
+    passage, words = prose(200, 1), prose(100, 2).split()
+    texts = [f"{passage} {prose(70, 10 + number)}" for number in range(400)]
+    texts += [f"{texts[7]} again", passage, *(f"{passage} {' '.join(words[:size])}" for size in (49, 100))]
+    texts, compared, propose = dict(enumerate(texts)), [], minhash._proposals
+    monkeypatch.setattr(minhash, "_proposals", lambda placed, *rest: compared.append(placed) or propose(placed, *rest))
+    assert_as_brute_force(near_duplicates(documents(spark, texts.items()), MinHashSettings(block_members=12)), texts, 5)
+    assert compared[0].where("outer_blocks > 1").isEmpty()
+
+
 def test_the_threshold_odd_texts_and_a_difference_at_the_very_end(spark):
     words, long = prose(104, 3).split(), prose(60_000, 4)
     texts = {
