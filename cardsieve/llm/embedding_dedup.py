@@ -13,11 +13,11 @@ are linked to each other, so the links inside such a clique are counted, and onl
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +37,8 @@ ship_with_tasks(__name__)
 _N_PLANES = 4096
 _DESCENDING_ROWS = 2048
 _ROUNDING = 1e-9
+# A leaf's id is its tree's number followed by this many bits of a hash of its path.
+_PATH_BITS = 50
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,30 @@ class Forest:
         return math.ceil(math.log(self.miss, max(1 - (1 - parted) ** depth, self.miss)))
 
 
+class _Trees:
+    """A forest at the size that a table needs."""
+
+    def __init__(self, forest: Forest, vectors: Vectors, threshold: float) -> None:
+        self.seed, self.margin, self.dimension = forest.seed, forest.margin, vectors.dimension
+        self.depth = forest.depth(vectors.count)
+        self.count = forest.n_trees(self.depth, threshold)
+
+    @cached_property
+    def planes(self) -> np.ndarray:
+        """The normals among which every node picks its own."""
+        return np.random.default_rng(self.seed).standard_normal((_N_PLANES, self.dimension))
+
+    def descend(self, points: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``points``, each beside a leaf of one tree that it reaches."""
+        rows, paths = np.arange(len(points)), scramble(np.full(len(points), tree, np.uint64))
+        for _ in range(self.depth):
+            side = np.einsum("ij,ij->i", points[rows], self.planes[paths % _N_PLANES])
+            left, right = side <= self.margin, side > -self.margin
+            rows = np.concatenate([rows[left], rows[right]])
+            paths = scramble(np.concatenate([paths[left], ~paths[right]]))
+        return rows, (tree << _PATH_BITS | paths >> 64 - _PATH_BITS).view(np.int64)
+
+
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, forest: Forest = Forest()) -> DataFrame:
     """A row for each ``vec_id`` of ``embeddings``, with ``n_links``, ``component_id`` and ``kept``.
 
@@ -93,10 +119,12 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, forest
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
     rows = vectors.rows.withColumn("digest", digest)
     alike = (F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    nodes = staged(_with_leaves(rows.groupBy("digest").agg(*alike), vectors, threshold, forest))
+    trees, half_angle_cosine = _Trees(forest, vectors, threshold), math.sqrt((1 + threshold) / 2) + _ROUNDING
+    centres = _clique_centres(vectors, half_angle_cosine, forest)
+    nodes = staged(_with_leaves(rows.groupBy("digest").agg(*alike), trees, centres, half_angle_cosine))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
+        return _compare_tile(tile, trees, threshold)
 
     tiles = _tiles(nodes, forest.block_rows).repartition(settings.shuffle_width(rows.sparkSession), "tile")
     compared = tiles.groupBy("tile").applyInArrow(compare, "node bigint, n_links bigint, root bigint")
@@ -130,37 +158,17 @@ def _clique_centres(vectors: Vectors, least_cosine: float, forest: Forest) -> np
     return np.vstack(centres)
 
 
-def _with_leaves(nodes: DataFrame, vectors: Vectors, threshold: float, forest: Forest) -> DataFrame:
-    """Add the sorted ids of the ``leaves`` that each vector reaches in all trees, and its ``clique`` if it has one."""
-    depth, margin = forest.depth(vectors.count), forest.margin
-    n_trees = forest.n_trees(depth, threshold)
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
-    centres = _clique_centres(vectors, half_angle_cosine, forest)
-
-    def cliques(points: np.ndarray) -> pa.Array:
-        nearest = np.column_stack([np.full(len(points), half_angle_cosine), points @ centres.T]).argmax(axis=1)
-        return pa.array(nearest, mask=nearest == 0)
-
-    def descend(points: np.ndarray, planes: np.ndarray, root: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        rows, paths = np.arange(len(points)), np.full(len(points), root)
-        for _ in range(depth):
-            side = np.einsum("ij,ij->i", points[rows], planes[paths % _N_PLANES])
-            left, right = side <= margin, side > -margin
-            rows = np.concatenate([rows[left], rows[right]])
-            paths = scramble(np.concatenate([paths[left], ~paths[right]]))
-        return rows, paths.view(np.int64)
+def _with_leaves(nodes: DataFrame, trees: _Trees, centres: np.ndarray, least_cosine: float) -> DataFrame:
+    """Add the ``leaves`` that each vector reaches in all trees, and its ``clique`` if it has one."""
 
     def place(batches):
         for batch in batches:
-            random = np.random.default_rng(forest.seed)
-            roots = random.integers(1 << 64, size=n_trees, dtype=np.uint64)
-            planes = random.standard_normal((_N_PLANES, len(batch["vector"][0])))
-            for start in range(0, len(batch), _DESCENDING_ROWS):
-                part = batch.slice(start, _DESCENDING_ROWS)
+            for part in (batch.slice(start, _DESCENDING_ROWS) for start in range(0, len(batch), _DESCENDING_ROWS)):
                 points = directions_of(part["vector"])
-                rows, leaves = map(np.concatenate, zip(*(descend(points, planes, root) for root in roots)))
-                leaves = lists_of(leaves[np.lexsort((leaves, rows))], offsets_of(np.bincount(rows)))
-                yield part.append_column("leaves", leaves).append_column("clique", cliques(points))
+                rows, leaves = map(np.concatenate, zip(*(trees.descend(points, tree) for tree in range(trees.count))))
+                part = part.append_column("leaves", lists_of(leaves[np.argsort(rows)], offsets_of(np.bincount(rows))))
+                nearest = np.column_stack([np.full(len(points), least_cosine), points @ centres.T]).argmax(axis=1)
+                yield part.append_column("clique", pa.array(nearest, mask=nearest == 0))
 
     return nodes.mapInArrow(place, f"{nodes.schema.toDDL()}, leaves array<bigint>, clique bigint")
 
@@ -174,17 +182,16 @@ def _links_within_cliques(nodes: DataFrame) -> DataFrame:
 
 
 def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector in each ``tile`` of its leaves, with its ``block`` there and its ``earlier`` leaves."""
-    members = nodes.selectExpr("*", "posexplode(leaves) AS (position, bucket)")
+    """Each vector in each ``tile`` of its leaves, with its ``block`` there."""
+    members = nodes.selectExpr("*", "explode(leaves) AS bucket")
     whole = {"outer_blocks": 1, "core_blocks": 0}
     divided = block_counts(members, "clique", F.lit(1), block_rows).where("outer_blocks > 1 OR core_blocks > 0")
     return in_tiles(lookup(members, staged(divided), ["bucket"], "left").fillna(whole), "clique").selectExpr(
-        *("struct(bucket, low, high) AS tile", "block", "node", "copies", "clique", "vector"),
-        "slice(leaves, 1, position) AS earlier",
+        "struct(bucket AS leaf, low, high) AS tile", "block", "node", "copies", "clique", "vector"
     )
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _compare_tile(tile: pa.Table, trees: _Trees, threshold: float) -> pa.Table:
     """For each vector with links that belong to this tile, their number and the smallest node that they lead to."""
     tile, key = tile.sort_by("node"), tile["tile"][0].as_py()
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
@@ -197,9 +204,14 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     if key["low"] == key["high"]:
         linked = np.triu(linked, 1)
 
-    in_low, in_high = linked.any(axis=1), linked.any(axis=0)
-    low, high = low[in_low], high[in_high]
-    linked = linked[in_low][:, in_high] & ~_met_earlier(tile["earlier"].take(low), tile["earlier"].take(high))
+    # Only linked vectors go down the earlier trees again, and only until their pairs are seen to have met.
+    for tree in range((key["leaf"] >> _PATH_BITS) + 1):
+        in_low, in_high = linked.any(axis=1), linked.any(axis=0)
+        low, high, linked = low[in_low], high[in_high], linked[in_low][:, in_high]
+        if not linked.size:
+            break
+        linked &= ~_meet_before(key["leaf"], trees.descend(points[low], tree), trees.descend(points[high], tree))
+
     a, b = np.nonzero(linked)
     a, b = low[a], high[b]
     n_links = (np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
@@ -207,15 +219,13 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return report.filter(pa.array(n_links > 0))
 
 
-def _met_earlier(rows: pa.ChunkedArray, columns: pa.ChunkedArray) -> np.ndarray:
-    """A matrix that says which lists of leaves in ``rows`` share a leaf with which in ``columns``."""
-    row_leaves, column_leaves = (pc.list_flatten(side).to_numpy() for side in (rows, columns))
-    row_of, column_of = (pc.list_parent_indices(side.combine_chunks()).to_numpy() for side in (rows, columns))
+def _meet_before(leaf: int, first: tuple[np.ndarray, np.ndarray], second: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A matrix that says which points of one descent share a leaf below this one with which of another."""
+    (rows, row_leaves), (columns, column_leaves) = first, second
     leaves, numbers = np.unique(np.concatenate([row_leaves, column_leaves]), return_inverse=True)
-
-    columns_in_leaf = np.zeros((len(leaves), len(columns) // 8 + 1), np.uint8)
-    bits = (0x80 >> column_of % 8).astype(np.uint8)
-    np.bitwise_or.at(columns_in_leaf, (numbers[len(row_of) :], column_of // 8), bits)
-    met = np.zeros((len(rows), columns_in_leaf.shape[1]), np.uint8)
-    np.bitwise_or.at(met, row_of, columns_in_leaf[numbers[: len(row_of)]])
-    return np.unpackbits(met, axis=1, count=len(columns)).view(bool)
+    holds = np.zeros((len(leaves), columns.max() + 1), bool)
+    holds[numbers[len(rows) :], columns] = column_leaves < leaf
+    packed = np.packbits(holds, axis=1)
+    met = np.zeros((rows.max() + 1, packed.shape[1]), np.uint8)
+    np.bitwise_or.at(met, rows, packed[numbers[: len(rows)]])
+    return np.unpackbits(met, axis=1, count=holds.shape[1]).view(bool)
