@@ -106,16 +106,23 @@ def label_correlations(df: DataFrame, columns: Sequence[str], label: str) -> Dat
     """
     cells = df.select(finite(label).alias("y"), F.posexplode(vector(columns)).alias("i", "x"))
     cells = cells.where(f"y IS NOT NULL AND {finite_sql('x')} IS NOT NULL")
-    r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    measures = ["count(*) AS n_pairs", f"{r} AS r", "max(abs(x)) AS x", "max(abs(y)) AS y"]
-    found = {row.i: row for row in cells.groupBy("i").agg(*map(F.expr, measures)).collect()}
-
-    units = {side: [found[i][side] or 1.0 if i in found else 1.0 for i in range(len(columns))] for side in "xy"}
+    found = _label_moments(cells, len(columns))
+    units = {side: [moments[side] for moments in found] for side in "xy"}
     if not all(1 / _SAFE_MAGNITUDE < unit < _SAFE_MAGNITUDE for own in units.values() for unit in own):
-        cells = cells.withColumns({side: F.expr(f"{side} / {array_literal(own)}[i]") for side, own in units.items()})
-        found = {row.i: row for row in cells.groupBy("i").agg(*map(F.expr, measures)).collect()}
+        rescaled = {side: F.expr(f"{side} / {array_literal(own)}[i]") for side, own in units.items()}
+        found = _label_moments(cells.withColumns(rescaled), len(columns))
 
-    rows = [(i, name, *(found[i][1:3] if i in found else (0, None))) for i, name in enumerate(columns)]
+    rows = [(i, name, found[i]["n_pairs"], found[i]["r"]) for i, name in enumerate(columns)]
     table = small_table(df.sparkSession, rows, "i int, feature string, n_pairs bigint, r double")
-    table = table.withColumn("r", F.expr("CASE WHEN r IS NOT NULL THEN greatest(-1D, least(1D, r)) END"))
     return table.withColumn("place", F.row_number().over(Window.orderBy(F.abs("r").desc_nulls_last(), "i"))).drop("i")
+
+
+def _label_moments(cells: DataFrame, n_columns: int) -> list[dict]:
+    """For each column ``i`` of pairs (x, y): ``n_pairs``, ``r``, and the magnitudes of both sides."""
+    # Merging the moments of tasks can leave a constant with a trace of variance, so its extremes decide.
+    varies = "min(x) < max(x) AND min(y) < max(y)"
+    r = "greatest(-1D, least(1D, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
+    magnitudes = (f"nvl(nullif(max(abs({side})), 0), 1) AS {side}" for side in "xy")
+    measures = ["count(*) AS n_pairs", f"CASE WHEN {varies} THEN {r} END AS r", *magnitudes]
+    found = {row.i: row.asDict() for row in cells.groupBy("i").agg(*map(F.expr, measures)).collect()}
+    return [found.get(i, {"n_pairs": 0, "r": None, "x": 1.0, "y": 1.0}) for i in range(n_columns)]

@@ -97,3 +97,9 @@ def test_extreme_magnitudes_leave_correlations_as_they_are(spark):
     assert dict(pairs.select("feature_2", "r").collect()) == pytest.approx(expected, rel=1e-9)
     with_label = correlation.label_correlations(table, list(expected), "y")
     assert dict(with_label.select("feature", "r").collect()) == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_constant_or_empty_feature_has_no_correlation_with_the_label(spark):
+    table = spark.range(0, 1000, numPartitions=7).selectExpr("id % 3 AS y", "0.1D AS stuck", "double(NULL) AS empty")
+    found = correlation.label_correlations(table, ["stuck", "empty", "y"], "y").collect()
+    assert found == [("y", 1000, pytest.approx(1), 1), ("stuck", 1000, None, 2), ("empty", 0, None, 3)]
