@@ -6,6 +6,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from cardsieve.errors import ConfigurationError
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -63,6 +65,17 @@ def delete_on_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def claim(spark: SparkSession, folder: str, marker: str) -> None:
+    """Record in the file ``marker`` that a folder is this library's output, unless it says so already.
+
+    Only an absent or empty folder can be claimed, so that no write ever replaces somebody else's files.
+    """
+    if not exists(spark, marker):
+        if foreign := names_in(spark, folder):
+            raise ConfigurationError(f"{folder} is not earlier output, yet holds {max(foreign)}; choose another folder")
+        write_text(spark, marker, "")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing its earlier content."""
     system, location = _resolve(spark, path)

@@ -117,6 +117,8 @@ def _write_once(rows: DataFrame, folder: str) -> None:
         # A stateful stream commits its state only if the batch is computed.
         rows.write.format("noop").mode("append").save()
     else:
+        table = folder.rpartition("/")[0]
+        files.claim(rows.sparkSession, table, f"{table}/.cardsieve")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder, mode="overwrite")
 
 

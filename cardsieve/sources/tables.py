@@ -1,13 +1,12 @@
 """Tables in Parquet, CSV and JSON, read as batches or streams."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardsieve.errors import ConfigurationError, MissingInputError
+from cardsieve.errors import MissingInputError
 from cardsieve.runtime import files, settings
 from cardsieve.schemas import FIXED_LAYOUTS
 
@@ -21,8 +20,6 @@ CSV_OPTIONS = {
     "negativeInf": "-inf",
 }
 _OPTIONS = {"csv": CSV_OPTIONS, "json": {"ignoreNullFields": "false"}}
-# What Spark leaves in a table's folder: part files, partitions, markers and checksums.
-_OUTPUT_NAME = re.compile(r"part-\d+-|\w+=|[_.]")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -107,9 +104,9 @@ def write_table(
 ) -> DataFrame:
     """Write a table as Parquet, CSV, JSON records or text, and return it as read from there.
 
-    Earlier output at ``path`` is replaced. Anything else that lies there makes the write fail.
+    What this library wrote to ``path`` before is replaced. Anything else there, a table too, makes the write fail.
     """
-    _require_replaceable(df.sparkSession, path)
+    _claim(df.sparkSession, path)
     writer = df.write.format(file_format).options(**_OPTIONS.get(file_format, {}))
     writer.partitionBy(*partition_by).save(path, mode="overwrite")
     written = read_written(df.sparkSession, path, df.schema, file_format)
@@ -118,7 +115,7 @@ def write_table(
 
 def write_fragments(texts: DataFrame, path: str) -> None:
     """Write texts with a space after each, so that the part files, read in order of their names, are one document."""
-    _require_replaceable(texts.sparkSession, path)
+    _claim(texts.sparkSession, path)
     texts.write.mode("overwrite").text(path, lineSep=" ")
 
 
@@ -127,7 +124,7 @@ def read_written(spark: SparkSession, path: str, schema: StructType | str, file_
     return spark.read.format(file_format).options(**_OPTIONS.get(file_format, {})).schema(schema).load(path)
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    foreign = next((name for name in files.names_in(spark, path) if not _OUTPUT_NAME.match(name)), None)
-    if foreign:
-        raise ConfigurationError(f"{path} is not earlier output, as it holds {foreign}; choose another folder")
+def _claim(spark: SparkSession, path: str) -> None:
+    """The marker lies beside the table, where it outlasts a replacement that stops half way."""
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    files.claim(spark, path, f"{parent}{separator}.{name}.cardsieve")

@@ -49,6 +49,29 @@ def test_a_write_never_replaces_what_is_not_earlier_output(spark, tmp_path, targ
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_table_that_another_job_wrote_is_never_replaced(spark, tmp_path):
+    path = f"{tmp_path}/theirs"
+    pairs(spark, a=1).selectExpr("*", "0 AS batch").write.partitionBy("batch").parquet(path)
+    writes = (
+        lambda: tables.write_table(pairs(spark, b=2), path),
+        lambda: tables.write_fragments(pairs(spark, b=2).select("value"), path),
+        lambda: AppendTable(spark, path, PAIRS).append(pairs(spark, b=2), 0),
+        lambda: KeyedTable(spark, path, PAIRS, ["key"]).upsert(pairs(spark, b=2), 0),
+    )
+    for write in writes:
+        with pytest.raises(ConfigurationError, match="not earlier output"):
+            write()
+    assert spark.read.parquet(path).collect() == [(1, "a", 0)]
+
+
+def test_earlier_output_is_replaced_even_after_a_failed_write(spark, tmp_path):
+    path = f"{tmp_path}/ours"
+    tables.write_table(pairs(spark, a=1), path)
+    with pytest.raises(Exception, match="stopped"):
+        tables.write_table(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS key"), path)
+    assert tables.write_table(pairs(spark, b=2), f"{path}/").collect() == [(2, "b")]
+
+
 def test_a_replayed_batch_adds_nothing_and_an_unfinished_one_is_not_seen(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), PAIRS)
     assert table.read().count() == 0
