@@ -143,6 +143,10 @@ class OrderedGroups:
         """Reduce tied rows to one. ``keys`` are the columns that the order is computed from."""
         return replace(self, blocked=self._gathered().groupBy(*self.by, _BLOCK, *keys).agg(*aggregates))
 
+    def mirrored(self, **columns: Column) -> OrderedGroups:
+        """Replace columns so that the order of every group turns round. The blocks stay, and no row moves."""
+        return replace(self, blocked=self.blocked.withColumns(columns | {_BLOCK: -F.col(_BLOCK)}))
+
     def stored(self) -> OrderedGroups:
         """Compute the table once, for several readers."""
         return replace(self, blocked=staged(self.blocked))

@@ -88,9 +88,22 @@ def argmax_outcomes() -> list[Column]:
 
 
 def curve_points(rows: DataFrame, by: Sequence[str] = RUN) -> ordered.OrderedGroups:
-    """``ranked_points``, each with its ``point_no`` and the rows of the ``next_point``."""
-    next_point = ordered.following(F.struct("pos", "neg"))
-    return ranked_points(rows, by, point_no=ordered.row_number(), next_point=next_point)
+    """``ranked_points``, each with its ``point_no`` of ``n_points`` and the rows of its two neighbours."""
+    own = F.struct("pos", "neg")
+    neighbours = {"previous_point": ordered.previous(own), "next_point": ordered.following(own)}
+    return ranked_points(rows, by, point_no=ordered.row_number(), n_points=ordered.group_sum(F.lit(1)), **neighbours)
+
+
+def inverted(points: ordered.OrderedGroups) -> ordered.OrderedGroups:
+    """The ``curve_points`` of the negated margins, which follow from these without ranking anything again."""
+    return points.mirrored(
+        margin=-F.col("margin"),
+        tp=F.expr("n_pos - tp + pos"),
+        fp=F.expr("n_neg - fp + neg"),
+        point_no=F.expr("n_points - point_no + 1"),
+        previous_point=F.col("next_point"),
+        next_point=F.col("previous_point"),
+    )
 
 
 def roc_curve(points: ordered.OrderedGroups) -> DataFrame:

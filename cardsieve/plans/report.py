@@ -27,10 +27,10 @@ class Provenance:
 
 
 def write_curves(scores: DataFrame, points: OrderedGroups, chosen_pos_index: int, folder: str) -> None:
-    """Write the threshold sweep and both curves. ``points`` rank column 1, so column 0 is ranked anew."""
+    """Write the threshold sweep and both curves. ``points`` rank column 1, and are turned round for column 0."""
     if chosen_pos_index == 0:
         scores = scores.withColumn("margin", -F.col("margin"))
-        points = ranking.curve_points(scores).stored()
+        points = ranking.inverted(points)
     sweep = thresholds.sweep(thresholds.exit_counts(scores))
     steps = [
         lambda: write_table(sweep.drop("run_id"), f"{folder}/threshold_sweep", "csv"),

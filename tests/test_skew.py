@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.operators import ordered
+from cardsieve.operators import ordered, ranking
 from cardsieve.runtime import joins, settings, skew
 from cardsieve.runtime.session import configured
 from tests.support import assert_same_rows, physical_plan, records
@@ -54,6 +54,17 @@ def test_ranks_hold_across_a_tie_that_spans_blocks(table, as_if_large):
     assert_same_rows(records(found), records(expected))
 
 
+def test_inverted_points_give_the_curves_of_the_negated_margins(table, as_if_large):
+    scores = table.selectExpr("key", "int(hash(id, 2) % 3 = 0) AS y_true", "tie AS margin")
+    points = ranking.curve_points(scores, ["key"]).stored()
+    assert points.cut_groups
+    inverted = ranking.inverted(points)
+    ranked_anew = ranking.curve_points(scores.withColumn("margin", -F.col("margin")), ["key"])
+    for curve in (ranking.roc_curve, ranking.precision_recall_curve):
+        assert_same_rows(records(curve(inverted)), records(curve(ranked_anew)))
+    assert "Exchange" not in physical_plan(ranking.precision_recall_curve(inverted))
+
+
 def test_history_skips_copies_and_reaches_back_over_short_blocks(table, as_if_large):
     with_copies = table.union(table.where("id % 5 = 0"))
     groups = ordered.ordered_groups(with_copies, ["key"], ["tie", "id"]).where("id % 53 < 2")
