@@ -38,7 +38,7 @@ _N_PLANES = 4096
 _DESCENDING_ROWS = 2048
 _ROUNDING = 1e-9
 # A leaf's id is its tree's number followed by this many bits of a hash of its path.
-_PATH_BITS = 50
+_PATH_BITS = 44
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ class Forest:
 
     Trees are as deep as it takes to leave about ``leaf_rows`` in a leaf, when the share ``spill`` of a node's
     vectors goes down both sides. There are as many trees as make ``miss`` the chance that a pair right at the
-    threshold shares no leaf; for closer pairs it falls steeply. Cliques too large for a leaf are looked for in a
-    sample of ``sample_rows``, which only saves work.
+    threshold shares no leaf; for closer pairs it falls steeply. A sample of ``sample_rows`` shows how narrow a
+    cone the vectors lie in, and which cliques are too large for a leaf. Both only save work.
     """
 
     leaf_rows: int = 1024
@@ -67,9 +67,20 @@ class Forest:
         """The projection below which a vector spills. Projections of unit vectors are standard normal."""
         return NormalDist().inv_cdf((1 + self.spill) / 2)
 
-    def depth(self, n_rows: int) -> int:
-        """The number of splits on the way to a leaf."""
-        return math.ceil(math.log(max(n_rows / self.leaf_rows, 1), 2 / (1 + self.spill)))
+    def depth(self, n_rows: int, threshold: float, usual_cosine: float = 0.0) -> int:
+        """The number of splits on the way to a leaf, where unrelated vectors have about the ``usual_cosine``.
+
+        Planes split a narrow cone unevenly. Its trees grow deeper for as long as the smaller leaves save more
+        than the further trees cost, the shipping of a vector counting as its comparison with one block.
+        """
+        if_even = math.ceil(math.log(max(n_rows / self.leaf_rows, 1), 2 / (1 + self.spill)))
+        staying = 1 - (1 - self.spill) * math.acos(min(max(usual_cosine, 0), 1)) / math.pi
+
+        def work(depth: int) -> float:
+            copies = self.n_trees(depth, threshold) * (1 + self.spill) ** depth
+            return copies * (self.block_rows + max(n_rows * staying**depth, self.leaf_rows))
+
+        return min(range(if_even, 2 * if_even + 1), key=work)
 
     def n_trees(self, depth: int, threshold: float) -> int:
         """The number of trees of this depth that finds a pair with this cosine surely enough."""
@@ -85,9 +96,11 @@ class Forest:
 class _Trees:
     """A forest at the size that a table needs."""
 
-    def __init__(self, forest: Forest, vectors: Vectors, threshold: float) -> None:
+    def __init__(self, forest: Forest, vectors: Vectors, sample: np.ndarray, threshold: float) -> None:
         self.seed, self.margin, self.dimension = forest.seed, forest.margin, vectors.dimension
-        self.depth = forest.depth(vectors.count)
+        # The median, because a huge group of near copies is no cone.
+        usual_cosine = np.median(np.sum(sample[1:] * sample[:-1], axis=1)) if len(sample) > 1 else 0.0
+        self.depth = forest.depth(vectors.count, threshold, usual_cosine)
         self.count = forest.n_trees(self.depth, threshold)
 
     @cached_property
@@ -119,8 +132,9 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, forest
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
     rows = vectors.rows.withColumn("digest", digest)
     alike = (F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    trees, half_angle_cosine = _Trees(forest, vectors, threshold), math.sqrt((1 + threshold) / 2) + _ROUNDING
-    centres = _clique_centres(vectors, half_angle_cosine, forest)
+    sample, half_angle_cosine = _sampled_directions(vectors, forest), math.sqrt((1 + threshold) / 2) + _ROUNDING
+    trees = _Trees(forest, vectors, sample, threshold)
+    centres = _clique_centres(sample, vectors.count, half_angle_cosine, forest.block_rows)
     nodes = staged(_with_leaves(rows.groupBy("digest").agg(*alike), trees, centres, half_angle_cosine))
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -144,17 +158,22 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, forest
     )
 
 
-def _clique_centres(vectors: Vectors, least_cosine: float, forest: Forest) -> np.ndarray:
-    """The directions around which a sample finds more vectors than a leaf should hold."""
-    centres = [np.empty((0, vectors.dimension))]
-    if vectors.count > forest.block_rows:
-        points = directions_of(vectors.sample(forest.sample_rows, forest.seed))
-        least_count, free = max(2, forest.block_rows * len(points) / vectors.count), np.ones(len(points), bool)
-        for point in points:
-            if np.count_nonzero(near := free & (points @ point >= least_cosine)) >= least_count:
-                total = points[near].sum(axis=0)
-                centres.append(total / np.linalg.norm(total))
-                free &= ~near & (points @ centres[-1] < least_cosine)
+def _sampled_directions(vectors: Vectors, forest: Forest) -> np.ndarray:
+    """Unit vectors in random order. A table that fits into one block needs none."""
+    if vectors.count <= forest.block_rows:
+        return np.empty((0, vectors.dimension))
+    return directions_of(vectors.sample(forest.sample_rows, forest.seed))
+
+
+def _clique_centres(sample: np.ndarray, n_rows: int, least_cosine: float, block_rows: int) -> np.ndarray:
+    """The directions around which a sample of ``n_rows`` vectors finds more than a leaf should hold."""
+    centres, free = [sample[:0]], np.ones(len(sample), bool)
+    for point in sample:
+        near = free & (sample @ point >= least_cosine)
+        if np.count_nonzero(near) >= max(2, block_rows * len(sample) / n_rows):
+            total = sample[near].sum(axis=0)
+            centres.append(total / np.linalg.norm(total))
+            free &= ~near & (sample @ centres[-1] < least_cosine)
     return np.vstack(centres)
 
 

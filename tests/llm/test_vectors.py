@@ -108,6 +108,22 @@ def test_a_huge_group_of_near_copies_is_not_compared_with_itself(spark, monkeypa
     assert sizes.selectExpr("max(n) < 500", "max(in_clique) > 100", "bool_and(in_clique < n)").first() == (True,) * 3
 
 
+def test_trees_are_deepened_only_where_that_saves_work():
+    depths = [Forest().depth(400_000, 0.9, cosine) for cosine in (-0.1, 0.0, 0.01, 0.4, 0.6, 0.95, 1.0)]
+    assert depths[:3] == [10] * 3 and 10 < depths[3] < depths[4] and depths[5:] == [10] * 2
+
+
+def test_vectors_in_a_narrow_cone_get_deeper_trees_and_lose_no_link(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    points = unit(random.standard_normal((3000, 64))) + 1.2 * np.eye(64)[0]
+    points[:300] = points[300:600] + random.uniform(0.1, 0.8, (300, 1)) * unit(random.standard_normal((300, 64)))
+    grown, grow = [], embedding_dedup._with_leaves
+    monkeypatch.setattr(embedding_dedup, "_with_leaves", lambda *args: grown.append(args[1]) or grow(*args))
+    forest = Forest(leaf_rows=24, miss=1e-6)
+    assert_as_all_pairs(near_duplicate_vectors(embeddings(spark, enumerate(points), "double"), forest=forest), points)
+    assert grown[0].depth > forest.depth(len(points), 0.9)
+
+
 def test_unusable_huge_and_repeated_vectors(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0])]
     rows += [(2, [1e300, 1e299]), (3, [1e-320, 0.0]), (4, [-1.0, 0.0])]
