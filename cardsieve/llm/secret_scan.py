@@ -19,7 +19,7 @@ from cardsieve.runtime.workspace import staged
 
 PLACEHOLDER = "<REDACTED>"
 
-_SPANS = "array<struct<start:int,rule:int,end:int,kind:string>>"
+_SPANS = "array<struct<start:int,rule:int,end:int,kind:string,match_start:int>>"
 _PAGE_CHARS = 1024
 
 
@@ -70,7 +70,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
     """For each row of ``docs``, repeats included, its ``doc_id`` and the ``spans`` of its whole text.
 
     A span has a ``start`` and an exclusive ``end`` in code points, its ``kind``, and the position of its
-    ``rule``. Spans are ordered by start, then by rule, and those of different rules may overlap. Null and
+    ``rule``. It covers the secret alone; the whole match, with its context, begins at ``match_start``.
+    Spans are ordered by start, then by rule, and those of different rules may overlap. Null and
     empty texts have none. Rows without an id are scanned with every rule.
 
     ``index`` is a stored ``trigrams.build_index`` of these documents. Without one, only the trigrams that
@@ -114,10 +115,11 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     gaps, matches = F.split(text, rule.pattern), F.regexp_extract_all(text, pattern, 0)
     ends = _running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), Column.__add__)
 
-    def span(secret: Column, end: Column) -> Column:
-        return F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind))
+    def span(found: Column, end: Column) -> Column:
+        start, match_start = end - F.length(found["secret"]), end - F.length(found["match"])
+        return F.struct(start, F.lit(number), end, F.lit(rule.kind), match_start)
 
-    spans = F.zip_with(secrets, ends, span).cast(_SPANS)
+    spans = F.zip_with(F.arrays_zip(secrets.alias("secret"), matches.alias("match")), ends, span).cast(_SPANS)
     return F.filter(spans, lambda own: own["end"] - own["start"] >= rule.min_length)
 
 

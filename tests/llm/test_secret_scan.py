@@ -34,9 +34,9 @@ FORMATTED = {
 }
 
 
-def base_spans(text):
+def base_spans(text, whole_match=False):
     found = [
-        (match.start(group), number, kind, match.end(group))
+        (match.start(0 if whole_match else group), number, kind, match.end(group))
         for number, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -64,12 +64,23 @@ def test_base_spans_are_those_of_a_plain_scan(spark, tiny_data_dir, tmp_path, as
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, rows)
     result = scan_secrets(spark, str(tmp_path))
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
-    for (_, row), spans in zip(sorted(keyed(result, "doc_id").items()), map(base_spans, texts), strict=True):
+    expected = [base_spans(text, whole_match=True) for text in texts]
+    for (_, row), spans in zip(sorted(keyed(result, "doc_id").items()), expected, strict=True):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert [row[f"n_{kind}"] for kind in BASE] == [sum(span[0] == kind for span in spans) for kind in BASE]
 
 
+def test_an_assignment_is_listed_from_its_name_and_redacted_from_its_value(spark, tmp_path):
+    text = f"😀 Token = '{HEX}' {FORMATTED['url_password']}"
+    write_rows(tmp_path / "documents.parquet", DOCUMENTS, [{"doc_id": 1, "text": text}])
+    row = scan_secrets(spark, str(tmp_path)).first()
+    assert row.spans == "assign:2:27,hex:11:27,url_password:39:45"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+    redacted = redact_secrets(documents(spark, [(1, text)]), placeholder="#")
+    assert redacted.first().text == "😀 Token = '#' db://user:#@db.example"
+
+
 def test_published_formats_with_a_stored_full_index(spark):
     docs = documents(spark, [(number, f"é {text} é") for number, text in enumerate(FORMATTED.values())])
     for index in (None, trigrams.build_index(docs)):
