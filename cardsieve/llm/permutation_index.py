Hand each shard to Python once per lane in nearest_neighbours

Symptom: nearest_neighbours spent JVM time converting the same 3 MB index shard to Arrow again for every block of 256 queries.
Evidence: On 51,282 vectors the search stage, which joined 13 shards to 3 blocks each, took 6 s of JVM CPU and 15 s in tasks.
Fix: Cogroup shards and blocks instead of joining them, so a lane of up to 64 blocks shares one copy; long vectors get shorter lanes to bound memory.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 225 -> 197 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1784 -> 976 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.47 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 218 -> 203 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,16 +8,17 @@ In many dimensions, that order tells a vector's direction from the centre but ha
 vectors near the centre are near everything. So they are ranked within shells of like distance, which take turns.
 
 The index is dealt into shards of bounded size by a hash of the id, so a dense cluster or a popular pivot
-burdens no single task. Queries visit the shards in blocks.
+burdens no single task. Queries visit the shards in blocks, and a lane of blocks shares one copy of a shard.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cardsieve.defaults import SEED
 from cardsieve.functions.shipping import ship_with_tasks
@@ -32,8 +33,11 @@ _SHARD = (
     "shard bigint, vec_ids array<bigint>, vectors array<array<{}>>, "
     "posted_rows array<array<int>>, posted_places array<array<smallint>>"
 )
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _BLOCK_QUERIES = 256
 _BLOCKS_PER_LANE = 64
+# A task holds a lane at once, so long vectors get shorter lanes: 64 MB in double precision.
+_VALUES_PER_LANE = 1 << 23
 _SHELLS_PER_DOUBLING = 6
 
 
@@ -161,25 +165,30 @@ def _nearest(index: PermutationIndex, queries: DataFrame, k: int, candidates: Ca
     n_blocks = max(1, -(-asked.count // _BLOCK_QUERIES))
     blocks = asked.rows.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block"))
     # A shard is copied into as many lanes as keep the blocks that meet one copy bounded.
+    per_lane = min(_BLOCKS_PER_LANE, -(-_VALUES_PER_LANE // (_BLOCK_QUERIES * max(1, asked.dimension))))
     blocks = blocks.agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")).selectExpr(
-        "queries", f"block DIV {_BLOCKS_PER_LANE} AS lane", f"explode(sequence(0L, {index.n_shards - 1})) AS shard"
+        "queries", f"block DIV {per_lane} AS lane", f"explode(sequence(0L, {index.n_shards - 1})) AS shard"
     )
-    shards = index.shards.selectExpr("*", f"explode(sequence(0L, {(n_blocks - 1) // _BLOCKS_PER_LANE})) AS lane")
+    shards = index.shards.selectExpr("*", f"explode(sequence(0L, {(n_blocks - 1) // per_lane})) AS lane")
     width = min(settings.shuffle_width(queries.sparkSession), index.n_shards * n_blocks)
-    visits = blocks.repartition(width, "shard", "lane").join(shards.hint("merge"), ["shard", "lane"])
+    lanes, copies = (rows.repartition(width, "shard", "lane").groupBy("shard", "lane") for rows in (blocks, shards))
 
-    def visit(batches):
-        for shard in (row for batch in batches for row in batch.to_struct_array()):
-            ids, vectors = shard["vec_ids"].values.to_numpy(), matrix_of(shard["vectors"].values)
-            query_ids, points = shard["queries"].values.flatten()
+    def visit(shard: pa.StructScalar, lane: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, vectors = shard["vec_ids"].values.to_numpy(), matrix_of(shard["vectors"].values)
+        for block in lane["queries"]:
+            query_ids, points = block.values.flatten()
             points, found = matrix_of(points), []
             orders = candidates(shard, vectors, points)
             for query_id, point, (order, depth) in zip(query_ids.to_numpy(), points, orders, strict=True):
                 rows, scores = _reranked(vectors, point, order[ids[order] != query_id], depth, k)
                 found.append((np.full(len(rows), query_id), ids[rows], scores))
-            yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+            yield pa.record_batch(list(map(np.concatenate, zip(*found))), _FOUND)
 
-    found = visits.mapInArrow(visit, "query_id bigint, vec_id bigint, score double")
+    def meet(lane: pa.Table, copy: pa.Table) -> pa.Table:
+        # There is no copy of a shard that was dealt no vector.
+        return pa.Table.from_batches(visit(copy.to_struct_array()[0], lane) if len(copy) else [], _FOUND)
+
+    found = lanes.cogroup(copies).applyInArrow(meet, from_arrow_schema(_FOUND))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

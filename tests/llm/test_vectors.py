@@ -2,12 +2,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cardsieve.llm import embedding_dedup
+from cardsieve.llm import embedding_dedup, permutation_index
 from cardsieve.llm.embedding_dedup import Forest, near_duplicate_vectors
 from cardsieve.llm.permutation_index import build_index, measure_recall, search
 from cardsieve.llm.queries import deduplicate_embeddings, nearest_neighbours
 from tests.llm.corpus import embeddings, smallest_linked
-from tests.support import INF, NAN, keyed, records, stored
+from tests.support import INF, NAN, keyed, physical_plan, records, stored
 
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [INF, 1.0], [1.0, -INF], [1.0, 0.0, 0.0]]
 
@@ -62,6 +62,25 @@ def test_ties_copies_and_unusable_vectors_in_a_search(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3]
 
 
+def test_a_shard_is_not_joined_to_every_block_of_queries(spark):
+    table = embeddings(spark, [(1, [1.0, 1.0]), (2, [1.0, 2.0])])
+    plan = physical_plan(search(build_index(table), table))
+    assert "Join" not in plan and plan.count("FlatMapCoGroupsInArrow") == 1
+
+
+def test_lanes_and_shards_without_vectors_change_no_neighbour(spark, monkeypatch):
+    rows = [(own, [float(own), 1.0]) for own in range(12)]
+    table = embeddings(spark, [*rows, *rows, (3, [-5.0, 1.0]), (None, [1.0, 1.0]), *enumerate(UNUSABLE, 20)])
+    index = build_index(table, shard_rows=1)
+    assert index.shards.count() < index.n_shards
+    expected = [(own, 1, abs(own - 1), 1.0) for own in range(12)]
+    assert sorted(search(index, table, k=1).collect()) == expected
+    monkeypatch.setattr(permutation_index, "_BLOCK_QUERIES", 2)
+    monkeypatch.setattr(permutation_index, "_VALUES_PER_LANE", 8)
+    assert sorted(search(index, table, k=1).collect()) == expected
+    assert search(index, table.where("vec_id >= 20")).collect() == []
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])]])
 def test_tables_without_two_vectors(spark, rows):
     table = embeddings(spark, rows)
