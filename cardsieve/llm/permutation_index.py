Rank a query's candidates with less work in nearest_neighbours

Symptom: Most Python time in nearest_neighbours went to work done for every query in every shard, the part that grows fastest with the data.
Evidence: On 51,282 vectors the search stage took 9 s in tasks with only 1 s of JVM CPU. Each query built index arrays for all its postings, sorted footrules as floats and sorted all measured distances again at every depth.
Fix: Read each pivot's postings as a slice, add and sort footrules as narrow integers, and sort only distances that can still be among the nearest. Candidates and depths stay the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 225 -> 197 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1784 -> 976 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.47 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 218 -> 203 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -121,20 +121,23 @@ def search(index: PermutationIndex, queries: DataFrame, k: int = 10, first_round
     pivots = index.pivots
 
     def by_footrule(shard: pa.StructScalar, vectors: np.ndarray, points: np.ndarray):
-        bounds = shard["posted_rows"].values.offsets.to_numpy()
-        rows, places = (shard[name].values.values.to_numpy() for name in ("posted_rows", "posted_places"))
+        # A pivot that a list lacks counts as its next. Lists without a shared pivot are then equally far
+        # apart, and each shared one brings them closer by twice its later place's distance from the end.
+        farthest = pivots.prefix * (pivots.prefix + 1)
+        # Narrow integers sort in linear time. They are made in the task, as ``at`` is slow on an unpickled dtype.
+        savings = np.arange(2 * pivots.prefix, 0, -2).astype(np.min_scalar_type(farthest))
+        sizes = shard["posted_rows"].values.value_lengths().to_numpy()
+        rows, places = (shard[name].values.flatten().to_numpy() for name in ("posted_rows", "posted_places"))
+        rows_of, savings_of = (np.split(own, np.cumsum(sizes)[:-1]) for own in (rows.astype(np.intp), savings[places]))
         shells = pivots.shells(vectors)
         turns = np.arange(len(shells)) - np.searchsorted(np.sort(shells), np.sort(shells))
         in_turn = np.argsort(turns, kind="stable")
-        for nearest in pivots.nearest(points):
-            sizes = bounds[nearest + 1] - bounds[nearest]
-            postings = np.repeat(bounds[nearest] - offsets_of(sizes)[:-1], sizes) + np.arange(sizes.sum())
-            # A pivot that a list lacks counts as its next. Lists without a shared pivot are then equally far
-            # apart, and each shared one brings them closer by twice its later place's distance from the end.
-            later = np.maximum(np.repeat(np.arange(pivots.prefix), sizes), places[postings])
-            saved = np.bincount(rows[postings], 2 * (pivots.prefix - later), len(vectors))
-            footrule = pivots.prefix * (pivots.prefix + 1) - saved
-            yield np.lexsort((footrule, shells))[in_turn], max(first_round, np.count_nonzero(turns < k))
+        depth = max(first_round, np.count_nonzero(turns < k))
+        for nearest in pivots.nearest(points).tolist():
+            saved = np.minimum(np.concatenate([savings_of[pivot] for pivot in nearest]), savings.repeat(sizes[nearest]))
+            footrule = np.full(len(vectors), farthest, savings.dtype)
+            np.subtract.at(footrule, np.concatenate([rows_of[pivot] for pivot in nearest]), saved)
+            yield np.lexsort((footrule, shells))[in_turn], depth
 
     return _nearest(index, queries, k, by_footrule)
 
@@ -197,11 +200,22 @@ def _reranked(
     vectors: np.ndarray, point: np.ndarray, order: np.ndarray, depth: int, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The nearest ``k`` rows and their distances, going down ``order`` until a whole round adds none of them."""
-    distances = np.empty(0)
+    rows, distances, done = order[:0], np.empty(0), 0
     while True:
-        n_earlier = len(distances)
-        distances = np.concatenate([distances, np.linalg.norm(vectors[order[n_earlier:depth]] - point, axis=1)])
-        best = np.lexsort((order[:depth], distances))[:k]
+        further = order[done:depth]
+        measured = np.sqrt(_squared_distances(vectors, further, point))
+        near = measured <= (distances.max(initial=0) if len(rows) == k else np.inf)
+        n_earlier = len(rows)
+        rows, distances = np.concatenate([rows, further[near]]), np.concatenate([distances, measured[near]])
+        best = np.lexsort((rows, distances))[:k]
+        rows, distances = rows[best], distances[best]
         if depth >= len(order) or best.max() < n_earlier:
-            return order[best], distances[best]
-        depth *= 2
+            return rows, distances
+        done, depth = depth, 2 * depth
+
+
+def _squared_distances(vectors: np.ndarray, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """From some ``rows`` of a matrix to a point, worked out in a single copy of them."""
+    offsets = vectors.take(rows, axis=0)
+    offsets -= point
+    return np.square(offsets, out=offsets).sum(axis=1)

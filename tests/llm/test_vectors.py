@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,30 @@ def test_ties_copies_and_unusable_vectors_in_a_search(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3]
 
 
+@pytest.mark.parametrize("prefix", [3, 15, 16, 96, 256])
+def test_candidates_come_in_order_of_their_footrule_within_each_shell(spark, monkeypatch, prefix):
+    points = np.random.default_rng(6).standard_normal((400, 8))
+    index = build_index(embeddings(spark, enumerate(points), "double"), n_pivots=300, prefix=prefix)
+    monkeypatch.setattr(permutation_index, "_nearest", lambda index, queries, k, candidates: candidates)
+    orders = search(index, None)(index.shards.toArrow().to_struct_array()[0], points, points[:5])
+
+    places, shells = np.full((400, 300), prefix), index.pivots.shells(points)
+    np.put_along_axis(places, index.pivots.nearest(points), np.arange(prefix), axis=1)
+    for own, (order, _) in zip(places[:5], orders, strict=True):
+        footrule = np.abs(places - own).sum(axis=1)
+        assert sorted(order, key=shells.__getitem__) == np.lexsort((footrule, shells)).tolist()
+
+
+def test_a_round_of_reranking_sorts_only_the_rows_that_can_still_win(monkeypatch):
+    # The second round ties with the first, the third adds nothing, and the nearest row of all is never reached.
+    vectors, order = np.full((64, 1), 9.0), np.arange(64)[::-1]
+    vectors[[63, 62, 50, 0], 0] = 1.0, 2.0, -2.0, 0.5
+    monkeypatch.setattr(np, "lexsort", lexsort := Mock(wraps=np.lexsort))
+    rows, distances = permutation_index._reranked(vectors, np.zeros(1), order, depth=8, k=2)
+    assert (rows.tolist(), distances.tolist()) == ([63, 50], [1.0, 2.0])
+    assert [len(call.args[0][0]) for call in lexsort.call_args_list] == [8, 3, 2]
+
+
 def test_a_shard_is_not_joined_to_every_block_of_queries(spark):
     table = embeddings(spark, [(1, [1.0, 1.0]), (2, [1.0, 2.0])])
     plan = physical_plan(search(build_index(table), table))
