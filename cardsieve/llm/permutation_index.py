Rank pivots in slices when nearest_neighbours builds its index

Symptom: Inverting a shard for nearest_neighbours made several vectors-by-pivots arrays of 25 MB each and sorted its postings as 64-bit numbers.
Evidence: On 51,282 vectors the index stage took 7 s in tasks, of which 2 s were JVM CPU.
Fix: Keep one matrix of products, pick the nearest pivots for 128 vectors at a time, and return them as narrow integers, which sort in linear time.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 225 -> 197 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1784 -> 976 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.47 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 218 -> 203 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -39,6 +39,8 @@ _BLOCKS_PER_LANE = 64
 # A task holds a lane at once, so long vectors get shorter lanes: 64 MB in double precision.
 _VALUES_PER_LANE = 1 << 23
 _SHELLS_PER_DOUBLING = 6
+# Pivots are ranked for so many vectors at a time, which keeps the working arrays small.
+_RANKED_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -50,11 +52,17 @@ class Pivots:
     prefix: int
 
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, the numbers of its nearest pivots, nearest first."""
+        """For each vector, the numbers of its nearest pivots, nearest first, as narrow integers that sort fast."""
         points = self.points - self.centre
-        remoteness = np.square(points).sum(axis=1) - 2 * (vectors - self.centre) @ points.T
-        chosen = np.argpartition(remoteness, self.prefix - 1, axis=1)[:, : self.prefix]
-        return np.take_along_axis(chosen, np.argsort(np.take_along_axis(remoteness, chosen, 1), kind="stable"), 1)
+        squares, products = np.square(points).sum(axis=1), 2 * (vectors - self.centre) @ points.T
+        nearest = np.empty((len(vectors), self.prefix), np.min_scalar_type(len(points)))
+        for start in range(0, len(vectors), _RANKED_AT_ONCE):
+            rows = slice(start, start + _RANKED_AT_ONCE)
+            remoteness = squares - products[rows]
+            chosen = np.argpartition(remoteness, self.prefix - 1, axis=1)[:, : self.prefix]
+            order = np.argsort(np.take_along_axis(remoteness, chosen, 1), kind="stable")
+            nearest[rows] = np.take_along_axis(chosen, order, 1)
+        return nearest
 
     def shells(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, a number that those at about the same distance from the centre share."""

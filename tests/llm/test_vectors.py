@@ -1,3 +1,4 @@
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -64,6 +65,17 @@ def test_ties_copies_and_unusable_vectors_in_a_search(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3]
 
 
+@pytest.mark.parametrize("n_pivots", [255, 256, 257, 768])
+def test_ranking_the_pivots_holds_one_matrix_of_distances(n_pivots):
+    points, vectors = np.split(np.random.default_rng(7).standard_normal((n_pivots + 2001, 4)), [n_pivots])
+    tracemalloc.start()
+    nearest = permutation_index.Pivots(points, np.zeros(4), 20).nearest(vectors)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(nearest, [np.linalg.norm(points - own, axis=1).argsort()[:20] for own in vectors])
+    assert peak < 1.5 * len(vectors) * n_pivots * vectors.itemsize
+
+
 @pytest.mark.parametrize("prefix", [3, 15, 16, 96, 256])
 def test_candidates_come_in_order_of_their_footrule_within_each_shell(spark, monkeypatch, prefix):
     points = np.random.default_rng(6).standard_normal((400, 8))
