Choose the pivots of nearest_neighbours with fewer distances

Symptom: All executors waited while nearest_neighbours measured each of 768 pivots against the whole sample on Spark's driver.
Evidence: On 51,282 vectors the driver's Python took 59 to 86 CPU seconds a GB in five runs.
Fix: A matrix-vector product with a margin for rounding rules out the points that a new pivot cannot be nearest to. The rest are measured as before, so the pivots stay the same.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 225 -> 197 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1784 -> 976 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.47 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 218 -> 203 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -164,9 +164,15 @@ def measure_recall(index: PermutationIndex, queries: DataFrame, k: int = 10) ->
 def _farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     """Distinct points that are spread out even where most of the sample lies in one cluster."""
     chosen, gaps = [], np.full(len(sample), np.inf)
+    squares = np.square(sample).sum(axis=1)
     while len(chosen) < n_pivots and gaps.max() > 0:
-        chosen.append(sample[gaps.argmax()])
-        gaps = np.minimum(gaps, np.square(sample - chosen[-1]).sum(axis=1))
+        pivot = sample[gaps.argmax()]
+        chosen.append(pivot)
+        # A product, less a wide margin for rounding, rules out most points. The rest are measured, overflows too.
+        scale = squares + pivot @ pivot
+        at_least = scale - 2 * (sample @ pivot) - (1e-9 * scale + np.finfo(float).tiny)
+        rows = np.flatnonzero(~(at_least >= gaps))
+        gaps[rows] = np.minimum(gaps[rows], _squared_distances(sample, rows, pivot))
     return np.array(chosen)
 
 

@@ -65,6 +65,24 @@ def test_ties_copies_and_unusable_vectors_in_a_search(spark):
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3]
 
 
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (0.1, 0), (1e-3, 1e6), (1e-161, 0), (2e153, 0), (1e300, 0)])
+def test_every_pivot_is_the_point_farthest_from_those_before(scale, shift):
+    sample = shift + scale * np.random.default_rng(8).integers(-3, 4, (200, 4)).astype(float)
+    with np.errstate(all="ignore"):
+        gaps = np.full(len(sample), INF)
+        for pivot in permutation_index._farthest_first(sample, len(sample)):
+            assert gaps.max() > 0 and np.array_equal(pivot, sample[gaps.argmax()])
+            gaps = np.minimum(gaps, np.square(sample - pivot).sum(axis=1))
+    assert gaps.max() == 0
+
+
+def test_a_new_pivot_is_measured_against_few_points(monkeypatch):
+    measure = Mock(wraps=permutation_index._squared_distances)
+    monkeypatch.setattr(permutation_index, "_squared_distances", measure)
+    permutation_index._farthest_first(np.random.default_rng(9).standard_normal((1000, 16)), 200)
+    assert 1000 <= sum(len(call.args[1]) for call in measure.call_args_list) < 1000 * 200 / 10
+
+
 @pytest.mark.parametrize("n_pivots", [255, 256, 257, 768])
 def test_ranking_the_pivots_holds_one_matrix_of_distances(n_pivots):
     points, vectors = np.split(np.random.default_rng(7).standard_normal((n_pivots + 2001, 4)), [n_pivots])
