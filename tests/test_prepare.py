@@ -1,13 +1,14 @@
 """The preparation job and what it leaves on disk."""
 
 import logging
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from cardsieve.defaults import FEATURES, MODEL_FEATURES
 from cardsieve.errors import CardsieveError, SchemaError
-from cardsieve.operators import sampling, schema, sequences
+from cardsieve.operators import classes, sampling, schema, sequences
 from cardsieve.operators.scaling import FeatureRange, Scaler
 from cardsieve.plans import prepare
 from cardsieve.queries import preparation
@@ -40,6 +41,25 @@ def test_a_csv_delivery_becomes_scaled_splits_and_a_rerun_replaces_them(spark, a
     assert "scaled 0.0 to 1.0" in caplog.text and "Class 1:" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("kept", "report"),
+    [
+        ("true", ["Class 1: 4 rows (50.00%)", "Class 0: 2 rows (25.00%)", "Class 7: 2 rows (25.00%)"]),
+        ("label IS NULL", []),
+        ("txn_id < 0", []),
+    ],
+)
+def test_classes_are_reported_without_reading_the_rows_again(spark, tmp_path, caplog, monkeypatch, kept, report):
+    caplog.set_level(logging.INFO, "cardsieve")
+    monkeypatch.setattr(classes, "class_distribution", distribution := Mock(wraps=classes.class_distribution))
+    lines = ["txn_id,v3,label", "1,2,1", "1,2,1", ",3,1", ",4,1", "2,,0", "2,5,7", "3,6,0", "4,inf,7", "5,8,"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    settings = prepare.PrepareSettings(features=["v3"])
+    prepare.prepare(prepare.read_raw(spark, f"{tmp_path}/raw.csv", settings).where(kept), f"{tmp_path}/out", settings)
+    assert [line for line in caplog.messages if line.startswith("Class ")] == report
+    assert distribution.call_args.args[0].inputFiles() == []
+
+
 def test_absent_columns_are_left_out_with_a_warning(spark, tmp_path, caplog):
     (tmp_path / "raw.csv").write_text("v4,other,v3\n2,a,7\n4,b,7\n")
     settings = prepare.PrepareSettings()
