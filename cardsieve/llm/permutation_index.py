Store the index of nearest_neighbours in small row groups

Symptom: Reading the index for nearest_neighbours decoded all shards of a Parquet row group in one batch, so a task's buffers and garbage grew with the data.
Evidence: On 51,282 vectors that stage took 3 s of JVM CPU and 1 s of GC for 13 rows. On four times as many it was the costliest JVM stage.
Fix: Write about one shard per row group, without a dictionary for the vector components, so the reader reuses buffers the size of one shard.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 225 -> 197 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1784 -> 976 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.47 GB, longest task 37 -> 17 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 218 -> 203 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,6 +25,7 @@ from cardsieve.functions.shipping import ship_with_tasks
 from cardsieve.llm.batches import lists_of, offsets_of
 from cardsieve.llm.vectors import matrix_of, usable_vectors
 from cardsieve.runtime import settings
+from cardsieve.runtime.session import configured
 from cardsieve.runtime.workspace import staged
 
 ship_with_tasks(__name__)
@@ -33,6 +34,13 @@ _SHARD = (
     "shard bigint, vec_ids array<bigint>, vectors array<array<{}>>, "
     "posted_rows array<array<int>>, posted_places array<array<smallint>>"
 )
+# Spark decodes up to 4,096 rows of a Parquet row group at once, and a shard is a row of several megabytes.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size.row.check.min": "1",
+    # Every group would otherwise build a dictionary of components that hardly repeat, and then discard it.
+    "parquet.enable.dictionary#vectors.list.element.list.element": "false",
+}
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _BLOCK_QUERIES = 256
 _BLOCKS_PER_LANE = 64
@@ -114,7 +122,9 @@ def build_index(
     n_shards = max(1, -(-vectors.count // shard_rows))
     dealt = vectors.rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
     schema = _SHARD.format(vectors.rows.schema["vector"].dataType.elementType.simpleString())
-    return PermutationIndex(pivots, staged(dealt.groupBy("shard").applyInArrow(invert, schema)), n_shards)
+    with configured(embeddings.sparkSession, _SMALL_ROW_GROUPS):
+        shards = staged(dealt.groupBy("shard").applyInArrow(invert, schema))
+    return PermutationIndex(pivots, shards, n_shards)
 
 
 def search(index: PermutationIndex, queries: DataFrame, k: int = 10, first_round: int = 128) -> DataFrame:

@@ -9,6 +9,7 @@ from cardsieve.llm import embedding_dedup, permutation_index
 from cardsieve.llm.embedding_dedup import Forest, near_duplicate_vectors
 from cardsieve.llm.permutation_index import build_index, measure_recall, search
 from cardsieve.llm.queries import deduplicate_embeddings, nearest_neighbours
+from cardsieve.runtime import files
 from tests.llm.corpus import embeddings, smallest_linked
 from tests.support import INF, NAN, keyed, physical_plan, records, stored
 
@@ -118,6 +119,13 @@ def test_a_round_of_reranking_sorts_only_the_rows_that_can_still_win(monkeypatch
     assert [len(call.args[0][0]) for call in lexsort.call_args_list] == [8, 3, 2]
 
 
+def test_stored_shards_can_be_read_one_at_a_time(spark):
+    index = build_index(embeddings(spark, enumerate(np.random.default_rng(10).standard_normal((12_000, 4)))))
+    paths = index.shards.inputFiles()
+    assert len(paths) < sum(files.row_group_count(spark, path) for path in paths) == index.n_shards == 3
+    assert spark.conf.get("parquet.block.size", None) is None
+
+
 def test_a_shard_is_not_joined_to_every_block_of_queries(spark):
     table = embeddings(spark, [(1, [1.0, 1.0]), (2, [1.0, 2.0])])
     plan = physical_plan(search(build_index(table), table))
